@@ -1,0 +1,97 @@
+"""Publish reports as current years, and rewrite stored files."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from rollbook.functions.paths import current_path
+from rollbook.operators.files import FileSet
+from rollbook.operators.lookup import lookup
+from rollbook.operators.ordered import Ordered, total
+from rollbook.operators.rewrite import header_records, picks_by_name, rewrite_files, rewrite_rows
+from rollbook.settings import YEAR_COLUMN
+from rollbook.sinks.store import new_file_id
+from rollbook.storage import materialize
+from rollbook.workspace import Workspace
+
+
+def publish_reports(workspace: Workspace, drops: FileSet, reports: DataFrame, year: Column | str) -> FileSet:
+    """Make each report its network's current file for ``year``, stamped and renamed.
+
+    Args:
+        reports: Assessed reports, one per network and year. Their ``new_names`` are the columns
+            to publish, in order.
+    """
+    described = reports.withColumnsRenamed({"file_id": "drop_id"})
+    files = _year_files(workspace, described, year, F.format_string("drop %d", "drop_id"))
+
+    def render(due: DataFrame) -> DataFrame:
+        return _year_records(workspace, drops, due, due.withColumn("offset", F.lit(0)))
+
+    return workspace.store.publish(files, render)
+
+
+def publish_concatenated(
+    workspace: Workspace, drops: FileSet, networks: DataFrame, sources: DataFrame, year: str
+) -> FileSet:
+    """Stack each network's reports by column name, in endpoint order, as its current file for ``year``.
+
+    Args:
+        networks: The assessed concatenation of each network to publish.
+        sources: The profiles of the reports that go into them.
+    """
+    files = _year_files(workspace, networks, year, F.format_string("drops %x", "sources_digest"))
+    placed = (
+        Ordered.by(sources, ["network_id"], ["endpoint"])
+        .before(offset=total("last_record_no"))
+        .rows()
+        .select("network_id", F.col("file_id").alias("drop_id"), "names", "offset")
+    )
+
+    def render(due: DataFrame) -> DataFrame:
+        targets = due.select("network_id", "file_id", "new_names", "stamp")
+        feeds = materialize(lookup(placed, targets, ["network_id"], spread_by=["drop_id"]))
+        return _year_records(workspace, drops, due, feeds)
+
+    return workspace.store.publish(files, render)
+
+
+def publish_rewrites(workspace: Workspace, stored: FileSet, files: DataFrame, origin: Column) -> FileSet:
+    """Rewrite stored files to their ``new_names`` by their ``picks``, each at its ``object_path``."""
+    return workspace.store.publish(
+        files.withColumn("origin", origin), lambda due: rewrite_files(stored, due, workspace.tokens)
+    )
+
+
+def under_header(made_from: Column | str) -> Column:
+    """An origin that also names the ``new_names``, so that a change of header counts as new work."""
+    return F.format_string("%s, header %x", F.lit(made_from), F.xxhash64("new_names"))
+
+
+def _year_files(workspace: Workspace, reports: DataFrame, year: Column | str, made_from: Column) -> DataFrame:
+    return reports.withColumns(
+        {
+            "object_path": current_path(workspace.settings, year),
+            "stamp": F.lit(year),
+            "origin": under_header(made_from),
+            "drop_modified_at": F.col("modified_at"),
+        }
+    ).withColumn("file_id", new_file_id())
+
+
+def _year_records(workspace: Workspace, drops: FileSet, files: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The records of ``files``. A row of ``feeds`` sends one ``drop_id`` into one ``file_id``."""
+    contract = workspace.contract
+    year_column = contract.columns.get(YEAR_COLUMN, YEAR_COLUMN)
+    recipes = feeds.select(
+        F.col("drop_id").alias("file_id"),
+        F.col("file_id").alias("target_id"),
+        picks_by_name(contract.rename("names"), "new_names", stamped=year_column).alias("picks"),
+        "stamp",
+        "offset",
+    )
+    rows = rewrite_rows(drops, recipes, workspace.tokens).select(
+        F.col("target_id").alias("file_id"), (F.col("offset") + F.col("record_no")).alias("record_no"), "record_text"
+    )
+    return header_records(files).unionByName(rows)

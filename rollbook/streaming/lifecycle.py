@@ -1,0 +1,128 @@
+"""Follow runs until their report comes, and landed files until they expire."""
+
+from __future__ import annotations
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollbook.functions.paths import is_report_drop
+from rollbook.functions.times import moment
+from rollbook.operators.lookup import lookup
+from rollbook.operators.ordered import as_of, least
+from rollbook.plans.runs import ingesting_runs, with_answers
+from rollbook.settings import ARCHIVE_DAYS, LAST_LOOK_SECONDS, LOOK_SECONDS, LOOKS
+from rollbook.storage import materialize
+from rollbook.streaming.follow import arriving_files, follow
+from rollbook.workspace import Workspace
+
+_ARRIVALS = "arrivals"
+
+
+def stream_wait_for_drop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime | None = None
+) -> DataFrame:
+    """Wait for each ingesting run's report, and keep every run's outcome in ``run_outcomes``.
+
+    A run looks when it starts and then every 30 seconds, 60 times in all. It is ``delivered`` if a
+    report of its network arrives by the last look, and else ``timed_out``. Only the tables' times
+    count, so an arrival that is listed late still corrects the outcome. Given ``now``, unanswered
+    runs whose last look is still to come are ``waiting``.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    table = workspace.output("run_outcomes")
+    delivered = F.col("drop_id").isNotNull()
+    waiting = F.lit(False) if now is None else F.col("started_at") > moment(now - timedelta(seconds=LAST_LOOK_SECONDS))
+    look = (F.ceil(F.col("delay_seconds") / LOOK_SECONDS) + 1).cast("int")
+    outcome = {
+        "status": F.when(delivered, "delivered").when(waiting, "waiting").otherwise("timed_out"),
+        "attempts": F.when(delivered, look).when(~waiting, LOOKS),
+    }
+
+    def answer_runs(arrivals: DataFrame) -> None:
+        runs, stored = _runs(workspace), table.latest()
+        if stored is None:
+            answered = with_answers(runs, arrivals, LAST_LOOK_SECONDS)
+        else:
+            earlier = table.history(_ARRIVALS)
+            arrivals = arrivals.join(earlier, "file_id", "left_anti")
+            answered = _update_answers(stored.drop(*outcome), runs, earlier, arrivals)
+        with table.new_version() as version:
+            version.write(answered.withColumns(outcome))
+            version.write(arrivals, _ARRIVALS)
+
+    reports = arriving_files(workspace).where(is_report_drop(workspace.settings))
+    follow(workspace, "wait_for_drop", reports.select("file_id", "network_id", "arrived_at"), answer_runs)
+    return table.latest().select("run_id", "network_id", "status", "drop_id", "arrived_at", "attempts")
+
+
+def stream_archive_consumed(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, archive_days: int = ARCHIVE_DAYS
+) -> DataFrame:
+    """Keep the listing ``file_lifecycle`` of ``landing``, ``archived`` and ``expired`` files, and return it.
+
+    Every ingesting run first archives the files of its network that have arrived, and then expires
+    the archived ones that are older than ``archive_days``. Once a file has the run that archived
+    it, or the one that expired it, that never changes.
+    """
+    workspace = Workspace(spark, data_dir, out_dir)
+    table = workspace.output("file_lifecycle")
+    archived, expired = F.col("archived_run_id").isNotNull(), F.col("expired_run_id").isNotNull()
+    state = F.when(expired, "expired").when(archived, "archived").otherwise("landing")
+
+    def advance(arrivals: DataFrame) -> None:
+        no_run = F.lit(None).cast("bigint")
+        files = arrivals.withColumns({"archived_run_id": no_run, "expired_run_id": no_run})
+        stored = table.latest()
+        if stored is not None:
+            files = files.join(stored, "file_id", "left_anti").unionByName(stored.drop("state"))
+        table.commit(_with_acting_runs(files, _runs(workspace), archive_days).withColumn("state", state))
+
+    follow(workspace, "archive_consumed", arriving_files(workspace).select("file_id", "network_id", "modified_at", "arrived_at"), advance)
+    return table.latest().select(F.col("file_id").alias("drop_id"), "network_id", "archived_run_id", "expired_run_id", "state")
+
+
+def _runs(workspace: Workspace) -> DataFrame:
+    return ingesting_runs(workspace.table("job_runs"), workspace.table("rename_pairs"))
+
+
+def _update_answers(stored: DataFrame, runs: DataFrame, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Answer again only the runs that a new arrival could reach, and the new runs."""
+    new_runs = runs.join(stored, "run_id", "left_anti")
+    reach = arrivals.select("network_id", (F.col("arrived_at") - F.lit(timedelta(seconds=LAST_LOOK_SECONDS))).alias("started_at"))
+    horizons = materialize(
+        reach.unionByName(new_runs.drop("run_id")).groupBy("network_id").agg(F.min("started_at").alias("horizon"))
+    )
+
+    def since_horizon(rows: DataFrame, time: str, row_id: str) -> DataFrame:
+        recent = lookup(rows, horizons, ["network_id"], spread_by=[row_id])
+        return recent.where(F.col(time) >= F.col("horizon")).drop("horizon")
+
+    reopened = since_horizon(stored.select(*runs.columns).unionByName(new_runs), "started_at", "run_id")
+    answered = with_answers(reopened, since_horizon(earlier.unionByName(arrivals), "arrived_at", "file_id"), LAST_LOOK_SECONDS)
+    return answered.unionByName(stored.join(reopened, "run_id", "left_anti"))
+
+
+def _with_acting_runs(files: DataFrame, runs: DataFrame, archive_days: int) -> DataFrame:
+    """Fill in the run ids that are still null: each is the first run from the time the step is due."""
+    too_old_at = F.col("modified_at") + F.lit(timedelta(days=archive_days, microseconds=1))
+    due_times = {"archived_run_id": F.col("arrived_at"), "expired_run_id": F.greatest("arrived_at", too_old_at)}
+    open_steps = F.array(
+        *(F.when(F.col(step).isNull(), F.struct(F.lit(step).alias("step"), due.alias("due_at"))) for step, due in due_times.items())
+    )
+    matched = as_of(
+        files.select("file_id", "network_id", F.inline(F.array_compact(open_steps))),
+        runs,
+        ["network_id"],
+        "due_at",
+        "started_at",
+        forward=True,
+        inclusive=True,
+        run=least(F.struct("started_at", "run_id")),
+    )
+    acting = matched.groupBy("file_id").agg(
+        F.struct(*(F.max(F.when(F.col("step") == step, F.col("run.run_id"))).alias(step) for step in due_times)).alias("acting")
+    )
+    filled = {step: F.coalesce(step, F.col("acting")[step]) for step in due_times}
+    return files.join(acting, "file_id", "left").withColumns(filled).drop("acting")

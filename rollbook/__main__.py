@@ -57,7 +57,9 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--column-map", required=True, help="local CSV file with raw_name and canonical_name")
     init.add_argument("--published-dir", help="folder of the yearly files that exist already")
 
-    command("import", _import).add_argument("--landing-dir", required=True, help="folder in which reports arrive")
+    fetch = command("import", _import)
+    fetch.add_argument("--landing-dir", required=True, help="folder in which reports arrive")
+    fetch.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC time of arrival")
 
     one_run = command("run", _run)
     one_run.add_argument("--out-dir", required=True, help="folder of the published files and tables")
@@ -89,7 +91,7 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add newly delivered files to the landing tables."""
-    imported = import_landing_files(spark, options.data_dir, options.landing_dir, datetime.now(UTC))
+    imported = import_landing_files(spark, options.data_dir, options.landing_dir, options.now)
     logger.info("imported %d files", imported.count())
 
 

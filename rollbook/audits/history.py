@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions import csv_text, paths
+from rollbook.functions import paths
 from rollbook.operators import drift
+from rollbook.operators.files import cells
 from rollbook.plans.alignment import history_with_targets
 from rollbook.settings import DEFAULT_YEAR, YEAR_COLUMN
 from rollbook.storage import materialize
@@ -84,7 +85,7 @@ def history_number_damage(spark: SparkSession, data_dir: str, out_dir: str | Non
     damaged, at_risk = value.rlike(_DAMAGED), value.rlike(_AT_RISK)
     # ":" follows "9", so the comparison spares all text that starts with no digit the patterns.
     counts = (
-        history.cells()
+        cells(history.data_records())
         .where(value.between("0", ":") & (damaged | at_risk))
         .groupBy("file_id", "ordinal")
         .agg(F.count_if(damaged).alias("damaged_count"), F.count_if(at_risk).alias("at_risk_count"))
@@ -138,11 +139,10 @@ def history_column_profile(spark: SparkSession, data_dir: str, out_dir: str | No
         .groupBy(*column)
         .agg(F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"))
     )
-    cells = F.arrays_zip(F.col("names").alias("column_name"), csv_text.fields(F.col("record_text")).alias("value"))
     values = (
-        history.rows(files.drop("row_count"))
-        .select("path_year", F.inline(cells))
+        cells(history.rows(files.drop("row_count")), "path_year", "names")
         .where(workspace.tokens.is_filled(F.col("value")))
+        .withColumn("column_name", F.try_element_at("names", "ordinal"))
         .groupBy(*column)
         .agg(
             F.count("*").alias("filled_count"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
 from rollbook.functions import csv_text, paths
-from rollbook.functions.arrays import indexes_in, pick
+from rollbook.functions.arrays import ordinals_in, pick
 from rollbook.operators.files import FileSet
 from rollbook.operators.lookup import lookup
 from rollbook.plans.alignment import current_files
@@ -130,8 +130,8 @@ def _collisions(pairs: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def _distinct_values(stored: FileSet, files: DataFrame, tokens: NullTokens) -> DataFrame:
     """``network_id``, ``file_id``, ``name`` and ``value`` for the ``wanted`` columns of ``files``."""
-    located = files.select("file_id", "network_id", "wanted", indexes_in("names", "wanted").alias("indexes"))
-    values = pick(csv_text.fields(F.col("record_text")), "indexes")
+    located = files.select("file_id", "network_id", "wanted", ordinals_in("names", "wanted").alias("ordinals"))
+    values = pick(csv_text.fields(F.col("record_text")), "ordinals")
     cells = F.arrays_zip(F.col("wanted").alias("name"), values.alias("value"))
     return materialize(
         stored.rows(located).select("network_id", "file_id", F.inline(cells)).where(tokens.is_filled(F.col("value"))).distinct()

@@ -116,14 +116,6 @@ class NullTokens:
         """The value, or the empty string if it is missing."""
         return F.when(self.is_filled(value), value).otherwise("")
 
-    def as_written(self) -> NullTokens:
-        """The same tokens as they stand in a CSV record, to test fields without unquoting them."""
-        return NullTokens(frozenset(map(_written, self.spellings)))
-
-
-def _written(value: str) -> str:
-    return '"' + value.replace('"', '""') + '"' if set(value) & set(',"\r\n') else value
-
 
 def _entries(table: DataFrame) -> list[Row]:
     entries = table.take(_MOST_ENTRIES + 1)

@@ -33,14 +33,22 @@ def numbered(names: Column | str) -> Column:
     return F.transform(names, lambda name, index: F.struct((index + 1).alias("ordinal"), name.alias("name")))
 
 
-def indexes_in(names: Column | str, wanted: Column | str) -> Column:
-    """For each of the ``wanted`` names, its index in ``names`` from 0, or -1 if it is not there."""
-    return F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+def ordinals_in(names: Column | str, wanted: Column | str) -> Column:
+    """For each of the ``wanted`` names, its position in ``names`` from 1, or null if it is not there.
+
+    Neither array may repeat a name. They are matched by hashing, not each against each.
+    """
+
+    def by_name(array: Column | str) -> Column:
+        return F.map_from_entries(F.transform(array, lambda name, index: F.struct(name, index + 1)))
+
+    matched = F.map_zip_with(by_name(wanted), by_name(names), lambda name, _, ordinal: ordinal)
+    return F.slice(F.map_values(matched), 1, F.size(wanted))
 
 
-def pick(values: Column, indexes: Column | str) -> Column:
-    """The values at the given indexes from 0; null for an index outside the array."""
-    return bind(values, lambda held: F.transform(indexes, lambda index: F.get(held, index)))
+def pick(values: Column, ordinals: Column | str, then: Callable[[Column], Column] = lambda value: value) -> Column:
+    """``then`` applied to the values at the given positions from 1; null ones and those past the end pick null."""
+    return bind(values, lambda held: F.transform(ordinals, lambda ordinal: then(F.try_element_at(held, ordinal))))
 
 
 def renamed(names: Column | str, mapping: Column | str) -> Column:

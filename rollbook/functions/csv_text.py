@@ -15,6 +15,9 @@ for its hundred-odd fields, and the runs are then split without the regex engine
 
 from __future__ import annotations
 
+import re
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,28 +50,23 @@ def fields(record: Column) -> Column:
     """The unquoted fields of a record. Those from a break of the quoting rules on are left out."""
 
     def unpack(stretch: Column) -> Column:
-        unquoted = F.replace(_inside_quotes(stretch), F.lit('""'), F.lit('"'))
-        return F.when(stretch.startswith('"'), F.array(unquoted)).otherwise(F.split(stretch, ","))
+        return F.when(stretch.startswith('"'), F.array(_unquote(stretch))).otherwise(F.split(stretch, ","))
 
     return F.flatten(F.transform(_stretches(record), unpack))
 
 
-def written_fields(record: Column) -> Column:
-    """The fields of a record as they are written: quoted only where they need it.
+def tidy_record(record: Column, blanked: Collection[str]) -> Column:
+    """A record in written form, with the fields whose value is one of ``blanked`` left empty."""
+    return F.concat_ws(",", _tidy_stretches(record, blanked))
 
-    Equal to applying :func:`written_field` to each of :func:`fields`, but quote-free runs are not
-    inspected field by field.
-    """
 
-    def tidy(stretch: Column) -> Column:
-        inside = _inside_quotes(stretch)
-        return (
-            F.when(stretch.startswith('"'), F.array(F.when(inside.rlike(_NEEDS_QUOTES), stretch).otherwise(inside)))
-            .when(stretch.contains('"'), F.array(_quote(stretch)))
-            .otherwise(F.split(stretch, ","))
-        )
+def tidy_fields(record: Column, blanked: Collection[str]) -> Column:
+    """The fields of :func:`tidy_record`, each still in written form."""
 
-    return F.flatten(F.transform(_stretches(record), tidy))
+    def unpack(stretch: Column) -> Column:
+        return F.when(stretch.startswith('"'), F.array(stretch)).otherwise(F.split(stretch, ","))
+
+    return F.flatten(F.transform(_tidy_stretches(record, blanked), unpack))
 
 
 def written_field(value: Column) -> Column:
@@ -101,8 +99,30 @@ def _stretches(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_QUOTED}|{_LITERAL}),"), 1)
 
 
-def _inside_quotes(field: Column) -> Column:
-    return field.substr(F.lit(2), F.length(field) - 2)
+def _tidy_stretches(record: Column, blanked: Collection[str]) -> Column:
+    def tidy_value(value: Column) -> Column:
+        return F.when(value.isin(sorted(blanked)), "").otherwise(written_field(value))
+
+    def tidy(stretch: Column) -> Column:
+        value = F.when(stretch.startswith('"'), _unquote(stretch)).otherwise(stretch)
+        return F.when(stretch.contains('"'), bind(value, tidy_value)).otherwise(_blank_in_run(stretch, blanked))
+
+    return F.transform(_stretches(record), tidy)
+
+
+def _blank_in_run(run: Column, blanked: Collection[str]) -> Column:
+    """A run of quote-free fields without the values that are one of ``blanked``."""
+    spellings = sorted(text for text in blanked if text and "," not in text)
+    if not spellings:
+        return run
+    # Checking the first character spares most fields the trial of every spelling.
+    initials = "".join(sorted({re.escape(text[0]) for text in spellings}))
+    field = rf",(?=[{initials}])(?:{'|'.join(map(re.escape, spellings))})(?![^,])"
+    return F.substr(F.regexp_replace(F.concat(F.lit(","), run), field, ","), F.lit(2))
+
+
+def _unquote(field: Column) -> Column:
+    return F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
 
 
 def _quote(value: Column) -> Column:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import paths
-from rollbook.functions.arrays import text_map
 from rollbook.functions.csv_text import written_record
 from rollbook.jobs.schemas import write_table_schemas
 from rollbook.plans import alignment, renames
@@ -93,9 +92,10 @@ def rename_history_columns(
         ).where(F.col("rename_run_id").isNotNull())
         origin = F.format_string("rename run %d", "rename_run_id")
     else:
-        given = text_map(dict(sorted(pairs.items())))
-        files = history.where(F.lit(bool(pairs))).profile().withColumn("renames", given)
-        origin = F.format_string("rename pairs %x", F.xxhash64(F.map_entries(given)))
+        origin = F.lit(f"rename {sorted(pairs.items())}")
+        entries = workspace.store.entries()
+        done = None if entries is None else entries.where(F.col("origin") == origin)
+        files = renames.with_given_pairs(history.where(F.lit(bool(pairs))).profile(), pairs, done)
     plan = materialize(renames.plan_renames(files).drop("names"))
     renamed = publish_rewrites(workspace, history, plan.where(F.col("outcome") == renames.RENAMED), origin)
     workspace.report(

@@ -214,7 +214,7 @@ def _replace_network(earlier: DataFrame | None, rebuilt: DataFrame, network_id:
 def _date(name: str) -> Column:
     """The day in ``2026-08-16``, ``2026-08-16 04:18`` or ``08/16/2026``; null for anything else."""
     iso = F.regexp_replace(F.trim(name), r"\A(\d\d?)/(\d\d?)/(\d{4})", "$3-$1-$2")
-    return F.regexp_extract(iso, r"\A(\d{4}-\d\d?-\d\d?)(?!\d)", 1).try_cast("date")
+    return F.regexp_substr(iso, F.lit(r"\A\d{4}-\d\d?-\d\d?(?!\d)")).try_cast("date")
 
 
 def _whole(name: str) -> Column:

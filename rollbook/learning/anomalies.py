@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
-from rollbook.operators.files import FileSet
+from rollbook.operators.files import FileSet, cells
 from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, total
 from rollbook.plans.ingest import HELD_BACK
@@ -56,7 +56,7 @@ def detect_abnormal_drops(
 def measure(drops: FileSet, tokens: NullTokens) -> DataFrame:
     """Per sound report, its ``row_count`` and ``filled``, the number of values in each column by name."""
     counts = (
-        drops.cells()
+        cells(drops.data_records())
         .where(tokens.is_filled(F.col("value")))
         .groupBy("file_id", "ordinal")
         .count()

@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
-from rollbook.functions import csv_text
-from rollbook.operators.files import FileSet, header_columns
+from rollbook.operators.files import FileSet, cells, header_columns
 from rollbook.settings import ARCHIVE_FOLDER, TOP_FOLDER
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
@@ -72,10 +71,9 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     recurs = (count > 1) & (count >= F.col("row_count") * _VOCABULARY_SHARE)
     columns = (
-        drops.rows(files.select("file_id", "row_count").where(F.col("row_count") >= _FEWEST_VALUES))
-        .select("file_id", "row_count", F.posexplode(csv_text.fields(F.col("record_text"))).alias("index", "value"))
+        cells(drops.rows(files.select("file_id", "row_count").where(F.col("row_count") >= _FEWEST_VALUES)), "row_count")
         .where(tokens.is_filled(value))
-        .groupBy("file_id", "row_count", (F.col("index") + 1).alias("ordinal"), "value")
+        .groupBy("file_id", "row_count", "ordinal", "value")
         .count()
         .groupBy("file_id", "row_count", "ordinal")
         .agg(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
 from rollbook.functions import csv_text
-from rollbook.functions.arrays import bind, indexes_in, numbered, pick, text_array
+from rollbook.functions.arrays import bind, numbered, ordinals_in, pick, text_array
 from rollbook.operators.lookup import lookup, prune
 from rollbook.storage import materialize
 
@@ -48,9 +48,7 @@ class FileSet:
 
     def headers(self) -> DataFrame:
         """The listing with ``names``, the file's column names, null if its header is not valid."""
-        first = self.records.where(is_header()).select("file_id", "record_text")
-        names = csv_text.header_names(F.col("record_text"))
-        return self.listing.join(first, "file_id", "left").withColumn("names", names).drop("record_text")
+        return self._with_names(self.records.where(is_header()).select("file_id", F.col("record_text").alias("header")))
 
     def valid_headers(self) -> DataFrame:
         """The rows of :meth:`headers` that have names."""
@@ -65,30 +63,30 @@ class FileSet:
     def profile(self) -> DataFrame:
         """Check every record in one pass, and add to the listing what it showed.
 
-        Adds ``names`` as in :meth:`headers`, ``row_count``, ``last_record_no`` and ``sound``. A file
-        is sound if its header is valid and no data record breaks the quoting rules or has more
-        fields than the header. Only one row per file and task is shuffled.
+        Adds ``names`` as in :meth:`headers`, their number ``width``, ``row_count``, ``last_record_no``
+        and ``sound``. A file is sound if its header is valid and no data record breaks the quoting
+        rules or has more fields than the header. Only one row per file and task is shuffled.
         """
         text = F.col("record_text")
         checked = self.records.select(
             "file_id",
             "record_no",
             F.when(is_header(), text).alias("header"),
-            F.when(is_data(), csv_text.field_count(text)).alias("width"),
+            F.when(is_data(), csv_text.field_count(text)).alias("fields"),
         )
         per_file = checked.groupBy("file_id").agg(
-            csv_text.header_names(F.max("header")).alias("names"),
-            F.count("width").alias("row_count"),
+            F.max("header").alias("header"),
+            F.count("fields").alias("row_count"),
             F.max("record_no").alias("last_record_no"),
-            F.min("width").alias("narrowest"),
-            F.max("width").alias("widest"),
+            F.min("fields").alias("fewest"),
+            F.max("fields").alias("most"),
         )
-        sound = F.col("names").isNotNull() & (F.col("narrowest") >= 0) & (F.col("widest") <= F.size("names"))
+        width = F.array_size("names")
         return (
-            self.listing.join(per_file, "file_id", "left")
-            .fillna(0, ["row_count", "last_record_no", "narrowest", "widest"])
-            .withColumn("sound", sound)
-            .drop("narrowest", "widest")
+            self._with_names(per_file)
+            .fillna(0, ["row_count", "last_record_no", "fewest", "most"])
+            .withColumns({"width": width, "sound": width.isNotNull() & (F.col("fewest") >= 0) & (F.col("most") <= width)})
+            .drop("fewest", "most")
         )
 
     def sound_files(self) -> DataFrame:
@@ -96,16 +94,8 @@ class FileSet:
         return materialize(self.profile()).where("sound")
 
     def data_records(self) -> DataFrame:
-        """All records that are neither a header nor blank, ready to be split into fields.
-
-        Text compresses so well that a small table is one split. Splitting records costs far more
-        than moving them, so such a table is first dealt out to all cores.
-        """
-        records = self.records.where(is_data())
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        if self.splits is not None and self.splits < cores:
-            return records.repartition(cores, "file_id", "record_no")
-        return records
+        """All records that are neither a header nor blank, ready to be split into fields."""
+        return deal_out(self.records.where(is_data()), self.splits, "file_id", "record_no")
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The data records of ``files``, each with the columns of its file's row there.
@@ -122,21 +112,11 @@ class FileSet:
             columns: The header name of each output column. Where a file lacks it, or the value is
                 missing, the output is null.
         """
-        located = files.withColumn("_indexes", indexes_in("names", text_array(columns.values()))).drop("names")
-        values = tokens.clean_all(pick(csv_text.fields(F.col("record_text")), "_indexes"))
+        located = files.withColumn("_ordinals", ordinals_in("names", text_array(columns.values()))).drop("names")
+        values = pick(csv_text.fields(F.col("record_text")), "_ordinals", tokens.clean)
         rows = self.rows(located).withColumn("_values", values)
         named = {name: F.col("_values")[index] for index, name in enumerate(columns)}
-        return rows.withColumns(named).drop("record_text", "_indexes", "_values")
-
-    def cells(self) -> DataFrame:
-        """Every field of every data record: ``file_id``, ``ordinal`` from 1, and unquoted ``value``.
-
-        No header is attached, so no join is needed. Aggregate by file and ordinal first, and then
-        join the far smaller result to :func:`header_columns` of the sound files.
-        """
-        split = F.posexplode(csv_text.fields(F.col("record_text"))).alias("index", "value")
-        cells = self.data_records().select("file_id", split)
-        return cells.select("file_id", (F.col("index") + 1).alias("ordinal"), "value")
+        return rows.withColumns(named).drop("record_text", "_ordinals", "_values")
 
     def count_values(self, files: DataFrame, ordinals: Column, counts: Callable[[Column], Column]) -> DataFrame:
         """Count values in some columns of some files; other files are not parsed.
@@ -156,6 +136,35 @@ class FileSet:
         found = self.rows(asked).select("file_id", F.explode(hits).alias("ordinal"))
         return found.groupBy("file_id", "ordinal").agg(F.count("*").alias("value_count"))
 
+    def _with_names(self, per_file: DataFrame) -> DataFrame:
+        """The listing joined to one row per file, whose ``header`` text is parsed into ``names``."""
+        # Headers compress far better than rows, so they stay in few tasks up to a larger input.
+        files = deal_out(self.listing.join(per_file, "file_id", "left"), self.splits and self.splits // 4, "file_id")
+        return files.withColumn("names", csv_text.header_names(F.col("header"))).drop("header")
+
+
+def deal_out(rows: DataFrame, splits: int | None, *keys: str) -> DataFrame:
+    """Hand ``rows`` to all cores if they were read in fewer ``splits`` than there are cores.
+
+    Spark sizes tasks by compressed bytes, and this text compresses so well that a small table gets
+    a single task, although parsing it costs far more than moving it. Large inputs are left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if splits is not None and splits < cores else rows
+
+
+def cells(records: DataFrame, *keep: str) -> DataFrame:
+    """One row per field of ``records``: ``file_id``, the ``keep`` columns, ``ordinal`` from 1 and ``value``.
+
+    No header is needed for this. Aggregate by file and ordinal first, and look the names up for the
+    far smaller result.
+    """
+    # Exploding a ready column keeps the generator in generated code. The outer form adds no
+    # non-empty filter, which would split every record once more.
+    split = records.select("file_id", *keep, csv_text.fields(F.col("record_text")).alias("fields"))
+    exploded = split.select("file_id", *keep, F.posexplode_outer("fields").alias("ordinal", "value"))
+    return exploded.withColumn("ordinal", F.col("ordinal") + 1)
+
 
 def is_header() -> Column:
     """Whether a record is its file's first."""

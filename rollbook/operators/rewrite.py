@@ -12,25 +12,24 @@ from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
 from rollbook.functions import csv_text
-from rollbook.functions.arrays import bind, pick
+from rollbook.functions.arrays import bind, ordinals_in
 from rollbook.operators.files import FileSet
+from rollbook.storage import materialize
 
-# A pick is a position in the source record from 1, 0 for an empty field, or this for the stamp.
-_STAMP = -1
+# A pick is a position in the source record from 1, null for an empty field, or this for the stamp.
+_STAMP = 0
 
 
-def picks_by_name(names: Column | str, wanted: Column | str, stamped: str | None = None) -> Column:
+def picks_by_name(names: Column | str, wanted: str, stamped: str | None = None) -> Column:
     """Picks that turn a record under the header ``names`` into one under the header ``wanted``.
 
     Columns that the source lacks are empty. The column called ``stamped`` takes the file's
     ``stamp`` whatever the source holds there.
     """
-
-    def position(held: Column, name: Column) -> Column:
-        found = F.array_position(held, name).cast("int")
-        return found if stamped is None else F.when(name == stamped, _STAMP).otherwise(found)
-
-    return bind(names, lambda held: F.transform(wanted, lambda name: position(held, name)))
+    picks = ordinals_in(names, wanted)
+    if stamped is None:
+        return picks
+    return F.zip_with(wanted, picks, lambda name, found: F.when(name == stamped, _STAMP).otherwise(found))
 
 
 def picks_in_place(names: Column | str) -> Column:
@@ -41,16 +40,31 @@ def picks_in_place(names: Column | str) -> Column:
 def rewrite_rows(source: FileSet, recipes: DataFrame, tokens: NullTokens) -> DataFrame:
     """The data records of the files in ``recipes``, reshaped and in written form.
 
-    Missing values become empty and every other value keeps its exact text.
+    Missing values become empty and every other value keeps its exact text. Most rewrites leave all
+    source columns in place and at most add some. Their records are not split into fields at all.
 
     Args:
-        recipes: ``file_id``, ``picks``, optionally ``stamp``, and any columns to pass through.
+        recipes: ``file_id``, the ``width`` of its header, ``picks``, ``stamp``, and any columns to
+            pass through.
     """
-    stamp = F.col("stamp") if "stamp" in recipes.columns else F.lit("")
-    indexed = recipes.withColumn("picks", F.transform("picks", lambda position: position - _STAMP))
-    choices = F.concat(F.array(stamp, F.lit("")), csv_text.written_fields(F.col("record_text")))
-    text = F.concat_ws(",", F.transform(pick(choices, "picks"), tokens.as_written().blank))
-    return source.rows(indexed).withColumn("record_text", text).drop("picks", "stamp")
+    record, width, stamp = F.col("record_text"), F.col("width"), F.col("stamp")
+    in_place = F.slice("picks", 1, width).eqNullSafe(F.sequence(F.lit(1), width))
+    added = F.transform(F.slice("picks", width + 1, F.size("picks")), lambda each: F.when(each == _STAMP, stamp))
+    prepared = recipes.withColumns(
+        {
+            "ending": F.when(in_place, F.array_join(F.array_prepend(added, ""), ",", "")),
+            "picks": F.when(~in_place, F.col("picks")),
+        }
+    )
+
+    padding = F.repeat(F.lit(","), width - csv_text.field_count(record))
+    extended = F.concat(csv_text.tidy_record(record, tokens.spellings), padding, "ending")
+    rearranged = bind(
+        F.concat(F.array(stamp), csv_text.tidy_fields(record, tokens.spellings)),
+        lambda choices: F.array_join(F.transform("picks", lambda each: F.get(choices, each)), ",", ""),
+    )
+    text = F.when(F.col("picks").isNull(), extended).otherwise(rearranged)
+    return source.rows(materialize(prepared)).withColumn("record_text", text).drop("width", "picks", "stamp", "ending")
 
 
 def header_records(files: DataFrame) -> DataFrame:
@@ -61,5 +75,6 @@ def header_records(files: DataFrame) -> DataFrame:
 
 
 def rewrite_files(source: FileSet, files: DataFrame, tokens: NullTokens) -> DataFrame:
-    """All records of ``files`` after each is rewritten to its ``new_names`` by its ``picks``."""
-    return header_records(files).unionByName(rewrite_rows(source, files.select("file_id", "picks"), tokens))
+    """All records of profiled ``files`` after each is rewritten to its ``new_names`` by its ``picks``."""
+    recipes = files.select("file_id", "width", "picks", F.lit("").alias("stamp"))
+    return header_records(files).unionByName(rewrite_rows(source, recipes, tokens))

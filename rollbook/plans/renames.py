@@ -6,10 +6,12 @@ columns can swap and nothing chains.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import has_repeats, renamed
+from rollbook.functions.arrays import has_repeats, renamed, text_map
 from rollbook.operators.files import header_columns
 from rollbook.operators.lookup import lookup
 from rollbook.operators.rewrite import picks_in_place
@@ -54,6 +56,14 @@ def with_latest_request(files: DataFrame, rename_pairs: DataFrame, progress: Dat
     return with_progress(asked, progress).withColumn("renames", F.when(due, F.col("renames"))).drop("renamed_through")
 
 
+def with_given_pairs(files: DataFrame, pairs: Mapping[str, str], done: DataFrame | None) -> DataFrame:
+    """Add ``pairs`` as the ``renames`` of every file that is not among those ``done``."""
+    if done is None:
+        return files.withColumn("renames", text_map(pairs))
+    marked = files.join(done.select("file_id", F.lit(True).alias("done")), "file_id", "left")
+    return marked.withColumn("renames", F.when(F.col("done").isNull(), text_map(pairs))).drop("done")
+
+
 def plan_renames(files: DataFrame) -> DataFrame:
     """Apply each profiled file's ``renames``; adds ``new_names``, ``picks`` and ``outcome``."""
     outcome = F.when(~F.col("sound"), BROKEN).when(has_repeats("new_names"), NAME_COLLISION).otherwise(RENAMED)

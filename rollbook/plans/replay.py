@@ -21,8 +21,8 @@ from rollbook.settings import Settings
 from rollbook.storage import materialize
 
 _LAYOUT = ["network_id", "layout"]
-# A batch of requests travels in one row, so it gets a fraction of the rows that a task may take.
-_BATCHES_PER_TASK = 25
+# A batch of requests travels in one row.
+_MOST_PAIRS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def replay(files: DataFrame, rename_pairs: DataFrame) -> Replay:
 
 def _batches(rename_pairs: DataFrame) -> DataFrame:
     """Per ``network_id`` and ``batch`` from 0, its ``requests`` in order, with a bounded number of pairs."""
-    pairs_per_batch = max(Settings.of(rename_pairs.sparkSession).task_rows // _BATCHES_PER_TASK, 1)
+    pairs_per_batch = min(Settings.of(rename_pairs.sparkSession).task_rows, _MOST_PAIRS_PER_BATCH)
     requests = (
         winning_pairs(rename_pairs)
         .groupBy(*REQUEST)

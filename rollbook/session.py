@@ -9,16 +9,23 @@ from pyspark.sql import SparkSession
 # None of these changes a result; the jobs also run on a session that was made elsewhere.
 _TUNING = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job is a dozen queries that share most of their generated code, so keep it compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Splitting records makes many short-lived objects. A cluster sets this for its executors itself.
+_LOCAL_JVM = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"}
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("rollbook").config(map={**_TUNING, **(conf or {})})
+    builder = SparkSession.builder.appName("rollbook").config(map=_TUNING)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=_LOCAL_JVM if master.startswith("local") else {})
+    return builder.config(map=dict(conf or {})).getOrCreate()

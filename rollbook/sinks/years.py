@@ -87,6 +87,7 @@ def _year_records(workspace: Workspace, drops: FileSet, files: DataFrame, feeds:
     recipes = feeds.select(
         F.col("drop_id").alias("file_id"),
         F.col("file_id").alias("target_id"),
+        F.size("names").alias("width"),
         picks_by_name(contract.rename("names"), "new_names", stamped=year_column).alias("picks"),
         "stamp",
         "offset",

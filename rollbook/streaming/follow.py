@@ -15,6 +15,8 @@ from rollbook.sources.tables import stream_table
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
+CHECKPOINTS = "checkpoints"
+
 
 def arriving_files(workspace: Workspace) -> DataFrame:
     """``landing_files`` as a stream with a declared schema; its ``drop_id`` is called ``file_id``."""
@@ -40,7 +42,7 @@ def follow(workspace: Workspace, name: str, stream: DataFrame, step: Callable[[D
     query = (
         stream.writeStream.foreachBatch(handle)
         .outputMode("update")
-        .option("checkpointLocation", f"{workspace.out_dir}/checkpoints/{name}")
+        .option("checkpointLocation", f"{workspace.out_dir}/{CHECKPOINTS}/{name}")
         .trigger(**trigger)
         .start()
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import csv_text
-from rollbook.functions.arrays import indexes_in, pick, text_array
+from rollbook.functions.arrays import ordinals_in, text_array
 from rollbook.functions.paths import current_path, is_report_drop
 from rollbook.operators.files import newest
 from rollbook.plans import ingest
@@ -76,11 +76,11 @@ def stream_ingest_once(
             return
         profiles = materialize(drops.profile())
         sound = profiles.where("sound")
-        key_indexes = indexes_in("names", text_array(_KEY_COLUMNS.values()))
+        key_ordinals = ordinals_in("names", text_array(_KEY_COLUMNS.values()))
         rows = (
-            drops.rows(sound.select("file_id", "network_id", "file_name", "modified_at", key_indexes.alias("keys")))
+            drops.rows(sound.select("file_id", "network_id", "file_name", "modified_at", key_ordinals.alias("keys")))
             .withColumns({YEAR_COLUMN: F.lit(year), "fields": csv_text.fields(F.col("record_text"))})
-            .withColumn("keys", workspace.tokens.clean_all(pick(F.col("fields"), "keys")))
+            .withColumn("keys", F.transform("keys", lambda ordinal: workspace.tokens.clean(F.try_element_at("fields", ordinal))))
             .withColumns({name: F.col("keys")[index] for index, name in enumerate(_KEY_COLUMNS)})
         )
         with table.new_version() as version:

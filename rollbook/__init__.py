@@ -24,6 +24,7 @@ from rollbook.jobs.applications import (
     link_student_ids,
     upsert_applications,
 )
+from rollbook.jobs.copies import consolidate_years, export_stored_files
 from rollbook.jobs.dispatch import dispatch_runs
 from rollbook.jobs.history import (
     align_history,
@@ -47,6 +48,7 @@ from rollbook.jobs.landing import (
     quarantine_bad_records,
     rotate_landing_area,
 )
+from rollbook.jobs.notices import notify_failed_ingests
 from rollbook.jobs.schemas import generate_table_schema, union_table_schema
 from rollbook.jobs.warehouse import refresh_tracker_source, refresh_warehouse_models
 from rollbook.learning.anomalies import detect_abnormal_drops
@@ -61,12 +63,14 @@ __all__ = [
     "application_status_history",
     "approx_column_cardinality",
     "approx_delivery_delay",
+    "consolidate_years",
     "detect_abnormal_drops",
     "dispatch_runs",
     "download_landing_files",
     "drop_header_drift",
     "drop_size_changes",
     "export_changes",
+    "export_stored_files",
     "external_table_mismatches",
     "generate_table_schema",
     "header_change_log",
@@ -84,6 +88,7 @@ __all__ = [
     "latest_settled_drop",
     "link_student_ids",
     "migrate_history",
+    "notify_failed_ingests",
     "null_token_audit",
     "publish_preview",
     "quarantine_bad_records",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import text_array
+from rollbook.functions.arrays import packed, text_array
 from rollbook.operators import exports
 from rollbook.operators.exports import APPLICATION, EXPORT, YEAR
 from rollbook.operators.lookup import lookup
@@ -35,7 +35,7 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.inline(F.array(role("exported_at", False), role("next_exported_at", True))),
     )
     listed = rows.where(tokens.is_filled(F.col("application_id"))).select(
-        *APPLICATION, "exported_at", "row_no", exports.packed(columns).alias("values")
+        *APPLICATION, "exported_at", "row_no", packed(columns).alias("values")
     )
     later = F.col("is_later")
     paired = (
@@ -72,7 +72,7 @@ def repeated_application_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     rows, tokens = workspace.table("report_rows"), workspace.tokens
     # The hash skips nulls, so a missing value has to hold its place as an empty string.
-    values = F.transform(exports.packed(exports.report_columns(rows)), tokens.blank)
+    values = F.transform(packed(exports.report_columns(rows)), tokens.blank)
     has_id = F.col("application_id").isNotNull()
     return (
         rows.select(*EXPORT, "row_no", tokens.clean(F.col("application_id")).alias("application_id"), F.xxhash64(values).alias("digest"))
@@ -104,7 +104,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"array({', '.join(aggregate.format(f'cells[{index}]') for index in range(len(columns)))})")
 
     return (
-        rows.select("school_year", workspace.tokens.clean_all(exports.packed(columns)).alias("cells"))
+        rows.select("school_year", workspace.tokens.clean_all(packed(columns)).alias("cells"))
         .groupBy("school_year")
         .agg(
             per_column("count({})").alias("filled_count"),

@@ -114,7 +114,8 @@ def _collisions(pairs: DataFrame, layouts: DataFrame) -> DataFrame:
     mergers = sources.groupBy(*REQUEST, "new_name").agg(
         F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("old_name")).alias("digest")).alias("merger")
     )
-    members = materialize(sources.join(mergers.where("merger.size > 1"), [*REQUEST, "new_name"]))
+    contested = materialize(mergers.where("merger.size > 1"))
+    members = materialize(lookup(sources, contested, [*REQUEST, "new_name"], spread_by=["old_name"]))
     member = ["network_id", "merger", "old_name"]
     met = (
         lookup(layouts, members.select(*member).distinct(), ["network_id", "old_name"], spread_by=["layout_id"])

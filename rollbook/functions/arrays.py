@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,11 @@ def text_map(pairs: Mapping[str, str]) -> Column:
     return F.map_from_arrays(text_array(pairs.keys()), text_array(pairs.values()))
 
 
+def collect_map(key: str, value: str) -> Column:
+    """Aggregate a group into a map. The group must be bounded, such as the columns of one file."""
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
+
+
 def numbered(names: Column | str) -> Column:
     """Pair every name with its position from 1, as ``struct<ordinal, name>``."""
     return F.transform(names, lambda name, index: F.struct((index + 1).alias("ordinal"), name.alias("name")))
@@ -59,3 +64,19 @@ def renamed(names: Column | str, mapping: Column | str) -> Column:
 def has_repeats(names: Column | str) -> Column:
     """Whether some name stands in the array more than once."""
     return F.size(F.array_distinct(names)) < F.size(names)
+
+
+def identifier(name: str) -> str:
+    """A column name quoted for SQL, so that dots, hyphens and leading digits mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def packed(names: Iterable[str]) -> Column:
+    """The named columns as one array, so that a plan treats a hundred columns with one expression."""
+    return F.expr(f"array({', '.join(map(identifier, names))})")
+
+
+def unpacked(frame: DataFrame, array: str, names: Iterable[str]) -> DataFrame:
+    """Undo :func:`packed`: replace the column ``array`` by one column per name."""
+    kept = [identifier(name) for name in frame.columns if name != array]
+    return frame.selectExpr(*kept, *(f"{array}[{index}] AS {identifier(name)}" for index, name in enumerate(names)))

@@ -33,6 +33,16 @@ def is_history_file(settings: Settings) -> Column:
     return is_under_history(settings) & F.col("object_path").endswith(".csv")
 
 
+def is_yearly_file(settings: Settings) -> Column:
+    """Whether ``object_path`` is that of a current file or of a history file."""
+    return is_current_file(settings) | is_history_file(settings)
+
+
+def is_year(text: Column) -> Column:
+    """Whether a text is exactly four ASCII digits; false for null."""
+    return F.coalesce(text.rlike(rf"\A{YEAR_PATTERN}\z"), F.lit(False))
+
+
 def path_year() -> Column:
     """The year of an ``object_path`` that ends in ``_YYYY.csv``, else null."""
     return F.nullif(F.regexp_extract("object_path", rf"_({YEAR_PATTERN})\.csv\z", 1), F.lit(""))

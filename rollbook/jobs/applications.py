@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
+from rollbook.functions.arrays import packed, unpacked
 from rollbook.functions.times import moment
 from rollbook.operators import exports
 from rollbook.operators.components import connected_components
@@ -57,7 +58,7 @@ def merge_applications(table: VersionedFolder, report_rows: DataFrame, tokens: N
     stored = table.latest()
 
     def claim(frame: DataFrame, first: str, last: str, count) -> DataFrame:
-        state = F.struct(F.col(last).alias("exported_at"), "row_no", exports.packed(columns).alias("values"))
+        state = F.struct(F.col(last).alias("exported_at"), "row_no", packed(columns).alias("values"))
         return frame.select(*APPLICATION, state.alias("state"), F.col(first).alias("first"), count.alias("count"))
 
     with table.new_version() as version:
@@ -86,7 +87,7 @@ def merge_applications(table: VersionedFolder, report_rows: DataFrame, tokens: N
             "state.row_no",
             tokens.clean_all("state.values").alias("_values"),
         )
-        applications = exports.unpacked(described, "_values", columns)
+        applications = unpacked(described, "_values", columns)
         return version.write(applications if stored is None else applications.unionByName(untouched))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import paths
+from rollbook.functions.arrays import collect_map
 from rollbook.functions.csv_text import written_record
 from rollbook.jobs.schemas import write_table_schemas
 from rollbook.plans import alignment, renames
@@ -146,7 +147,7 @@ def replay_rename_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     changes = materialize(outcome.changes)
 
     final_names = changes.groupBy("file_id", "rename_run_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("original_name", "final_name"))).alias("renames")
+        collect_map("original_name", "final_name").alias("renames")
     )
     plan = materialize(renames.plan_renames(files.join(final_names, "file_id")).drop("names"))
     publish_rewrites(workspace, history, plan, F.format_string("rename run %d", "rename_run_id"))

@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.paths import is_current_file
+from rollbook.functions.arrays import text_map
+from rollbook.functions.paths import is_current_file, is_year
 from rollbook.functions.times import moment
 from rollbook.operators.files import FileSet, newest
 from rollbook.operators.lookup import lookup
@@ -143,36 +144,34 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     so a refresh never starts on a year that is not there, and none is asked for twice.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    job = runs.flagged_job()
-    target = F.when(job == runs.INGEST_WAREHOUSE_REFRESH, "warehouse").when(job == runs.INGEST_TRACKER_REFRESH, "tracker")
-    refreshing = (
-        workspace.table("job_runs")
-        .select("run_id", "network_id", "started_at", "school_year", target.alias("target"))
-        .where(F.col("target").isNotNull())
-    )
-    answered = runs.with_answers(refreshing, workspace.drop_listing(), LAST_LOOK_SECONDS)
-    answered = answered.withColumnRenamed("drop_id", "file_id")
-
-    drops = workspace.landing().only(workspace.drop_listing().join(answered, "file_id", "left_semi"))
-    assessed = materialize(ingest.assess(drops.profile(), workspace.contract, reject_empty=False))
-    usable = ingest.publishable(assessed)
-    succeeded = runs.has_valid_year() & F.col("row_count").isNotNull()
-    finished = materialize(
-        lookup(answered, usable.select("file_id", "row_count"), ["file_id"], spread_by=["run_id"], how="left").withColumns(
-            {"refresh_requested": succeeded, "rows_published": F.when(succeeded, F.col("row_count"))}
-        )
-    )
-
+    answered = runs.with_answers(_refreshing_runs(workspace), workspace.drop_listing(), LAST_LOOK_SECONDS)
+    drops = runs.answering_drops(workspace.drops(), answered)
+    usable = ingest.publishable(materialize(ingest.assess(drops.profile(), workspace.contract, reject_empty=False)))
+
+    sizes = usable.select(F.col("file_id").alias("drop_id"), "row_count")
+    succeeded = is_year(F.col("school_year")) & F.col("row_count").isNotNull()
+    outcome = {"refresh_requested": succeeded, "rows_published": F.when(succeeded, F.col("row_count"))}
+    finished = materialize(lookup(answered, sizes, ["drop_id"], spread_by=["run_id"], how="left").withColumns(outcome))
     successful = finished.where("refresh_requested")
+
     staying = successful.groupBy("network_id", "school_year").agg(
-        F.max_by("file_id", F.struct("started_at", "run_id")).alias("file_id")
+        F.max_by("drop_id", F.struct("started_at", "run_id")).alias("file_id")
     )
     reports = materialize(usable.join(staying, ["network_id", "file_id"]))
     publish_reports(workspace, drops, reports, F.col("school_year"))
-    drop_id = F.col("file_id").alias("drop_id")
-    requests = successful.select("run_id", "network_id", "target", "school_year", drop_id, "rows_published")
+    requests = successful.select("run_id", "network_id", "target", "school_year", "drop_id", "rows_published")
     workspace.output("refresh_requests").append_new(requests, ["run_id"])
-    return finished.select("run_id", "network_id", "target", drop_id, "refresh_requested", "rows_published")
+    return finished.select("run_id", "network_id", "target", "drop_id", *outcome)
+
+
+def _refreshing_runs(workspace: Workspace) -> DataFrame:
+    targets = text_map({runs.INGEST_WAREHOUSE_REFRESH: "warehouse", runs.INGEST_TRACKER_REFRESH: "tracker"})
+    return (
+        workspace.table("job_runs")
+        .withColumn("target", F.try_element_at(targets, runs.flagged_job()))
+        .where(F.col("target").isNotNull())
+        .select("run_id", "network_id", "started_at", "school_year", "target")
+    )
 
 
 def _ingest_newest(
@@ -185,7 +184,7 @@ def _ingest_newest(
     assessed = materialize(ingest.hold_back(checked, workspace.output(ingest.HELD_BACK).latest()))
     reports, findings = ingest.publishable(assessed), ingest.outcomes(assessed)
     if contract_only:
-        reports = reports.withColumn("new_names", contract.canonical_names())
+        reports = reports.withColumn("new_names", F.array_distinct(contract.canonical_names()))
         findings = findings.withColumn("dropped_columns", F.array_except("unexpected_columns", contract.canonical_names()))
     published = publish_reports(workspace, drops, reports, year)
     return published, workspace.report(job, ingest.for_every_network(workspace.landing_listing(), findings))

@@ -57,7 +57,7 @@ def union_table_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
     first and retired columns follow. Each has the files and the years it occurs in.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    yearly = workspace.stored().where(paths.is_current_file(workspace.settings) | paths.is_history_file(workspace.settings))
+    yearly = workspace.stored().where(paths.is_yearly_file(workspace.settings))
     # Ascending in this means latest year first, and files without a year last.
     recency = F.coalesce(-F.col("year").cast("int"), F.lit(1)).alias("recency")
     files = yearly.headers().withColumn("year", paths.path_year())

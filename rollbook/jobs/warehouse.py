@@ -71,8 +71,7 @@ def refresh_warehouse_models(
     """
     workspace = Workspace(spark, data_dir, out_dir, network_id)
     settings, warehouse = workspace.settings, workspace.output("warehouse")
-    is_yearly = (paths.is_current_file(settings) | paths.is_history_file(settings)) & paths.path_year().isNotNull()
-    stored = workspace.stored().where(is_yearly)
+    stored = workspace.stored().where(paths.is_yearly_file(settings) & paths.path_year().isNotNull())
     files = _source_files(stored, settings)
     loads = files.groupBy(*YEAR).agg(F.max("loaded_at").alias("loaded_at"))
 

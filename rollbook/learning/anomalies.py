@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
+from rollbook.functions.arrays import collect_map
 from rollbook.operators.files import FileSet, cells
 from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, total
@@ -61,7 +62,7 @@ def measure(drops: FileSet, tokens: NullTokens) -> DataFrame:
         .groupBy("file_id", "ordinal")
         .count()
         .groupBy("file_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("ordinal", "count"))).alias("counts"))
+        .agg(collect_map("ordinal", "count").alias("counts"))
     )
     by_position = F.transform("names", lambda _, index: F.coalesce(F.try_element_at("counts", index + 1), F.lit(0)))
     return (

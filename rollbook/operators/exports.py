@@ -25,22 +25,6 @@ def report_columns(report_rows: DataFrame) -> list[str]:
     return [name for name in report_rows.columns if name not in _ENVELOPE]
 
 
-def quoted(name: str) -> str:
-    """A column name as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def packed(names: list[str]) -> Column:
-    """The named columns as one array, so that a plan treats a hundred columns with one expression."""
-    return F.expr(f"array({', '.join(map(quoted, names))})")
-
-
-def unpacked(frame: DataFrame, array: str, names: list[str]) -> DataFrame:
-    """Undo :func:`packed`: replace the column ``array`` by one column per name."""
-    kept = [quoted(name) for name in frame.columns if name != array]
-    return frame.selectExpr(*kept, *(f"{array}[{index}] AS {quoted(name)}" for index, name in enumerate(names)))
-
-
 def export_sequence(rows: DataFrame) -> DataFrame:
     """The exports that ``rows`` belong to, each with ``next_exported_at``, null for a year's last."""
     latest_first = Ordered.by(rows.select(*EXPORT).distinct(), YEAR, [F.desc("exported_at")])

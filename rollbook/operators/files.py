@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
 from rollbook.functions import csv_text
-from rollbook.functions.arrays import bind, numbered, ordinals_in, pick, text_array
+from rollbook.functions.arrays import bind, numbered, ordinals_in, pick, text_array, unpacked
 from rollbook.operators.lookup import lookup, prune
 from rollbook.storage import materialize
 
@@ -95,7 +95,7 @@ class FileSet:
 
     def data_records(self) -> DataFrame:
         """All records that are neither a header nor blank, ready to be split into fields."""
-        return deal_out(self.records.where(is_data()), self.splits, "file_id", "record_no")
+        return self._dealt_out(self.records.where(is_data()), "file_id", "record_no")
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The data records of ``files``, each with the columns of its file's row there.
@@ -114,9 +114,8 @@ class FileSet:
         """
         located = files.withColumn("_ordinals", ordinals_in("names", text_array(columns.values()))).drop("names")
         values = pick(csv_text.fields(F.col("record_text")), "_ordinals", tokens.clean)
-        rows = self.rows(located).withColumn("_values", values)
-        named = {name: F.col("_values")[index] for index, name in enumerate(columns)}
-        return rows.withColumns(named).drop("record_text", "_ordinals", "_values")
+        rows = self.rows(materialize(located)).withColumn("_values", values).drop("record_text", "_ordinals")
+        return unpacked(rows, "_values", list(columns))
 
     def count_values(self, files: DataFrame, ordinals: Column, counts: Callable[[Column], Column]) -> DataFrame:
         """Count values in some columns of some files; other files are not parsed.
@@ -138,19 +137,18 @@ class FileSet:
 
     def _with_names(self, per_file: DataFrame) -> DataFrame:
         """The listing joined to one row per file, whose ``header`` text is parsed into ``names``."""
-        # Headers compress far better than rows, so they stay in few tasks up to a larger input.
-        files = deal_out(self.listing.join(per_file, "file_id", "left"), self.splits and self.splits // 4, "file_id")
+        files = self._dealt_out(self.listing.join(per_file, "file_id", "left"), "file_id")
         return files.withColumn("names", csv_text.header_names(F.col("header"))).drop("header")
 
+    def _dealt_out(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Share ``rows`` evenly among the cores if the records are read in a single wave of tasks.
 
-def deal_out(rows: DataFrame, splits: int | None, *keys: str) -> DataFrame:
-    """Hand ``rows`` to all cores if they were read in fewer ``splits`` than there are cores.
-
-    Spark sizes tasks by compressed bytes, and this text compresses so well that a small table gets
-    a single task, although parsing it costs far more than moving it. Large inputs are left alone.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if splits is not None and splits < cores else rows
+        Spark sizes tasks by compressed bytes. This text compresses so well, and so unevenly, that one
+        task can get most of a small table, and parsing costs far more than moving. With many waves
+        the load evens out by itself, so large inputs are not shuffled.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(cores, *keys) if self.splits is not None and self.splits < 2 * cores else rows
 
 
 def cells(records: DataFrame, *keep: str) -> DataFrame:

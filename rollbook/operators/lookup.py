@@ -10,8 +10,10 @@ The table is read more than once, so pass one that is materialized or cheap to c
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.settings import Settings
@@ -67,9 +69,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by:
     )
     salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(salted_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
+    # Rows with a null key match nothing, yet would all be sent to one task. They get any salt.
+    keyless = reduce(or_, (F.col(key).isNull() for key in keys))
+    scatter = F.xxhash64(*spread_by)
+    spread = salted(rows, F.when(keyless, scatter).otherwise(F.pmod(scatter, salts)))
     copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

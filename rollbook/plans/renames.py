@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import has_repeats, renamed, text_map
+from rollbook.functions.arrays import collect_map, has_repeats, renamed, text_map
 from rollbook.operators.files import header_columns
 from rollbook.operators.lookup import lookup
 from rollbook.operators.rewrite import picks_in_place
@@ -48,7 +48,7 @@ def with_latest_request(files: DataFrame, rename_pairs: DataFrame, progress: Dat
     renames = (
         lookup(columns, pairs, ["network_id", "old_name"], spread_by=["file_id"])
         .groupBy("file_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("old_name", "new_name"))).alias("renames"))
+        .agg(collect_map("old_name", "new_name").alias("renames"))
     )
     requests = latest.withColumnRenamed("run_id", "rename_run_id")
     asked = lookup(files, requests, ["network_id"], spread_by=["file_id"], how="left").join(renames, "file_id", "left")

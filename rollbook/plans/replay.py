@@ -1,8 +1,8 @@
 """Follow columns through a whole backlog of rename requests.
 
 Whether a request applies to a file depends on all requests before it, so this is a fold. It runs
-once per layout rather than per file, and over batches of requests, so that no row ever holds a
-network's whole backlog.
+once per layout rather than per file, and over bounded batches of requests, so that no row ever
+holds a network's whole backlog.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import bind, has_repeats
+from rollbook.functions.arrays import bind, collect_map, has_repeats
 from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, total
 from rollbook.plans.renames import REQUEST, mentioned_columns, winning_pairs
@@ -22,7 +22,7 @@ from rollbook.storage import materialize
 
 _LAYOUT = ["network_id", "layout"]
 # A batch of requests travels in one row.
-_MOST_PAIRS_PER_BATCH = 10_000
+_PAIRS_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,7 @@ class Replay:
         changes: Per ``file_id`` and ``ordinal`` whose name changed at least once: ``original_name``,
             ``final_name``, ``times_renamed``, ``last_run_id``, and ``rename_run_id``, the last
             request that the file was put through.
-        skipped: ``file_id`` and ``run_id`` of the requests that would have made a name repeat.
+        skipped: ``file_id`` and ``run_ids``, requests that would have made a name repeat in it.
     """
 
     changes: DataFrame
@@ -42,63 +42,80 @@ class Replay:
 
 def replay(files: DataFrame, rename_pairs: DataFrame) -> Replay:
     """Apply to each file, in order, the requests of its network after its ``renamed_through``."""
-    batches = _batches(rename_pairs)
     layout = F.struct("renamed_through", F.sort_array(F.collect_list("name")).alias("names"))
     members = materialize(
         mentioned_columns(files, rename_pairs, "renamed_through")
         .groupBy("file_id", "network_id", "renamed_through")
-        .agg(layout.alias("layout"), F.map_from_entries(F.collect_list(F.struct("name", "ordinal"))).alias("ordinals"))
+        .agg(layout.alias("layout"), collect_map("name", "ordinal").alias("ordinals"))
         .drop("renamed_through")
     )
-    never = F.lit(None).cast("bigint")
-    traces = F.transform("layout.names", lambda name: _trace(name, name, F.lit(0), never))
-    layouts = members.select(*_LAYOUT).distinct().withColumns({"traces": traces, "rename_run_id": never})
-
-    skips = []
-    (last_batch,) = batches.agg(F.max("batch")).first()
-    for batch in range((last_batch or 0) + 1):
-        layouts = materialize(_advance(layouts, batches.where(F.col("batch") == batch).drop("batch")))
-        skips.append(layouts.where(F.size("skipped") > 0).select(*_LAYOUT, "skipped"))
+    states = _fold(members.select(*_LAYOUT).distinct(), _batched_pairs(rename_pairs))
 
     def per_file(per_layout: DataFrame) -> DataFrame:
         return lookup(members, per_layout, _LAYOUT, spread_by=["file_id"])
 
     changed = F.filter("traces", lambda trace: trace["times_renamed"] > 0)
     changes = (
-        per_file(layouts.drop("skipped"))
+        per_file(states[-1].drop("skipped"))
         .select("file_id", "ordinals", "rename_run_id", F.inline(changed))
         .withColumn("ordinal", F.try_element_at("ordinals", "original_name"))
         .drop("ordinals")
     )
-    skipped = per_file(reduce(DataFrame.unionByName, skips)).select("file_id", F.explode("skipped").alias("run_id"))
-    return Replay(changes, skipped)
+    skips = reduce(DataFrame.unionByName, states).where(F.size("skipped") > 0).select(*_LAYOUT, "skipped")
+    return Replay(changes, per_file(skips).select("file_id", F.col("skipped").alias("run_ids")))
 
 
-def _batches(rename_pairs: DataFrame) -> DataFrame:
-    """Per ``network_id`` and ``batch`` from 0, its ``requests`` in order, with a bounded number of pairs."""
-    pairs_per_batch = min(Settings.of(rename_pairs.sparkSession).task_rows, _MOST_PAIRS_PER_BATCH)
-    requests = (
-        winning_pairs(rename_pairs)
-        .groupBy(*REQUEST)
-        .agg(F.map_from_entries(F.collect_list(F.struct("old_name", "new_name"))).alias("renames"))
-    )
-    counted = Ordered.by(requests, ["network_id"], ["run_id"]).before(earlier_pairs=total(F.size("renames"))).rows()
-    # Maps have no order, so the requests are sorted by an explicit comparison.
+def _batched_pairs(rename_pairs: DataFrame) -> DataFrame:
+    """The winning pairs with their request's ``batch``, and whether it is ``outsized``.
+
+    An outsized request has more pairs than a batch should, and so is always the last of its batch.
+    """
+    limit = min(Settings.of(rename_pairs.sparkSession).task_rows, _PAIRS_PER_BATCH)
+    pairs = winning_pairs(rename_pairs)
+    sizes = Ordered.by(pairs.groupBy(*REQUEST).count(), ["network_id"], ["run_id"]).before(earlier=total("count"))
+    requests = sizes.rows().selectExpr(*REQUEST, f"earlier div {limit} AS batch", f"count > {limit} AS outsized")
+    return materialize(lookup(pairs, requests, REQUEST, spread_by=["old_name"]))
+
+
+def _fold(layouts: DataFrame, pairs: DataFrame) -> list[DataFrame]:
+    """The layouts at the start and after each step, with their ``traces`` and what that step ``skipped``."""
+    never = F.lit(None).cast("bigint")
+    traces = F.transform("layout.names", lambda name: _trace(name, name, F.lit(0), never))
+    states = [layouts.withColumns({"rename_run_id": never, "traces": traces, "skipped": _no_runs()})]
+    for batch, outsized in sorted(pairs.select("batch", "outsized").distinct().collect()):
+        due = pairs.where((F.col("batch") == batch) & (F.col("outsized") == outsized))
+        with_requests = _with_narrowed_request if outsized else _with_whole_requests
+        states.append(materialize(_advance(with_requests(states[-1], due))))
+    return states
+
+
+def _with_whole_requests(layouts: DataFrame, pairs: DataFrame) -> DataFrame:
+    return lookup(layouts, _requests(pairs, ["network_id"]), ["network_id"], spread_by=["layout"], how="left")
+
+
+def _with_narrowed_request(layouts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give each layout only those pairs of one request that name a column it has now."""
+    names = layouts.select(*_LAYOUT, F.explode("traces.final_name").alias("old_name"))
+    relevant = lookup(names, pairs, ["network_id", "old_name"], spread_by=["layout"])
+    return layouts.join(_requests(relevant, _LAYOUT), _LAYOUT, "left")
+
+
+def _requests(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, ``requests``: an array of ``run_id`` and ``renames`` in the order of the runs."""
+    requests = pairs.groupBy(*keys, "run_id").agg(collect_map("old_name", "new_name").alias("renames"))
+    # Maps have no order, so the comparison is spelt out.
     in_order = F.array_sort(
         F.collect_list(F.struct("run_id", "renames")),
         lambda one, other: F.when(one["run_id"] < other["run_id"], -1).otherwise(1),
     )
-    batch = F.expr(f"earlier_pairs div {pairs_per_batch}").alias("batch")
-    return materialize(counted.groupBy("network_id", batch).agg(in_order.alias("requests")))
+    return requests.groupBy(*keys).agg(in_order.alias("requests"))
 
 
-def _advance(layouts: DataFrame, batch: DataFrame) -> DataFrame:
-    """Put each layout's ``traces`` through one batch; ``skipped`` lists the requests it refused."""
-    start = F.struct("traces", F.array().cast("array<bigint>").alias("skipped"))
+def _advance(layouts: DataFrame) -> DataFrame:
+    start = F.struct("traces", _no_runs().alias("skipped"))
     folded = F.coalesce(F.aggregate("requests", start, _apply), start)
     last_request = F.coalesce(F.array_max("requests.run_id"), "rename_run_id").alias("rename_run_id")
-    joined = lookup(layouts, batch, ["network_id"], spread_by=["layout"], how="left")
-    return joined.select(*_LAYOUT, last_request, F.inline(F.array(folded)))
+    return layouts.select(*_LAYOUT, last_request, F.inline(F.array(folded)))
 
 
 def _apply(state: Column, request: Column) -> Column:
@@ -126,3 +143,7 @@ def _trace(original: Column, final: Column, times: Column, run_id: Column) -> Co
         times.alias("times_renamed"),
         run_id.alias("last_run_id"),
     )
+
+
+def _no_runs() -> Column:
+    return F.array().cast("array<bigint>")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.functions.paths import is_year
 from rollbook.functions.times import seconds_between
+from rollbook.operators.files import FileSet
 from rollbook.operators.ordered import as_of, least
-from rollbook.settings import YEAR_PATTERN
 
 INGEST = "ingest"
 INGEST_WAREHOUSE_REFRESH = "ingest_warehouse_refresh"
@@ -30,11 +31,6 @@ def flagged_job() -> Column:
     return F.coalesce(*(F.when(F.col(flag), job) for flag, job in JOB_BY_FLAG.items()))
 
 
-def has_valid_year() -> Column:
-    """Whether a run's ``school_year`` is exactly four ASCII digits."""
-    return F.coalesce(F.col("school_year").rlike(rf"\A{YEAR_PATTERN}\z"), F.lit(False))
-
-
 def route(job_runs: DataFrame, rename_pairs: DataFrame) -> DataFrame:
     """Add to each run its ``rename_count``, its ``job``, and whether it is ``accepted``."""
     renames = rename_pairs.groupBy("run_id").agg(F.count_distinct("old_name").cast("int").alias("rename_count"))
@@ -43,19 +39,14 @@ def route(job_runs: DataFrame, rename_pairs: DataFrame) -> DataFrame:
         job_runs.join(renames, "run_id", "left")
         .fillna(0, ["rename_count"])
         .withColumn("job", F.coalesce(flagged_job(), unflagged))
-        .withColumn("accepted", (F.col("job") == RENAME_HISTORY) | has_valid_year())
+        .withColumn("accepted", (F.col("job") == RENAME_HISTORY) | is_year(F.col("school_year")))
     )
 
 
-def ingesting_runs(job_runs: DataFrame, rename_pairs: DataFrame) -> DataFrame:
-    """``run_id``, ``network_id`` and ``started_at`` of the runs that ask for a report."""
+def ingesting_runs(job_runs: DataFrame, rename_pairs: DataFrame, *keep: str) -> DataFrame:
+    """The runs that ask for a report: ``run_id``, ``network_id``, ``started_at`` and the ``keep`` columns."""
     ingests = F.col("job").isin(INGEST, INGEST_WAREHOUSE_REFRESH, INGEST_TRACKER_REFRESH)
-    return route(job_runs, rename_pairs).where(ingests).select("run_id", "network_id", "started_at")
-
-
-def arrival(drop_id: str) -> Column:
-    """A drop as a value that sorts by ``arrived_at``, and at equal times with the highest id first."""
-    return F.struct("arrived_at", F.bitwise_not(drop_id).alias("turn"), F.col(drop_id).alias("drop_id"))
+    return route(job_runs, rename_pairs).where(ingests).select("run_id", "network_id", "started_at", *keep)
 
 
 def with_answers(runs: DataFrame, drops: DataFrame, within_seconds: int) -> DataFrame:
@@ -65,6 +56,8 @@ def with_answers(runs: DataFrame, drops: DataFrame, within_seconds: int) -> Data
     ``within_seconds``. Runs may share an answer.
     """
     arrivals = drops.select("network_id", "arrived_at", "file_id")
+    # Flipping the bits reverses the order of ids, so that the highest wins a tie.
+    arrival = F.struct("arrived_at", F.bitwise_not("file_id").alias("turn"), F.col("file_id").alias("drop_id"))
     matched = as_of(
         runs,
         arrivals,
@@ -73,7 +66,7 @@ def with_answers(runs: DataFrame, drops: DataFrame, within_seconds: int) -> Data
         "arrived_at",
         forward=True,
         inclusive=False,
-        answer=least(arrival("file_id")),
+        answer=least(arrival),
     )
     delay = seconds_between("started_at", "answer.arrived_at")
     in_time = delay <= within_seconds
@@ -83,3 +76,8 @@ def with_answers(runs: DataFrame, drops: DataFrame, within_seconds: int) -> Data
         F.when(in_time, F.col("answer.arrived_at")).alias("arrived_at"),
         F.when(in_time, delay).alias("delay_seconds"),
     )
+
+
+def answering_drops(drops: FileSet, answered: DataFrame) -> FileSet:
+    """The reports that answer any of the runs from :func:`with_answers`."""
+    return drops.only(drops.listing.join(answered.select(F.col("drop_id").alias("file_id")).distinct(), "file_id"))

@@ -42,5 +42,10 @@ def write_csv_parts(files: DataFrame, records: DataFrame, folder: str, *, repeat
     return files.join(write_text_files(parts, lines, folder), "file_id", "left")
 
 
+def file_id_of_part(path: str) -> Column:
+    """The file that the part at the column ``path`` belongs to; null if it is no part."""
+    return F.regexp_extract(path, r"/part-[0-9]+-file(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
+
+
 def _part_name(part: Column) -> Column:
-    return F.format_string("part-%x-%010d.csv", "file_id", part)
+    return F.format_string("part-%010d-file%d.csv", part, "file_id")

@@ -30,6 +30,7 @@ from rollbook.sinks.csv_parts import write_csv_parts
 from rollbook.sinks.versions import VersionedFolder
 
 PATH = ["network_id", "object_path"]
+_CSV = "csv"
 _ENTRIES = "entries"
 _RECORDS = "records"
 
@@ -59,8 +60,7 @@ class Store:
     def read(self, entries: DataFrame) -> FileSet:
         """The files of some of the :meth:`entries`. Only the versions that hold them are scanned."""
         entries = storage.materialize(entries)
-        versions = [row.version for row in entries.select("version").distinct().collect()]
-        written = self.folder.read(_RECORDS, versions or self.folder.versions()[-1:])
+        written = self.folder.read(_RECORDS, _versions_of(entries) or self.folder.versions()[-1:])
         key = ["file_id", "version"]
         standing = lookup(written, entries.select(*key), key, spread_by=["record_no"], how="left_semi")
         return FileSet(entries, standing.drop("version"))
@@ -119,10 +119,14 @@ class Store:
         if log is None or not files.isEmpty():
             self._commit(files, verbatim)
 
+    def csv_roots(self, entries: DataFrame) -> list[str]:
+        """The folders that the CSV files of ``entries`` lie below, one per version."""
+        return [f"{self.folder.root}/{version}/{_CSV}" for version in _versions_of(entries)]
+
     def unused_folders(self) -> list[str]:
         """Version folders that hold no standing file. The caller may delete their ``csv`` and ``records``."""
         entries = self.entries()
-        used = set() if entries is None else {row.version for row in entries.select("version").distinct().collect()}
+        used = [] if entries is None else _versions_of(entries)
         names = storage.child_names(self.folder.spark, self.folder.root)
         return [f"{self.folder.root}/{name}" for name in names if name not in used and not name.startswith("_")]
 
@@ -132,7 +136,7 @@ class Store:
         described = files.select("file_id", *PATH, "origin", "row_count", *notes, location.alias("location"))
         with self.folder.new_version() as version:
             records = version.write(render(files).withColumn("version", F.lit(version.name)), _RECORDS).drop("version")
-            csv_root = f"{version.folder}/csv"
+            csv_root = f"{version.folder}/{_CSV}"
             entries = write_csv_parts(described, records, csv_root, repeat_header=True).withColumns(
                 {
                     "row_count": _checked_row_count(),
@@ -158,6 +162,10 @@ def as_rows(files: FileSet, *columns: str) -> DataFrame:
     return rows.select(*columns, (F.col("record_no") == 0).alias("is_header"), "record_text")
 
 
+def _versions_of(entries: DataFrame) -> list[str]:
+    return sorted(row.version for row in entries.select("version").distinct().collect())
+
+
 def _checked_row_count() -> Column:
     complaint = F.format_string(
         "row count check failed for %s of network %d: expected %d, wrote %d",

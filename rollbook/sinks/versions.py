@@ -35,10 +35,10 @@ class Version:
     name: str
     folder: str
 
-    def write(self, frame: DataFrame, dataset: str = ROWS) -> DataFrame:
+    def write(self, frame: DataFrame, dataset: str = ROWS, partition_by: str | None = None) -> DataFrame:
         """Write a dataset as Parquet, and return it as read from there."""
         path = f"{self.folder}/{dataset}"
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -29,19 +29,22 @@ _INSIDE = r'(?:[^"]+|"")*+'
 _BALANCED = rf'(?:[^"\n]+|(?<=[^,\n])"|"{_INSIDE}")*+'
 
 
-def read_csv_folder(spark: SparkSession, root: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FileSet:
-    """All files below ``root``, listed with ``network_id``, ``path``, ``modified_at`` and ``size_bytes``.
+def read_csv_folder(spark: SparkSession, *folders: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FileSet:
+    """All files below a folder, or below several equally deep ones.
 
-    A ``file_id`` stands for those four. Files of up to ``whole_file_bytes`` are cut into records by
-    the task that reads them. Larger ones are read in splits, even if their fields hold line breaks.
+    They are listed with ``network_id``, ``path``, ``modified_at`` and ``size_bytes``, and a file keeps
+    its ``file_id`` until it is changed or moved. Files of up to ``whole_file_bytes`` are cut into
+    records by the task that reads them. Larger ones are read in splits, even if their fields hold
+    line breaks.
     """
-    below_root = _path_below(storage.full_uri(spark, root))
+    roots = list(folders)
+    below_root = _path_below(storage.full_uri(spark, roots[0]))
     size, modified = F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
-    file_id = F.xxhash64(below_root, modified, size).alias("file_id")
+    file_id = F.xxhash64("_metadata.file_path", modified, size).alias("file_id")
     listing = storage.materialize(
         _reader(spark)
         .format("binaryFile")
-        .load(root)
+        .load(roots)
         .select(
             file_id,
             F.regexp_extract(below_root, r"\A([0-9]+)/", 1).try_cast("bigint").alias("network_id"),
@@ -52,10 +55,10 @@ def read_csv_folder(spark: SparkSession, root: str, whole_file_bytes: int = WHOL
         .where(F.col("network_id").isNotNull())
     )
 
-    small = _reader(spark).text(root, wholetext=True).where(size <= whole_file_bytes)
+    small = _reader(spark).text(roots, wholetext=True).where(size <= whole_file_bytes)
     records = _records_of_whole_files(small.select(file_id, "value"))
     if not listing.where(F.col("size_bytes") > whole_file_bytes).isEmpty():
-        large = _reader(spark).text(root, lineSep="\n").where(size > whole_file_bytes)
+        large = _reader(spark).text(roots, lineSep="\n").where(size > whole_file_bytes)
         place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")
         records = records.unionByName(_records_of_lines(large.select(file_id, *place, "value")))
     return FileSet(listing, records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", "")))

@@ -3,6 +3,9 @@
 Spark's checkpoint remembers which listing files were handled, and replays a batch that was cut
 short. Every job here commits a batch's effect in one step, and handling the same files again leaves
 its outputs as they are. Together that gives each file exactly one effect.
+
+The jobs join each batch to the other tables themselves. A stream-static join would list those
+tables once, when the stream starts, and so miss the contents of every file that arrives later.
 """
 
 from __future__ import annotations

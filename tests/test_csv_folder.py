@@ -41,7 +41,7 @@ def test_files_are_cut_into_the_records_they_were_made_from(spark, tmp_path, con
     put(root / "22/cut off.csv", "\n".join(files[22, "cut off.csv"]))
     put(root / "of no network.csv", "h\n")
 
-    found = read_csv_folder(spark, str(root), whole_file_bytes)
+    found = read_csv_folder(spark, str(root), whole_file_bytes=whole_file_bytes)
     read = defaultdict(list)
     for row in found.listing.join(found.records, "file_id").orderBy("record_no").collect():
         assert (row.record_no == 0) == (not read[row.network_id, row.path])

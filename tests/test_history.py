@@ -7,7 +7,7 @@ import pytest
 import rollbook
 from rollbook.sinks.store import Store
 from rollbook.sources.external_table import read_external_table, read_schema_document
-from tests.support.outputs import bag, output, published, stopped_at_commit
+from tests.support.outputs import bag, expected, output, published, stopped_at_commit
 from tests.support.plain_csv import written
 from tests.support.tables import CURRENT, HISTORY, day
 
@@ -124,7 +124,7 @@ def test_a_backlog_is_replayed_in_order_and_continued_later(spark, tables, tmp_p
 
     rollbook.replay_rename_runs(spark, data_dir, out_dir)
     assert published(spark, out_dir) == {(1, OLD): "d,a,c\n1,2,3\n"}
-    assert bag(output(spark, out_dir, "reports/skipped_rename_runs").latest()) == Counter([(file_id, colliding)])
+    assert output(spark, out_dir, "reports/skipped_rename_runs").latest().collect() == [(file_id, [colliding])]
 
     later = tables.run(renames=[("c", "e")])
     changes = rollbook.replay_rename_runs(spark, tables.write(tmp_path), out_dir)
@@ -132,6 +132,17 @@ def test_a_backlog_is_replayed_in_order_and_continued_later(spark, tables, tmp_p
     assert published(spark, out_dir) == {(1, OLD): "d,a,e\n1,2,3\n"}
 
 
+def test_requests_too_large_for_a_batch_are_applied_in_their_turn(spark, tables, tmp_path, configure):
+    configure({"spark.rollbook.task_rows": "2"})
+    filler = [(f"unknown {number}", "unused") for number in range(3)]
+    tables.stored(OLD, "a,b,c")
+    tables.stored(OLDER, "c,d")
+    for pairs in ([("a", "x")], [*filler, ("x", "b"), ("b", "x")], [*filler, ("c", "d")], [("x", "y")], filler):
+        tables.run(renames=pairs)
+    data_dir = tables.write(tmp_path)
+    assert bag(rollbook.replay_rename_runs(spark, data_dir)) == expected(rollbook.replay_rename_runs, data_dir)
+
+
 def test_a_stopped_roll_over_loses_no_year(spark, tables, tmp_path, out_dir):
     current = tables.stored(CURRENT.format(2027), TARGET)
     closing = tables.stored(CURRENT.format(2026), "b,gone", "1,x", "2,y")

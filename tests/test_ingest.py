@@ -110,6 +110,18 @@ def test_refreshes_are_requested_once_and_only_after_publishing(spark, tables, t
     }
 
 
+def test_each_failed_run_is_notified_once(spark, tables, tmp_path, out_dir):
+    tables.run(day(0))
+    tables.drop("Application_ID", "private", arrived=day(0, seconds=5))
+    rollbook.notify_failed_ingests(spark, tables.write(tmp_path), out_dir)
+    tables.run(day(1), flags=["tracker"])
+    rollbook.notify_failed_ingests(spark, tables.write(tmp_path), out_dir)
+    assert bag(output(spark, out_dir, "failure_notices").history(), "message") == {
+        ("Run 1 (ingest) of network 1 failed: missing_columns: Zip",): 1,
+        ("Run 2 (ingest_tracker_refresh) of network 1 failed: timed_out",): 1,
+    }
+
+
 @pytest.mark.parametrize("year", [None, "27", "2027\n", "２０２７", 2027])
 def test_a_bad_year_is_refused_before_anything_is_written(spark, odd_dir, out_dir, year):
     for job in (rollbook.ingest_replace_year, rollbook.ingest_run_report, rollbook.align_history, rollbook.stream_ingest_year):

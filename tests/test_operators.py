@@ -35,6 +35,12 @@ def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, skewed, as_if_
     assert largest_share(lookup(skewed, table, ["key"], spread_by=["id"])) < 0.45
 
 
+def test_lookup_spreads_rows_without_a_key(spark, skewed, as_if_large):
+    rows = skewed.withColumn("key", F.nullifzero("key"))
+    table = spark.range(70).withColumnRenamed("id", "key")
+    assert largest_share(lookup(rows, table, ["key"], spread_by=["id"], how="left")) < 0.45
+
+
 def test_broadcast_size_is_measured_uncompressed(spark, configure):
     configure({"spark.rollbook.broadcast_bytes": "100000"})
     assert fits_broadcast(spark.range(100))

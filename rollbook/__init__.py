@@ -5,7 +5,7 @@ returns a DataFrame. Those that write something also take an ``out_dir``; see
 :class:`rollbook.workspace.Workspace`.
 """
 
-from rollbook.audits.deliveries import drop_size_changes, null_token_audit, publish_preview, resent_drops
+from rollbook.audits.deliveries import drop_size_changes, null_token_audit, resent_drops
 from rollbook.audits.exports import approx_column_cardinality, export_changes, repeated_application_ids
 from rollbook.audits.headers import drop_header_drift, header_change_log, header_versions, unmapped_columns
 from rollbook.audits.history import (
@@ -16,14 +16,10 @@ from rollbook.audits.history import (
     history_number_damage,
     history_year_check,
 )
+from rollbook.audits.preview import publish_preview
 from rollbook.audits.renames import rename_preview, suggest_column_renames
 from rollbook.audits.runs import approx_delivery_delay, stale_pick_audit
-from rollbook.jobs.applications import (
-    application_status_counts,
-    application_status_history,
-    link_student_ids,
-    upsert_applications,
-)
+from rollbook.jobs.applications import application_status_counts, application_status_history, upsert_applications
 from rollbook.jobs.copies import consolidate_years, export_stored_files
 from rollbook.jobs.dispatch import dispatch_runs
 from rollbook.jobs.history import (
@@ -50,12 +46,14 @@ from rollbook.jobs.landing import (
 )
 from rollbook.jobs.notices import notify_failed_ingests
 from rollbook.jobs.schemas import generate_table_schema, union_table_schema
+from rollbook.jobs.students import link_student_ids
 from rollbook.jobs.warehouse import refresh_tracker_source, refresh_warehouse_models
 from rollbook.learning.anomalies import detect_abnormal_drops
 from rollbook.learning.recognition import recognize_columns
 from rollbook.streaming.alerts import stream_drift_alerts
+from rollbook.streaming.archive import stream_archive_consumed
 from rollbook.streaming.ingest import stream_ingest_once, stream_ingest_year
-from rollbook.streaming.lifecycle import stream_archive_consumed, stream_wait_for_drop
+from rollbook.streaming.waiting import stream_wait_for_drop
 
 __all__ = [
     "align_history",

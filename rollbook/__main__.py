@@ -71,7 +71,13 @@ def _parser() -> argparse.ArgumentParser:
     one_run.add_argument("--tracker-refresh", action="store_true", help="ingest, then rebuild the trackers' source")
     one_run.add_argument("--generate-schema", action="store_true", help="write schema.json for this year")
     one_run.add_argument(
-        "--rename", dest="rename_pairs", nargs=2, action="append", default=[], help="old and new name of a history column"
+        "--rename",
+        dest="rename_pairs",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar="NAME",
+        help="the old and the new name of a history column; may be repeated",
     )
 
     job = command("job", _job)

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.arrays import packed, text_array
-from rollbook.operators import exports
-from rollbook.operators.exports import APPLICATION, EXPORT, YEAR
+from rollbook.operators.exports import APPLICATION, EXPORT, YEAR, export_sequence, report_columns
 from rollbook.operators.lookup import lookup
 from rollbook.workspace import Workspace
 
@@ -24,36 +23,25 @@ def export_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, data_dir)
     rows, tokens = workspace.table("report_rows"), workspace.tokens
-    columns = exports.report_columns(rows)
-
-    def role(export: str, is_later: bool) -> Column:
-        return F.struct(F.col(export).alias("exported_at"), F.lit(is_later).alias("is_later"))
-
-    comparisons = exports.export_sequence(rows).dropna().select(
-        *YEAR,
-        F.col("next_exported_at").alias("compared_at"),
-        F.inline(F.array(role("exported_at", False), role("next_exported_at", True))),
-    )
-    listed = rows.where(tokens.is_filled(F.col("application_id"))).select(
-        *APPLICATION, "exported_at", "row_no", packed(columns).alias("values")
-    )
-    later = F.col("is_later")
+    columns = report_columns(rows)
+    listed = rows.where(tokens.is_filled(F.col("application_id")))
+    values = listed.select(*APPLICATION, "exported_at", "row_no", packed(columns).alias("values"))
     paired = (
-        lookup(listed, comparisons, EXPORT, spread_by=["row_no"])
+        lookup(values, _comparisons(rows), EXPORT, spread_by=["row_no"])
         .groupBy(*YEAR, F.col("compared_at").alias("exported_at"), "application_id")
         .agg(
-            F.max_by("values", F.when(~later, F.col("row_no"))).alias("old"),
-            F.max_by("values", F.when(later, F.col("row_no"))).alias("new"),
+            F.max_by("values", F.when(~F.col("is_later"), F.col("row_no"))).alias("old"),
+            F.max_by("values", F.when(F.col("is_later"), F.col("row_no"))).alias("new"),
         )
         .where(~F.col("old").eqNullSafe(F.col("new")))
     )
 
-    cells = F.arrays_zip(
+    sides = F.arrays_zip(
         text_array(columns).alias("column_name"),
         tokens.clean_all("old").alias("old_value"),
         tokens.clean_all("new").alias("new_value"),
     )
-    differing = F.filter(cells, lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]))
+    differing = F.filter(sides, lambda column: ~column["old_value"].eqNullSafe(column["new_value"]))
     change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return (
         paired.select(*EXPORT, "application_id", change.alias("change"), F.inline_outer(differing))
@@ -72,10 +60,11 @@ def repeated_application_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, data_dir)
     rows, tokens = workspace.table("report_rows"), workspace.tokens
     # The hash skips nulls, so a missing value has to hold its place as an empty string.
-    values = F.transform(packed(exports.report_columns(rows)), tokens.blank)
+    digest = F.xxhash64(F.transform(packed(report_columns(rows)), tokens.blank))
+    application_id = tokens.clean(F.col("application_id"))
     has_id = F.col("application_id").isNotNull()
     return (
-        rows.select(*EXPORT, "row_no", tokens.clean(F.col("application_id")).alias("application_id"), F.xxhash64(values).alias("digest"))
+        rows.select(*EXPORT, "row_no", application_id.alias("application_id"), digest.alias("digest"))
         .distinct()
         .groupBy(*EXPORT, "application_id")
         .agg(F.count("*").alias("rows"), (F.min("digest") != F.max("digest")).alias("conflicts"))
@@ -98,17 +87,26 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, data_dir)
     rows = workspace.table("report_rows")
-    columns = exports.report_columns(rows)
+    columns = report_columns(rows)
 
     def per_column(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(aggregate.format(f'cells[{index}]') for index in range(len(columns)))})")
+        aggregates = (aggregate.format(f"cells[{index}]") for index in range(len(columns)))
+        return F.expr(f"array({', '.join(aggregates)})")
 
-    return (
-        rows.select("school_year", workspace.tokens.clean_all(packed(columns)).alias("cells"))
-        .groupBy("school_year")
-        .agg(
-            per_column("count({})").alias("filled_count"),
-            per_column(f"hll_sketch_estimate(hll_sketch_agg({{}}, {_SKETCH_BITS}))").alias("approx_distinct"),
-        )
-        .select("school_year", F.inline(F.arrays_zip(text_array(columns).alias("column_name"), "filled_count", "approx_distinct")))
+    cleaned = rows.select("school_year", workspace.tokens.clean_all(packed(columns)).alias("cells"))
+    totals = cleaned.groupBy("school_year").agg(
+        per_column("count({})").alias("filled_count"),
+        per_column(f"hll_sketch_estimate(hll_sketch_agg({{}}, {_SKETCH_BITS}))").alias("approx_distinct"),
     )
+    by_column = F.arrays_zip(text_array(columns).alias("column_name"), "filled_count", "approx_distinct")
+    return totals.select("school_year", F.inline(by_column))
+
+
+def _comparisons(rows: DataFrame) -> DataFrame:
+    """Two rows per pair of consecutive exports, one for each, with the later one's time as ``compared_at``."""
+
+    def role(export: str, is_later: bool) -> Column:
+        return F.struct(F.col(export).alias("exported_at"), F.lit(is_later).alias("is_later"))
+
+    roles = F.inline(F.array(role("exported_at", False), role("next_exported_at", True)))
+    return export_sequence(rows).dropna().select(*YEAR, F.col("next_exported_at").alias("compared_at"), roles)

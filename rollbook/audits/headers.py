@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.arrays import text_array
 from rollbook.functions.csv_text import written_record
 from rollbook.operators import drift
 from rollbook.operators.ordered import with_previous
@@ -59,9 +60,10 @@ def header_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     series, order = ["network_id", "endpoint"], ["modified_at", "file_id"]
     headers = materialize(Workspace(spark, data_dir).drops().valid_headers().select(*series, *order, "names"))
     old, new = F.col("previous.names"), F.col("names")
-    moved = F.zip_with(F.array_intersect(new, old), F.array_intersect(old, new), lambda now, before: F.when(now != before, now))
+    shared_now, shared_before = F.array_intersect(new, old), F.array_intersect(old, new)
+    moved = F.zip_with(shared_now, shared_before, lambda name, was_there: F.when(name != was_there, name))
     changes = {"added": F.array_except(new, old), "removed": F.array_except(old, new), "moved": F.array_compact(moved)}
-    by_change = F.array(*(F.struct(F.lit(change).alias("change"), names.alias("changed")) for change, names in changes.items()))
+    by_change = F.map_from_arrays(text_array(changes), F.array(*changes.values()))
 
     def position(names: Column) -> Column:
         return F.nullifzero(F.array_position(names, F.col("column_name"))).cast("int")
@@ -69,7 +71,7 @@ def header_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_previous(headers, series, order, carry=["names"])
         .where(old != new)
-        .select("*", F.inline(by_change))
+        .select("*", F.explode(by_change).alias("change", "changed"))
         .withColumn("column_name", F.explode("changed"))
         .select(
             F.col("file_id").alias("drop_id"),
@@ -82,13 +84,13 @@ def header_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def unmapped_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The columns in the networks' newest reports that the contract should gain, and their use.
 
     ``plain_name``, ``too_long`` and ``case_clash`` tell whether a name needs cleaning, needs
     shortening, or is merely a known one in another case.
     """
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, out_dir)
     contract = workspace.contract
     known = F.concat(contract.raw_names(), contract.canonical_names())
     drops = newest_reports(workspace.drops())

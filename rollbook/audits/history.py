@@ -5,6 +5,8 @@ Given the ``out_dir`` of earlier jobs, these look at the files as those jobs lef
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,7 +51,9 @@ def history_header_drift(
     ``values_lost``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    found = F.concat(drift.findings(drift.MISSING, "target", "names"), drift.findings(drift.UNEXPECTED, "names", "target"))
+    found = F.concat(
+        drift.findings(drift.MISSING, "target", "names"), drift.findings(drift.UNEXPECTED, "names", "target")
+    )
     dropped = F.filter("findings", lambda finding: finding["side"] == drift.UNEXPECTED)
     counted = _findings_with_counts(workspace, year, found, dropped["ordinal"], workspace.tokens.is_filled)
     values_lost = F.when(F.col("side") == drift.UNEXPECTED, F.col("value_count")).otherwise(0)
@@ -71,7 +75,9 @@ def external_table_mismatches(
     )
     workspace = Workspace(spark, data_dir, out_dir)
     counted = _findings_with_counts(workspace, year, found, F.col("findings.ordinal"), lambda value: value != "")
-    return counted.select("file_id", "ordinal", "expected_name", "found_name", F.col("value_count").alias("misread_values"))
+    return counted.select(
+        "file_id", "ordinal", "expected_name", "found_name", F.col("value_count").alias("misread_values")
+    )
 
 
 def history_number_damage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,7 +89,7 @@ def history_number_damage(spark: SparkSession, data_dir: str, out_dir: str | Non
     history = Workspace(spark, data_dir, out_dir).history()
     value = F.col("value")
     damaged, at_risk = value.rlike(_DAMAGED), value.rlike(_AT_RISK)
-    # ":" follows "9", so the comparison spares all text that starts with no digit the patterns.
+    # ":" follows "9", so only text that starts with a digit is matched against the patterns.
     counts = (
         cells(history.data_records())
         .where(value.between("0", ":") & (damaged | at_risk))
@@ -91,7 +97,11 @@ def history_number_damage(spark: SparkSession, data_dir: str, out_dir: str | Non
         .agg(F.count_if(damaged).alias("damaged_count"), F.count_if(at_risk).alias("at_risk_count"))
     )
     return counts.join(history.sound_files(), "file_id").select(
-        "file_id", F.try_element_at("names", "ordinal").alias("column_name"), "damaged_count", "at_risk_count", "row_count"
+        "file_id",
+        F.try_element_at("names", "ordinal").alias("column_name"),
+        "damaged_count",
+        "at_risk_count",
+        "row_count",
     )
 
 
@@ -158,7 +168,9 @@ def history_column_profile(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
 
-def _findings_with_counts(workspace: Workspace, year: str, findings: Column, ordinals: Column, counts) -> DataFrame:
+def _findings_with_counts(
+    workspace: Workspace, year: str, findings: Column, ordinals: Column, counts: Callable[[Column], Column]
+) -> DataFrame:
     """One row per finding in a sound history file, with the ``value_count`` at the finding's ordinal."""
     stored = workspace.stored()
     compared = history_with_targets(stored, workspace.settings, year)

@@ -71,9 +71,9 @@ def suggest_column_renames(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     stored, tokens = workspace.stored(), workspace.tokens
-    sound = materialize(stored.profile())
-    current = materialize(current_files(sound, workspace.settings, year).where("sound"))
-    history = sound.where(F.col("sound") & paths.is_history_file(workspace.settings))
+    profiles = materialize(stored.profile())
+    current = materialize(current_files(profiles, workspace.settings, year).where("sound"))
+    history = profiles.where(F.col("sound") & paths.is_history_file(workspace.settings))
     targets = current.select("network_id", F.col("names").alias("target"))
     drifted = materialize(
         lookup(history, targets, ["network_id"], spread_by=["file_id"]).select(
@@ -134,9 +134,8 @@ def _distinct_values(stored: FileSet, files: DataFrame, tokens: NullTokens) -> D
     located = files.select("file_id", "network_id", "wanted", ordinals_in("names", "wanted").alias("ordinals"))
     values = pick(csv_text.fields(F.col("record_text")), "ordinals")
     cells = F.arrays_zip(F.col("wanted").alias("name"), values.alias("value"))
-    return materialize(
-        stored.rows(located).select("network_id", "file_id", F.inline(cells)).where(tokens.is_filled(F.col("value"))).distinct()
-    )
+    named = stored.rows(located).select("network_id", "file_id", F.inline(cells))
+    return materialize(named.where(tokens.is_filled(F.col("value"))).distinct())
 
 
 def _sizes(values: DataFrame, column: list[str], name: str) -> DataFrame:

@@ -12,6 +12,7 @@ compared AS (
 SELECT drop_id, previous_drop_id, column_name,
     CASE WHEN NOT list_contains(earlier, column_name) THEN 'added'
         WHEN NOT list_contains(names, column_name) THEN 'removed'
-        WHEN list_position(shared_now, column_name) <> list_position(shared_before, column_name) THEN 'moved' END AS change,
+        WHEN list_position(shared_now, column_name) <> list_position(shared_before, column_name)
+            THEN 'moved' END AS change,
     list_position(earlier, column_name) AS old_position, list_position(names, column_name) AS new_position
 FROM compared WHERE change IS NOT NULL

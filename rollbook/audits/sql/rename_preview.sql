@@ -4,8 +4,10 @@ WITH tried AS (
     FROM requests LEFT JOIN (FROM files WHERE is_history AND names IS NOT NULL) USING (network_id)
 ),
 judged AS (
-    SELECT *, list_contains(names, old_name) AS present, len([n FOR n IN renamed IF n = new_name]) > 1 AS repeated FROM tried
+    SELECT *, list_contains(names, old_name) AS present,
+        len([n FOR n IN renamed IF n = new_name]) > 1 AS repeated FROM tried
 )
 SELECT network_id, run_id, old_name, new_name, count(*) FILTER (NOT present) AS absent_files,
-    count(*) FILTER (present AND repeated) AS collision_files, count(*) FILTER (present AND NOT repeated) AS renamed_files
+    count(*) FILTER (present AND repeated) AS collision_files,
+    count(*) FILTER (present AND NOT repeated) AS renamed_files
 FROM judged GROUP BY ALL

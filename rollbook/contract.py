@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import renamed, text_array, text_map
+from rollbook.functions.arrays import identifier, renamed, text_array, text_map
+from rollbook.functions.csv_text import may_have_value
 from rollbook.settings import YEAR_COLUMN
 
 # Both tables are configuration and become constants in query plans, so their size is checked.
@@ -100,6 +101,10 @@ class NullTokens:
         """Whether a value is one of the spellings, as opposed to plainly empty."""
         return value.isin(sorted(self.spellings))
 
+    def may_occur_in(self, record: Column) -> Column:
+        """False only for CSV records in which no field is one of the spellings."""
+        return may_have_value(record, self.spellings)
+
     def is_filled(self, value: Column) -> Column:
         """Whether a value is a real one; null for null."""
         return ~value.isin("", *sorted(self.spellings))
@@ -112,6 +117,10 @@ class NullTokens:
         """An array of values with the missing ones set to null."""
         return F.transform(values, self.clean)
 
+    def clean_columns(self, frame: DataFrame, names: Sequence[str]) -> DataFrame:
+        """A table with the missing values in the named columns set to null."""
+        return frame.withColumns({name: self.clean(F.col(identifier(name))) for name in names})
+
     def blank(self, value: Column) -> Column:
         """The value, or the empty string if it is missing."""
         return F.when(self.is_filled(value), value).otherwise("")

@@ -55,6 +55,12 @@ def fields(record: Column) -> Column:
     return F.flatten(F.transform(_stretches(record), unpack))
 
 
+def may_have_value(record: Column, values: Collection[str]) -> Column:
+    """A cheap test that is true at least if one of the non-empty ``values`` is a field of the record."""
+    spellings = {*values, *(value.replace('"', '""') for value in values)}
+    return F.concat(F.lit(","), record).rlike(rf',"?{_any_of(spellings)}"?(?![^,])')
+
+
 def tidy_record(record: Column, blanked: Collection[str]) -> Column:
     """A record in written form, with the fields whose value is one of ``blanked`` left empty."""
     return F.concat_ws(",", _tidy_stretches(record, blanked))
@@ -112,15 +118,19 @@ def _tidy_stretches(record: Column, blanked: Collection[str]) -> Column:
 
 def _blank_in_run(run: Column, blanked: Collection[str]) -> Column:
     """A run of quote-free fields without the values that are one of ``blanked``."""
-    spellings = sorted(text for text in blanked if text and "," not in text)
-    if not spellings:
-        return run
-    # Checking the first character spares most fields the trial of every spelling.
-    initials = "".join(sorted({re.escape(text[0]) for text in spellings}))
-    field = rf",(?=[{initials}])(?:{'|'.join(map(re.escape, spellings))})(?![^,])"
+    field = rf",{_any_of([text for text in blanked if ',' not in text])}(?![^,])"
     return F.substr(F.regexp_replace(F.concat(F.lit(","), run), field, ","), F.lit(2))
 
 
+def _any_of(texts: Collection[str]) -> str:
+    """A pattern for any of the non-empty texts. Its check of the first character spares most trials."""
+    choices = sorted(filter(None, texts))
+    if not choices:
+        return "(?!)"
+    initials = "".join(sorted({re.escape(text[0]) for text in choices}))
+    return f"(?=[{initials}])(?:{'|'.join(map(re.escape, choices))})"
+
+
 def _unquote(field: Column) -> Column:
     return F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
 

@@ -1,7 +1,8 @@
 """Tables of applications that keep what each overwrite of a year would lose.
 
-The two merging jobs keep, beside their table, a narrow record of what they have seen. That makes a
-merge independent of order: an export may come twice, in pieces, or after a later one.
+The two merging jobs keep, beside their table, a narrow record of the *sightings* of applications
+in exports. That makes a merge independent of order: an export may come twice, in pieces, or after
+a later one.
 """
 
 from __future__ import annotations
@@ -14,10 +15,8 @@ from pyspark.sql import functions as F
 from rollbook.contract import NullTokens
 from rollbook.functions.arrays import packed, unpacked
 from rollbook.functions.times import moment
-from rollbook.operators import exports
-from rollbook.operators.components import connected_components
-from rollbook.operators.exports import APPLICATION, EXPORT, YEAR
-from rollbook.operators.lookup import lookup
+from rollbook.operators.exports import APPLICATION, EXPORT, YEAR, export_sequence, merge_periods, report_columns
+from rollbook.operators.lookup import lookup, split_by
 from rollbook.sinks.versions import VersionedFolder
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
@@ -36,8 +35,8 @@ def upsert_applications(
     recent rows; it is safe to overlap with earlier runs.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    table = merge_applications(workspace.output("applications"), _received(workspace, received_after), workspace.tokens)
-    return table.select(
+    rows = _received(workspace, received_after)
+    return merge_applications(workspace.output("applications"), rows, workspace.tokens).select(
         *APPLICATION,
         "application_status",
         "school_applying_to",
@@ -51,43 +50,35 @@ def upsert_applications(
 
 
 def merge_applications(table: VersionedFolder, report_rows: DataFrame, tokens: NullTokens) -> DataFrame:
-    """Insert, update and mark as deleted the applications in ``table``; returns the new version."""
-    rows = report_rows.withColumn("application_id", tokens.clean(F.col("application_id")))
-    columns = [name for name in exports.report_columns(rows) if name != "application_id"]
-    listed = rows.where(F.col("application_id").isNotNull())
-    stored = table.latest()
+    """Insert, update and mark as deleted the applications in ``table``; returns the new version.
 
-    def claim(frame: DataFrame, first: str, last: str, count) -> DataFrame:
-        state = F.struct(F.col(last).alias("exported_at"), "row_no", packed(columns).alias("values"))
-        return frame.select(*APPLICATION, state.alias("state"), F.col(first).alias("first"), count.alias("count"))
+    Stored years that ``report_rows`` does not touch are carried over without being merged.
+    """
+    columns = [name for name in report_columns(report_rows) if name != "application_id"]
+    listed = report_rows.where(tokens.is_filled(F.col("application_id")))
+    exported_at = F.col("exported_at")
+    states = listed.withColumns({"first_exported_at": exported_at, "last_exported_at": exported_at})
+    sightings = listed.select(*APPLICATION, "exported_at").distinct()
+    exports = report_rows.select(*EXPORT)
+
+    stored = table.latest()
+    if stored is not None:
+        years = materialize(exports.select(*YEAR).distinct())
+        touched, untouched = split_by(stored, years, spread_by=["application_id"])
+        states = states.unionByName(touched, allowMissingColumns=True)
+        sightings = sightings.join(_seen_since(table, exports), sightings.columns, "left_anti")
+        exports = exports.unionByName(table.latest(_LATEST_EXPORTS))
 
     with table.new_version() as version:
-        sightings = listed.select(*APPLICATION, "exported_at").distinct()
-        claims = claim(listed, "exported_at", "exported_at", F.lit(0))
-        newest = rows.select(*EXPORT)
-        if stored is not None:
-            sightings = sightings.join(_seen_since(table, rows), sightings.columns, "left_anti")
-            touched, untouched = _split(stored, materialize(rows.select(*YEAR).distinct()))
-            claims = claims.unionByName(claim(touched, "first_exported_at", "last_exported_at", F.col("export_count")))
-            newest = newest.unionByName(table.latest(_LATEST_EXPORTS))
-        newest = version.write(_latest_exports(newest), _LATEST_EXPORTS)
-        counted = version.write(sightings, _SIGHTINGS).select(*APPLICATION, F.lit(1).alias("count"))
-
-        merged = (
-            claims.unionByName(counted, allowMissingColumns=True)
-            .groupBy(*APPLICATION)
-            .agg(F.max("state").alias("state"), F.min("first").alias("first"), F.sum("count").alias("export_count"))
-        )
-        described = lookup(merged, newest, YEAR, spread_by=["application_id"]).select(
-            *APPLICATION,
-            F.col("first").alias("first_exported_at"),
-            F.col("state.exported_at").alias("last_exported_at"),
-            "export_count",
-            (F.col("state.exported_at") < F.col("exported_at")).alias("is_deleted"),
-            "state.row_no",
-            tokens.clean_all("state.values").alias("_values"),
+        latest = version.write(_latest_exports(exports), _LATEST_EXPORTS)
+        merged = _merge_states(states, version.write(sightings, _SIGHTINGS), columns)
+        marked = (
+            lookup(merged, latest, YEAR, spread_by=["application_id"])
+            .withColumn("is_deleted", F.col("last_exported_at") < exported_at)
+            .withColumn("_values", tokens.clean_all("_values"))
+            .drop("exported_at")
         )
-        applications = unpacked(described, "_values", columns)
+        applications = unpacked(marked, "_values", columns)
         return version.write(applications if stored is None else applications.unionByName(untouched))
 
 
@@ -101,7 +92,8 @@ def application_status_history(
     ``received_after`` limits the run to recent rows; it is safe to overlap with earlier runs.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    return merge_status_periods(workspace.output("status_periods"), _received(workspace, received_after), workspace.tokens)
+    rows = _received(workspace, received_after)
+    return merge_status_periods(workspace.output("status_periods"), rows, workspace.tokens)
 
 
 def merge_status_periods(table: VersionedFolder, report_rows: DataFrame, tokens: NullTokens) -> DataFrame:
@@ -111,9 +103,8 @@ def merge_status_periods(table: VersionedFolder, report_rows: DataFrame, tokens:
     that were running at that time are cut there and carried forward through the exports since.
     """
     # Rows without an id are kept as one sighting, since their export still ends other periods.
-    seen = report_rows.select(
-        *EXPORT, "row_no", *(tokens.clean(F.col(name)).alias(name) for name in ("application_id", "application_status"))
-    )
+    tracked = ["application_id", "application_status"]
+    seen = tokens.clean_columns(report_rows.select(*EXPORT, "row_no", *tracked), tracked)
     stored = table.latest()
     with table.new_version() as version:
         if stored is None:
@@ -137,68 +128,27 @@ def application_status_counts(spark: SparkSession, data_dir: str, out_dir: str |
     The counts replace those years in the table ``status_counts``; its other years stay.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    rows, tokens = workspace.table("report_rows"), workspace.tokens
     groups = ["school_applying_to", "grade_applying_to", "application_status"]
+    rows = workspace.table("report_rows").select(*EXPORT, "row_no", "application_id", *groups)
     latest = materialize(_latest_exports(rows))
-    counts = materialize(
-        lookup(rows.where(tokens.is_filled(F.col("application_id"))), latest, EXPORT, spread_by=["row_no"], how="left_semi")
+    listed = workspace.tokens.clean_columns(rows, ["application_id", *groups]).dropna(subset="application_id")
+    counts = (
+        lookup(listed, latest, EXPORT, spread_by=["row_no"], how="left_semi")
         .groupBy(*EXPORT, "application_id")
-        .agg(F.max_by(F.struct(*groups), "row_no").alias("row"))
-        .groupBy(*EXPORT, *(tokens.clean(F.col("row")[name]).alias(name) for name in groups))
+        .agg(F.max_by(F.struct(*groups), "row_no").alias("group"))
+        .groupBy(*EXPORT, "group")
         .agg(F.count("*").alias("application_count"))
-        .select(*YEAR, *groups, "application_count", "exported_at")
+        .select(*YEAR, "group.*", "application_count", "exported_at")
     )
     table = workspace.output("status_counts")
     stored = table.latest()
     if stored is None:
         return table.commit(counts)
+    counts = materialize(counts)
     table.commit(counts.unionByName(lookup(stored, latest, YEAR, spread_by=groups, how="left_anti")))
     return counts
 
 
-def link_student_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each student one identity across years: group the applications that share student ids.
-
-    Two applications of a network are linked if any of their rows share a ``portal_student_id`` or a
-    ``sis_student_id``, and links chain. Returns every application with its group's size and its
-    group's first application, by school year and then id.
-    """
-    workspace = Workspace(spark, data_dir)
-    tokens = workspace.tokens
-    student_ids = tokens.clean_all(F.array("portal_student_id", "sis_student_id"))
-    mentions = materialize(
-        workspace.table("report_rows")
-        .where(tokens.is_filled(F.col("application_id")))
-        .select(*APPLICATION, F.posexplode(student_ids).alias("system", "student_id"))
-        .distinct()
-        .withColumns({"graph": F.col("network_id"), "node": F.to_json(F.array("school_year", "application_id"))})
-    )
-
-    # Linking each holder of an id to one of them connects them all with a linear number of edges.
-    student = ["graph", "system", "student_id"]
-    held = mentions.where(F.col("student_id").isNotNull())
-    shared = materialize(held.groupBy(*student).agg(F.min("node").alias("other"), F.count("*").alias("holders")).where("holders > 1"))
-    edges = lookup(held, shared, student, spread_by=["node"]).where(F.col("node") != F.col("other"))
-
-    members = materialize(
-        mentions.select(*APPLICATION, "graph", "node")
-        .distinct()
-        .join(connected_components(edges), ["graph", "node"], "left")
-        .select(*APPLICATION, F.coalesce("root", "node").alias("root"))
-    )
-    groups = materialize(
-        members.groupBy("network_id", "root").agg(
-            F.min(F.struct("school_year", "application_id")).alias("first"), F.count("*").alias("group_size")
-        )
-    )
-    return lookup(members, groups, ["network_id", "root"], spread_by=["school_year", "application_id"]).select(
-        *APPLICATION,
-        F.col("first.school_year").alias("first_school_year"),
-        F.col("first.application_id").alias("first_application_id"),
-        "group_size",
-    )
-
-
 def _received(workspace: Workspace, after: datetime | None) -> DataFrame:
     rows = workspace.table("report_rows")
     return rows if after is None else rows.where(F.col("received_at") > moment(after))
@@ -209,30 +159,43 @@ def _latest_exports(rows: DataFrame) -> DataFrame:
 
 
 def _seen_since(table: VersionedFolder, rows: DataFrame) -> DataFrame:
-    """The sightings recorded from the earliest export in ``rows`` on; older files are not read."""
+    """The sightings recorded from the earliest export in ``rows`` on. The filter reaches the scan."""
     (earliest,) = rows.agg(F.min("exported_at")).first()
     return table.history(_SIGHTINGS).where(F.col("exported_at") >= moment(earliest or datetime.max))
 
 
-def _split(stored: DataFrame, years: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored rows within the given years, and those outside."""
-    within, outside = (lookup(stored, years, YEAR, spread_by=["application_id"], how=how) for how in ("left_semi", "left_anti"))
-    return within, outside
+def _merge_states(states: DataFrame, new_sightings: DataFrame, columns: list[str]) -> DataFrame:
+    """Per application, the ``_values`` of its latest state, and its exports counted with the new sightings."""
+    latest = F.struct("last_exported_at", "row_no", packed(columns).alias("_values"))
+    return (
+        states.withColumn("latest", latest)
+        .drop(*columns)
+        .unionByName(new_sightings.withColumn("export_count", F.lit(1)), allowMissingColumns=True)
+        .groupBy(*APPLICATION)
+        .agg(
+            F.min("first_exported_at").alias("first_exported_at"),
+            F.sum("export_count").alias("export_count"),
+            F.max("latest").alias("latest"),
+        )
+        .select(*APPLICATION, "export_count", "first_exported_at", "latest.*")
+    )
 
 
 def _deciding_rows(seen: DataFrame) -> DataFrame:
     """Per export and application, the row that counts."""
-    deciding = seen.groupBy(*EXPORT, "application_id").agg(F.max(F.struct("row_no", "application_status")).alias("row"))
-    return deciding.select(*EXPORT, "application_id", "row.*")
+    last_row = F.max(F.struct("row_no", "application_status")).alias("row")
+    return seen.groupBy(*EXPORT, "application_id").agg(last_row).select(*EXPORT, "application_id", "row.*")
 
 
 def _status_periods(sightings: DataFrame, running: DataFrame | None = None) -> DataFrame:
-    """Each sighting holds until the next export; periods are those spans, merged."""
+    """Each sighting holds until the next export; periods are those spans, and the ``running`` ones, merged."""
     listed = sightings.where(F.col("application_id").isNotNull())
-    spans = lookup(listed, exports.export_sequence(sightings), EXPORT, spread_by=["application_id"]).select(
+    spans = lookup(listed, export_sequence(sightings), EXPORT, spread_by=["application_id"]).select(
         *APPLICATION,
         "application_status",
         F.col("exported_at").alias("valid_from"),
         F.col("next_exported_at").alias("valid_to"),
     )
-    return exports.merge_periods(spans if running is None else spans.unionByName(running), APPLICATION, "application_status")
+    if running is not None:
+        spans = spans.unionByName(running)
+    return merge_periods(spans, APPLICATION, "application_status")

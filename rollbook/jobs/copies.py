@@ -56,9 +56,10 @@ def reconcile(store: Store) -> DataFrame:
         parts = read_csv_folder(store.folder.spark, *roots)
         found = _contents(parts.records).join(parts.listing, "file_id").withColumn("file_id", file_id_of_part("path"))
 
-    verdict = F.when(F.col("found").isNull(), "missing").when(F.col("found") == F.col("expected"), "ok")
+    on_storage = F.col("found")
+    verdict = F.when(on_storage.eqNullSafe(F.col("expected")), "ok").when(on_storage.isNull(), "missing")
     return (
-        published.listing.join(_summed(expected, "expected"), "file_id")
+        published.listing.join(_summed(expected, "expected"), "file_id", "left")
         .join(_summed(found, "found"), "file_id", "left")
         .select("network_id", "object_path", "expected.row_count", verdict.otherwise("differs").alias("verdict"))
     )

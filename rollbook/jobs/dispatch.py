@@ -73,7 +73,9 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, request: RunRequest) -
             raise NothingDoneError(f"there is no usable current file for {year}")
         return schema
 
-    report = ingest_run_report(spark, data_dir, out_dir, year=year, reject_empty=request.reject_empty, network_id=network_id)
+    report = ingest_run_report(
+        spark, data_dir, out_dir, year=year, reject_empty=request.reject_empty, network_id=network_id
+    )
     _require_published(report)
     if job == runs.INGEST_WAREHOUSE_REFRESH:
         refresh_warehouse_models(spark, data_dir, out_dir, network_id=network_id)

@@ -57,7 +57,8 @@ def import_landing_files(spark: SparkSession, data_dir: str, landing_dir: str, n
         moment(now).alias("arrived_at"),
     )
     known = read_table(spark, data_dir, "landing_files")
-    new = materialize(listed.join(known, ["network_id", "file_name", "modified_at"], "left_anti").select(*listed.columns))
+    unknown = listed.join(known, ["network_id", "file_name", "modified_at"], "left_anti")
+    new = materialize(unknown.select(*known.columns))
 
     # An import that stopped between the two writes has left the records of some of these files.
     recorded = read_table(spark, data_dir, "landing_records").select("drop_id").distinct()

@@ -18,7 +18,7 @@ from rollbook.functions.times import moment
 from rollbook.operators.files import FileSet, newest
 from rollbook.operators.lookup import lookup
 from rollbook.plans import ingest, runs
-from rollbook.settings import ARCHIVE_FOLDER, DEFAULT_YEAR, LAST_LOOK_SECONDS, check_year
+from rollbook.settings import ARCHIVE_FOLDER, DEFAULT_YEAR, check_year
 from rollbook.sinks.store import as_rows
 from rollbook.sinks.years import publish_concatenated, publish_reports
 from rollbook.storage import materialize
@@ -126,7 +126,8 @@ def restore_year_from_archive(
     """
     check_year(year)
     workspace = Workspace(spark, data_dir, out_dir, network_id)
-    archived = workspace.drops().where((F.col("folder") == ARCHIVE_FOLDER) & (F.col("modified_at") <= moment(restore_point)))
+    is_candidate = (F.col("folder") == ARCHIVE_FOLDER) & (F.col("modified_at") <= moment(restore_point))
+    archived = workspace.drops().where(is_candidate)
     assessed = materialize(ingest.assess(archived.profile(), workspace.contract, reject_empty=True))
     chosen = archived.only(newest(ingest.publishable(assessed), ["network_id"], "modified_at"))
     published = publish_reports(workspace, chosen, chosen.listing, year)
@@ -144,7 +145,7 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     so a refresh never starts on a year that is not there, and none is asked for twice.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    answered = runs.with_answers(_refreshing_runs(workspace), workspace.drop_listing(), LAST_LOOK_SECONDS)
+    answered = runs.with_answers(_refreshing_runs(workspace), workspace.drop_listing())
     drops = runs.answering_drops(workspace.drops(), answered)
     usable = ingest.publishable(materialize(ingest.assess(drops.profile(), workspace.contract, reject_empty=False)))
 
@@ -154,13 +155,12 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     finished = materialize(lookup(answered, sizes, ["drop_id"], spread_by=["run_id"], how="left").withColumns(outcome))
     successful = finished.where("refresh_requested")
 
-    staying = successful.groupBy("network_id", "school_year").agg(
-        F.max_by("drop_id", F.struct("started_at", "run_id")).alias("file_id")
+    outbox = workspace.output("refresh_requests")
+    due = _runs_to_publish(successful, outbox.history())
+    publish_reports(workspace, drops, materialize(usable.join(due, ["network_id", "file_id"])), F.col("school_year"))
+    outbox.append_new(
+        successful.select("run_id", "network_id", "target", "school_year", "drop_id", "rows_published"), ["run_id"]
     )
-    reports = materialize(usable.join(staying, ["network_id", "file_id"]))
-    publish_reports(workspace, drops, reports, F.col("school_year"))
-    requests = successful.select("run_id", "network_id", "target", "school_year", "drop_id", "rows_published")
-    workspace.output("refresh_requests").append_new(requests, ["run_id"])
     return finished.select("run_id", "network_id", "target", "drop_id", *outcome)
 
 
@@ -174,6 +174,14 @@ def _refreshing_runs(workspace: Workspace) -> DataFrame:
     )
 
 
+def _runs_to_publish(successful: DataFrame, requested: DataFrame | None) -> DataFrame:
+    """Per network and year the latest successful run, unless it was carried out before."""
+    run = F.struct("started_at", "run_id", F.col("drop_id").alias("file_id"))
+    latest = successful.groupBy("network_id", "school_year").agg(F.max(run).alias("run"))
+    due = latest.select("network_id", "school_year", "run.run_id", "run.file_id")
+    return due if requested is None else due.join(requested, "run_id", "left_anti")
+
+
 def _ingest_newest(
     workspace: Workspace, job: str, year: str, *, reject_empty: bool, contract_only: bool = False
 ) -> tuple[FileSet, DataFrame]:
@@ -184,7 +192,8 @@ def _ingest_newest(
     assessed = materialize(ingest.hold_back(checked, workspace.output(ingest.HELD_BACK).latest()))
     reports, findings = ingest.publishable(assessed), ingest.outcomes(assessed)
     if contract_only:
-        reports = reports.withColumn("new_names", F.array_distinct(contract.canonical_names()))
-        findings = findings.withColumn("dropped_columns", F.array_except("unexpected_columns", contract.canonical_names()))
+        kept = F.array_distinct(contract.canonical_names())
+        reports = reports.withColumn("new_names", kept)
+        findings = findings.withColumn("dropped_columns", F.array_except("unexpected_columns", kept))
     published = publish_reports(workspace, drops, reports, year)
     return published, workspace.report(job, ingest.for_every_network(workspace.landing_listing(), findings))

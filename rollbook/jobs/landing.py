@@ -16,7 +16,7 @@ from rollbook.operators.lookup import lookup
 from rollbook.settings import ARCHIVE_DAYS, ARCHIVE_FOLDER, DEFAULT_NOW, SETTLE_SECONDS, TOP_FOLDER
 from rollbook.sinks.csv_parts import write_csv_parts
 from rollbook.storage import materialize
-from rollbook.workspace import Workspace
+from rollbook.workspace import MOVES, ROTATION, Workspace
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ def rotate_landing_area(
 
     Writes the ``listing`` after the rotation and the list of ``expired`` files, which it is the
     caller's business to delete. Returns what happens to each file. Other folders are never touched.
+    Later jobs on the same ``out_dir`` find the files where this one put them.
     """
     if archive_days < 0:
         raise ValueError(f"archive_days must not be negative; got {archive_days}")
@@ -47,32 +48,38 @@ def rotate_landing_area(
     expired = action == "expired"
     new_folder = F.when(action == "archived", ARCHIVE_FOLDER).when(~expired, folder)
 
-    files = workspace.table("landing_files")
-    with workspace.output("landing_rotation").new_version() as version:
+    files = workspace.landing_listing().where(folder.isNotNull()).withColumnRenamed("file_id", "drop_id")
+    actions = files.select("drop_id", "network_id", action.alias("action"), new_folder.alias("new_folder"))
+    with workspace.output(ROTATION).new_version() as version:
         version.write(files.where(~expired).withColumn("folder", new_folder), "listing")
         version.write(files.where(expired), "expired")
-    return files.select("drop_id", "network_id", action.alias("action"), new_folder.alias("new_folder"))
+        version.write(actions.where(F.col("action").isin("archived", "expired")), MOVES)
+    return actions
 
 
 def latest_settled_drop(
-    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_NOW, settle_seconds: int = SETTLE_SECONDS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    now: datetime = DEFAULT_NOW,
+    settle_seconds: int = SETTLE_SECONDS,
 ) -> DataFrame:
     """Each network's newest top-level report that has finished uploading; nulls if it has none.
 
     An upload counts as finished when the file has not changed for ``settle_seconds``.
     """
-    workspace = Workspace(spark, data_dir)
+    workspace = Workspace(spark, data_dir, out_dir)
     candidate = is_report_drop(workspace.settings) & (F.col("folder") == TOP_FOLDER)
     settled = F.col("modified_at") <= moment(now - timedelta(seconds=settle_seconds))
-    return (
-        workspace.table("landing_files")
-        .groupBy("network_id")
-        .agg(
-            F.max(F.when(candidate & settled, F.struct("modified_at", "drop_id", "file_name"))).alias("latest"),
-            F.count_if(candidate & settled).alias("settled_count"),
-            F.count_if(candidate & ~settled).alias("unsettled_count"),
-        )
-        .select("network_id", "latest.drop_id", "latest.file_name", "latest.modified_at", "settled_count", "unsettled_count")
+    drop = F.struct("modified_at", F.col("file_id").alias("drop_id"), "file_name")
+    networks = workspace.landing_listing().groupBy("network_id").agg(
+        F.max(F.when(candidate & settled, drop)).alias("latest"),
+        F.count_if(candidate & settled).alias("settled_count"),
+        F.count_if(candidate & ~settled).alias("unsettled_count"),
+    )
+    return networks.select(
+        "network_id", "latest.drop_id", "latest.file_name", "latest.modified_at", "settled_count", "unsettled_count"
     )
 
 
@@ -90,10 +97,10 @@ def download_landing_files(spark: SparkSession, data_dir: str, out_dir: str | No
     fetched = lookup(landing.listing.where(at_top), ready, ["network_id"], spread_by=["file_id"], how="left_semi")
     location = F.concat_ws("/", "network_id", safe_path("file_name")).alias("location")
     files = materialize(fetched.select("file_id", "network_id", "file_name", "modified_at", location))
-    records = lookup(landing.records, files.select("file_id"), ["file_id"], spread_by=["record_no"])
 
     with workspace.output("staging").new_version() as version:
-        staged = version.write(write_csv_parts(files, records, f"{version.folder}/files", repeat_header=False), "listing")
+        copied = write_csv_parts(files, landing.records_of(files), f"{version.folder}/files", repeat_header=False)
+        staged = version.write(copied, "listing")
     return staged.select(F.col("file_id").alias("drop_id"), "network_id", "file_name", "modified_at", "size_bytes")
 
 
@@ -106,7 +113,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     workspace = Workspace(spark, data_dir, out_dir)
     drops = workspace.drops()
-    checked = drops.profile().select("file_id", "network_id", "sound", F.array_size("names").alias("header_count"))
+    checked = drops.profile().select("file_id", "network_id", "sound", F.col("width").alias("header_count"))
     broken = drops.only(checked.where(~F.col("sound")).drop("sound"))
     has_header = F.col("header_count").isNotNull()
 

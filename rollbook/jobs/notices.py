@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.lookup import lookup
 from rollbook.plans import ingest, runs
-from rollbook.settings import LAST_LOOK_SECONDS
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
@@ -23,18 +22,23 @@ def notify_failed_ingests(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     requested = runs.ingesting_runs(workspace.table("job_runs"), workspace.table("rename_pairs"), "job", "accepted")
-    answered = runs.with_answers(requested, workspace.drop_listing(), LAST_LOOK_SECONDS)
-    assessed = ingest.assess(runs.answering_drops(workspace.drops(), answered).profile(), workspace.contract, reject_empty=reject_empty)
+    answered = runs.with_answers(requested, workspace.drop_listing())
+    profiles = runs.answering_drops(workspace.drops(), answered).profile()
+    assessed = ingest.assess(profiles, workspace.contract, reject_empty=reject_empty)
     reports = materialize(ingest.outcomes(assessed).select("drop_id", "status", "missing_columns"))
 
     reason = F.when(~F.col("accepted"), "bad_year").otherwise(F.coalesce("status", F.lit("timed_out")))
-    headline = F.format_string("Run %d (%s) of network %d failed: %s", "run_id", "job", "network_id", "reason")
-    columns = F.when(F.col("reason") == ingest.MISSING_COLUMNS, F.array_join("missing_columns", ", "))
+    message = F.concat_ws(
+        ": ",
+        F.format_string("Run %d (%s) of network %d failed", "run_id", "job", "network_id"),
+        "reason",
+        F.when(F.col("reason") == ingest.MISSING_COLUMNS, F.array_join("missing_columns", ", ")),
+    )
     notices = materialize(
         lookup(answered, reports, ["drop_id"], spread_by=["run_id"], how="left")
         .withColumn("reason", reason)
         .where(F.col("reason") != ingest.PUBLISHED)
-        .select("run_id", "network_id", "job", "drop_id", "reason", F.concat_ws(": ", headline, columns).alias("message"))
+        .select("run_id", "network_id", "job", "drop_id", "reason", message.alias("message"))
     )
     workspace.output("failure_notices").append_new(notices, ["run_id"])
     return notices

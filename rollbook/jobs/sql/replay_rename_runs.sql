@@ -11,7 +11,8 @@ states AS (
 ),
 traced AS (
     SELECT *, name <> lag(name) OVER (PARTITION BY file_id, ordinal ORDER BY step) AS changed
-    FROM (SELECT file_id, step, run_id, unnest(names) AS name, generate_subscripts(names, 1)::INT AS ordinal FROM states)
+    FROM (SELECT file_id, step, run_id, unnest(names) AS name,
+        generate_subscripts(names, 1)::INT AS ordinal FROM states)
 )
 SELECT file_id, ordinal, arg_min(name, step) AS original_name, arg_max(name, step) AS final_name,
     (count(*) FILTER (changed))::INT AS times_renamed, max(run_id) FILTER (changed) AS last_run_id

@@ -1,7 +1,8 @@
 WITH moving AS (
     SELECT network_id, 'applications_historical/raw_data_2026.csv' AS object_path, file_id, target AS names, row_count
     FROM files JOIN targets USING (network_id)
-    WHERE files.object_path = 'applications/raw_data_2026.csv' AND sound AND list_contains(target, 'school_year_4_digit')
+    WHERE files.object_path = 'applications/raw_data_2026.csv' AND sound
+        AND list_contains(target, 'school_year_4_digit')
 ),
 afterwards AS (
     SELECT *, true AS moved FROM moving

@@ -164,13 +164,16 @@ def update_snapshot(snapshot: DataFrame | None, applications: DataFrame, loads:
     is_open = F.col("valid_to").isNull()
     before = snapshot.where(is_open).select(*APPLICATION, F.struct(*_TRACKED).alias("before"), "valid_from")
     now = applications.select(*APPLICATION, F.struct(*_TRACKED).alias("now"))
-    compared = materialize(lookup(before.join(now, APPLICATION, "full"), loads, YEAR, spread_by=["application_id"], how="left"))
+    paired = materialize(before.join(now, APPLICATION, "full"))
+    compared = lookup(paired, loads, YEAR, spread_by=["application_id"], how="left")
     changed = F.col("loaded_at").isNotNull() & ~F.col("before").eqNullSafe(F.col("now"))
     changed_at = F.greatest("loaded_at", "valid_from")
     earlier = compared.where(F.col("before").isNotNull()).select(
         *APPLICATION, "before.*", "valid_from", F.when(changed, changed_at).alias("valid_to")
     )
-    opened = compared.where(changed & F.col("now").isNotNull()).select(*APPLICATION, "now.*", changed_at.alias("valid_from"), still_open)
+    opened = compared.where(changed & F.col("now").isNotNull()).select(
+        *APPLICATION, "now.*", changed_at.alias("valid_from"), still_open
+    )
     return snapshot.where(~is_open).unionByName(earlier).unionByName(opened)
 
 

@@ -109,24 +109,41 @@ def judge(measured: DataFrame, tolerances: Tolerances) -> DataFrame:
 
 
 def _with_recent_reports(measured: DataFrame, memory: int) -> DataFrame:
-    """Add the median size of the last non-empty reports, and their pooled ``usual_fill`` per column."""
+    """Add the median size of the last non-empty reports, and their pooled ``usual_fill`` per column.
+
+    A report's ``turn`` is the number of non-empty ones before it. Each of those is sent to the next
+    ``memory`` turns, so the work per report is the same however long its series is.
+    """
     has_rows = F.col("row_count") > 0
-    turns = Ordered.by(measured, ["series"], ["modified_at", "file_id"]).before(turn=total(has_rows.cast("int"))).rows()
-    fill = F.transform_values("filled", lambda _, filled: F.struct(filled.alias("filled"), F.col("row_count").alias("rows")))
-    lessons = turns.where(has_rows).select(
-        "series", "row_count", fill.alias("fill"), F.explode(F.sequence(F.col("turn") + 1, F.col("turn") + memory)).alias("turn")
+    in_order = Ordered.by(measured, ["series"], ["modified_at", "file_id"])
+    turns = in_order.before(turn=total(has_rows.cast("int"))).rows()
+
+    fill = F.transform_values("filled", lambda _, filled: _fill(filled, F.col("row_count")))
+    later_turns = F.sequence(F.col("turn") + 1, F.col("turn") + memory)
+    no_fill = F.create_map().cast("map<string, struct<filled: bigint, rows: bigint>>")
+    usual = (
+        turns.where(has_rows)
+        .withColumn("fill", fill)
+        .withColumn("turn", F.explode(later_turns))
+        .groupBy("series", "turn")
+        .agg(
+            F.median("row_count").alias("usual_row_count"),
+            F.aggregate(F.collect_list("fill"), no_fill, _pooled).alias("usual_fill"),
+        )
     )
+    return lookup(turns, materialize(usual), ["series", "turn"], spread_by=["file_id"], how="left")
+
 
+def _fill(filled: Column, rows: Column) -> Column:
+    return F.struct(filled.alias("filled"), rows.alias("rows"))
+
+
+def _pooled(fills: Column, more: Column) -> Column:
     def add(_: Column, one: Column, other: Column) -> Column:
-        zero = F.lit(0)
-        return F.struct(*((F.coalesce(one[part], zero) + F.coalesce(other[part], zero)).alias(part) for part in ("filled", "rows")))
+        both = _fill(one["filled"] + other["filled"], one["rows"] + other["rows"])
+        return F.when(one.isNull(), other).when(other.isNull(), one).otherwise(both)
 
-    nothing = F.create_map().cast("map<string, struct<filled: bigint, rows: bigint>>")
-    usual = lessons.groupBy("series", "turn").agg(
-        F.median("row_count").alias("usual_row_count"),
-        F.aggregate(F.collect_list("fill"), nothing, lambda pooled, each: F.map_zip_with(pooled, each, add)).alias("usual_fill"),
-    )
-    return lookup(turns, materialize(usual), ["series", "turn"], spread_by=["file_id"], how="left")
+    return F.map_zip_with(fills, more, add)
 
 
 def _shifted_columns(tolerances: Tolerances) -> Column:

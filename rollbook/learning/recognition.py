@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
+from rollbook.functions.arrays import text_array
 from rollbook.operators.files import FileSet, cells, header_columns
 from rollbook.settings import ARCHIVE_FOLDER, TOP_FOLDER
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
 _FEWEST_VALUES = 5
-_TRAIT_SPACE = 1 << 12
+_TRAIT_SPACE = 1 << 13
 _LONG_TEXT = 40
 # A value belongs to a column's vocabulary if it recurs, and in at least this share of the rows.
 _VOCABULARY_SHARE = 0.02
@@ -68,28 +69,32 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
     data out of the model.
     """
     files = drops.sound_files()
+    records = drops.rows(files.select("file_id", "row_count").where(F.col("row_count") >= _FEWEST_VALUES))
+    column = ["file_id", "row_count", "ordinal"]
     value, count = F.col("value"), F.col("count")
     recurs = (count > 1) & (count >= F.col("row_count") * _VOCABULARY_SHARE)
     columns = (
-        cells(drops.rows(files.select("file_id", "row_count").where(F.col("row_count") >= _FEWEST_VALUES)), "row_count")
+        cells(records, "row_count")
         .where(tokens.is_filled(value))
-        .groupBy("file_id", "row_count", "ordinal", "value")
+        .groupBy(*column, "value")
         .count()
-        .groupBy("file_id", "row_count", "ordinal")
+        .select(
+            *column,
+            "count",
+            _trait("shape", _shape(value)).alias("shape"),
+            _trait("length", F.least(F.length(value), F.lit(_LONG_TEXT))).alias("length"),
+            F.when(recurs, _trait("word", value)).alias("word"),
+        )
+        .groupBy(*column)
         .agg(
             F.sum(count).alias("value_count"),
             F.count("*").alias("distinct_count"),
-            F.collect_set(_trait("shape", _shape(value))).alias("shapes"),
-            F.collect_set(_trait("length", F.least(F.length(value), F.lit(_LONG_TEXT)))).alias("lengths"),
-            F.collect_set(F.when(recurs, _trait("word", value))).alias("vocabulary"),
+            F.concat(*map(F.collect_set, ("shape", "length", "word"))).alias("traits"),
         )
         .where(F.col("value_count") >= _FEWEST_VALUES)
+        .select("file_id", "ordinal", "value_count", F.concat("traits", _levels()).alias("traits"))
     )
-    fill, variety = F.col("value_count") / F.col("row_count"), F.col("distinct_count") / F.col("value_count")
-    # Two grids for the fill rate, so that a rate near a boundary of one is well inside the other.
-    levels = F.array(_trait("fifth", F.floor(fill * 5)), _trait("eighth", F.floor(fill * 8)), _trait("variety", F.floor(variety * 4)))
-    traits = F.concat("shapes", "lengths", "vocabulary", levels).alias("traits")
-    return columns.select("file_id", "ordinal", "value_count", traits).join(header_columns(files, "folder"), ["file_id", "ordinal"])
+    return columns.join(header_columns(files, "folder"), ["file_id", "ordinal"])
 
 
 def train(examples: DataFrame) -> PipelineModel | None:
@@ -97,24 +102,30 @@ def train(examples: DataFrame) -> PipelineModel | None:
     labels = sorted(row.name for row in examples.select("name").distinct().collect())
     if not labels:
         return None
-    vectors = HashingTF(inputCol="traits", outputCol="features", numFeatures=4 * _TRAIT_SPACE, binary=True)
-    labelled = examples.select("traits", (F.array_position(F.lit(labels), F.col("name")) - 1).alias("label"))
-    classifier = NaiveBayes(smoothing=_SMOOTHING).fit(vectors.transform(labelled))
-    return PipelineModel([vectors, classifier, IndexToString(inputCol="prediction", outputCol="predicted_name", labels=labels)])
+    label = F.array_position(text_array(labels), F.col("name")) - 1
+    vectors = HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_SPACE, binary=True)
+    classifier = NaiveBayes(smoothing=_SMOOTHING).fit(vectors.transform(examples.withColumn("label", label)))
+    names = IndexToString(inputCol="prediction", outputCol="predicted_name", labels=labels)
+    return PipelineModel([vectors, classifier, names])
 
 
 def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     """Add ``predicted_name`` and its posterior probability as ``confidence``; nulls without a model."""
     if model is None:
-        return examples.withColumns({"predicted_name": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")})
+        return examples.selectExpr("*", "string(NULL) AS predicted_name", "double(NULL) AS confidence")
     return model.transform(examples).withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
+def _levels() -> Column:
+    """How full and how varied a column is. A fill near a boundary of one grid is well inside the other."""
+    fill, variety = F.col("value_count") / F.col("row_count"), F.col("distinct_count") / F.col("value_count")
+    steps = {"fifths filled": fill * 5, "eighths filled": fill * 8, "variety": variety * 4}
+    return F.array(*(_trait(kind, F.floor(level)) for kind, level in steps.items()))
+
+
 def _shape(value: Column) -> Column:
-    """The value with each digit as ``9`` and each run of letters as one ``A`` or ``a``."""
-    for pattern, symbol in ((r"\p{Ll}+", "a"), (r"\p{Lu}+", "A"), ("[0-8]", "9")):
-        value = F.regexp_replace(value, pattern, symbol)
-    return value
+    """The value with each digit as ``n``, each capital as ``X`` and each run of small letters as ``x``."""
+    return F.regexp_replace(F.mask(value), "xx+", "x")
 
 
 def _trait(kind: str, value: Column) -> Column:

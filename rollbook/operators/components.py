@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.lookup import lookup
+from rollbook.operators.lookup import lookup, split_by
 from rollbook.settings import Settings
 from rollbook.storage import materialize
 
@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     if large.isEmpty():
         stars = _solve_in_tasks(edges)
     else:
-        small, big = (lookup(edges, large, ["graph"], spread_by=["node", "other"], how=how) for how in ("left_anti", "left_semi"))
-        stars = _solve_in_tasks(small).unionByName(_reduce_to_stars(big))
+        in_large, in_small = split_by(edges, large, spread_by=["node", "other"])
+        stars = _solve_in_tasks(in_small).unionByName(_reduce_to_stars(in_large))
     return stars.withColumnRenamed("other", "root")
 
 

@@ -82,10 +82,11 @@ class FileSet:
             F.max("fields").alias("most"),
         )
         width = F.array_size("names")
+        sound = width.isNotNull() & (F.col("fewest") >= 0) & (F.col("most") <= width)
         return (
             self._with_names(per_file)
             .fillna(0, ["row_count", "last_record_no", "fewest", "most"])
-            .withColumns({"width": width, "sound": width.isNotNull() & (F.col("fewest") >= 0) & (F.col("most") <= width)})
+            .withColumns({"width": width, "sound": sound})
             .drop("fewest", "most")
         )
 
@@ -93,6 +94,10 @@ class FileSet:
         """The rows of :meth:`profile` for the sound files, materialized."""
         return materialize(self.profile()).where("sound")
 
+    def records_of(self, files: DataFrame) -> DataFrame:
+        """All records of materialized ``files``, header and blank ones included."""
+        return lookup(self.records, files.select("file_id"), ["file_id"], spread_by=["record_no"], how="left_semi")
+
     def data_records(self) -> DataFrame:
         """All records that are neither a header nor blank, ready to be split into fields."""
         return self._dealt_out(self.records.where(is_data()), "file_id", "record_no")

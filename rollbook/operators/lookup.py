@@ -38,6 +38,14 @@ def lookup(
     return _salted_join(rows, table, list(keys), spread_by, how)
 
 
+def split_by(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among ``keys``, and all the others."""
+    return (
+        lookup(rows, keys, keys.columns, spread_by=spread_by, how="left_semi"),
+        lookup(rows, keys, keys.columns, spread_by=spread_by, how="left_anti"),
+    )
+
+
 def prune(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
     """Drop rows whose key is not wanted, if that can be done without a shuffle.
 
@@ -51,7 +59,7 @@ def prune(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size is within ``broadcast_bytes``.
 
-    Spark's own estimates go by compressed sizes, and headers compress fifty-fold.
+    Spark's own estimates go by compressed sizes, and repeated headers compress to almost nothing.
     """
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
     (size,) = table.agg(F.sum(row_bytes)).first()

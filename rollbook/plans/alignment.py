@@ -64,9 +64,8 @@ def plan_alignment(files: DataFrame) -> DataFrame:
         "added_columns": F.array_except("target", "names"),
         "removed_columns": F.array_except("names", "target"),
     }
-    alignable = can_align()
-    planned = files.withColumn("action", action).withColumns({name: F.when(alignable, step) for name, step in steps.items()})
-    return planned.drop("names", "target")
+    if_alignable = {name: F.when(can_align(), step) for name, step in steps.items()}
+    return files.withColumn("action", action).withColumns(if_alignable).drop("names", "target")
 
 
 def can_align() -> Column:

@@ -9,6 +9,7 @@ from rollbook.functions.paths import is_year
 from rollbook.functions.times import seconds_between
 from rollbook.operators.files import FileSet
 from rollbook.operators.ordered import as_of, least
+from rollbook.settings import LAST_LOOK_SECONDS
 
 INGEST = "ingest"
 INGEST_WAREHOUSE_REFRESH = "ingest_warehouse_refresh"
@@ -49,7 +50,7 @@ def ingesting_runs(job_runs: DataFrame, rename_pairs: DataFrame, *keep: str) ->
     return route(job_runs, rename_pairs).where(ingests).select("run_id", "network_id", "started_at", *keep)
 
 
-def with_answers(runs: DataFrame, drops: DataFrame, within_seconds: int) -> DataFrame:
+def with_answers(runs: DataFrame, drops: DataFrame, within_seconds: int = LAST_LOOK_SECONDS) -> DataFrame:
     """Add to each run the first report of its network to arrive after it started.
 
     Adds ``drop_id``, ``arrived_at`` and ``delay_seconds``; all are null if no report came within

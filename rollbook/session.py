@@ -21,7 +21,9 @@ _TUNING = {
 }
 
 # Splitting records makes many short-lived objects. A cluster sets this for its executors itself.
-_LOCAL_JVM = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"}
+_LOCAL_JVM = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+}
 
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:

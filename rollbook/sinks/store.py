@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rollbook import storage
 from rollbook.functions.paths import safe_path
 from rollbook.functions.times import in_utc
-from rollbook.operators.files import FileSet
+from rollbook.operators.files import FileSet, is_header
 from rollbook.operators.lookup import lookup
 from rollbook.settings import Settings
 from rollbook.sinks.csv_parts import write_csv_parts
@@ -108,16 +108,12 @@ class Store:
         log = self.folder.history(_ENTRIES)
         if log is not None:
             listing = listing.join(log, "file_id", "left_anti").join(log, PATH, "left_anti")
-        counts = imported.records.groupBy("file_id").agg(F.count_if(F.col("record_no") != 0).alias("row_count"))
+        counts = imported.records.groupBy("file_id").agg(F.count_if(~is_header()).alias("row_count"))
         files = storage.materialize(
             listing.join(counts, "file_id", "left").fillna(0, ["row_count"]).withColumn("origin", F.lit("import"))
         )
-
-        def verbatim(due: DataFrame) -> DataFrame:
-            return lookup(imported.records, due.select("file_id"), ["file_id"], spread_by=["record_no"])
-
         if log is None or not files.isEmpty():
-            self._commit(files, verbatim)
+            self._commit(files, imported.records_of)
 
     def csv_roots(self, entries: DataFrame) -> list[str]:
         """The folders that the CSV files of ``entries`` lie below, one per version."""
@@ -131,7 +127,7 @@ class Store:
         return [f"{self.folder.root}/{name}" for name in names if name not in used and not name.startswith("_")]
 
     def _commit(self, files: DataFrame, render: Callable[[DataFrame], DataFrame]) -> FileSet:
-        notes = [(F.col(name) if name in files.columns else F.lit(None)).cast(kind).alias(name) for name, kind in _NOTES.items()]
+        notes = [name if name in files.columns else F.lit(None).cast(kind).alias(name) for name, kind in _NOTES.items()]
         location = F.concat_ws("/", F.col("network_id").cast("string"), safe_path("object_path"))
         described = files.select("file_id", *PATH, "origin", "row_count", *notes, location.alias("location"))
         with self.folder.new_version() as version:
@@ -159,7 +155,7 @@ def as_rows(files: FileSet, *columns: str) -> DataFrame:
     extra = [name for name in columns if name != "file_id"]
     if extra:
         rows = lookup(rows, files.listing.select("file_id", *extra), ["file_id"], spread_by=["record_no"])
-    return rows.select(*columns, (F.col("record_no") == 0).alias("is_header"), "record_text")
+    return rows.select(*columns, is_header().alias("is_header"), "record_text")
 
 
 def _versions_of(entries: DataFrame) -> list[str]:

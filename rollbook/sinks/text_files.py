@@ -24,6 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollbook.storage import full_uri
 
@@ -53,7 +54,7 @@ def write_text_files(parts: DataFrame, lines: DataFrame, folder: str) -> DataFra
     )
     # Hadoop names S3 after its connector, Arrow after the service.
     uri = re.sub(r"\As3[an]:", "s3:", full_uri(parts.sparkSession, folder))
-    receipts = ordered.mapInArrow(partial(_write_partition, uri), "file_id bigint, line_count bigint, size_bytes bigint")
+    receipts = ordered.mapInArrow(partial(_write_partition, uri), from_arrow_schema(_RECEIPT))
     return receipts.groupBy("file_id").agg(
         F.sum("line_count").alias("line_count"), F.sum("size_bytes").alias("size_bytes")
     )

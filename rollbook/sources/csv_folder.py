@@ -94,7 +94,7 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     joined = pieces.where("ended").groupBy(*record).agg(F.array_join(in_order, "\n").alias("record_text"))
     alone = marked.where(~spans).unionByName(pieces.where(F.col("ended").isNull()).drop("ended"))
-    return joined.unionByName(alone.select("file_id", F.col("line_no").alias("record_no"), F.col("value").alias("record_text")))
+    return joined.unionByName(alone.selectExpr("file_id", "line_no AS record_no", "value AS record_text"))
 
 
 def _with_record_numbers(lines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -11,12 +13,12 @@ from rollbook.sinks.store import Store
 
 def read_schema_document(spark: SparkSession, path: str) -> StructType:
     """The all-string schema that a ``schema.json`` describes."""
-    (names,) = spark.read.text(path, wholetext=True).select(F.from_json("value", "array<struct<name: string>>")["name"]).first()
-    return StructType([StructField(name, StringType()) for name in names])
+    (document,) = spark.read.text(path, wholetext=True).first()
+    return StructType([StructField(entry["name"], StringType()) for entry in json.loads(document)])
 
 
 def read_external_table(store: Store, network_id: int, schema: StructType) -> DataFrame:
-    """All the years that jobs have published for one network, as one table of typeless text.
+    """All the years that jobs have published for one network, as one table of text columns.
 
     Fields bind by position, so each file's header is checked against ``schema``, and one that has
     not been aligned fails the read instead of showing its values under the wrong names. Names that
@@ -26,6 +28,5 @@ def read_external_table(store: Store, network_id: int, schema: StructType) -> Da
     files = [] if entries is None else entries.where(F.col("network_id") == network_id).select("csv_folder").collect()
     if not files:
         raise FileNotFoundError(f"nothing was published for network {network_id} in {store.folder.root}")
-    return store.folder.spark.read.csv(
-        [file.csv_folder for file in files], schema=schema, header=True, enforceSchema=False, multiLine=True, escape='"', lineSep="\n"
-    )
+    reader = store.folder.spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"', lineSep="\n")
+    return reader.csv([file.csv_folder for file in files], schema)

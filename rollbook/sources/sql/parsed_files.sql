@@ -9,7 +9,8 @@ contract AS (
 records AS (
     SELECT *,
         record_no <> 0 AND NOT regexp_full_match(record_text, ' *') AS is_data,
-        CASE WHEN record_no = 0 AND starts_with(record_text, chr(65279)) THEN record_text[2:] ELSE record_text END AS body
+        CASE WHEN record_no = 0 AND starts_with(record_text, chr(65279)) THEN record_text[2:]
+            ELSE record_text END AS body
     FROM (
         SELECT 'landing' AS area, drop_id AS id, record_no, record_text FROM landing_records
         UNION ALL
@@ -67,7 +68,8 @@ prepared AS (
     SELECT drop_id, true AS is_header, final_names AS cells FROM drops WHERE usable
     UNION ALL
     SELECT drop_id, false,
-        [CASE WHEN stamped[i] = 'school_year_4_digit' THEN '2027' ELSE cells[i] END FOR i IN generate_series(1, len(stamped))]
+        [CASE WHEN stamped[i] = 'school_year_4_digit' THEN '2027' ELSE cells[i] END
+            FOR i IN generate_series(1, len(stamped))]
     FROM drops JOIN drop_rows USING (drop_id) WHERE usable
 ),
 contract_findings AS (
@@ -88,7 +90,8 @@ files AS (
 file_rows AS (SELECT id AS file_id, * EXCLUDE (area, id) FROM data_rows WHERE area = 'stored'),
 file_columns AS (SELECT file_id, unnest(names) AS name, generate_subscripts(names, 1)::INT AS ordinal FROM files),
 file_cells AS (
-    SELECT file_id, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS field, unnest(cells) AS cell FROM file_rows
+    SELECT file_id, generate_subscripts(fields, 1) AS ordinal, unnest(fields) AS field,
+        unnest(cells) AS cell FROM file_rows
 ),
 history AS (SELECT * FROM files WHERE is_history AND sound),
 targets AS (
@@ -96,7 +99,8 @@ targets AS (
     FROM files WHERE object_path = 'applications/raw_data_2027.csv' AND names IS NOT NULL
 ),
 requests AS (
-    SELECT network_id, run_id, list(old_name ORDER BY old_name) AS old_names, list(new_name ORDER BY old_name) AS new_names
+    SELECT network_id, run_id, list(old_name ORDER BY old_name) AS old_names,
+        list(new_name ORDER BY old_name) AS new_names
     FROM (SELECT network_id, run_id, old_name, arg_max(new_name, pair_no) AS new_name FROM rename_pairs GROUP BY ALL)
     GROUP BY ALL
 ),
@@ -129,7 +133,8 @@ exports AS (
 -- Report rows with the missing values as nulls, each delivered row once.
 clean_rows AS (
     SELECT DISTINCT network_id, school_year, exported_at, row_no,
-        CASE WHEN NOT list_contains(spellings, COLUMNS(* EXCLUDE (network_id, school_year, exported_at, row_no, spellings)))
+        CASE WHEN NOT list_contains(spellings,
+            COLUMNS(* EXCLUDE (network_id, school_year, exported_at, row_no, spellings)))
             THEN COLUMNS(* EXCLUDE (network_id, school_year, exported_at, row_no, spellings)) END
     FROM (SELECT * EXCLUDE (received_at), (SELECT spellings FROM tokens) AS spellings FROM report_rows)
 ),

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.paths import is_report_drop
 from rollbook.operators.drift import contract_drift
-from rollbook.streaming.follow import arriving_files, follow
+from rollbook.streaming.follow import arriving_reports, follow
 from rollbook.workspace import Workspace
 
 _ALERT = ["network_id", "side", "column_name"]
@@ -38,8 +37,8 @@ def stream_drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
             version.write(_combined(alerts if stored is None else alerts.unionByName(stored)))
             version.write(arrivals.select("file_id"), _CHECKED)
 
-    reports = arriving_files(workspace).where(is_report_drop(workspace.settings))
-    follow(workspace, "drift_alerts", reports.select("file_id", "network_id", "arrived_at"), raise_alerts)
+    stream = arriving_reports(workspace).select("file_id", "network_id", "arrived_at")
+    follow(workspace, "drift_alerts", stream, raise_alerts)
     return table.latest()
 
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from rollbook.functions.paths import is_report_drop
 from rollbook.sources.tables import stream_table
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
@@ -27,8 +28,13 @@ def arriving_files(workspace: Workspace) -> DataFrame:
     return stream.withColumnRenamed("drop_id", "file_id")
 
 
+def arriving_reports(workspace: Workspace) -> DataFrame:
+    """The reports among the :func:`arriving_files`."""
+    return arriving_files(workspace).where(is_report_drop(workspace.settings))
+
+
 def follow(workspace: Workspace, name: str, stream: DataFrame, step: Callable[[DataFrame], object]) -> None:
-    """Hand the new or updated rows of each micro-batch to ``step``, from where the last run stopped.
+    """Hand the rows of each micro-batch to ``step``, from where the last run stopped.
 
     Returns once the stream has caught up, unless ``poll_seconds`` is set. If nothing was new, ``step``
     still runs once, without rows, because the tables that it reads besides may have changed.
@@ -44,7 +50,6 @@ def follow(workspace: Workspace, name: str, stream: DataFrame, step: Callable[[D
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle)
-        .outputMode("update")
         .option("checkpointLocation", f"{workspace.out_dir}/{CHECKPOINTS}/{name}")
         .trigger(**trigger)
         .start()

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.contract import NullTokens
 from rollbook.functions import csv_text
-from rollbook.functions.arrays import ordinals_in, text_array
-from rollbook.functions.paths import current_path, is_report_drop
-from rollbook.operators.files import newest
+from rollbook.functions.paths import current_path
+from rollbook.operators.files import FileSet, newest
 from rollbook.plans import ingest
 from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, YEAR_COLUMN, check_year
 from rollbook.sinks.store import as_rows
 from rollbook.sinks.years import publish_reports
 from rollbook.storage import materialize
-from rollbook.streaming.follow import arriving_files, follow
+from rollbook.streaming.follow import arriving_reports, follow
 from rollbook.workspace import Workspace
 
 # The header names that the raw history also offers as columns of their own.
@@ -51,7 +51,7 @@ def stream_ingest_year(
         unusable = ingest.outcomes(assessed).where(F.col("status") != ingest.PUBLISHED)
         workspace.output("reports/unusable_drops").append_new(unusable, ["drop_id"])
 
-    follow(workspace, f"ingest_year_{year}", _arriving_reports(workspace), publish_newer)
+    follow(workspace, f"ingest_year_{year}", arriving_reports(workspace), publish_newer)
     return as_rows(store.read(store.entries().where(is_year & F.col("drop_id").isNotNull())), "network_id", "drop_id")
 
 
@@ -69,31 +69,31 @@ def stream_ingest_once(
     table = workspace.output("raw_history")
 
     def append(arrivals: DataFrame) -> None:
-        for taken in filter(None, map(table.history, ("files", "broken"))):
+        if table.versions():
+            taken = table.history("files").unionByName(table.history("broken"))
             arrivals = arrivals.join(taken, "file_id", "left_anti")
-        drops = workspace.landing().only(arrivals.dropDuplicates(["file_id"]))
-        if table.versions() and drops.listing.isEmpty():
-            return
+            if arrivals.isEmpty():
+                return
+        drops = workspace.landing().only(arrivals)
         profiles = materialize(drops.profile())
         sound = profiles.where("sound")
-        key_ordinals = ordinals_in("names", text_array(_KEY_COLUMNS.values()))
-        rows = (
-            drops.rows(sound.select("file_id", "network_id", "file_name", "modified_at", key_ordinals.alias("keys")))
-            .withColumns({YEAR_COLUMN: F.lit(year), "fields": csv_text.fields(F.col("record_text"))})
-            .withColumn("keys", F.transform("keys", lambda ordinal: workspace.tokens.clean(F.try_element_at("fields", ordinal))))
-            .withColumns({name: F.col("keys")[index] for index, name in enumerate(_KEY_COLUMNS)})
-        )
         with table.new_version() as version:
-            version.write(rows.drop("record_text", "keys"))
+            version.write(_raw_rows(drops, sound, workspace.tokens).withColumn(YEAR_COLUMN, F.lit(year)))
             version.write(sound, "files")
             version.write(profiles.where(~F.col("sound")), "broken")
 
-    follow(workspace, "ingest_once", _arriving_reports(workspace), append)
-    return table.history().select(F.col("file_id").alias("drop_id"), "network_id", "modified_at", YEAR_COLUMN, *_KEY_COLUMNS)
+    follow(workspace, "ingest_once", arriving_reports(workspace), append)
+    rows = table.history().withColumnRenamed("file_id", "drop_id")
+    return rows.select("drop_id", "network_id", "modified_at", YEAR_COLUMN, *_KEY_COLUMNS)
 
 
-def _arriving_reports(workspace: Workspace) -> DataFrame:
-    return arriving_files(workspace).where(is_report_drop(workspace.settings))
+def _raw_rows(drops: FileSet, files: DataFrame, tokens: NullTokens) -> DataFrame:
+    """Each record's source file, all its ``fields`` as delivered, and the cleaned key columns."""
+    ordinals = {name: F.nullifzero(F.array_position("names", header)) for name, header in _KEY_COLUMNS.items()}
+    located = files.withColumns(ordinals).select("file_id", "network_id", "file_name", "modified_at", *ordinals)
+    values = {name: tokens.clean(F.try_element_at("fields", F.col(name).cast("int"))) for name in _KEY_COLUMNS}
+    split = drops.rows(located).withColumn("fields", csv_text.fields(F.col("record_text")))
+    return split.withColumns(values).drop("record_text")
 
 
 def _newer_than_published(candidates: DataFrame, years: DataFrame) -> DataFrame:

@@ -12,21 +12,24 @@ from rollbook import storage
 from rollbook.contract import Contract, NullTokens
 from rollbook.functions import paths
 from rollbook.operators.files import FileSet
-from rollbook.settings import Settings
+from rollbook.settings import ARCHIVE_FOLDER, Settings
 from rollbook.sinks.store import Store
 from rollbook.sinks.versions import VersionedFolder
 from rollbook.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
+ROTATION = "landing_rotation"
+MOVES = "moves"
+
 
 class Workspace:
     """The input tables in ``data_dir`` and the outputs in ``out_dir``.
 
-    Jobs that are given the same ``out_dir`` build on each other: they see the files published
-    before, and pick up where a stopped run left off. Without one, a job starts from the input
-    tables alone and writes to a new folder under ``spark.checkpoint.dir``. With a ``network_id``,
-    only that network's files and runs are read.
+    Jobs that are given the same ``out_dir`` build on each other: they see the files published and
+    archived before, and pick up where a stopped run left off. Without one, a job starts from the
+    input tables alone and writes to a new folder under ``spark.checkpoint.dir``. With a
+    ``network_id``, only that network's files and runs are read.
     """
 
     def __init__(
@@ -71,8 +74,14 @@ class Workspace:
         return FileSet(self.landing_listing(), records, records.rdd.getNumPartitions())
 
     def landing_listing(self) -> DataFrame:
-        """The listing of :meth:`landing`, for jobs that need no contents."""
-        return self.table("landing_files").withColumnRenamed("drop_id", "file_id")
+        """The listing of :meth:`landing`. Its ``folder`` is as rotations left it, and null once a file expired."""
+        files = self.table("landing_files")
+        moves = self.output(ROTATION).history(MOVES) if self._given_out_dir else None
+        if moves is not None:
+            expired = moves.groupBy("drop_id").agg(F.bool_or(F.col("new_folder").isNull()).alias("expired"))
+            folder = F.when(F.col("expired").isNull(), F.col("folder")).when(~F.col("expired"), ARCHIVE_FOLDER)
+            files = files.join(expired, "drop_id", "left").withColumn("folder", folder).drop("expired")
+        return files.withColumnRenamed("drop_id", "file_id")
 
     def drops(self) -> FileSet:
         """The delivered reports, in whichever landing folder they lie."""

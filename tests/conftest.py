@@ -5,15 +5,18 @@ import pytest
 
 from rollbook.session import get_session
 from tests.support.odd_tables import odd_tables
+from tests.support.outputs import AS_IF_LARGE
 from tests.support.tables import Tables
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
-        "local[2]",
+        "local[4]",
         {
             "spark.sql.shuffle.partitions": "3",
+            "spark.default.parallelism": "2",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -43,15 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Take the paths meant for large data: no broadcast, salted keys, sliced windows, files in parts."""
-    configure(
-        {
-            "spark.rollbook.broadcast_bytes": "-1",
-            "spark.rollbook.task_rows": "4",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(params=["small", "large"])

@@ -13,7 +13,10 @@ _CONTRACT = {
     "19_digit-case.id": "case_id",
     'say "why", briefly': "reason",
 }
-_OTHER_NAMES = [YEAR_COLUMN, "case_id", "application_id", "Last_Update_Date", "", " reason", "Año", "NA", "a\nb", "x" * 30]
+_OTHER_NAMES = [
+    *(YEAR_COLUMN, "case_id", "application_id", "Last_Update_Date"),
+    *("", " reason", "Año", "NA", "a\nb", "x" * 30),
+]
 _TOKENS = ("", "NA", "None", "#N/A N/A", 'n,"a"')
 _VALUES = [
     *_TOKENS,

@@ -14,6 +14,14 @@ from rollbook.sinks.versions import VersionedFolder
 from rollbook.sql_twins import sql_twin
 from tests.support.tables import TABLE_NAMES
 
+# Takes the paths meant for large data: no broadcast, salted keys, sliced windows, files in parts.
+AS_IF_LARGE = {
+    "spark.rollbook.broadcast_bytes": "-1",
+    "spark.rollbook.task_rows": "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def bag(frame, *columns):
     """A DataFrame's rows as a multiset of tuples."""
@@ -42,7 +50,8 @@ def output(spark, out_dir, name):
 def published(spark, out_dir):
     """The text of each standing CSV file on disk, by network and path."""
     entries = Store(output(spark, out_dir, "store")).entries()
-    return {(entry.network_id, entry.object_path): folder_text(entry.csv_folder) for entry in (entries.collect() if entries else [])}
+    files = [] if entries is None else entries.collect()
+    return {(file.network_id, file.object_path): folder_text(file.csv_folder) for file in files}
 
 
 def folder_text(folder):
@@ -61,5 +70,8 @@ def stopped_at_commit(folder_name, after=0):
             raise RuntimeError("stopped for the test")
         create_marker(spark, location)
 
-    with mock.patch.object(storage, "create_marker", create_or_stop), pytest.raises(Exception, match="stopped for the test"):
+    with (
+        mock.patch.object(storage, "create_marker", create_or_stop),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
         yield

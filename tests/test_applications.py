@@ -37,7 +37,9 @@ def test_rows_may_come_late_twice_and_out_of_order(spark, odd, odd_dir, tmp_path
 
 
 def test_a_later_export_inserts_updates_and_marks_as_deleted(spark, tables, tmp_path, out_dir):
-    tables.export(day(1), application("stays", "Offered", notes="old"), application("goes", "Offered", notes="last seen"))
+    tables.export(
+        day(1), application("stays", "Offered", notes="old"), application("goes", "Offered", notes="last seen")
+    )
     tables.export(day(1), application("other year", "Offered"), year="2025")
     rollbook.upsert_applications(spark, tables.write(tmp_path), out_dir)
     tables.export(day(2), application("stays", "Accepted", notes="NA"), application("new", "Submitted"))
@@ -67,8 +69,8 @@ def test_a_new_export_closes_and_opens_periods(spark, tables, tmp_path, out_dir)
             ("goes", None, day(1), day(2)),
         ]
     )
-    for received_after in (day(1), day(2)):
-        result = rollbook.application_status_history(spark, tables.write(tmp_path), out_dir, received_after=received_after)
+    for since in (day(1), day(2)):
+        result = rollbook.application_status_history(spark, tables.write(tmp_path), out_dir, received_after=since)
         assert bag(result, "application_id", "application_status", "valid_from", "valid_to") == periods
 
 
@@ -98,5 +100,5 @@ def test_links_chain_but_never_cross_systems_or_networks(spark, tables, tmp_path
     tables.export(day(1), application("other network", None, portal_student_id="1"), network=2)
     linked = rollbook.link_student_ids(spark, tables.write(tmp_path))
     assert bag(linked, "application_id", "first_application_id", "group_size") == Counter(
-        [("a", "b", 3), ("b", "b", 3), ("c", "b", 3), ("other system", "other system", 1), ("other network", "other network", 1)]
+        [(member, "b", 3) for member in "abc"] + [(alone, alone, 1) for alone in ("other system", "other network")]
     )

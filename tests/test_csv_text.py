@@ -18,9 +18,16 @@ def evaluate(spark, records, *expressions):
 def test_every_short_record_is_split_as_by_the_plain_rules(spark):
     records = ["".join(chars) for length in range(7) for chars in product('é,"\n\r', repeat=length)]
     blanked = {"éé", "é,é", 'é"', "\n"}
-    tidied = (partial(function, blanked=blanked) for function in (csv_text.tidy_fields, csv_text.tidy_record))
-    rows = evaluate(spark, records, csv_text.field_count, csv_text.fields, *tidied)
-    for record, count, fields, tidy_fields, tidy_record in rows:
+    rows = evaluate(
+        spark,
+        records,
+        csv_text.field_count,
+        csv_text.fields,
+        partial(csv_text.tidy_fields, blanked=blanked),
+        partial(csv_text.tidy_record, blanked=blanked),
+        partial(csv_text.may_have_value, values=blanked),
+    )
+    for record, count, fields, tidy_fields, tidy_record, may_have_value in rows:
         values = plain_csv.split(record)
         if values is None:
             assert count == -1, record
@@ -28,6 +35,7 @@ def test_every_short_record_is_split_as_by_the_plain_rules(spark):
             assert (count, fields) == (len(values), values), record
             assert tidy_fields == ["" if value in blanked else plain_csv.written([value]) for value in values], record
             assert tidy_record == ",".join(tidy_fields), record
+            assert may_have_value or blanked.isdisjoint(values), record
 
 
 @pytest.mark.parametrize("blanked", [set(), {"^", "a.b", "[x]", "\\", "&&", "-1 #", "😀"}])
@@ -45,7 +53,8 @@ def test_huge_records_do_not_exhaust_the_stack(spark):
 
 def test_written_records_read_back_unchanged(spark):
     values = ["", " lead", "trail ", "a,b", '"', "\\", "\r\n", "02134", "😀", "$1"]
-    ((record, rewritten),) = evaluate(spark, [plain_csv.written(values)], lambda text: csv_text.written_record(csv_text.fields(text)))
+    record = plain_csv.written(values)
+    ((_, rewritten),) = evaluate(spark, [record], lambda text: csv_text.written_record(csv_text.fields(text)))
     assert rewritten == record
 
 

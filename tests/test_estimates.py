@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 import rollbook
 from tests.support.tables import REPORT_COLUMNS, day
@@ -25,7 +26,8 @@ def test_cardinalities_are_within_five_percent(spark, tables, tmp_path):
             if value not in (None, "", "NA"):
                 values["2026", name].append(value)
 
-    estimates = {(row.school_year, row.column_name): row for row in rollbook.approx_column_cardinality(spark, tables.write(tmp_path)).collect()}
+    result = rollbook.approx_column_cardinality(spark, tables.write(tmp_path))
+    estimates = {(row.school_year, row.column_name): row for row in result.collect()}
     assert estimates.keys() == values.keys()
     for column, filled in values.items():
         assert estimates[column].filled_count == len(filled)
@@ -35,7 +37,7 @@ def test_cardinalities_are_within_five_percent(spark, tables, tmp_path):
 def test_delay_quantiles_are_real_delays_of_the_right_rank(spark, tables, tmp_path):
     chance = random.Random(4)
     starts = [(chance.choice([1, 1, 2, 3]), day(chance.uniform(-20, 25))) for _ in range(1500)] + [(4, day(45))]
-    arrivals = [(network, start + (day(0, seconds=chance.expovariate(1 / 900)) - day(0))) for network, start in starts[:150]]
+    arrivals = [(network, start + timedelta(seconds=chance.expovariate(1 / 900))) for network, start in starts[:150]]
     for network, start in starts:
         tables.run(start, network=network)
     tables.run(day(99), flags=["align"])

@@ -169,7 +169,8 @@ def test_schema_documents_are_indented_json_in_column_order(spark, tables, tmp_p
     data_dir = tables.write(tmp_path)
 
     def document(columns):
-        entries = [{"name": name, "mode": "NULLABLE", "type": "STRING", "description": "", "fields": []} for name in columns]
+        text_column = {"mode": "NULLABLE", "type": "STRING", "description": "", "fields": []}
+        entries = [{"name": name, **text_column} for name in columns]
         return json.dumps(entries, indent=2, ensure_ascii=False) + "\n"
 
     def texts(name):

@@ -50,7 +50,8 @@ def test_one_year_is_replaced_whole_across_a_stop(spark, tables, tmp_path, out_d
     assert published(spark, out_dir) == before
 
     result = bag(rollbook.ingest_replace_year(spark, data_dir, out_dir))
-    assert published(spark, out_dir) == {**before, (1, YEAR): PUBLISHED_HEADER, (3, YEAR): PUBLISHED_HEADER + "7,,2027\n"}
+    loaded = {(1, YEAR): PUBLISHED_HEADER, (3, YEAR): PUBLISHED_HEADER + "7,,2027\n"}
+    assert published(spark, out_dir) == before | loaded
 
     versions = output(spark, out_dir, "store").versions()
     assert bag(rollbook.ingest_replace_year(spark, data_dir, out_dir)) == result
@@ -60,7 +61,9 @@ def test_one_year_is_replaced_whole_across_a_stop(spark, tables, tmp_path, out_d
 def test_strict_ingest_publishes_contract_order_and_names_what_it_drops(spark, tables, tmp_path, out_dir):
     tables.drop("Zip,extra,school_year_4_digit,Application_ID", "02134,x,1999,1")
     rollbook.ingest_contract_columns(spark, tables.write(tmp_path), out_dir, year="2030")
-    assert published(spark, out_dir) == {(1, CURRENT.format(2030)): "school_year_4_digit,Application_ID,Zip\n2030,1,02134\n"}
+    assert published(spark, out_dir) == {
+        (1, CURRENT.format(2030)): "school_year_4_digit,Application_ID,Zip\n2030,1,02134\n"
+    }
     assert output(spark, out_dir, "reports/ingest_contract_columns").latest().first().dropped_columns == ["extra"]
 
 
@@ -85,7 +88,10 @@ def test_restoring_replaces_a_bad_load(spark, tables, tmp_path, out_dir):
 
     rollbook.ingest_run_report(spark, data_dir, out_dir)
     rollbook.restore_year_from_archive(spark, data_dir, out_dir, restore_point=day(2))
-    assert published(spark, out_dir) == {(1, YEAR): PUBLISHED_HEADER + "1,good,2027\n", (2, YEAR): PUBLISHED_HEADER + "1,only,2027\n"}
+    assert published(spark, out_dir) == {
+        (1, YEAR): PUBLISHED_HEADER + "1,good,2027\n",
+        (2, YEAR): PUBLISHED_HEADER + "1,only,2027\n",
+    }
     report = output(spark, out_dir, "reports/restore_year_from_archive").latest()
     assert bag(report, "network_id", "status") == Counter([(1, "published"), (2, "no_usable_report")])
 
@@ -110,6 +116,16 @@ def test_refreshes_are_requested_once_and_only_after_publishing(spark, tables, t
     }
 
 
+def test_a_finished_run_is_not_published_again_over_a_newer_load(spark, tables, tmp_path, out_dir):
+    tables.run(day(0), flags=["tracker"])
+    tables.drop(HEADER, "1,asked for", arrived=day(0, seconds=60))
+    tables.drop(HEADER, "1,newer", modified=day(5))
+    data_dir = tables.write(tmp_path)
+    for job in (rollbook.ingest_then_refresh, rollbook.ingest_run_report, rollbook.ingest_then_refresh):
+        job(spark, data_dir, out_dir)
+    assert published(spark, out_dir) == {(1, YEAR): PUBLISHED_HEADER + "1,newer,2027\n"}
+
+
 def test_each_failed_run_is_notified_once(spark, tables, tmp_path, out_dir):
     tables.run(day(0))
     tables.drop("Application_ID", "private", arrived=day(0, seconds=5))
@@ -124,7 +140,7 @@ def test_each_failed_run_is_notified_once(spark, tables, tmp_path, out_dir):
 
 @pytest.mark.parametrize("year", [None, "27", "2027\n", "２０２７", 2027])
 def test_a_bad_year_is_refused_before_anything_is_written(spark, odd_dir, out_dir, year):
-    for job in (rollbook.ingest_replace_year, rollbook.ingest_run_report, rollbook.align_history, rollbook.stream_ingest_year):
+    for name in ("ingest_replace_year", "ingest_run_report", "align_history", "stream_ingest_year"):
         with pytest.raises(ValueError, match="four digits"):
-            job(spark, odd_dir, out_dir, year=year)
+            getattr(rollbook, name)(spark, odd_dir, out_dir, year=year)
     assert not Path(out_dir).exists()

@@ -18,7 +18,9 @@ def test_rotation_expires_strictly_older_files_and_lists_them(spark, tables, tmp
     untouched = tables.drop(folder="archive/kept", modified=day(-99))
     result = rollbook.rotate_landing_area(spark, tables.write(tmp_path), out_dir, now=day(7), archive_days=7)
 
-    assert bag(result, "drop_id", "action") == Counter([(expired, "expired"), (archived, "archived"), (untouched, "untouched")])
+    assert bag(result, "drop_id", "action") == Counter(
+        [(expired, "expired"), (archived, "archived"), (untouched, "untouched")]
+    )
     rotation = output(spark, out_dir, "landing_rotation")
     assert bag(rotation.latest("expired"), "drop_id", "folder") == Counter([(expired, "")])
     assert bag(rotation.latest("listing"), "drop_id", "folder", "modified_at") == Counter(
@@ -26,6 +28,17 @@ def test_rotation_expires_strictly_older_files_and_lists_them(spark, tables, tmp
     )
 
 
+def test_later_jobs_find_files_where_the_rotation_put_them(spark, tables, tmp_path, out_dir):
+    def rotate(now):
+        return bag(rollbook.rotate_landing_area(spark, tables.write(tmp_path), out_dir, now=now), "drop_id", "action")
+
+    old, stale = tables.drop(modified=day(-70)), tables.drop(modified=day(5))
+    assert rotate(day(6)) == Counter([(old, "expired"), (stale, "archived")])
+    delivered_since = tables.drop(modified=day(4))
+    assert rollbook.latest_settled_drop(spark, tables.write(tmp_path), out_dir).first().drop_id == delivered_since
+    assert rotate(day(7)) == Counter([(stale, "kept"), (delivered_since, "archived")])
+
+
 def test_a_report_settles_after_exactly_the_wait_in_any_zone(spark, tables, tmp_path):
     settled = tables.drop(modified=day(0, seconds=-30))
     tables.drop(modified=day(0, seconds=-29.999999))
@@ -71,7 +84,8 @@ def test_either_side_of_the_drift_can_be_asked_for_alone(spark, tables, tmp_path
     tables.drop("Application_ID,ZIP-code")
     data_dir = tables.write(tmp_path)
     for side, finding in {"missing": (3, "Zip"), "unexpected": (2, "ZIP-code")}.items():
-        assert bag(rollbook.drop_header_drift(spark, data_dir, side=side), "ordinal", "column_name") == Counter([finding])
+        drift = rollbook.drop_header_drift(spark, data_dir, side=side)
+        assert bag(drift, "ordinal", "column_name") == Counter([finding])
     with pytest.raises(ValueError, match="exactly one side"):
         rollbook.drop_header_drift(spark, data_dir, side="neither")
 

@@ -60,7 +60,8 @@ def test_planted_faults_are_found_and_normal_growth_is_not(spark, tables, tmp_pa
             fault = faults[network % 5] if number == faulty else "ok"
             count = {"too_small": size // 3, "too_large": size * 6, "empty": 0}.get(fault, size)
             zip_share = 0 if fault == "fill_shift" else 0.9
-            rows = (f"{row},{'02134' if chance.random() < zip_share else 'NA'},{chance.choice(['', 'x'])}" for row in range(count))
+            zip_codes = chance.choices(["02134", "NA"], [zip_share, 1 - zip_share], k=count)
+            rows = (f"{row},{zip_code},{chance.choice(['', 'x'])}" for row, zip_code in enumerate(zip_codes))
             drop_id = tables.drop("Application_ID,zip-code,sometimes", *rows, network=network, modified=day(number))
             truth[drop_id] = fault if number else "no_history"
     tables.drop("a", "broken,and so not judged")

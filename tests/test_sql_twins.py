@@ -1,28 +1,45 @@
 """Every job with an exact result returns what its DuckDB twin does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 import rollbook
 from rollbook.sql_twins import sql_twin
-from tests.support.outputs import bag, by_sql
+from tests.support.outputs import AS_IF_LARGE, bag, by_sql
+from tests.support.tables import Tables
 
 TWINNED = [name for name in rollbook.__all__ if sql_twin(getattr(rollbook, name))]
 
 
-def compare(spark, name, data_dir):
-    job = getattr(rollbook, name)
-    columns, rows = by_sql(sql_twin(job), data_dir)
-    result = job(spark, data_dir)
-    assert result.columns == columns
-    assert bag(result) == rows
-    return rows
+@pytest.fixture(scope="module")
+def cases(spark, sample_dir, odd_dir, tmp_path_factory):
+    """The session and the data folder of each case."""
+    large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        large.conf.set(key, value)
+    empty_dir = Tables().write(tmp_path_factory.mktemp("empty"))
+    return {"sample": (spark, sample_dir), "odd_as_if_large": (large, odd_dir), "empty": (spark, empty_dir)}
 
 
-@pytest.mark.parametrize("name", TWINNED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    compare(spark, name, sample_dir)
+@pytest.fixture(scope="module")
+def results(request, cases):
+    """The selected jobs, started side by side: on tables this small a job mostly waits for planning."""
+
+    def run(name, case):
+        result = getattr(rollbook, name)(*cases[case])
+        return result.columns, bag(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {(each["name"], each["case"]): pool.submit(run, **each) for each in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("case", ["sample", "odd_as_if_large", "empty"])
 @pytest.mark.parametrize("name", TWINNED)
-def test_on_odd_rows_by_the_paths_for_large_data(spark, odd_dir, as_if_large, name):
-    assert compare(spark, name, odd_dir), "the odd tables should give every job something to find"
+def test_job_equals_its_twin(cases, results, name, case):
+    _, data_dir = cases[case]
+    columns, rows = by_sql(sql_twin(getattr(rollbook, name)), data_dir)
+    assert results[name, case].result() == (columns, rows)
+    assert rows or case != "odd_as_if_large", "the odd tables should give every job something to find"

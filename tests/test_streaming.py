@@ -80,7 +80,11 @@ def test_waiting_runs_survive_restarts_and_new_runs_see_old_arrivals(spark, tabl
     assert outcomes(day(0, seconds=60)) == {answered: ("delivered", 3), unanswered: ("waiting", None)}
 
     listed_late = tables.run(day(0, seconds=1))
-    assert outcomes(day(1)) == {answered: ("delivered", 3), unanswered: ("timed_out", 60), listed_late: ("delivered", 2)}
+    assert outcomes(day(1)) == {
+        answered: ("delivered", 3),
+        unanswered: ("timed_out", 60),
+        listed_late: ("delivered", 2),
+    }
 
 
 def test_later_runs_archive_a_file_once_and_then_expire_it(spark, tables, tmp_path, out_dir):

@@ -6,7 +6,8 @@ from tests.support.outputs import bag, output
 from tests.support.tables import CURRENT, HISTORY, Tables, day
 
 HEADER = (
-    "Application_ID,Application_Status,Grade_Applying_To,Waitlist_Number,Submission_Date,Offered_Date,Last_Status_Change"
+    "Application_ID,Application_Status,Grade_Applying_To,Waitlist_Number,"
+    "Submission_Date,Offered_Date,Last_Status_Change"
 )
 YEAR = CURRENT.format(2027)
 
@@ -21,7 +22,8 @@ def test_the_funnel_counts_each_application_once_across_layouts(spark, tables, t
         "3,NA,5,,2026-02-30,unknown",
         "NA,Offered,5",
     )
-    tables.stored(HISTORY.format(2026), "Grade_Applying_To,Application_Status,Application_ID", "5,Withdrawn,1", "5.0,Waitlisted,4")
+    older_layout = "Grade_Applying_To,Application_Status,Application_ID"
+    tables.stored(HISTORY.format(2026), older_layout, "5,Withdrawn,1", "5.0,Waitlisted,4")
     tables.stored(HISTORY.format(2025), HEADER, '"broken')
     tables.stored("applications_historical/no year.csv", HEADER, "9,Offered,5")
 
@@ -68,9 +70,9 @@ def test_the_snapshot_follows_changes_but_not_a_broken_file(spark, tables, tmp_p
         )
 
 
-def test_the_tracker_source_lines_up_the_waitlist_and_outlasts_a_broken_file(spark, tables, tmp_path, out_dir, as_if_large):
-    rows = ["a,Waitlisted,K,10", "b,Waitlisted,K,9.0", "c,Waitlisted,K,soon", "d,Offered,K,1,,,2026-10-25", "e,Waitlisted,1,50"]
-    tables.stored(YEAR, HEADER, *rows, updated=day(0))
+def test_the_tracker_lines_up_the_waitlist_and_outlasts_a_broken_file(spark, tables, tmp_path, out_dir, as_if_large):
+    waiting = ["a,Waitlisted,K,10", "b,Waitlisted,K,9.0", "c,Waitlisted,K,soon", "e,Waitlisted,1,50"]
+    tables.stored(YEAR, HEADER, *waiting, "d,Offered,K,1,,,2026-10-25", updated=day(0))
     tables.stored(CURRENT.format(2026), HEADER, "last year,Offered")
     work_list = Counter(
         [

@@ -34,6 +34,16 @@ def is_blank(record: Column) -> Column:
     return F.ltrim(record) == ""
 
 
+def quote_if_blank(record: Column) -> Column:
+    """A record of one field, quoted if it would otherwise be taken for a blank line."""
+    return F.when(is_blank(record), _quote(record)).otherwise(record)
+
+
+def unquote_if_blank(record: Column) -> Column:
+    """Undo :func:`quote_if_blank`."""
+    return F.when(record.startswith('"'), F.regexp_replace(record, r'\A"( *)"\z', "$1")).otherwise(record)
+
+
 def field_count(record: Column) -> Column:
     """The number of fields in a record, or -1 if it breaks the quoting rules.
 

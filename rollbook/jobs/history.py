@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from rollbook.functions import paths
 from rollbook.functions.arrays import collect_map
-from rollbook.functions.csv_text import written_record
+from rollbook.functions.csv_text import unquote_if_blank, written_record
 from rollbook.jobs.schemas import write_table_schemas
+from rollbook.operators.files import FileSet
 from rollbook.plans import alignment, renames
 from rollbook.plans.replay import replay
 from rollbook.settings import DEFAULT_YEAR, check_year
@@ -44,7 +45,7 @@ def align_history(
     plan = materialize(alignment.plan_alignment(alignment.history_with_targets(stored, workspace.settings, year)))
     aligned = publish_rewrites(workspace, stored, plan.where(alignment.can_align()), under_header("alignment"))
     workspace.report("align_history", alignment.outcomes(plan))
-    return as_rows(aligned, "file_id")
+    return _written_form(aligned)
 
 
 def resume_history_alignment(
@@ -102,7 +103,7 @@ def rename_history_columns(
     workspace.report(
         "rename_history_columns", plan.select("file_id", "network_id", "object_path", "outcome", "renames", "row_count")
     )
-    return as_rows(renamed, "file_id")
+    return _written_form(renamed)
 
 
 def migrate_history(
@@ -130,7 +131,7 @@ def migrate_history(
     migrated = publish_rewrites(workspace, stored, plan.where(alignment.can_align()), origin)
     write_table_schemas(workspace, targets)
     workspace.report("migrate_history", alignment.outcomes(plan))
-    return as_rows(migrated, "file_id")
+    return _written_form(migrated)
 
 
 def replay_rename_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -186,3 +187,7 @@ def roll_over_year(
         written_record("names").alias("header_text"),
         "row_count",
     )
+
+
+def _written_form(rewritten: FileSet) -> DataFrame:
+    return as_rows(rewritten, "file_id").withColumn("record_text", unquote_if_blank(F.col("record_text")))

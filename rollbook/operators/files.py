@@ -42,9 +42,9 @@ class FileSet:
         return replace(self, listing=listing)
 
     def only(self, chosen: DataFrame) -> FileSet:
-        """Like :meth:`listed`, for a small share of the files: the others are not even parsed."""
+        """Like :meth:`listed`, for a small share of the files: the others are not even read."""
         chosen = materialize(chosen)
-        return replace(self, listing=chosen, records=prune(self.records, chosen.select("file_id")))
+        return replace(self, listing=chosen, records=prune(self.records, chosen, "file_id"))
 
     def headers(self) -> DataFrame:
         """The listing with ``names``, the file's column names, null if its header is not valid."""

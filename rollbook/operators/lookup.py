@@ -20,6 +20,7 @@ from rollbook.settings import Settings
 from rollbook.storage import materialize
 
 _ROW_OVERHEAD_BYTES = 48
+_MOST_FILTERED_IDS = 1_000
 # Bounds the broadcast list of salted keys. Any further keys are joined unsalted, to the same result.
 _MOST_SALTED_KEYS = 100_000
 
@@ -46,13 +47,18 @@ def split_by(rows: DataFrame, keys: DataFrame, *, spread_by: Sequence[str]) -> t
     )
 
 
-def prune(rows: DataFrame, wanted_keys: DataFrame) -> DataFrame:
-    """Drop rows whose key is not wanted, if that can be done without a shuffle.
+def prune(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Drop the rows whose integer id is not in ``wanted``, if that can be done without a shuffle.
 
-    This only saves work: what follows must give the same result whether or not rows were dropped.
+    A few ids become a filter, with which the scan skips the row groups of all others. This only
+    saves work: what follows must give the same result whether or not rows were dropped.
     """
-    if fits_broadcast(wanted_keys):
-        return rows.join(F.broadcast(wanted_keys), wanted_keys.columns, "left_semi")
+    ids = wanted.select(id_column)
+    first_ids = [str(int(each)) for (each,) in ids.coalesce(1).take(_MOST_FILTERED_IDS + 1)]
+    if len(first_ids) <= _MOST_FILTERED_IDS:
+        return rows.where(f"{id_column} IN ({', '.join(first_ids) or 'NULL'})")
+    if fits_broadcast(ids):
+        return rows.join(F.broadcast(ids), id_column, "left_semi")
     return rows
 
 

@@ -75,6 +75,11 @@ def header_records(files: DataFrame) -> DataFrame:
 
 
 def rewrite_files(source: FileSet, files: DataFrame, tokens: NullTokens) -> DataFrame:
-    """All records of profiled ``files`` after each is rewritten to its ``new_names`` by its ``picks``."""
+    """All records of profiled ``files`` after each is rewritten to its ``new_names`` by its ``picks``.
+
+    In a file of one column an empty value would be a blank line, which readers skip. Such a record
+    is quoted so that its row survives.
+    """
     recipes = files.select("file_id", "width", "picks", F.lit("").alias("stamp"))
-    return header_records(files).unionByName(rewrite_rows(source, recipes, tokens))
+    records = header_records(files).unionByName(rewrite_rows(source, recipes, tokens))
+    return records.withColumn("record_text", csv_text.quote_if_blank(F.col("record_text")))

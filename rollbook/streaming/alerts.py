@@ -26,7 +26,7 @@ def stream_drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
         stored = table.latest()
         if stored is not None:
             arrivals = arrivals.join(table.history(_CHECKED), "file_id", "left_anti")
-        alerts = contract_drift(workspace.landing().listed(arrivals).headers(), workspace.contract).select(
+        alerts = contract_drift(workspace.landing().only(arrivals).headers(), workspace.contract).select(
             *_ALERT,
             F.col("file_id").alias("first_drop_id"),
             F.col("arrived_at").alias("first_arrived_at"),

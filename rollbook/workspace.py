@@ -71,7 +71,7 @@ class Workspace:
     def landing(self) -> FileSet:
         """Every file in the landing folders. Its ``file_id`` is the ``drop_id`` of the tables."""
         records = self.table("landing_records").withColumnRenamed("drop_id", "file_id")
-        return FileSet(self.landing_listing(), records, records.rdd.getNumPartitions())
+        return self._scoped_files(FileSet(self.landing_listing(), records, records.rdd.getNumPartitions()))
 
     def landing_listing(self) -> DataFrame:
         """The listing of :meth:`landing`. Its ``folder`` is as rotations left it, and null once a file expired."""
@@ -98,8 +98,7 @@ class Workspace:
 
     def stored(self) -> FileSet:
         """The yearly files as they are now."""
-        files = self.store.over(self.imported())
-        return files.listed(self.scoped(files.listing))
+        return self._scoped_files(self.store.over(self.imported()))
 
     def history(self) -> FileSet:
         """The history files as they are now."""
@@ -120,3 +119,6 @@ class Workspace:
         written = folder.commit(findings)
         logger.info("wrote the report %s", folder.root)
         return written
+
+    def _scoped_files(self, files: FileSet) -> FileSet:
+        return files if self.network_id is None else files.only(self.scoped(files.listing))

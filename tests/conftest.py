@@ -12,7 +12,8 @@ from tests.support.tables import Tables
 @pytest.fixture(scope="session")
 def spark():
     session = get_session(
-        "local[4]",
+        # Four cores, and a second attempt for a task that fails.
+        "local[4,2]",
         {
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "2",

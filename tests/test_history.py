@@ -94,6 +94,14 @@ def test_given_pairs_rename_once_and_refuse_collisions(spark, tables, tmp_path,
     assert published(spark, out_dir) == {(1, OLD): "b,c\n1,\n"}
 
 
+def test_empty_rows_of_a_one_column_file_survive_a_rewrite(spark, tables, tmp_path, out_dir):
+    tables.stored(OLD, "a", "NA", '" "', "1")
+    data_dir = tables.write(tmp_path)
+    result = rollbook.rename_history_columns(spark, data_dir, out_dir, pairs={"a": "b"})
+    assert bag(result, "record_text") == Counter([("b",), ("",), (" ",), ("1",)])
+    assert published(spark, out_dir) == {(1, OLD): 'b\n""\n" "\n1\n'}
+
+
 def test_a_migrated_history_reads_as_one_external_table(spark, tables, tmp_path, out_dir):
     awkward = ' say "hi",\r\nback\\slash '
     tables.stored(CURRENT.format(2027), TARGET)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.components import connected_components
-from rollbook.operators.lookup import fits_broadcast, lookup
+from rollbook.operators.lookup import fits_broadcast, lookup, prune
 from rollbook.operators.ordered import Ordered, as_of, greatest, least, total, with_previous, with_rank
 from tests.support.outputs import bag
 
@@ -41,6 +41,11 @@ def test_lookup_spreads_rows_without_a_key(spark, skewed, as_if_large):
     assert largest_share(lookup(rows, table, ["key"], spread_by=["id"], how="left")) < 0.45
 
 
+@pytest.mark.parametrize("wanted", [0, 3, 1500])
+def test_pruning_keeps_exactly_the_wanted_ids(spark, skewed, wanted):
+    assert bag(prune(skewed, spark.range(wanted), "id"), "id") == Counter((each,) for each in range(wanted))
+
+
 def test_broadcast_size_is_measured_uncompressed(spark, configure):
     configure({"spark.rollbook.broadcast_bytes": "100000"})
     assert fits_broadcast(spark.range(100))

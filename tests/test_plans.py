@@ -21,6 +21,7 @@ def test_rewriting_large_files_neither_shuffles_records_nor_leaves_the_jvm(spark
     files = stored.sound_files().withColumns({"new_names": F.col("names"), "picks": picks_in_place("names")})
     plan = plan_of(rewrite_files(stored, files, workspace.tokens), capsys)
     assert "BroadcastHashJoin" in plan
+    assert plan.count("regexp_extract_all") == 2, "once for files that keep their order, once for the others"
     assert not re.search(r"\bExchange\b|Python|Arrow", plan)
 
 
@@ -31,6 +32,11 @@ def test_header_audits_push_their_filters_into_the_scans_and_parse_once(spark, o
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_a_run_for_one_network_pushes_its_files_into_the_scan(spark, odd_dir, capsys):
+    plan = plan_of(Workspace(spark, odd_dir, network_id=2).stored().records, capsys)
+    assert "PushedFilters: [In(file_id" in plan
+
+
 def test_checking_records_takes_one_scan_and_shuffles_no_data_record(spark, odd_dir, capsys):
     plan = plan_of(Workspace(spark, odd_dir).stored().profile(), capsys)
     assert plan.count("record_text:string>") == 1

@@ -4,9 +4,11 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook import storage
+from rollbook.sinks import text_files
 from rollbook.sinks.store import Store
 from rollbook.sinks.versions import ConcurrentWriteError
 from tests.support.outputs import bag, output, published, stopped_at_commit
@@ -59,6 +61,23 @@ def test_a_large_file_is_written_in_ordered_parts_that_each_have_the_header(spar
     assert published(spark, out_dir)[1, "a.csv"].split() == list("h12h345h67")
 
 
+def test_a_task_that_dies_while_writing_leaves_whole_files(spark, store, out_dir):
+    write_file = text_files._write_file
+
+    def die_on_the_first_attempt(file_system, path, head, lines):
+        def cut_short():
+            yield next(lines)
+            raise OSError("executor lost")
+
+        dies = TaskContext.get().attemptNumber() == 0 and "/b.csv/" in path
+        return write_file(file_system, path, head, cut_short() if dies else lines)
+
+    with mock.patch.object(text_files, "_write_file", die_on_the_first_attempt):
+        publish(store, {"a.csv": ["h", "1"], "b.csv": ["h", "2", "3"]})
+    assert list(Path(out_dir).rglob(".*.unfinished"))
+    assert published(spark, out_dir) == {(1, "a.csv"): "h\n1\n", (1, "b.csv"): "h\n2\n3\n"}
+
+
 def test_paths_from_the_data_stay_inside_the_store(spark, store, out_dir, tmp_path):
     paths = ["../../../../../up.csv", "/root.csv", "a//b.csv", "x" * 300 + ".csv", "per%20cent é.csv"]
     publish(store, {path: ["h", str(number)] for number, path in enumerate(paths)})

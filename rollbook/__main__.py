@@ -33,6 +33,7 @@ _JOB_OPTIONS = {
     "side": str,
     "model_path": str,
 }
+_NEVER_ASSUMED = {"year", "restore_point"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -111,9 +112,13 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run any job by name. Results may hold personal data, so they are saved and never printed."""
     job = getattr(rollbook, options.name)
     given = {name: getattr(options, name) for name in _JOB_OPTIONS if getattr(options, name) is not None}
-    unknown = given.keys() - inspect.signature(job).parameters.keys()
-    if unknown:
+    parameters = inspect.signature(job).parameters.keys()
+    if unknown := given.keys() - parameters:
         raise SystemExit(f"{options.name} does not take {', '.join(sorted(unknown))}")
+    if lacking := (_NEVER_ASSUMED & parameters) - given.keys():
+        raise SystemExit(f"{options.name} needs {', '.join(sorted(lacking))}")
+    if "now" in parameters:
+        given.setdefault("now", datetime.now(UTC))
     result = job(spark, options.data_dir, **given)
     if options.save_to:
         result.write.parquet(options.save_to)

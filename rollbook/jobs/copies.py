@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import csv_text, paths
-from rollbook.functions.arrays import bind, has_repeats
+from rollbook.functions.arrays import renamed_if_possible
 from rollbook.operators.files import is_data, is_header
 from rollbook.settings import YEAR_COLUMN
 from rollbook.sinks.csv_parts import file_id_of_part
@@ -25,7 +25,7 @@ def consolidate_years(spark: SparkSession, data_dir: str, out_dir: str | None =
     workspace = Workspace(spark, data_dir, out_dir)
     contract = workspace.contract
     yearly = workspace.stored().where(paths.is_yearly_file(workspace.settings))
-    names = bind(contract.rename("names"), lambda new: F.when(has_repeats(new), F.col("names")).otherwise(new))
+    names = renamed_if_possible("names", contract.columns)
     files = yearly.sound_files().select("network_id", "object_path", "file_id", names.alias("names"))
     columns = {name: name for name in (YEAR_COLUMN, *contract.columns.values())}
     stamped = F.col(YEAR_COLUMN)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
 from rollbook.functions import paths
-from rollbook.functions.arrays import text_map
+from rollbook.functions.arrays import renamed_if_possible, text_map
 from rollbook.operators.exports import APPLICATION, YEAR
 from rollbook.operators.files import FileSet
 from rollbook.operators.lookup import lookup
@@ -37,6 +37,13 @@ _SOURCE_COLUMNS = {
 }
 _DATES = [name for name in _SOURCE_COLUMNS if name.endswith("_on")]
 
+# Names that some of these columns had in earlier reports, for a history that was not migrated yet.
+_FORMER_NAMES = {
+    "Campus": "School_Applying_to",
+    "App_Status": "Application_Status",
+    "application_type": "Application_Type",
+}
+
 # The portal's statuses in lower case, and the stage of enrolment that each stands for.
 _STAGES = {
     "submitted": "submitted",
@@ -198,7 +205,7 @@ def _source_files(stored: FileSet, settings: Settings) -> DataFrame:
         .where(F.array_contains("names", APPLICATION_ID_COLUMN))
         .select(
             "file_id",
-            "names",
+            renamed_if_possible("names", _FORMER_NAMES).alias("names"),
             "network_id",
             paths.path_year().alias("school_year"),
             paths.is_current_file(settings).alias("is_current"),

@@ -81,11 +81,12 @@ def measure(drops: FileSet, tokens: NullTokens) -> DataFrame:
 def judge(measured: DataFrame, tolerances: Tolerances) -> DataFrame:
     """The verdict on each measured report."""
     rows, usual = F.col("row_count"), F.col("usual_row_count")
+    by_chance = F.sqrt(usual)
     verdict = (
         F.when(rows == 0, "empty")
         .when(usual.isNull(), "no_history")
-        .when((rows < usual * tolerances.smallest_ratio) & (usual - rows > F.sqrt(usual)), "too_small")
-        .when(rows > usual * tolerances.largest_ratio, "too_large")
+        .when((rows < usual * tolerances.smallest_ratio) & (rows < usual - by_chance), "too_small")
+        .when(rows > (usual + by_chance) * tolerances.largest_ratio, "too_large")
         .when(F.size("shifted") > 0, "fill_shift")
         .otherwise("ok")
     )

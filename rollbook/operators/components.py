@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.lookup import lookup, split_by
 from rollbook.settings import Settings
-from rollbook.storage import materialize
+from rollbook.storage import materialize, materialize_step
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -74,7 +74,7 @@ def _union_find(edges: pd.DataFrame) -> pd.DataFrame:
 
 def _reduce_to_stars(edges: DataFrame) -> DataFrame:
     while not _all_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize_step(_small_star(materialize(_large_star(edges))))
     return edges
 
 

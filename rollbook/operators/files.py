@@ -48,7 +48,8 @@ class FileSet:
 
     def headers(self) -> DataFrame:
         """The listing with ``names``, the file's column names, null if its header is not valid."""
-        return self._with_names(self.records.where(is_header()).select("file_id", F.col("record_text").alias("header")))
+        first = self.records.where(is_header()).select("file_id", F.col("record_text").alias("header"))
+        return self._with_names(first)
 
     def valid_headers(self) -> DataFrame:
         """The rows of :meth:`headers` that have names."""
@@ -107,7 +108,9 @@ class FileSet:
 
         ``files`` is read more than once, so derive it from a materialized table.
         """
-        return lookup(self.data_records(), files, ["file_id"], spread_by=["record_no"])
+        # Filtering after the join lets a search for hot files read only the id column.
+        records = self._dealt_out(self.records, "file_id", "record_no")
+        return lookup(records, files, ["file_id"], spread_by=["record_no"]).where(is_data())
 
     def select(self, files: DataFrame, columns: Mapping[str, str], tokens: NullTokens) -> DataFrame:
         """Read columns by header name from files of any layout, as an ordinary table.

@@ -54,7 +54,7 @@ def prune(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     saves work: what follows must give the same result whether or not rows were dropped.
     """
     ids = wanted.select(id_column)
-    first_ids = [str(int(each)) for (each,) in ids.coalesce(1).take(_MOST_FILTERED_IDS + 1)]
+    first_ids = [str(int(each)) for (each,) in ids.orderBy(id_column).take(_MOST_FILTERED_IDS + 1)]
     if len(first_ids) <= _MOST_FILTERED_IDS:
         return rows.where(f"{id_column} IN ({', '.join(first_ids) or 'NULL'})")
     if fits_broadcast(ids):

@@ -18,7 +18,7 @@ from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, total
 from rollbook.plans.renames import REQUEST, mentioned_columns, winning_pairs
 from rollbook.settings import Settings
-from rollbook.storage import materialize
+from rollbook.storage import materialize, materialize_step
 
 _LAYOUT = ["network_id", "layout"]
 # A batch of requests travels in one row.
@@ -85,7 +85,7 @@ def _fold(layouts: DataFrame, pairs: DataFrame) -> list[DataFrame]:
     for batch, outsized in sorted(pairs.select("batch", "outsized").distinct().collect()):
         due = pairs.where((F.col("batch") == batch) & (F.col("outsized") == outsized))
         with_requests = _with_narrowed_request if outsized else _with_whole_requests
-        states.append(materialize(_advance(with_requests(states[-1], due))))
+        states.append(materialize_step(_advance(with_requests(states[-1], due))))
     return states
 
 

@@ -71,9 +71,8 @@ class Store:
         if log is None:
             return imported
         published = self.read(self.entries())
-        replaced_ids = log.select("file_id")
-        listing = imported.listing.join(replaced_ids, "file_id", "left_anti").join(log.select(*PATH), PATH, "left_anti")
-        records = lookup(imported.records, replaced_ids, ["file_id"], spread_by=["record_no"], how="left_anti")
+        listing = _never_replaced(imported.listing, log)
+        records = lookup(imported.records, log.select("file_id"), ["file_id"], spread_by=["record_no"], how="left_anti")
         return FileSet(
             listing.unionByName(published.listing.select(*listing.columns)), records.unionByName(published.records)
         )
@@ -104,10 +103,8 @@ class Store:
 
     def adopt(self, imported: FileSet) -> None:
         """Write out, verbatim, those of the imported files that no job has replaced or moved."""
-        listing = imported.listing
         log = self.folder.history(_ENTRIES)
-        if log is not None:
-            listing = listing.join(log, "file_id", "left_anti").join(log, PATH, "left_anti")
+        listing = imported.listing if log is None else _never_replaced(imported.listing, log)
         counts = imported.records.groupBy("file_id").agg(F.count_if(~is_header()).alias("row_count"))
         files = storage.materialize(
             listing.join(counts, "file_id", "left").fillna(0, ["row_count"]).withColumn("origin", F.lit("import"))
@@ -158,6 +155,10 @@ def as_rows(files: FileSet, *columns: str) -> DataFrame:
     return rows.select(*columns, is_header().alias("is_header"), "record_text")
 
 
+def _never_replaced(imported: DataFrame, log: DataFrame) -> DataFrame:
+    return imported.join(log, "file_id", "left_anti").join(log, PATH, "left_anti")
+
+
 def _versions_of(entries: DataFrame) -> list[str]:
     return sorted(row.version for row in entries.select("version").distinct().collect())
 

@@ -37,6 +37,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate, and every self-join squares that number. After
+    twenty steps the planner spends minutes multiplying it. A written table has its real size.
+    """
+    folder = fresh_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)

@@ -89,3 +89,5 @@ def test_from_delivered_files_to_an_aligned_history(spark, tmp_path, out_dir):
     assert bag(spark.read.parquet(str(tmp_path / "counts"))) == Counter([(7, 1, 0, 0, 0, 1)])
     with pytest.raises(SystemExit, match="does not take year"):
         command("job", "dispatch_runs", "--year", "2027")
+    with pytest.raises(SystemExit, match="needs restore_point, year"):
+        command("job", "restore_year_from_archive")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import rollbook
 from rollbook.operators.rewrite import picks_in_place, rewrite_files
+from rollbook.storage import materialize_step
 from rollbook.workspace import Workspace
 
 
@@ -37,6 +38,14 @@ def test_a_run_for_one_network_pushes_its_files_into_the_scan(spark, odd_dir, ca
     assert "PushedFilters: [In(file_id" in plan
 
 
+def test_size_estimates_do_not_grow_from_step_to_step_of_a_loop(spark, capsys):
+    state = spark.range(1000)
+    for _ in range(3):
+        state = materialize_step(state.join(state, "id"))
+    state.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
+
+
 def test_checking_records_takes_one_scan_and_shuffles_no_data_record(spark, odd_dir, capsys):
     plan = plan_of(Workspace(spark, odd_dir).stored().profile(), capsys)
     assert plan.count("record_text:string>") == 1

@@ -22,7 +22,7 @@ def test_the_funnel_counts_each_application_once_across_layouts(spark, tables, t
         "3,NA,5,,2026-02-30,unknown",
         "NA,Offered,5",
     )
-    older_layout = "Grade_Applying_To,Application_Status,Application_ID"
+    older_layout = "Grade_Applying_To,App_Status,Application_ID"
     tables.stored(HISTORY.format(2026), older_layout, "5,Withdrawn,1", "5.0,Waitlisted,4")
     tables.stored(HISTORY.format(2025), HEADER, '"broken')
     tables.stored("applications_historical/no year.csv", HEADER, "9,Offered,5")

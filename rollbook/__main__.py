@@ -32,6 +32,7 @@ _JOB_OPTIONS = {
     "archive_days": int,
     "side": str,
     "model_path": str,
+    "approved": lambda ids: [int(each) for each in ids.split(",")],
 }
 _NEVER_ASSUMED = {"year", "restore_point"}
 
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
     fetch = command("import", _import)
     fetch.add_argument("--landing-dir", required=True, help="folder in which reports arrive")
+    fetch.add_argument("--endpoint-pattern", help="regular expression whose group is the endpoint in a file's name")
     fetch.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC time of arrival")
 
     one_run = command("run", _run)
@@ -98,7 +100,7 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add newly delivered files to the landing tables."""
-    imported = import_landing_files(spark, options.data_dir, options.landing_dir, options.now)
+    imported = import_landing_files(spark, options.data_dir, options.landing_dir, options.now, options.endpoint_pattern)
     logger.info("imported %d files", imported.count())
 
 

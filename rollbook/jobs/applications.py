@@ -16,8 +16,8 @@ from rollbook.contract import NullTokens
 from rollbook.functions.arrays import packed, unpacked
 from rollbook.functions.times import moment
 from rollbook.operators.exports import APPLICATION, EXPORT, YEAR, export_sequence, merge_periods, report_columns
-from rollbook.operators.lookup import lookup, split_by
-from rollbook.sinks.versions import VersionedFolder
+from rollbook.operators.lookup import lookup
+from rollbook.sinks.yearly_table import YearlyTable
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
@@ -35,8 +35,9 @@ def upsert_applications(
     recent rows; it is safe to overlap with earlier runs.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    rows = _received(workspace, received_after)
-    return merge_applications(workspace.output("applications"), rows, workspace.tokens).select(
+    table = YearlyTable(workspace.output("applications"))
+    merge_applications(table, _received(workspace, received_after), workspace.tokens)
+    return table.read().select(
         *APPLICATION,
         "application_status",
         "school_applying_to",
@@ -49,27 +50,23 @@ def upsert_applications(
     )
 
 
-def merge_applications(table: VersionedFolder, report_rows: DataFrame, tokens: NullTokens) -> DataFrame:
-    """Insert, update and mark as deleted the applications in ``table``; returns the new version.
-
-    Stored years that ``report_rows`` does not touch are carried over without being merged.
-    """
+def merge_applications(table: YearlyTable, report_rows: DataFrame, tokens: NullTokens) -> None:
+    """Insert, update and mark as deleted the applications of the years in ``report_rows``."""
     columns = [name for name in report_columns(report_rows) if name != "application_id"]
     listed = report_rows.where(tokens.is_filled(F.col("application_id")))
     exported_at = F.col("exported_at")
     states = listed.withColumns({"first_exported_at": exported_at, "last_exported_at": exported_at})
     sightings = listed.select(*APPLICATION, "exported_at").distinct()
     exports = report_rows.select(*EXPORT)
+    years = report_rows.select(*YEAR).distinct()
 
-    stored = table.latest()
-    if stored is not None:
-        years = materialize(exports.select(*YEAR).distinct())
-        touched, untouched = split_by(stored, years, spread_by=["application_id"])
-        states = states.unionByName(touched, allowMissingColumns=True)
+    if table.exists():
+        years = materialize(years)
+        states = states.unionByName(table.rows_of(years), allowMissingColumns=True)
         sightings = sightings.join(_seen_since(table, exports), sightings.columns, "left_anti")
-        exports = exports.unionByName(table.latest(_LATEST_EXPORTS))
+        exports = exports.unionByName(table.folder.latest(_LATEST_EXPORTS))
 
-    with table.new_version() as version:
+    with table.folder.new_version() as version:
         latest = version.write(_latest_exports(exports), _LATEST_EXPORTS)
         merged = _merge_states(states, version.write(sightings, _SIGHTINGS), columns)
         marked = (
@@ -78,8 +75,7 @@ def merge_applications(table: VersionedFolder, report_rows: DataFrame, tokens: N
             .withColumn("_values", tokens.clean_all("_values"))
             .drop("exported_at")
         )
-        applications = unpacked(marked, "_values", columns)
-        return version.write(applications if stored is None else applications.unionByName(untouched))
+        table.replace(version, years, unpacked(marked, "_values", columns))
 
 
 def application_status_history(
@@ -92,12 +88,13 @@ def application_status_history(
     ``received_after`` limits the run to recent rows; it is safe to overlap with earlier runs.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    rows = _received(workspace, received_after)
-    return merge_status_periods(workspace.output("status_periods"), rows, workspace.tokens)
+    table = YearlyTable(workspace.output("status_periods"))
+    merge_status_periods(table, _received(workspace, received_after), workspace.tokens)
+    return table.read()
 
 
-def merge_status_periods(table: VersionedFolder, report_rows: DataFrame, tokens: NullTokens) -> DataFrame:
-    """Close and open periods in ``table``; returns the new version.
+def merge_status_periods(table: YearlyTable, report_rows: DataFrame, tokens: NullTokens) -> None:
+    """Close and open periods in ``table``.
 
     Per network and year, everything before the earliest export in ``report_rows`` stands. Periods
     that were running at that time are cut there and carried forward through the exports since.
@@ -105,21 +102,15 @@ def merge_status_periods(table: VersionedFolder, report_rows: DataFrame, tokens:
     # Rows without an id are kept as one sighting, since their export still ends other periods.
     tracked = ["application_id", "application_status"]
     seen = tokens.clean_columns(report_rows.select(*EXPORT, "row_no", *tracked), tracked)
-    stored = table.latest()
-    with table.new_version() as version:
-        if stored is None:
-            return version.write(_status_periods(version.write(_deciding_rows(seen), _SIGHTINGS)))
-
-        cuts = materialize(seen.groupBy(*YEAR).agg(F.min("exported_at").alias("cut")))
-        known = _seen_since(table, seen)
-        news = version.write(_deciding_rows(seen).subtract(known), _SIGHTINGS)
-        since = lookup(known, cuts, YEAR, spread_by=["application_id"]).where("exported_at >= cut").drop("cut")
-
-        periods = lookup(stored, cuts, YEAR, spread_by=["application_id"], how="left")
-        settled = F.col("cut").isNull() | F.coalesce(F.col("valid_to") < F.col("cut"), F.lit(False))
-        running = periods.where(~settled & (F.col("valid_from") < F.col("cut"))).withColumn("valid_to", F.col("cut"))
-        redone = _status_periods(materialize(_deciding_rows(since.unionByName(news))), running.drop("cut"))
-        return version.write(redone.unionByName(periods.where(settled).drop("cut")))
+    cuts = seen.groupBy(*YEAR).agg(F.min("exported_at").alias("cut"))
+    with table.folder.new_version() as version:
+        if table.exists():
+            cuts, known = materialize(cuts), _seen_since(table, seen)
+            news = version.write(_deciding_rows(seen).subtract(known), _SIGHTINGS)
+            periods = _continued_periods(table.rows_of(cuts), known.unionByName(news), cuts)
+        else:
+            periods = _status_periods(version.write(_deciding_rows(seen), _SIGHTINGS))
+        table.replace(version, cuts, periods)
 
 
 def application_status_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -132,7 +123,7 @@ def application_status_counts(spark: SparkSession, data_dir: str, out_dir: str |
     rows = workspace.table("report_rows").select(*EXPORT, "row_no", "application_id", *groups)
     latest = materialize(_latest_exports(rows))
     listed = workspace.tokens.clean_columns(rows, ["application_id", *groups]).dropna(subset="application_id")
-    counts = (
+    counts = materialize(
         lookup(listed, latest, EXPORT, spread_by=["row_no"], how="left_semi")
         .groupBy(*EXPORT, "application_id")
         .agg(F.max_by(F.struct(*groups), "row_no").alias("group"))
@@ -140,12 +131,9 @@ def application_status_counts(spark: SparkSession, data_dir: str, out_dir: str |
         .agg(F.count("*").alias("application_count"))
         .select(*YEAR, "group.*", "application_count", "exported_at")
     )
-    table = workspace.output("status_counts")
-    stored = table.latest()
-    if stored is None:
-        return table.commit(counts)
-    counts = materialize(counts)
-    table.commit(counts.unionByName(lookup(stored, latest, YEAR, spread_by=groups, how="left_anti")))
+    table = YearlyTable(workspace.output("status_counts"), spread_by=groups)
+    with table.folder.new_version() as version:
+        table.replace(version, latest, counts)
     return counts
 
 
@@ -158,10 +146,10 @@ def _latest_exports(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*YEAR).agg(F.max("exported_at").alias("exported_at"))
 
 
-def _seen_since(table: VersionedFolder, rows: DataFrame) -> DataFrame:
+def _seen_since(table: YearlyTable, rows: DataFrame) -> DataFrame:
     """The sightings recorded from the earliest export in ``rows`` on. The filter reaches the scan."""
     (earliest,) = rows.agg(F.min("exported_at")).first()
-    return table.history(_SIGHTINGS).where(F.col("exported_at") >= moment(earliest or datetime.max))
+    return table.folder.history(_SIGHTINGS).where(F.col("exported_at") >= moment(earliest or datetime.max))
 
 
 def _merge_states(states: DataFrame, new_sightings: DataFrame, columns: list[str]) -> DataFrame:
@@ -187,6 +175,16 @@ def _deciding_rows(seen: DataFrame) -> DataFrame:
     return seen.groupBy(*EXPORT, "application_id").agg(last_row).select(*EXPORT, "application_id", "row.*")
 
 
+def _continued_periods(stored: DataFrame, sightings: DataFrame, cuts: DataFrame) -> DataFrame:
+    """The ``stored`` periods up to their year's ``cut``, and from there on those that the sightings give."""
+    periods, sightings = (lookup(rows, cuts, YEAR, spread_by=["application_id"]) for rows in (stored, sightings))
+    cut = F.col("cut")
+    settled = F.coalesce(F.col("valid_to") < cut, F.lit(False))
+    running = periods.where(~settled & (F.col("valid_from") < cut)).withColumn("valid_to", cut)
+    since = materialize(_deciding_rows(sightings.where(F.col("exported_at") >= cut)))
+    return _status_periods(since, running.drop("cut")).unionByName(periods.where(settled).drop("cut"))
+
+
 def _status_periods(sightings: DataFrame, running: DataFrame | None = None) -> DataFrame:
     """Each sighting holds until the next export; periods are those spans, and the ``running`` ones, merged."""
     listed = sightings.where(F.col("application_id").isNotNull())

@@ -21,8 +21,8 @@ from rollbook.operators.files import FileSet
 from rollbook.plans import alignment, renames
 from rollbook.plans.replay import replay
 from rollbook.settings import DEFAULT_YEAR, check_year
+from rollbook.sinks.publishing import publish_rewrites, under_header
 from rollbook.sinks.store import as_rows
-from rollbook.sinks.years import publish_rewrites, under_header
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 

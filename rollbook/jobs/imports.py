@@ -38,24 +38,29 @@ def create_tables(
         table.write.parquet(table_path(data_dir, name))
 
 
-def import_landing_files(spark: SparkSession, data_dir: str, landing_dir: str, now: datetime) -> DataFrame:
+def import_landing_files(
+    spark: SparkSession, data_dir: str, landing_dir: str, now: datetime, endpoint_pattern: str | None = None
+) -> DataFrame:
     """Append the new files below ``landing_dir`` to the landing tables, and return their listing rows.
 
     A file is known by its network, name and modification time, so one that was moved to the archive
     is not new. One that changed in the last 30 seconds may still be uploading, and waits for the next
     import. Records are written before the listing, so a stream never sees a file without its contents.
+
+    Args:
+        endpoint_pattern: A regular expression whose first group finds the portal endpoint in a file's name.
     """
+    endpoint = F.regexp_extract("file_name", endpoint_pattern, 1) if endpoint_pattern else F.lit("")
     found = read_csv_folder(spark, landing_dir)
     settled = found.listing.where(F.col("modified_at") <= moment(now - timedelta(seconds=SETTLE_SECONDS)))
     listed = settled.select(
         F.col("file_id").alias("drop_id"),
         "network_id",
-        F.lit(None).cast("string").alias("endpoint"),
         F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "modified_at",
         moment(now).alias("arrived_at"),
-    )
+    ).withColumn("endpoint", F.nullif(endpoint, F.lit("")))
     known = read_table(spark, data_dir, "landing_files")
     unknown = listed.join(known, ["network_id", "file_name", "modified_at"], "left_anti")
     new = materialize(unknown.select(*known.columns))

@@ -19,8 +19,8 @@ from rollbook.operators.files import FileSet, newest
 from rollbook.operators.lookup import lookup
 from rollbook.plans import ingest, runs
 from rollbook.settings import ARCHIVE_FOLDER, DEFAULT_YEAR, check_year
+from rollbook.sinks.publishing import publish_concatenated, publish_reports
 from rollbook.sinks.store import as_rows
-from rollbook.sinks.years import publish_concatenated, publish_reports
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 

@@ -17,6 +17,7 @@ from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, total
 from rollbook.plans.alignment import current_files
 from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, Settings
+from rollbook.sinks.yearly_table import YearlyTable
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
@@ -127,12 +128,10 @@ def refresh_tracker_source(
         )
         .drop("ahead")
     )
-    table = workspace.output("tracker_source")
-    earlier = table.latest()
-    if earlier is not None:
-        kept = lookup(earlier, files.select(*YEAR), YEAR, spread_by=["application_id"], how="left_anti")
-        work_list = work_list.unionByName(kept)
-    return workspace.scoped(table.commit(work_list)).where(F.col("school_year") == year)
+    table = YearlyTable(workspace.output("tracker_source"))
+    with table.folder.new_version() as version:
+        table.replace(version, files, work_list)
+    return workspace.scoped(table.read()).where(F.col("school_year") == year)
 
 
 def stage_applications(stored: FileSet, files: DataFrame, tokens: NullTokens) -> DataFrame:

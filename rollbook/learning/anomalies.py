@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,17 +40,24 @@ class Tolerances:
 
 
 def detect_abnormal_drops(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tolerances: Tolerances = Tolerances()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tolerances: Tolerances = Tolerances(),
+    approved: Collection[int] = (),
 ) -> DataFrame:
     """Judge every sound report against the recent ones of its network and endpoint.
 
     Only earlier reports are used, so a verdict is what could have been known on arrival. It is the
     first of ``empty``, ``no_history``, ``too_small``, ``too_large``, ``fill_shift`` (some column is
     far emptier or fuller than usual) and ``ok``. The reports ``held_back`` are written to a list
-    that the ingest of the newest reports obeys when it is given the same ``out_dir``.
+    that the ingest of the newest reports obeys when it is given the same ``out_dir``. Reports
+    whose id is ``approved`` keep their verdict but are not held back.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    judged = materialize(judge(measure(workspace.drops(), workspace.tokens), tolerances))
+    held = ~F.col("verdict").isin("ok", "no_history") & ~F.col("drop_id").isin(list(approved))
+    judged = materialize(judge(measure(workspace.drops(), workspace.tokens), tolerances).withColumn("held_back", held))
     workspace.output(HELD_BACK).commit(judged.where("held_back"))
     return judged
 
@@ -104,7 +112,6 @@ def judge(measured: DataFrame, tolerances: Tolerances) -> DataFrame:
             F.array_size("shifted").alias("shifted_count"),
             F.array_join("shifted", ", ").alias("shifted_columns"),
             "verdict",
-            (~F.col("verdict").isin("ok", "no_history")).alias("held_back"),
         )
     )
 

@@ -49,7 +49,10 @@ def replay(files: DataFrame, rename_pairs: DataFrame) -> Replay:
         .agg(layout.alias("layout"), collect_map("name", "ordinal").alias("ordinals"))
         .drop("renamed_through")
     )
-    states = _fold(members.select(*_LAYOUT).distinct(), _batched_pairs(rename_pairs))
+    # A layout is few bytes but much work, so the number of tasks is not left to their size.
+    tasks = max(members.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    layouts = members.select(*_LAYOUT).distinct().repartition(tasks, F.xxhash64(*_LAYOUT))
+    states = _fold(layouts, _batched_pairs(rename_pairs))
 
     def per_file(per_layout: DataFrame) -> DataFrame:
         return lookup(members, per_layout, _LAYOUT, spread_by=["file_id"])

@@ -11,8 +11,8 @@ from rollbook.functions.paths import current_path
 from rollbook.operators.files import FileSet, newest
 from rollbook.plans import ingest
 from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, YEAR_COLUMN, check_year
+from rollbook.sinks.publishing import publish_reports
 from rollbook.sinks.store import as_rows
-from rollbook.sinks.years import publish_reports
 from rollbook.storage import materialize
 from rollbook.streaming.follow import arriving_reports, follow
 from rollbook.workspace import Workspace

@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import rollbook
+from rollbook.sinks.yearly_table import YearlyTable
 from tests.support.outputs import bag, expected, output, stopped_at_commit
 from tests.support.tables import REPORT_COLUMNS, Tables, day
 
@@ -41,11 +43,13 @@ def test_a_later_export_inserts_updates_and_marks_as_deleted(spark, tables, tmp_
         day(1), application("stays", "Offered", notes="old"), application("goes", "Offered", notes="last seen")
     )
     tables.export(day(1), application("other year", "Offered"), year="2025")
+    tables.export(day(1), application("other network", "Offered"), network=2)
     rollbook.upsert_applications(spark, tables.write(tmp_path), out_dir)
     tables.export(day(2), application("stays", "Accepted", notes="NA"), application("new", "Submitted"))
     rollbook.upsert_applications(spark, tables.write(tmp_path), out_dir, received_after=day(1))
 
-    table = output(spark, out_dir, "applications").latest()
+    table = YearlyTable(output(spark, out_dir, "applications")).read()
+    assert [folder.name for folder in Path(out_dir).glob("applications/00000002-*/rows/year=*")] == ["year=2026"]
     assert set(REPORT_COLUMNS) <= set(table.columns)
     assert bag(table, "application_id", "application_status", "notes", "export_count", "is_deleted") == Counter(
         [
@@ -53,6 +57,7 @@ def test_a_later_export_inserts_updates_and_marks_as_deleted(spark, tables, tmp_
             ("goes", "Offered", "last seen", 1, True),
             ("new", "Submitted", None, 1, False),
             ("other year", "Offered", None, 1, False),
+            ("other network", "Offered", None, 1, False),
         ]
     )
 
@@ -83,7 +88,7 @@ def test_counts_replace_only_the_years_counted(spark, tables, tmp_path, out_dir)
     later.export(day(2), application("1", "Accepted"), application("2", "Accepted"), year="2026")
     later.export(day(2), application(None, "Offered"), year="2025")
     rollbook.application_status_counts(spark, later.write(tmp_path / "later"), out_dir)
-    counts = output(spark, out_dir, "status_counts").latest()
+    counts = YearlyTable(output(spark, out_dir, "status_counts")).read()
     assert bag(counts, "school_year", "application_status", "application_count") == Counter(
         [("2024", "Offered", 1), ("2026", "Accepted", 2)]
     )

@@ -54,14 +54,15 @@ def test_an_import_takes_each_settled_file_once(spark, tmp_path):
     data_dir, landing = str(tmp_path / "data"), tmp_path / "landing"
     create_tables(spark, data_dir, Contract({"a": "a"}), NullTokens())
     put(landing / "1/first.csv", "a\n1\n", day(0))
-    put(landing / "1/hold/uploading.csv", "a\n2\n", day(1))
+    put(landing / "1/hold/from north.csv", "a\n2\n", day(1))
 
     def imported(now):
-        return bag(import_landing_files(spark, data_dir, str(landing), now), "folder", "file_name")
+        new = import_landing_files(spark, data_dir, str(landing), now, endpoint_pattern=r"from (\w+)")
+        return bag(new, "folder", "file_name", "endpoint")
 
-    assert imported(day(1, seconds=29)) == Counter([("", "first.csv")])
+    assert imported(day(1, seconds=29)) == Counter([("", "first.csv", None)])
     put(landing / "1/archive/first.csv", "a\n1\n", day(0))
-    assert imported(day(2)) == Counter([("hold", "uploading.csv")])
+    assert imported(day(2)) == Counter([("hold", "from north.csv", "north")])
     assert read_table(spark, data_dir, "landing_records").count() == 4
 
 

@@ -71,10 +71,13 @@ def test_planted_faults_are_found_and_normal_growth_is_not(spark, tables, tmp_pa
     assert {row.shifted_columns for row in judged if row.verdict == "fill_shift"} == {"zip-code"}
 
 
-def test_the_ingest_does_not_publish_a_report_that_was_held_back(spark, tables, tmp_path, out_dir):
+def test_a_report_that_was_held_back_is_published_only_once_approved(spark, tables, tmp_path, out_dir):
     for number, size in enumerate([30, 32, 9]):
-        tables.drop("Application_ID,zip-code", *map(str, range(size)), modified=day(number))
+        drop_id = tables.drop("Application_ID,zip-code", *map(str, range(size)), modified=day(number))
     data_dir = tables.write(tmp_path)
     rollbook.detect_abnormal_drops(spark, data_dir, out_dir)
     assert rollbook.ingest_run_report(spark, data_dir, out_dir).first().status == "held_back"
     assert published(spark, out_dir) == {}
+
+    rollbook.detect_abnormal_drops(spark, data_dir, out_dir, approved=[drop_id])
+    assert rollbook.ingest_run_report(spark, data_dir, out_dir).first().status == "published"

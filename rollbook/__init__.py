@@ -17,8 +17,9 @@ from rollbook.audits.history import (
     history_year_check,
 )
 from rollbook.audits.preview import publish_preview
-from rollbook.audits.renames import rename_preview, suggest_column_renames
+from rollbook.audits.renames import rename_preview
 from rollbook.audits.runs import approx_delivery_delay, stale_pick_audit
+from rollbook.audits.suggestions import suggest_column_renames
 from rollbook.jobs.applications import application_status_counts, application_status_history, upsert_applications
 from rollbook.jobs.copies import consolidate_years, export_stored_files
 from rollbook.jobs.dispatch import dispatch_runs

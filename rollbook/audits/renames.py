@@ -1,52 +1,38 @@
-"""Help with renaming history columns: what a request would do, and what to ask for."""
+"""A dry run of the requested renames."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.contract import NullTokens
-from rollbook.functions import csv_text, paths
-from rollbook.functions.arrays import ordinals_in, pick
-from rollbook.operators.files import FileSet
 from rollbook.operators.lookup import lookup
-from rollbook.plans.alignment import current_files
 from rollbook.plans.renames import REQUEST, mentioned_columns, winning_pairs
-from rollbook.settings import DEFAULT_YEAR
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
-# Columns with fewer distinct values, such as yes and no, all look alike.
-_FEWEST_VALUES = 3
+_NAME = ["network_id", "old_name"]
+_PAIR = [*REQUEST, "old_name"]
 
 
 def rename_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A dry run of every rename request: per pair, the history files it would miss, collide in or change.
+    """Per pair of every rename request, the history files that it would miss, collide in or change.
 
-    Each request is judged alone against the stored headers. Requests are never paired with files:
+    Each request is tried alone against the stored headers. Requests are never paired with files:
     misses come from a count per name, and only new names with two possible sources can collide.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     pairs = materialize(winning_pairs(workspace.table("rename_pairs")))
     files = materialize(workspace.history().valid_headers().select("file_id", "network_id", "names"))
-    layouts = materialize(
-        mentioned_columns(files, pairs)
-        .groupBy("file_id", "network_id")
-        .agg(F.sort_array(F.collect_list("name")).alias("layout"))
-        .groupBy("network_id", "layout")
-        .agg(F.count("*").alias("files"), F.min("file_id").alias("layout_id"))
-        .select("network_id", "layout_id", "files", F.explode("layout").alias("old_name"))
-    )
-    holders = layouts.groupBy("network_id", "old_name").agg(F.sum("files").alias("holders"))
+    layouts = materialize(_layout_columns(files, pairs))
+    holders = materialize(layouts.groupBy(*_NAME).agg(F.sum("files").alias("holders")))
     totals = files.groupBy("network_id").agg(F.count("*").alias("total"))
     return (
         lookup(pairs, totals, ["network_id"], spread_by=["run_id", "old_name"], how="left")
-        .transform(lookup, holders, ["network_id", "old_name"], spread_by=["run_id"], how="left")
-        .join(_collisions(pairs, layouts), [*REQUEST, "old_name"], "left")
+        .transform(lookup, holders, _NAME, spread_by=["run_id"], how="left")
+        .join(_collisions(_mergers(pairs, holders), layouts), _PAIR, "left")
         .fillna(0, ["total", "holders", "collision_files"])
         .select(
-            *REQUEST,
-            "old_name",
+            *_PAIR,
             "new_name",
             (F.col("total") - F.col("holders")).alias("absent_files"),
             "collision_files",
@@ -55,70 +41,36 @@ def rename_preview(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def suggest_column_renames(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    year: str = DEFAULT_YEAR,
-    min_similarity: float = 0.5,
-) -> DataFrame:
-    """For the columns that an alignment would drop, the current columns that they probably became.
-
-    A candidate is a name that only a history file has, with one that only the current file has. Its
-    ``similarity`` is the exact Jaccard index of their distinct values. Candidates are found through
-    the values that they share, so columns with nothing in common are never compared.
-    """
-    workspace = Workspace(spark, data_dir, out_dir)
-    stored, tokens = workspace.stored(), workspace.tokens
-    profiles = materialize(stored.profile())
-    current = materialize(current_files(profiles, workspace.settings, year).where("sound"))
-    history = profiles.where(F.col("sound") & paths.is_history_file(workspace.settings))
-    targets = current.select("network_id", F.col("names").alias("target"))
-    drifted = materialize(
-        lookup(history, targets, ["network_id"], spread_by=["file_id"]).select(
-            "file_id",
-            "network_id",
-            "names",
-            F.array_except("names", "target").alias("wanted"),
-            F.array_except("target", "names").alias("gained"),
-        )
-    ).where("size(wanted) > 0 AND size(gained) > 0")
-    gains = drifted.select("file_id", "network_id", F.explode("gained").alias("new_name"))
-    gained = gains.groupBy("network_id").agg(F.collect_set("new_name").alias("wanted"))
-
-    old = _distinct_values(stored, drifted, tokens).withColumnRenamed("name", "old_name")
-    new = _distinct_values(stored, materialize(current.join(gained, "network_id")), tokens)
-    new = new.withColumnRenamed("name", "new_name").drop("file_id")
-    shared = (
-        lookup(old, new, ["network_id", "value"], spread_by=["file_id"])
-        .groupBy("network_id", "file_id", "old_name", "new_name")
-        .agg(F.count("*").alias("shared"))
-        .join(gains, ["file_id", "new_name"], "left_semi")
-        .join(_sizes(old, ["file_id", "old_name"], "old_size"), ["file_id", "old_name"])
-    )
-    new_column = ["network_id", "new_name"]
-    similarity = F.col("shared") / (F.col("old_size") + F.col("new_size") - F.col("shared"))
+def _layout_columns(files: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per layout and ``old_name`` in it, with the number of ``files`` that have that layout."""
     return (
-        lookup(shared, _sizes(new, new_column, "new_size"), new_column, spread_by=["file_id"])
-        .select("file_id", "old_name", "new_name", similarity.alias("similarity"))
-        .where(F.col("similarity") >= min_similarity)
+        mentioned_columns(files, pairs)
+        .groupBy("file_id", "network_id")
+        .agg(F.sort_array(F.collect_list("name")).alias("layout"))
+        .groupBy("network_id", "layout")
+        .agg(F.count("*").alias("files"), F.min("file_id").alias("layout_id"))
+        .select("network_id", "layout_id", "files", F.explode("layout").alias("old_name"))
     )
 
 
-def _collisions(pairs: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per request and ``old_name``, the files in which it would meet another column under one name."""
-    kept = pairs.select(*REQUEST, F.col("new_name").alias("old_name"), "new_name").distinct()
-    sources = pairs.unionByName(kept.join(pairs, [*REQUEST, "old_name"], "left_anti"))
-    # The names that end up as one new name are a merger. Requests often repeat the same merger.
-    mergers = sources.groupBy(*REQUEST, "new_name").agg(
-        F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("old_name")).alias("digest")).alias("merger")
-    )
-    contested = materialize(mergers.where("merger.size > 1"))
-    members = materialize(lookup(sources, contested, [*REQUEST, "new_name"], spread_by=["old_name"]))
-    member = ["network_id", "merger", "old_name"]
+def _mergers(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """The existing names that a request would give the same new name as another, with their ``merger``.
+
+    A merger identifies such a set of names, so requests that repeat it are looked into once.
+    """
+    staying = pairs.select(*REQUEST, F.col("new_name").alias("old_name"), "new_name").distinct()
+    sources = pairs.unionByName(staying.join(pairs, _PAIR, "left_anti"))
+    existing = materialize(lookup(sources, holders, _NAME, spread_by=["run_id"], how="left_semi"))
+    merger = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("old_name")).alias("digest"))
+    mergers = existing.groupBy(*REQUEST, "new_name").agg(merger.alias("merger")).where("merger.size > 1")
+    return lookup(existing, mergers, [*REQUEST, "new_name"], spread_by=["old_name"])
+
+
+def _collisions(members: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Per request and ``old_name``, the files that have it together with another name of its merger."""
+    member = [*_NAME, "merger"]
     met = (
-        lookup(layouts, members.select(*member).distinct(), ["network_id", "old_name"], spread_by=["layout_id"])
+        lookup(layouts, members.select(*member).distinct(), _NAME, spread_by=["layout_id"])
         .groupBy("network_id", "merger", "layout_id", "files")
         .agg(F.collect_list("old_name").alias("present"))
         .where(F.size("present") > 1)
@@ -126,17 +78,4 @@ def _collisions(pairs: DataFrame, layouts: DataFrame) -> DataFrame:
         .groupBy(*member)
         .agg(F.sum("files").alias("collision_files"))
     )
-    return members.join(met, member).select(*REQUEST, "old_name", "collision_files")
-
-
-def _distinct_values(stored: FileSet, files: DataFrame, tokens: NullTokens) -> DataFrame:
-    """``network_id``, ``file_id``, ``name`` and ``value`` for the ``wanted`` columns of ``files``."""
-    located = files.select("file_id", "network_id", "wanted", ordinals_in("names", "wanted").alias("ordinals"))
-    values = pick(csv_text.fields(F.col("record_text")), "ordinals")
-    cells = F.arrays_zip(F.col("wanted").alias("name"), values.alias("value"))
-    named = stored.rows(located).select("network_id", "file_id", F.inline(cells))
-    return materialize(named.where(tokens.is_filled(F.col("value"))).distinct())
-
-
-def _sizes(values: DataFrame, column: list[str], name: str) -> DataFrame:
-    return values.groupBy(*column).agg(F.count("*").alias(name)).where(F.col(name) >= _FEWEST_VALUES)
+    return lookup(members, materialize(met), member, spread_by=["run_id"]).select(*_PAIR, "collision_files")

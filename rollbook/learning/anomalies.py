@@ -47,7 +47,7 @@ def detect_abnormal_drops(
     tolerances: Tolerances = Tolerances(),
     approved: Collection[int] = (),
 ) -> DataFrame:
-    """Judge every sound report against the recent ones of its network and endpoint.
+    """Compare every sound report with the recent ones of its network and endpoint.
 
     Only earlier reports are used, so a verdict is what could have been known on arrival. It is the
     first of ``empty``, ``no_history``, ``too_small``, ``too_large``, ``fill_shift`` (some column is
@@ -57,9 +57,10 @@ def detect_abnormal_drops(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     held = ~F.col("verdict").isin("ok", "no_history") & ~F.col("drop_id").isin(list(approved))
-    judged = materialize(judge(measure(workspace.drops(), workspace.tokens), tolerances).withColumn("held_back", held))
-    workspace.output(HELD_BACK).commit(judged.where("held_back"))
-    return judged
+    measured = measure(workspace.drops(), workspace.tokens)
+    reports = materialize(verdicts(measured, tolerances).withColumn("held_back", held))
+    workspace.output(HELD_BACK).commit(reports.where("held_back"))
+    return reports
 
 
 def measure(drops: FileSet, tokens: NullTokens) -> DataFrame:
@@ -86,7 +87,7 @@ def measure(drops: FileSet, tokens: NullTokens) -> DataFrame:
     )
 
 
-def judge(measured: DataFrame, tolerances: Tolerances) -> DataFrame:
+def verdicts(measured: DataFrame, tolerances: Tolerances) -> DataFrame:
     """The verdict on each measured report."""
     rows, usual = F.col("row_count"), F.col("usual_row_count")
     by_chance = F.sqrt(usual)

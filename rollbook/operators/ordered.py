@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.storage import materialize
@@ -82,9 +82,8 @@ class Ordered:
         )
         earlier = _earlier([_KEY], [_SLICE])
         carried = F.struct(*(each.aggregate(name).over(earlier).alias(name) for name, each in totals.items()))
-        return per_slice.select(_SLICE, _KEY, F.when(F.count("*").over(earlier) > 0, carried).alias("_carried")).where(
-            F.col("_carried").isNotNull()
-        )
+        continues = F.count("*").over(earlier) > 0
+        return per_slice.select(_SLICE, _KEY, F.when(continues, carried).alias("_carried")).dropna()
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
@@ -134,7 +133,7 @@ def as_of(
     return scanned.where(F.col("_probe").isNotNull()).select("_probe.*", *totals)
 
 
-def _earlier(partition: Sequence[str], order: Sequence[Column | str]):
+def _earlier(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -10,13 +10,14 @@ import logging
 import sys
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 import rollbook
 from rollbook.contract import Contract, NullTokens
 from rollbook.jobs.dispatch import RunRequest, run
-from rollbook.jobs.imports import create_tables, import_landing_files
+from rollbook.jobs.imports import create_tables, import_landing_files, wait_for_reports
 from rollbook.session import get_session
 
 logger = logging.getLogger("rollbook")
@@ -62,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     fetch = command("import", _import)
     fetch.add_argument("--landing-dir", required=True, help="folder in which reports arrive")
     fetch.add_argument("--endpoint-pattern", help="regular expression whose group is the endpoint in a file's name")
-    fetch.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC time of arrival")
+    when = fetch.add_mutually_exclusive_group()
+    when.add_argument("--wait", action="store_true", help="look for half an hour, and fail if no report comes")
+    when.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="UTC time of arrival")
 
     one_run = command("run", _run)
     one_run.add_argument("--out-dir", required=True, help="folder of the published files and tables")
@@ -100,7 +103,8 @@ def _init(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Add newly delivered files to the landing tables."""
-    imported = import_landing_files(spark, options.data_dir, options.landing_dir, options.now, options.endpoint_pattern)
+    fetch = wait_for_reports if options.wait else partial(import_landing_files, now=options.now)
+    imported = fetch(spark, options.data_dir, options.landing_dir, endpoint_pattern=options.endpoint_pattern)
     logger.info("imported %d files", imported.count())
 
 

@@ -56,8 +56,8 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, request: RunRequest) -
 
     Raises:
         ValueError: The job needs a year and has no valid one. Nothing has been written.
-        NothingDoneError: An ingest published no report, so no refresh was started either; or no
-            network has a current file to describe.
+        NothingDoneError: An ingest published no report, so no refresh was started either; none of
+            the history could be aligned; or no network has a current file to describe.
     """
     job, network_id = request.job, request.network_id
     logger.info("starting the job %s", job)
@@ -66,7 +66,10 @@ def run(spark: SparkSession, data_dir: str, out_dir: str, request: RunRequest) -
 
     year = check_year(request.school_year)
     if job == runs.ALIGN_HISTORY:
-        return align_history(spark, data_dir, out_dir, year=year, network_id=network_id)
+        aligned = align_history(spark, data_dir, out_dir, year=year, network_id=network_id)
+        if aligned.isEmpty() and not Workspace(spark, data_dir, out_dir, network_id).history().listing.isEmpty():
+            raise NothingDoneError(f"no history file could be aligned to {year}; see reports/align_history")
+        return aligned
     if job == runs.GENERATE_SCHEMA:
         schema = generate_table_schema(spark, data_dir, out_dir, year=year, network_id=network_id)
         if schema.isEmpty():

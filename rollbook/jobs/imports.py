@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.contract import Contract, NullTokens
+from rollbook.functions.paths import is_report_drop
 from rollbook.functions.times import moment
 from rollbook.operators.lookup import lookup
-from rollbook.settings import SETTLE_SECONDS
+from rollbook.settings import LOOK_SECONDS, LOOKS, SETTLE_SECONDS, Settings
 from rollbook.sources.csv_folder import read_csv_folder
 from rollbook.sources.tables import SCHEMAS, read_table, table_path
 from rollbook.storage import materialize
@@ -73,3 +75,21 @@ def import_landing_files(
         records.write.mode("append").parquet(table_path(data_dir, "landing_records"))
         new.write.mode("append").parquet(table_path(data_dir, "landing_files"))
     return new
+
+
+def wait_for_reports(
+    spark: SparkSession, data_dir: str, landing_dir: str, endpoint_pattern: str | None = None, looks: int = LOOKS
+) -> DataFrame:
+    """Import every 30 seconds until a report is among the new files, and return those reports.
+
+    Raises:
+        TimeoutError: None came in ``looks`` imports, so an ingest now would only load an old report.
+    """
+    is_report = is_report_drop(Settings.of(spark))
+    for look in range(looks):
+        if look:
+            sleep(LOOK_SECONDS)
+        new = import_landing_files(spark, data_dir, landing_dir, datetime.now(UTC), endpoint_pattern)
+        if not new.where(is_report).isEmpty():
+            return new.where(is_report)
+    raise TimeoutError(f"no new report in {landing_dir} after {looks} looks")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.storage import full_uri
+from rollbook.storage import create_folder
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,7 +53,7 @@ def write_text_files(parts: DataFrame, lines: DataFrame, folder: str) -> DataFra
         .select("file_id", "part", "path", F.concat("text", F.lit("\n")).cast("binary").alias("line"))
     )
     # Hadoop names S3 after its connector, Arrow after the service.
-    uri = re.sub(r"\As3[an]:", "s3:", full_uri(parts.sparkSession, folder))
+    uri = re.sub(r"\As3[an]:", "s3:", create_folder(parts.sparkSession, folder))
     receipts = ordered.mapInArrow(partial(_write_partition, uri), from_arrow_schema(_RECEIPT))
     return receipts.groupBy("file_id").agg(
         F.sum("line_count").alias("line_count"), F.sum("size_bytes").alias("size_bytes")

@@ -68,6 +68,13 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
+def create_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder, and return the URI of where it really lies, behind any of Hadoop's mount points."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return file_system.resolvePath(path).toUri().toASCIIString()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

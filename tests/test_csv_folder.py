@@ -3,21 +3,25 @@
 import os
 import random
 from collections import Counter, defaultdict
-from datetime import UTC
+from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 
 from rollbook.__main__ import main
 from rollbook.contract import Contract, NullTokens
-from rollbook.jobs.imports import create_tables, import_landing_files
+from rollbook.jobs.imports import create_tables, import_landing_files, wait_for_reports
 from rollbook.sources.csv_folder import WHOLE_FILE_BYTES, read_csv_folder
 from rollbook.sources.tables import read_table
 from tests.support.outputs import bag, output, published
 from tests.support.plain_csv import written
 from tests.support.tables import CURRENT, HISTORY, REPORT, day
 
+# In the hour that the session's time zone goes through twice.
+LONG_AGO = datetime(2020, 11, 1, 9, 30)
 
-def put(path, text, modified=day(0, hours=9, minutes=30)):
+
+def put(path, text, modified=LONG_AGO):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(text.encode())
     seconds = modified.replace(tzinfo=UTC).timestamp()
@@ -45,7 +49,7 @@ def test_files_are_cut_into_the_records_they_were_made_from(spark, tmp_path, con
     read = defaultdict(list)
     for row in found.listing.join(found.records, "file_id").orderBy("record_no").collect():
         assert (row.record_no == 0) == (not read[row.network_id, row.path])
-        assert row.modified_at == day(0, hours=9, minutes=30)
+        assert row.modified_at == LONG_AGO
         read[row.network_id, row.path].append(row.record_text)
     assert read == files
 
@@ -66,6 +70,19 @@ def test_an_import_takes_each_settled_file_once(spark, tmp_path):
     assert read_table(spark, data_dir, "landing_records").count() == 4
 
 
+def test_waiting_ends_with_a_new_report_or_times_out(spark, tmp_path):
+    data_dir, landing = str(tmp_path / "data"), tmp_path / "landing"
+    create_tables(spark, data_dir, Contract({"a": "a"}), NullTokens())
+    landing.mkdir()
+    with mock.patch("rollbook.jobs.imports.sleep", side_effect=lambda _: put(landing / "1" / REPORT, "a\n")) as sleep:
+        assert wait_for_reports(spark, data_dir, str(landing)).count() == 1
+    sleep.assert_called_once_with(30)
+
+    put(landing / "1/unrelated.csv", "a\n")
+    with pytest.raises(TimeoutError):
+        wait_for_reports(spark, data_dir, str(landing), looks=1)
+
+
 def test_from_delivered_files_to_an_aligned_history(spark, tmp_path, out_dir):
     put(tmp_path / "map.csv", "raw_name,canonical_name\nApplication_ID,Application_ID\nzip-code,Zip\n")
     put(tmp_path / "landing/7" / REPORT, "Application_ID,zip-code\r\n1,02134\r\n2,N/A\r\n")
@@ -75,7 +92,7 @@ def test_from_delivered_files_to_an_aligned_history(spark, tmp_path, out_dir):
         main([*arguments, "--data-dir", str(tmp_path / "data")])
 
     command("init", "--column-map", str(tmp_path / "map.csv"), "--published-dir", str(tmp_path / "published"))
-    command("import", "--landing-dir", str(tmp_path / "landing"), "--now", day(1).isoformat())
+    command("import", "--landing-dir", str(tmp_path / "landing"), "--wait")
     command("run", "--out-dir", out_dir, "--school-year", "2027", "--tracker-refresh")
     command("run", "--out-dir", out_dir, "--rename", "Postcode", "Zip")
     command("run", "--out-dir", out_dir, "--school-year", "2027", "--align-history")

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 import rollbook
 from rollbook.jobs import dispatch
 from rollbook.jobs.dispatch import NothingDoneError, RunRequest, run
+from tests.support.tables import HISTORY
 
 JOB_FUNCTIONS = [
     "ingest_run_report",
@@ -61,6 +62,13 @@ def test_a_failed_load_reaches_the_caller_and_starts_no_refresh(spark, tables, t
     assert not Path(out_dir, "warehouse").exists()
 
 
+@pytest.mark.parametrize("flag", ["align_history", "generate_schema"])
+def test_a_year_without_a_current_file_reaches_the_caller(spark, tables, tmp_path, out_dir, flag):
+    tables.stored(HISTORY.format(2025), "a", "1")
+    with pytest.raises(NothingDoneError, match="2027"):
+        run(spark, tables.write(tmp_path), out_dir, RunRequest("2027", **{flag: True}))
+
+
 def test_an_absent_source_reaches_the_caller(spark, tmp_path, out_dir):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run(spark, str(tmp_path), out_dir, RunRequest("2027"))

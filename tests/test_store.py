@@ -86,6 +86,12 @@ def test_paths_from_the_data_stay_inside_the_store(spark, store, out_dir, tmp_pa
     assert len(list(network_folder.rglob("part-*.csv"))) == len(list(tmp_path.rglob("part-*.csv"))) == len(paths)
 
 
+def test_files_can_be_published_behind_a_hadoop_mount_point(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./shared", tmp_path.as_uri())
+    publish(Store(output(spark, "viewfs://mounted/shared", "store")), {"a.csv": ["h", "1"]})
+    assert [part.read_text() for part in tmp_path.rglob("part-*.csv")] == ["h\n1\n"]
+
+
 def test_an_unfinished_version_is_invisible(spark, out_dir):
     table = output(spark, out_dir, "table")
     assert table.latest() is None

@@ -101,7 +101,7 @@ class FileSet:
 
     def data_records(self) -> DataFrame:
         """All records that are neither a header nor blank, ready to be split into fields."""
-        return self._dealt_out(self.records.where(is_data()), "file_id", "record_no")
+        return self._dealt_records().where(is_data())
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The data records of ``files``, each with the columns of its file's row there.
@@ -109,8 +109,7 @@ class FileSet:
         ``files`` is read more than once, so derive it from a materialized table.
         """
         # Filtering after the join lets a search for hot files read only the id column.
-        records = self._dealt_out(self.records, "file_id", "record_no")
-        return lookup(records, files, ["file_id"], spread_by=["record_no"]).where(is_data())
+        return lookup(self._dealt_records(), files, ["file_id"], spread_by=["record_no"]).where(is_data())
 
     def select(self, files: DataFrame, columns: Mapping[str, str], tokens: NullTokens) -> DataFrame:
         """Read columns by header name from files of any layout, as an ordinary table.
@@ -148,7 +147,11 @@ class FileSet:
         files = self._dealt_out(self.listing.join(per_file, "file_id", "left"), "file_id")
         return files.withColumn("names", csv_text.header_names(F.col("header"))).drop("header")
 
-    def _dealt_out(self, rows: DataFrame, *keys: str) -> DataFrame:
+    def _dealt_records(self) -> DataFrame:
+        # Neighbouring records stay together, so that tasks can still pre-aggregate by file.
+        return self._dealt_out(self.records, "file_id", F.expr("record_no div 128"))
+
+    def _dealt_out(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """Share ``rows`` evenly among the cores if the records are read in a single wave of tasks.
 
         Spark sizes tasks by compressed bytes. This text compresses so well, and so unevenly, that one

@@ -41,22 +41,18 @@ def read_csv_folder(spark: SparkSession, *folders: str, whole_file_bytes: int =
     below_root = _path_below(storage.full_uri(spark, roots[0]))
     size, modified = F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
     file_id = F.xxhash64("_metadata.file_path", modified, size).alias("file_id")
-    listing = storage.materialize(
-        _reader(spark)
-        .format("binaryFile")
-        .load(roots)
-        .select(
-            file_id,
-            F.regexp_extract(below_root, r"\A([0-9]+)/", 1).try_cast("bigint").alias("network_id"),
-            F.regexp_replace(below_root, r"\A[^/]*/", "").alias("path"),
-            in_utc(modified).alias("modified_at"),
-            size.alias("size_bytes"),
-        )
-        .where(F.col("network_id").isNotNull())
+    files = _reader(spark).format("binaryFile").load(roots)
+    described = files.select(
+        file_id,
+        F.regexp_substr(below_root, F.lit(r"\A[0-9]+(?=/)")).try_cast("bigint").alias("network_id"),
+        F.regexp_replace(below_root, r"\A[^/]*/", "").alias("path"),
+        in_utc(modified).alias("modified_at"),
+        size.alias("size_bytes"),
     )
+    listing = storage.materialize(described.dropna())
 
-    small = _reader(spark).text(roots, wholetext=True).where(size <= whole_file_bytes)
-    records = _records_of_whole_files(small.select(file_id, "value"))
+    small = files.where(size <= whole_file_bytes).select(file_id, F.col("content").cast("string").alias("value"))
+    records = _records_of_whole_files(small)
     if not listing.where(F.col("size_bytes") > whole_file_bytes).isEmpty():
         large = _reader(spark).text(roots, lineSep="\n").where(size > whole_file_bytes)
         place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")

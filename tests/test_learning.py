@@ -39,11 +39,12 @@ def test_a_saved_model_sees_through_wrong_names_and_positions(spark, tmp_path, o
     (model_path,) = Path(out_dir).glob("column_model/*/model")
 
     delivery = Tables()
-    delivery.drop(*report(chance, names[::-1], header=["relabelled", *names[1:]]))
+    delivery.drop(*report(chance, names[::-1], header=["relabelled", *names[1:]], rows=2500))
     delivery.drop(*report(chance, names, rows=4))
     data_dir = delivery.write(tmp_path / "delivery")
     scored = rollbook.recognize_columns(spark, data_dir, out_dir, model_path=str(model_path))
     assert bag(scored, "ordinal", "predicted_name") == Counter(enumerate(names[::-1], 1))
+    assert scored.where("column_name = 'relabelled'").first().value_count == 2500
 
     untrained = rollbook.recognize_columns(spark, data_dir, out_dir)
     assert bag(untrained, "predicted_name", "confidence") == {(None, None): len(names)}

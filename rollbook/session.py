@@ -16,7 +16,7 @@ _TUNING = {
     # A job is a dozen queries that share most of their generated code, so keep it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Noting the Python line behind every column expression doubles the time spent building plans.
+    # Noting the Python line behind every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

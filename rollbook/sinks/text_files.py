@@ -11,7 +11,6 @@ the input. A task that is lost, retried or run twice therefore leaves the same f
 from __future__ import annotations
 
 import posixpath
-import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook.storage import create_folder
+from rollbook.storage import arrow_uri, create_folder
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,8 +51,8 @@ def write_text_files(parts: DataFrame, lines: DataFrame, folder: str) -> DataFra
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("position"))
         .select("file_id", "part", "path", F.concat("text", F.lit("\n")).cast("binary").alias("line"))
     )
-    # Hadoop names S3 after its connector, Arrow after the service.
-    uri = re.sub(r"\As3[an]:", "s3:", create_folder(parts.sparkSession, folder))
+    create_folder(parts.sparkSession, folder)
+    uri = arrow_uri(parts.sparkSession, folder)
     receipts = ordered.mapInArrow(partial(_write_partition, uri), from_arrow_schema(_RECEIPT))
     return receipts.groupBy("file_id").agg(
         F.sum("line_count").alias("line_count"), F.sum("size_bytes").alias("size_bytes")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +33,22 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/rollbook-{uuid.uuid4().hex}"
 
 
+class TemporaryFolder:
+    """A context that makes a new folder in the shared folder, and removes it with its contents at the end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.location = fresh_folder(spark)
+
+    def __enter__(self) -> Self:
+        create_folder(self.spark, self.location)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, path = _resolve(self.spark, self.location)
+        file_system.delete(path, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -68,11 +86,17 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def create_folder(spark: SparkSession, location: str) -> str:
-    """Create a folder, and return the URI of where it really lies, behind any of Hadoop's mount points."""
+def create_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
-    return file_system.resolvePath(path).toUri().toASCIIString()
+
+
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The URI under which PyArrow finds an existing folder, behind any of Hadoop's mount points."""
+    file_system, path = _resolve(spark, location)
+    # Hadoop names S3 after its connector, Arrow after the service.
+    return re.sub(r"\As3[an]:", "s3:", file_system.resolvePath(path).toUri().toASCIIString())
 
 
 def _resolve(spark: SparkSession, location: str):

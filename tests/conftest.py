@@ -58,8 +58,20 @@ def either_size(request):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return str(samples / "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,8 +1,12 @@
 """A generative model of noisy voters, which tells how far to trust each without needing labels.
 
-Each voter either fires or abstains. Given the hidden class, the votes form a tree-shaped Bayesian
-network (Chow and Liu, 1968): every voter depends on the one it is most correlated with, so voters
-that repeat each other are not counted twice. Rates and tree are fitted by expectation-maximization.
+Each voter either fires or abstains. Given the hidden class, the votes form a Bayesian network shaped
+like a forest (Chow and Liu, 1968): a voter depends on the one it is most correlated with, if that
+correlation is strong, so voters that repeat each other are not counted twice. Rates and forest are
+fitted by expectation-maximization.
+
+No such network is exactly right; abuse in one language, say, silences the voters for all others. So
+where a pattern of votes has labelled rows, those correct what the network says of it.
 """
 
 from __future__ import annotations
@@ -10,13 +14,18 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from rollbook.llm.logistic import softmax
 
-_ITERATIONS = 50
+_MOST_ITERATIONS, _TOLERANCE = 500, 1e-5
+_STRONG_CORRELATION = 0.3
 # What a voter is believed to do before it is seen: fire on few negatives and on many positives.
 _PRIOR_RATES = np.array([0.001, 0.2])
 _PRIOR_ROWS = 2.0
+# The network's opinion of a pattern weighs as much as this many labelled rows.
+_NETWORK_ROWS = 1.0
+_NO_PARENT = -1
 
 
 @dataclass(frozen=True)
@@ -25,10 +34,11 @@ class LabelModel:
 
     Attributes:
         prior: The shares of the negative and the positive class.
-        parents: The voter that each voter depends on. The first voter is the root and depends on none.
+        parents: The voter that each voter depends on, or -1.
         rates: The chance of firing, by class, by the parent's vote and by voter.
         accuracies: Per voter, the chance that a row on which it fires is positive.
         correlations: Between each two voters, beyond what the class explains.
+        labelled: The numbers of negative and positive labels, indexed by the pattern's votes as bits.
     """
 
     prior: np.ndarray
@@ -36,6 +46,7 @@ class LabelModel:
     rates: np.ndarray
     accuracies: np.ndarray
     correlations: np.ndarray
+    labelled: pd.DataFrame
 
     @classmethod
     def fit(cls, votes: np.ndarray, unlabelled: np.ndarray, labelled: np.ndarray) -> LabelModel:
@@ -46,55 +57,55 @@ class LabelModel:
             unlabelled: Per pattern, the number of rows whose class is unknown.
             labelled: Per pattern, the numbers of rows known to be negative and positive; may be all 0.
         """
-        positive = 1 - 0.5 ** votes.sum(axis=1)
-        for _ in range(_ITERATIONS):
-            model = cls._estimate(votes, labelled + unlabelled[:, None] * np.column_stack([1 - positive, positive]))
-            positive = model.posterior(votes)
+        by_pattern, positive = pd.DataFrame(labelled, as_bits(votes)), 1 - 0.5 ** votes.sum(axis=1)
+        for _ in range(_MOST_ITERATIONS):
+            counts = labelled + unlabelled[:, None] * np.column_stack([1 - positive, positive])
+            model = cls(*_estimate(votes, counts), by_pattern)
+            before, positive = positive, model.posterior(votes)
+            if np.allclose(before, positive, atol=_TOLERANCE):
+                break
         return model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability of the positive class."""
         rates = self.rates[:, _parent_votes(votes, self.parents).astype(int), np.arange(votes.shape[1])]
         evidence = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return softmax(evidence.T + np.log(self.prior))[:, 1]
+        by_network = softmax(evidence.T + np.log(self.prior))[:, 1]
+        labels = self.labelled.reindex(as_bits(votes), fill_value=0).to_numpy()
+        return (labels[:, 1] + _NETWORK_ROWS * by_network) / (labels.sum(axis=1) + _NETWORK_ROWS)
 
-    @classmethod
-    def _estimate(cls, votes: np.ndarray, counts: np.ndarray) -> LabelModel:
-        """The best model for the expected ``counts`` of each pattern in each class."""
-        voters = votes.shape[1]
-        states = np.stack([~votes, votes], axis=2).reshape(len(votes), 2 * voters).astype(float)
-        # Indexed by class, a voter, its vote, another voter and its vote.
-        joint = np.array([(states.T * weights) @ states for weights in counts.T]).reshape(2, voters, 2, voters, 2)
-        parents = _strongest_tree(_mutual_information(joint))
-
-        given = _parent_votes(votes, parents)
-        seen = np.stack([counts.T @ ~given, counts.T @ given], axis=1)
-        fired = np.stack([counts.T @ (votes & ~given), counts.T @ (votes & given)], axis=1)
-        rates = (fired + _PRIOR_ROWS * _PRIOR_RATES[:, None, None]) / (seen + _PRIOR_ROWS)
-
-        totals, firings = counts.sum(axis=0) + 1e-9, fired.sum(axis=1)
-        expected = firings[:, :, None] * firings[:, None] / totals[:, None, None]
-        covariance = (joint[:, :, 1, :, 1] - expected).sum(axis=0)
-        spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
-        accuracies = (firings[1] + 0.5) / (firings.sum(axis=0) + 1)
-        return cls(totals / totals.sum(), parents, rates, accuracies, covariance / np.outer(spread, spread))
 
+def _estimate(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The best network for the expected ``counts`` of each pattern in each class, as the model's fields."""
+    totals, firings = counts.sum(axis=0) + 1e-9, counts.T @ votes
+    covariance = (votes.T * counts.sum(axis=1)) @ votes - (firings.T / totals) @ firings
+    spread = np.sqrt(np.maximum(covariance.diagonal(), 1e-9))
+    correlations = covariance / np.outer(spread, spread)
+    parents = _strongest_forest(correlations)
 
-def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
-    return votes[:, parents] & (np.arange(len(parents)) > 0)
+    given = _parent_votes(votes, parents)
+    seen = np.stack([counts.T @ ~given, counts.T @ given], axis=1)
+    fired = np.stack([counts.T @ (votes & ~given), counts.T @ (votes & given)], axis=1)
+    rates = (fired + _PRIOR_ROWS * _PRIOR_RATES[:, None, None]) / (seen + _PRIOR_ROWS)
+    accuracies = (firings[1] + 0.5) / (firings.sum(axis=0) + 1)
+    return totals / totals.sum(), parents, rates, accuracies, correlations
 
 
-def _mutual_information(joint: np.ndarray) -> np.ndarray:
-    """Between each two voters, given the class, times the number of rows."""
-    joint = joint + 1e-9
-    independent = joint.sum(2, keepdims=True) * joint.sum(4, keepdims=True) / joint.sum((2, 4), keepdims=True)
-    return (joint * np.log(joint / independent)).sum(axis=(0, 2, 4))
+def as_bits(votes: np.ndarray) -> np.ndarray:
+    """Each row of votes as an integer, with the first voter in the lowest bit."""
+    return votes @ (1 << np.arange(votes.shape[1]))
+
+
+def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
+    return votes[:, parents] & (parents != _NO_PARENT)
 
 
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """Each node's parent in the maximum spanning tree that grows from node 0."""
-    parents, joined = np.zeros(len(strength), int), np.arange(len(strength)) == 0
+def _strongest_forest(correlations: np.ndarray) -> np.ndarray:
+    """Each node's parent in the maximum spanning tree, less its weak edges."""
+    parents, joined = np.full(len(correlations), _NO_PARENT), np.arange(len(correlations)) == 0
     while not joined.all():
-        parent, child = divmod(np.where(joined[:, None] & ~joined, strength, -np.inf).argmax(), len(strength))
-        parents[child], joined[child] = parent, True
+        parent, child = divmod(np.where(joined[:, None] & ~joined, correlations, -np.inf).argmax(), len(parents))
+        joined[child] = True
+        if correlations[parent, child] >= _STRONG_CORRELATION:
+            parents[child] = parent
     return parents

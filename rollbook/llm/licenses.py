@@ -112,12 +112,7 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, *, min_match: float = 0.
 def _ngrams(paragraphs: pa.Array | Sequence[str]) -> Ragged:
     """The word unigrams and bigrams of each paragraph."""
     words = Words.of(pa.array(paragraphs, pa.string())).hashes
-    pairs = words.ngrams(2)
-    both = np.empty(len(words.values) + len(pairs.values), np.uint64)
-    bounds = words.bounds + pairs.bounds
-    both[Ragged.ranges(bounds[:-1], words.sizes).values] = words.values
-    both[Ragged.ranges(bounds[:-1] + words.sizes, pairs.sizes).values] = pairs.values
-    return Ragged(both, bounds)
+    return Ragged.side_by_side(words, words.ngrams(2))
 
 
 def _hold_out(texts: Sequence[str]) -> tuple[Sequence[str], Sequence[str]]:

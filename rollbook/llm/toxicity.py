@@ -3,8 +3,8 @@
 1. Lexicons and patterns vote on every document. Written lexicons know only English, so more are
    mined from whatever labels there are.
 2. A :class:`~rollbook.llm.label_model.LabelModel` is fitted to the votes on the whole corpus.
-3. A linear classifier over words is trained on that model's posteriors, not on the labels. It also
-   learns the words that merely keep company with the lexicons'.
+3. A linear classifier over *terms*, which are words and their stems, is trained on that model's
+   posteriors. It also learns the terms that merely keep company with the lexicons'.
 """
 
 from __future__ import annotations
@@ -20,16 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.frames import broadcast_if_small, sample_texts, text_or_empty
-from rollbook.llm.label_model import LabelModel
+from rollbook.llm.label_model import LabelModel, as_bits
 from rollbook.llm.logistic import LinearModel, softmax
 from rollbook.llm.scratch import Scratch
-from rollbook.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, word_hashes
+from rollbook.llm.toxicity_voters import LEXICONS, PATTERNS, Voters, terms_of
 from rollbook.llm.words import Ragged, chunks, in_chunks
 
 # The counts of the votes' patterns are collected, and there are at most two to this power.
 _MOST_VOTERS = 20
 _MINED_LEXICONS = 8
-# A mined word's precision must surely exceed this. Three toxic texts out of three just show that.
+# A mined term's precision must surely exceed this. Three toxic texts out of three just show that.
 _LEAST_PRECISION = 0.42
 _L1_PENALTY = 0.3
 
@@ -49,7 +49,7 @@ def train_toxicity(
     *,
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
-    fit_rows: int = 40_000,
+    fit_rows: int = 30_000,
     vocabulary_size: int = 2048,
 ) -> ToxicityModel:
     """Learn a model from the texts of ``docs``, helped by any ``labels``.
@@ -61,7 +61,7 @@ def train_toxicity(
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
         fit_rows: Most different texts from which lexicons are mined, and on which the classifier is fitted.
-        vocabulary_size: Most words, besides the lexicons', that either step considers.
+        vocabulary_size: Most terms, besides the lexicons', that either step considers.
     """
     voters = Voters.of(lexicons, patterns)
     if len(voters.names) + _MINED_LEXICONS > _MOST_VOTERS:
@@ -73,16 +73,16 @@ def train_toxicity(
         known = broadcast_if_small(scratch.table(targets.groupBy("doc_id").agg(worst)))
 
         labelled = sample_texts(texts.join(known, "doc_id"), fit_rows).groupBy("text").agg(worst)
-        mined = _covering_words(*_examples(labelled, None, voters, vocabulary_size, scratch))
+        mined = _covering_terms(*_examples(labelled, None, voters, vocabulary_size, scratch))
         more = {f"mined_{number}": mined[number::_MINED_LEXICONS] for number in range(_MINED_LEXICONS)}
         voters = replace(voters, lexicons={**voters.lexicons, **more})
 
         label_model = _fit_label_model(texts, known, voters, scratch)
 
         sample = sample_texts(texts, fit_rows).select("text").distinct()
-        words, posteriors, vocabulary = _examples(sample, label_model, voters, vocabulary_size, scratch)
+        terms, posteriors, vocabulary = _examples(sample, label_model, voters, vocabulary_size, scratch)
     if len(posteriors):
-        classifier = LinearModel.fit(words, np.column_stack([1 - posteriors, posteriors]), vocabulary, l1=_L1_PENALTY)
+        classifier = LinearModel.fit(terms, np.column_stack([1 - posteriors, posteriors]), vocabulary, l1=_L1_PENALTY)
     else:
         classifier = LinearModel(vocabulary[:0], np.zeros((0, 2)), np.array([10.0, 0.0]))
     return ToxicityModel(voters, label_model, classifier)
@@ -91,8 +91,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 on and else 0.
 
-    The score depends on the set of words in the whole text alone, so abuse is not diluted by length.
-    Null and empty texts get the score of a text without known words. Every row gives one row, whatever
+    The score depends on the set of terms in the whole text alone, so abuse is not diluted by length.
+    Null and empty texts get the score of a text without known terms. Every row gives one row, whatever
     its id, and columns that have the names of the added ones are replaced.
     """
     scored = docs.withColumn("score", _score(model.classifier))
@@ -107,7 +107,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _score(classifier: LinearModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return in_chunks(lambda chunk: pa.array(softmax(classifier.logits(word_hashes(chunk)))[:, 1]), texts)
+        return in_chunks(lambda chunk: pa.array(softmax(classifier.logits(terms_of(chunk)))[:, 1]), texts)
 
     return toxicity(F.make_valid_utf8(text_or_empty()))
 
@@ -121,48 +121,48 @@ def _sure_precision(hits: np.ndarray | Column, trials: np.ndarray | Column) -> n
 def _examples(
     sample: DataFrame, label_model: LabelModel | None, voters: Voters, vocabulary_size: int, scratch: Scratch
 ) -> tuple[Ragged, np.ndarray, pd.Index]:
-    """Collect a sample's targets, and which of the words that best predict those each text has.
+    """Collect a sample's targets, and which of the terms that best predict those each text has.
 
     The targets are the posteriors of ``label_model``, or without one the sample's column ``target``.
     """
-    schema = "draw long, target double, words array<long>"
+    schema = "draw long, target double, terms array<long>"
     drawn = sample.withColumn("draw", F.xxhash64("text"))
-    examples = scratch.table(drawn.mapInArrow(partial(_list_words, label_model, voters), schema))
+    examples = scratch.table(drawn.mapInArrow(partial(_list_terms, label_model, voters), schema))
     telling = (
-        examples.select("target", F.explode("words").alias("word"))
-        .groupBy("word")
+        examples.select("target", F.explode("terms").alias("term"))
+        .groupBy("term")
         .agg(F.round(_sure_precision(F.sum("target"), F.count("*")), 9).alias("precision"))
         .where(F.col("precision") > _LEAST_PRECISION / 2)
-        .orderBy(F.desc("precision"), "word")
+        .orderBy(F.desc("precision"), "term")
         .limit(vocabulary_size)
     )
-    vocabulary = pd.Index(np.union1d(telling.toArrow()["word"].to_numpy().view(np.uint64), voters.words))
-    collected = examples.mapInArrow(partial(_keep_words, vocabulary), schema).toArrow().sort_by("draw")
-    return Ragged.from_arrow(collected["words"]), collected["target"].to_numpy(), vocabulary
+    vocabulary = pd.Index(np.union1d(telling.toArrow()["term"].to_numpy().view(np.uint64), voters.terms))
+    collected = examples.mapInArrow(partial(_keep_terms, vocabulary), schema).toArrow().sort_by("draw")
+    return Ragged.from_arrow(collected["terms"]), collected["target"].to_numpy(), vocabulary
 
 
-def _list_words(
+def _list_terms(
     label_model: LabelModel | None, voters: Voters, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words = word_hashes(chunk["text"]).distinct()
-        target = label_model.posterior(voters.vote(chunk["text"], words)) if label_model else chunk["target"]
-        yield pa.record_batch({"draw": chunk["draw"], "target": target, "words": words.to_arrow()})
+        terms = terms_of(chunk["text"]).distinct()
+        target = label_model.posterior(voters.vote(chunk["text"], terms)) if label_model else chunk["target"]
+        yield pa.record_batch({"draw": chunk["draw"], "target": target, "terms": terms.to_arrow()})
 
 
-def _keep_words(vocabulary: pd.Index, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keep_terms(vocabulary: pd.Index, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words = Ragged.from_arrow(batch["words"])
-        known = words.where(pd.Index(words.values).isin(vocabulary))
-        yield batch.drop_columns("words").append_column("words", known.to_arrow())
+        terms = Ragged.from_arrow(batch["terms"])
+        known = terms.where(pd.Index(terms.values).isin(vocabulary))
+        yield batch.drop_columns("terms").append_column("terms", known.to_arrow())
 
 
-def _covering_words(words: Ragged, targets: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
-    """Choose in turn the word that best marks the toxic texts which no chosen word marks yet.
+def _covering_terms(terms: Ragged, targets: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    """Choose in turn the term that best marks the toxic texts which no chosen term marks yet.
 
-    That passes over the rare words which look toxic only because a toxic text has many near copies.
+    That passes over the rare terms which look toxic only because a toxic text has many near copies.
     """
-    present = words.numbered_by(vocabulary)
+    present = terms.numbered_by(vocabulary)
     owners, numbers, chosen = present.owners, present.values, []
     while len(numbers):
         precision = _sure_precision(np.bincount(numbers, targets[owners]), np.maximum(np.bincount(numbers), 1))
@@ -184,7 +184,6 @@ def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters, scratch
 
 
 def _cast_votes(voters: Voters, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = 1 << np.arange(len(voters.names))
     for chunk in chunks(batches):
-        votes = voters.vote(chunk["text"], word_hashes(chunk["text"]))
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "votes": votes @ bits})
+        votes = voters.vote(chunk["text"], terms_of(chunk["text"]))
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "votes": as_bits(votes)})

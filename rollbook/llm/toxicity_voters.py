@@ -31,23 +31,27 @@ PATTERNS = {
     "shouting": r"\b[A-Z]{3,} [A-Z]{3,} [A-Z]{3,}!{2,}",
 }
 
+_STEM_BYTES = (4, 5, 6)
 
-def word_hashes(texts: pa.Array) -> Ragged:
-    """The words of each text, with all letters in lower case."""
-    return Words.of(pc.utf8_lower(texts)).hashes
+
+def terms_of(texts: pa.Array) -> Ragged:
+    """The words of each text in lower case, and their stems, which the inflected forms of a word share."""
+    words = Words.of(pc.utf8_lower(texts))
+    return Ragged.side_by_side(words.hashes, *map(words.stems, _STEM_BYTES))
 
 
 @dataclass(frozen=True)
 class Voters:
-    """A lexicon fires on a text that has one of its words, and a pattern on a text in which it matches."""
+    """A lexicon fires on a text that has one of its terms, and a pattern on a text in which it matches."""
 
     lexicons: Mapping[str, np.ndarray]
     patterns: Mapping[str, str]
 
     @classmethod
     def of(cls, lexicons: Mapping[str, str], patterns: Mapping[str, str]) -> Voters:
-        """Voters from lexicons that are given as words with spaces between."""
-        return cls({name: word_hashes(pa.array([words])).values for name, words in lexicons.items()}, dict(patterns))
+        """Voters from lexicons that are given as whole words with spaces between."""
+        hashed = {name: Words.of(pc.utf8_lower(pa.array([words]))).hashes.values for name, words in lexicons.items()}
+        return cls(hashed, dict(patterns))
 
     @property
     def names(self) -> list[str]:
@@ -55,13 +59,13 @@ class Voters:
         return [*self.lexicons, *self.patterns]
 
     @property
-    def words(self) -> np.ndarray:
-        """The hashes of the words of all lexicons."""
+    def terms(self) -> np.ndarray:
+        """The terms of all lexicons."""
         return np.unique(np.concatenate([np.empty(0, np.uint64), *self.lexicons.values()]))
 
-    def vote(self, texts: pa.Array, words: Ragged) -> np.ndarray:
-        """A row of booleans per text, given its :func:`word_hashes`."""
-        listed = words.where(pd.Index(words.values).isin(self.words))
-        by_word = [listed.where(np.isin(listed.values, lexicon)).sizes > 0 for lexicon in self.lexicons.values()]
+    def vote(self, texts: pa.Array, terms: Ragged) -> np.ndarray:
+        """A row of booleans per text, given the :func:`terms_of` the texts."""
+        listed = terms.where(pd.Index(terms.values).isin(self.terms))
+        by_term = [listed.where(np.isin(listed.values, lexicon)).sizes > 0 for lexicon in self.lexicons.values()]
         by_pattern = [pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in self.patterns.values()]
-        return np.column_stack([*by_word, *by_pattern])
+        return np.column_stack([*by_term, *by_pattern])

@@ -76,6 +76,16 @@ class Ragged:
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
         return cls(pc.list_flatten(lists).to_numpy().view(np.uint64), bounds_of(sizes))
 
+    @classmethod
+    def side_by_side(cls, *parts: Ragged) -> Ragged:
+        """Per row, the values of that row in each of the parts."""
+        bounds = sum(part.bounds for part in parts)
+        values, starts = np.empty(bounds[-1], parts[0].values.dtype), bounds[:-1]
+        for part in parts:
+            values[cls.ranges(starts, part.sizes).values] = part.values
+            starts = starts + part.sizes
+        return cls(values, bounds)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
@@ -172,3 +182,11 @@ class Words:
         starts, ends = np.flatnonzero(np.diff(folded != 0, prepend=False)).reshape(-1, 2).T
         hashes = Ragged(_span_hashes(folded, starts, ends), starts.searchsorted(text.bounds))
         return cls(text, folded, starts, ends, hashes)
+
+    def stems(self, length: int) -> Ragged:
+        """By text, a hash of the first ``length`` bytes, at most eight, of each word that has as many."""
+        starts = Ragged(self.starts, self.hashes.bounds).where(self.ends - self.starts >= length)
+        packed = np.zeros(len(starts.values), np.uint64)
+        for place in range(length):
+            packed = packed << np.uint64(8) | self.folded[starts.values + place]
+        return Ragged(scramble(packed), starts.bounds)

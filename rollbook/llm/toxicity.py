@@ -73,9 +73,8 @@ def train_toxicity(
         known = broadcast_if_small(scratch.table(targets.groupBy("doc_id").agg(worst)))
 
         labelled = sample_texts(texts.join(known, "doc_id"), fit_rows).groupBy("text").agg(worst)
-        mined = _covering_terms(*_examples(labelled, None, voters, vocabulary_size, scratch))
-        more = {f"mined_{number}": mined[number::_MINED_LEXICONS] for number in range(_MINED_LEXICONS)}
-        voters = replace(voters, lexicons={**voters.lexicons, **more})
+        mined = _mine_lexicons(*_examples(labelled, None, voters, vocabulary_size, scratch))
+        voters = replace(voters, lexicons={**voters.lexicons, **mined})
 
         label_model = _fit_label_model(texts, known, voters, scratch)
 
@@ -157,21 +156,33 @@ def _keep_terms(vocabulary: pd.Index, batches: Iterable[pa.RecordBatch]) -> Iter
         yield batch.drop_columns("terms").append_column("terms", known.to_arrow())
 
 
-def _covering_terms(terms: Ragged, targets: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+def _mine_lexicons(terms: Ragged, targets: np.ndarray, vocabulary: pd.Index) -> dict[str, np.ndarray]:
+    """Cover the toxic texts several times over, each time with terms that no lexicon has yet."""
+    unused, lexicons = terms.numbered_by(vocabulary), {}
+    for number in range(_MINED_LEXICONS):
+        chosen = _cover(unused, targets)
+        lexicons[f"mined_{number}"] = vocabulary.to_numpy()[chosen]
+        unused = unused.where(~np.isin(unused.values, chosen))
+    return lexicons
+
+
+def _cover(present: Ragged, targets: np.ndarray) -> np.ndarray:
     """Choose in turn the term that best marks the toxic texts which no chosen term marks yet.
 
     That passes over the rare terms which look toxic only because a toxic text has many near copies.
     """
-    present = terms.numbered_by(vocabulary)
-    owners, numbers, chosen = present.owners, present.values, []
+    clean, toxic = (present.where(targets[present.owners] == target) for target in (0, 1))
+    false_alarms = np.bincount(clean.values, minlength=present.values.max(initial=0) + 1)
+    owners, numbers, chosen = toxic.owners, toxic.values, []
     while len(numbers):
-        precision = _sure_precision(np.bincount(numbers, targets[owners]), np.maximum(np.bincount(numbers), 1))
+        hits = np.bincount(numbers, minlength=len(false_alarms))
+        precision = _sure_precision(hits, np.maximum(hits + false_alarms, 1))
         if precision.max() < _LEAST_PRECISION:
             break
         chosen.append(precision.argmax())
-        open_rows = ~np.isin(owners, owners[numbers == chosen[-1]]) | (targets[owners] == 0)
-        owners, numbers = owners[open_rows], numbers[open_rows]
-    return vocabulary.to_numpy()[np.array(chosen, int)]
+        uncovered = ~np.isin(owners, owners[numbers == chosen[-1]])
+        owners, numbers = owners[uncovered], numbers[uncovered]
+    return np.array(chosen, int)
 
 
 def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters, scratch: Scratch) -> LabelModel:

@@ -45,6 +45,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DOCUMENT_SIMI
 
     Of rows that are equal in id and text, one stays.
     """
-    firsts = jaccard_join(docs, similarity).where("NOT is_duplicate").select(F.struct("doc_id", "text_key").alias("key"))
+    classes = jaccard_join(docs, similarity)
+    firsts = classes.where("NOT is_duplicate").select(F.struct("doc_id", "text_key").alias("key"))
     keyed = docs.select(F.struct("doc_id", text_key().alias("text_key")).alias("key"), F.struct("*").alias("row"))
     return keyed.dropDuplicates(["key"]).join(firsts, "key", "left_semi").select("row.*")

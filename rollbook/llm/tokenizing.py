@@ -91,7 +91,8 @@ class WordEncoder(TextEncoder):
         new = np.flatnonzero(rows < 0)
         rows[new] = len(self._pieces) + np.arange(len(new))
         known, added = self._piece_ids, self._encode_pieces(pieces.take(new))
-        ids = Ragged(np.append(known.values, added.values), np.append(known.bounds, known.bounds[-1] + added.bounds[1:]))
+        bounds = np.append(known.bounds, known.bounds[-1] + added.bounds[1:])
+        ids = Ragged(np.append(known.values, added.values), bounds)
         if self._pieces.nbytes + known.values.nbytes + known.bounds.nbytes < _REMEMBERED_BYTES:
             self._pieces, self._piece_ids = pa.concat_arrays([self._pieces, pieces.take(new)]), ids
         return ids.take(rows)

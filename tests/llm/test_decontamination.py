@@ -33,7 +33,8 @@ def test_hits_equal_brute_force_for_items_of_every_length(spark, either_size):
     thirteen, twelve = (" ".join(question.split()[5 : 5 + count]) for count in (13, 12))
     items = [
         *((length, prose(chance, length)) for length in range(1, 16)),
-        *((100, question), (20, question), (20, question), (None, "nameless item"), (21, None), (22, "..."), (23, "Él É")),
+        *((100, question), (20, question), (20, question)),
+        *((None, "nameless item"), (21, None), (22, "..."), (23, "Él É")),
         (24, "again " * 14),
     ]
     texts = [

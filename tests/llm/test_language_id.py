@@ -8,7 +8,11 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support.outputs import bag
 
 LABELLED = "doc_id long, text string, lang string"
-SYLLABLES = {"aa": ("ka", "lo", "mi", "ta", "ne"), "bb": ("sch", "ung", "ei", "ta", "ör"), "cc": ("жи", "ва", "ло", "ть")}
+SYLLABLES = {
+    "aa": ("ka", "lo", "mi", "ta", "ne"),
+    "bb": ("sch", "ung", "ei", "ta", "ör"),
+    "cc": ("жи", "ва", "ло", "ть"),
+}
 CHANCE = random.Random(1)
 
 
@@ -52,5 +56,7 @@ def test_empty_tables(spark, identify):
 
 def test_held_out_accuracy(spark, large_sample_dir):
     predicted = document_languages(spark, large_sample_dir).where("held_out")
-    judged = bag(predicted.join(spark.read.parquet(f"{large_sample_dir}/documents.parquet"), "doc_id"), "lang", "lang_pred")
-    assert sum(count for (lang, lang_pred), count in judged.items() if lang == lang_pred) >= 0.98 * judged.total() > 1000
+    docs = spark.read.parquet(f"{large_sample_dir}/documents.parquet")
+    judged = bag(predicted.join(docs, "doc_id"), "lang", "lang_pred")
+    right = sum(count for (lang, lang_pred), count in judged.items() if lang == lang_pred)
+    assert right >= 0.98 * judged.total() > 1000

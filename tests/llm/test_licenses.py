@@ -40,7 +40,8 @@ def test_new_wordings_get_their_family_and_other_licences_stay_unknown(spark, mo
 
 def test_every_paragraph_of_a_long_text_is_scanned_and_templates_must_confirm(spark, model):
     body = "\n".join(prose(random.Random(line), 12) for line in range(10_000))
-    docs = documents(spark, [(1, f"Released under the MIT License.\n{body}\nLicensed under the Mozilla Public License")])
+    text = f"Released under the MIT License.\n{body}\nLicensed under the Mozilla Public License"
+    docs = documents(spark, [(1, text)])
     (row,) = scan_licenses(docs, model).collect()
     assert [(finding.paragraph, finding.family, finding.confirmed) for finding in row.findings] == [
         (0, "mit", True),

@@ -38,7 +38,13 @@ def test_roots_equal_a_plain_implementation_and_differ_just_if_the_texts_do(spar
 
 
 def test_likeness_is_the_share_of_common_leaves_by_length(spark):
-    pairs = {("One. Two.", "One. Two."): 1, (None, ""): 1, ("One. Two.", "One. Seven."): 0.5, ("One.", ""): 0, ("a", "b"): 0}
+    pairs = {
+        ("One. Two.", "One. Two."): 1,
+        (None, ""): 1,
+        ("One. Two.", "One. Seven."): 0.5,
+        ("One.", ""): 0,
+        ("a", "b"): 0,
+    }
     texts = spark.createDataFrame(list(pairs), "one string, other string")
     found = [share for (share,) in texts.select(likeness(merkle_tree("one"), merkle_tree("other"))).collect()]
     assert found == pytest.approx(list(pairs.values()))

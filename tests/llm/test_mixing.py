@@ -31,7 +31,8 @@ def test_the_mix_repeats_whole_rows_as_planned_however_they_are_partitioned(spar
     rows = [(*row, "odd") for row in ODD_ROWS] + [(number, "a b c", "plain") for number in range(40)]
     rows += [(50, "word " * 200_000, "unweighted"), (51, None, "wordless")]
     docs = documents(spark, rows, SOURCED)
-    weights = spark.createDataFrame([("odd", 1.0), ("plain", 0.5), ("plain", 0.5), ("wordless", 9.0), ("x", None)], WEIGHTS)
+    listed = [("odd", 1.0), ("plain", 0.5), ("plain", 0.5), ("wordless", 9.0), ("x", None)]
+    weights = spark.createDataFrame(listed, WEIGHTS)
     plan = plan_mix(docs, weights, budget=0.0005, seed=7).collect()
     assert [entry.size for entry in plan] == [len((text or "").split()) for _, text, _ in rows]
     assert {entry.row.source for entry in plan if entry.copies} == {"odd", "plain"}

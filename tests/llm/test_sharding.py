@@ -14,13 +14,15 @@ from tests.support.outputs import bag
 
 @pytest.mark.parametrize("slack", [0.0, 0.1])
 def test_loads_are_bounded_and_overflow_only_passes_full_shards(spark, as_if_large, slack):
-    rows = [*((number, "text") for number in range(1003)), *((7, f"hot key {number}") for number in range(500)), *ODD_ROWS]
+    hot = [(7, f"hot key {number}") for number in range(500)]
+    rows = [*((number, "text") for number in range(1003)), *hot, *ODD_ROWS]
     sharded = assign_shards(documents(spark, rows), 8, ties=["text"], virtual_nodes=16, slack=slack)
     placed = sharded.withColumn("point", F.xxhash64("doc_id")).collect()
     assert Counter((row.doc_id, row.text) for row in placed) == Counter(rows)
 
     loads = Counter(row.shard for row in placed)
-    assert {(row.shard, row.slot) for row in placed} == {(shard, slot) for shard in range(8) for slot in range(loads[shard])}
+    gapless = {(shard, slot) for shard in range(8) for slot in range(loads[shard])}
+    assert {(row.shard, row.slot) for row in placed} == gapless
     full = {209} if slack else {189, 190}
     assert max(loads.values()) in full
     assert slack or min(loads.values()) in full

@@ -48,7 +48,8 @@ def test_words_are_laid_out_as_documented():
 def test_remembering_words_changes_no_id(remembered_bytes):
     definition = tokenizer_file("byte_bpe_50k.json").read_text("utf-8")
     spaces = [character for character in map(chr, range(0x3001)) if character.isspace()]
-    pieces = [*spaces, *[" ", "\n"] * 12, *["a", "é", "à", "ж", "語", "😀", "7", "'", "s", "'ll", "!", "\0", "\u200b"] * 2]
+    others = ["a", "é", "à", "ж", "語", "😀", "7", "'", "s", "'ll", "!", "\0", "\u200b"]
+    pieces = [*spaces, *[" ", "\n"] * 12, *others * 2]
     chance, tokenizer, encoder = random.Random(1), Tokenizer.from_str(definition), tokenizing.WordEncoder(definition)
     with mock.patch.object(tokenizing, "_REMEMBERED_BYTES", remembered_bytes):
         for count in (1, 1, 3000, 3000):
@@ -62,7 +63,8 @@ def test_remembering_words_changes_no_id(remembered_bytes):
 def test_documents_come_back_in_order_from_many_files(spark, out_dir, as_if_large, name):
     chance, tokenizer = random.Random(2), Tokenizer.from_file(str(tokenizer_file(name)))
     ids = [-(2**63), 2**63 - 1, *chance.sample(range(-500, 500), 60)]
-    rows = [*((doc_id, prose(chance, chance.randrange(200))) for doc_id in ids), (600, prose(chance, 30_000)), *ODD_ROWS]
+    rows = [(doc_id, prose(chance, chance.randrange(200))) for doc_id in ids]
+    rows += [(600, prose(chance, 30_000)), *ODD_ROWS]
     write_token_files(documents(spark, rows), out_dir, str(tokenizer_file(name)), end_id=7, file_tokens=3000)
     assert len(list(Path(out_dir).glob("*.s8b"))) > 5
 

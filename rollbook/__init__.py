@@ -20,6 +20,7 @@ from rollbook.audits.preview import publish_preview
 from rollbook.audits.renames import rename_preview
 from rollbook.audits.runs import approx_delivery_delay, stale_pick_audit
 from rollbook.audits.suggestions import suggest_column_renames
+from rollbook.jobs.all_years import read_all_years
 from rollbook.jobs.applications import application_status_counts, application_status_history, upsert_applications
 from rollbook.jobs.copies import consolidate_years, export_stored_files
 from rollbook.jobs.dispatch import dispatch_runs
@@ -45,7 +46,9 @@ from rollbook.jobs.landing import (
     quarantine_bad_records,
     rotate_landing_area,
 )
+from rollbook.jobs.nightly import run_nightly_ingest
 from rollbook.jobs.notices import notify_failed_ingests
+from rollbook.jobs.outcomes import record_run_outcomes
 from rollbook.jobs.schemas import generate_table_schema, union_table_schema
 from rollbook.jobs.students import link_student_ids
 from rollbook.jobs.warehouse import refresh_tracker_source, refresh_warehouse_models
@@ -91,7 +94,9 @@ __all__ = [
     "null_token_audit",
     "publish_preview",
     "quarantine_bad_records",
+    "read_all_years",
     "recognize_columns",
+    "record_run_outcomes",
     "refresh_tracker_source",
     "refresh_warehouse_models",
     "rename_history_columns",
@@ -103,6 +108,7 @@ __all__ = [
     "resume_history_alignment",
     "roll_over_year",
     "rotate_landing_area",
+    "run_nightly_ingest",
     "stale_pick_audit",
     "stream_archive_consumed",
     "stream_drift_alerts",

@@ -6,6 +6,7 @@ import argparse
 import csv
 import dataclasses
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Sequence
@@ -33,6 +34,8 @@ _JOB_OPTIONS = {
     "archive_days": int,
     "side": str,
     "model_path": str,
+    "hold": json.loads,
+    "aliases": json.loads,
     "approved": lambda ids: [int(each) for each in ids.split(",")],
 }
 _NEVER_ASSUMED = {"year", "restore_point"}
@@ -71,6 +74,11 @@ def _parser() -> argparse.ArgumentParser:
     one_run.add_argument("--out-dir", required=True, help="folder of the published files and tables")
     one_run.add_argument("--school-year", help="four digits; not needed for renames")
     one_run.add_argument("--network-id", type=int, help="work on this network only")
+    one_run.add_argument("--run-id", type=int, help="the scheduler's id, under which the outcome is recorded")
+    one_run.add_argument("--landing-dir", help="folder in which an ingest waits for its report")
+    one_run.add_argument("--endpoint-pattern", help="regular expression whose group is the endpoint in a file's name")
+    one_run.add_argument("--started-at", type=datetime.fromisoformat, help="UTC time until which reports are old")
+    one_run.add_argument("--hold", action="store_true", help="refuse reports that look abnormal")
     one_run.add_argument("--reject-empty", action="store_true", help="refuse reports without rows")
     one_run.add_argument("--warehouse-refresh", action="store_true", help="ingest, then rebuild the warehouse models")
     one_run.add_argument("--align-history", action="store_true", help="give the history this year's columns")
@@ -109,7 +117,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest the newest reports, or do what the first flag given asks for."""
+    """Archive, wait for the new reports and ingest them, or do what the first flag given asks for."""
     request = RunRequest(**{field.name: getattr(options, field.name) for field in dataclasses.fields(RunRequest)})
     run(spark, options.data_dir, options.out_dir, request)
 

@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import paths
+from rollbook.functions.arrays import numbered
 from rollbook.operators import drift
 from rollbook.operators.files import cells
+from rollbook.operators.lookup import lookup
 from rollbook.plans.alignment import history_with_targets
 from rollbook.settings import DEFAULT_YEAR, YEAR_COLUMN
 from rollbook.storage import materialize
@@ -149,10 +151,14 @@ def history_column_profile(spark: SparkSession, data_dir: str, out_dir: str | No
         .groupBy(*column)
         .agg(F.count("*").alias("file_count"), F.sum("row_count").alias("row_count"))
     )
+    # Records carry only an id of their file's layout; the names are looked up per layout.
+    with_layouts = files.withColumn("layout", F.xxhash64("names"))
+    layouts = with_layouts.select("layout", "names").distinct()
+    names = materialize(layouts.select("layout", F.inline(numbered("names")).alias("ordinal", "column_name")))
+    records = history.rows(with_layouts.select("file_id", "path_year", "layout"))
+    filled = cells(records, "path_year", "layout", "record_no").where(workspace.tokens.is_filled(F.col("value")))
     values = (
-        cells(history.rows(files.drop("row_count")), "path_year", "names")
-        .where(workspace.tokens.is_filled(F.col("value")))
-        .withColumn("column_name", F.try_element_at("names", "ordinal"))
+        lookup(filled, names, ["layout", "ordinal"], spread_by=["file_id", "record_no"])
         .groupBy(*column)
         .agg(
             F.count("*").alias("filled_count"),

@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.lookup import lookup
-from rollbook.plans.renames import REQUEST, mentioned_columns, winning_pairs
+from rollbook.plans.collisions import NAME, PAIR, count_collisions
+from rollbook.plans.renames import winning_pairs
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
-_NAME = ["network_id", "old_name"]
-_PAIR = [*REQUEST, "old_name"]
-
 
 def rename_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per pair of every rename request, the history files that it would miss, collide in or change.
@@ -23,59 +21,18 @@ def rename_preview(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     workspace = Workspace(spark, data_dir, out_dir)
     pairs = materialize(winning_pairs(workspace.table("rename_pairs")))
     files = materialize(workspace.history().valid_headers().select("file_id", "network_id", "names"))
-    layouts = materialize(_layout_columns(files, pairs))
-    holders = materialize(layouts.groupBy(*_NAME).agg(F.sum("files").alias("holders")))
+    holders, collisions = count_collisions(files, pairs)
     totals = files.groupBy("network_id").agg(F.count("*").alias("total"))
     return (
         lookup(pairs, totals, ["network_id"], spread_by=["run_id", "old_name"], how="left")
-        .transform(lookup, holders, _NAME, spread_by=["run_id"], how="left")
-        .join(_collisions(_mergers(pairs, holders), layouts), _PAIR, "left")
+        .transform(lookup, holders, NAME, spread_by=["run_id"], how="left")
+        .join(collisions, PAIR, "left")
         .fillna(0, ["total", "holders", "collision_files"])
         .select(
-            *_PAIR,
+            *PAIR,
             "new_name",
             (F.col("total") - F.col("holders")).alias("absent_files"),
             "collision_files",
             (F.col("holders") - F.col("collision_files")).alias("renamed_files"),
         )
     )
-
-
-def _layout_columns(files: DataFrame, pairs: DataFrame) -> DataFrame:
-    """One row per layout and ``old_name`` in it, with the number of ``files`` that have that layout."""
-    return (
-        mentioned_columns(files, pairs)
-        .groupBy("file_id", "network_id")
-        .agg(F.sort_array(F.collect_list("name")).alias("layout"))
-        .groupBy("network_id", "layout")
-        .agg(F.count("*").alias("files"), F.min("file_id").alias("layout_id"))
-        .select("network_id", "layout_id", "files", F.explode("layout").alias("old_name"))
-    )
-
-
-def _mergers(pairs: DataFrame, holders: DataFrame) -> DataFrame:
-    """The existing names that a request would give the same new name as another, with their ``merger``.
-
-    A merger identifies such a set of names, so requests that repeat it are looked into once.
-    """
-    staying = pairs.select(*REQUEST, F.col("new_name").alias("old_name"), "new_name").distinct()
-    sources = pairs.unionByName(staying.join(pairs, _PAIR, "left_anti"))
-    existing = materialize(lookup(sources, holders, _NAME, spread_by=["run_id"], how="left_semi"))
-    merger = F.struct(F.count("*").alias("size"), F.bit_xor(F.xxhash64("old_name")).alias("digest"))
-    mergers = existing.groupBy(*REQUEST, "new_name").agg(merger.alias("merger")).where("merger.size > 1")
-    return lookup(existing, mergers, [*REQUEST, "new_name"], spread_by=["old_name"])
-
-
-def _collisions(members: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Per request and ``old_name``, the files that have it together with another name of its merger."""
-    member = [*_NAME, "merger"]
-    met = (
-        lookup(layouts, members.select(*member).distinct(), _NAME, spread_by=["layout_id"])
-        .groupBy("network_id", "merger", "layout_id", "files")
-        .agg(F.collect_list("old_name").alias("present"))
-        .where(F.size("present") > 1)
-        .withColumn("old_name", F.explode("present"))
-        .groupBy(*member)
-        .agg(F.sum("files").alias("collision_files"))
-    )
-    return lookup(members, materialize(met), member, spread_by=["run_id"]).select(*_PAIR, "collision_files")

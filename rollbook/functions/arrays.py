@@ -61,12 +61,6 @@ def renamed(names: Column | str, mapping: Column | str) -> Column:
     return F.transform(names, lambda name: F.coalesce(F.try_element_at(mapping, name), name))
 
 
-def renamed_if_possible(names: str, mapping: Mapping[str, str]) -> Column:
-    """The :func:`renamed` names, or the names as they are if one would then repeat."""
-    changes = text_map({old: new for old, new in mapping.items() if old != new})
-    return bind(renamed(names, changes), lambda new: F.when(has_repeats(new), F.col(names)).otherwise(new))
-
-
 def has_repeats(names: Column | str) -> Column:
     """Whether some name stands in the array more than once."""
     return F.size(F.array_distinct(names)) < F.size(names)

@@ -7,9 +7,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rollbook.functions.arrays import bind
 from rollbook.settings import YEAR_PATTERN, Settings
 
 _LONGEST_SEGMENT_BYTES = 255
+_KEPT_STEM, _KEPT_ENDING = 40, 12
+# What a file system may refuse, and a percent sign that could be taken for an escape.
+_UNFIT = r"[\p{Cntrl}:\\]|%(?=\p{XDigit}{2})|\A%\z"
 
 
 def is_report_drop(settings: Settings) -> Column:
@@ -48,6 +52,11 @@ def path_year() -> Column:
     return F.nullif(F.regexp_extract("object_path", rf"_({YEAR_PATTERN})\.csv\z", 1), F.lit(""))
 
 
+def year_of_row(stamped: Column) -> Column:
+    """The :func:`path_year`, or else the year that is ``stamped`` in a row if that is four digits."""
+    return F.coalesce(path_year(), F.when(is_year(stamped), stamped))
+
+
 def current_path(settings: Settings, year: Column | str) -> Column:
     """The path of a year's current file."""
     return F.concat(F.lit(f"{settings.current_folder}/{settings.base_name}_"), F.lit(year), F.lit(".csv"))
@@ -58,15 +67,27 @@ def history_path(settings: Settings, year: str) -> Column:
     return F.lit(f"{settings.history_folder}/{settings.base_name}_{year}.csv")
 
 
-def safe_path(path: Column | str) -> Column:
+def safe_path(path: Column | str, *, keep_hidden: bool = False) -> Column:
     """A relative path from the data, made fit to be created below an output folder.
 
-    A segment that would leave the folder, or that a file system would refuse, is replaced by a
-    digest of itself. All others are kept as they are.
+    Characters that would lead out of the folder, or that a file system would refuse, are
+    percent-encoded, and an empty segment becomes ``%``. So is a leading ``_`` or ``.``, which hides a
+    file from most readers, unless ``keep_hidden``. In a segment that is too long, a digest takes the
+    place of the middle.
     """
 
+    def escaped(piece: Column) -> Column:
+        encoded = F.concat(F.lit("%"), F.hex(F.left(piece, F.lit(1))), F.substr(piece, F.lit(2)))
+        return F.when(piece.rlike(rf"\A(?:{_UNFIT})"), encoded).otherwise(piece)
+
+    def shortened(segment: Column) -> Column:
+        ends = F.left(segment, F.lit(_KEPT_STEM)), F.md5(segment), F.substring(segment, -_KEPT_ENDING, _KEPT_ENDING)
+        too_long = F.octet_length(segment) > _LONGEST_SEGMENT_BYTES
+        return F.when(segment == "", "%").when(too_long, F.concat_ws("~", *ends)).otherwise(segment)
+
     def safe(segment: Column) -> Column:
-        unfit = segment.rlike(r"\A\.{0,2}\z|[\p{Cntrl}:\\]") | (F.octet_length(segment) > _LONGEST_SEGMENT_BYTES)
-        return F.when(unfit, F.md5(segment)).otherwise(segment)
+        text = F.array_join(F.transform(F.split(segment, f"(?={_UNFIT})"), escaped), "")
+        text = F.regexp_replace(text, r"\A\.(?=\.?\z)" if keep_hidden else r"\A\.", "%2E")
+        return bind(text if keep_hidden else F.regexp_replace(text, r"\A_", "%5F"), shortened)
 
     return F.array_join(F.transform(F.split(path, "/"), safe), "/")

@@ -24,3 +24,8 @@ def in_utc(instant: Column) -> Column:
     """A ``timestamp`` as the ``timestamp_ntz`` that a clock in UTC shows at that instant."""
     seconds = F.unix_micros(instant).cast("decimal(20,0)") / 1_000_000
     return moment(datetime(1970, 1, 1)) + F.make_dt_interval(secs=seconds)
+
+
+def epoch_micros(time: str) -> Column:
+    """The column ``time`` in microseconds since 1970."""
+    return ((F.col(time) - moment(datetime(1970, 1, 1))).cast("decimal(24,6)") * 1_000_000).cast("bigint")

@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions import csv_text, paths
-from rollbook.functions.arrays import renamed_if_possible
+from rollbook.functions.arrays import text_array
+from rollbook.operators.drift import findings
 from rollbook.operators.files import is_data, is_header
+from rollbook.plans.aliases import with_published_names
 from rollbook.settings import YEAR_COLUMN
-from rollbook.sinks.csv_parts import file_id_of_part
-from rollbook.sinks.store import Store
-from rollbook.sources.csv_folder import read_csv_folder
+from rollbook.sinks.catalog import location_in, parts_of
+from rollbook.sinks.store import PATH, Store
+from rollbook.sources.csv_folder import read_csv_files
+from rollbook.sources.csv_splits import MISSING
+from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
 
-def consolidate_years(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def consolidate_years(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write and return ``all_years``: every sound yearly file as one Parquet table of the contract's columns.
 
-    Columns are matched by name, so the history need not have been aligned, and a file that still
-    has raw names is read under the published ones. Missing values are null. The table is
-    partitioned by the year in the file's name, or else the stamped one if that is four digits.
+    Columns are matched by name, so the history need not have been aligned. A column is also found
+    under its raw name, under one of the ``aliases``, or under a name that its network has asked to have
+    renamed. Missing values are null. The table is partitioned by the year in the file's name, or else
+    the stamped one if that is four digits. The written report lists the broken files, and every
+    dropped column with its ``values_lost``.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    contract = workspace.contract
+    contract, tokens = workspace.contract, workspace.tokens
     yearly = workspace.stored().where(paths.is_yearly_file(workspace.settings))
-    names = renamed_if_possible("names", contract.columns)
-    files = yearly.sound_files().select("network_id", "object_path", "file_id", names.alias("names"))
     columns = {name: name for name in (YEAR_COLUMN, *contract.columns.values())}
-    stamped = F.col(YEAR_COLUMN)
-    year = F.coalesce(paths.path_year(), F.when(paths.is_year(stamped), stamped))
-    table = yearly.select(files, columns, workspace.tokens).withColumn(YEAR_COLUMN, year)
+    profiles = materialize(yearly.profile().select(*PATH, "file_id", "names", "sound"))
+    sound, known = profiles.where("sound").drop("sound"), {**contract.columns, **(aliases or {})}
+    files = materialize(with_published_names(sound, columns, known, workspace.table("rename_pairs")))
+
+    extras = files.withColumn("extras", findings("dropped_column", "names", text_array(columns)))
+    lost = yearly.count_values(extras, F.col("extras.ordinal"), tokens.is_filled)
+    dropped = extras.select(*PATH, "file_id", F.inline("extras")).join(lost, ["file_id", "ordinal"], "left")
+    losses = dropped.selectExpr(*PATH, "file_id", "side AS reason", "column_name", "nvl(value_count, 0) AS values_lost")
+    broken = profiles.where("NOT sound").selectExpr(*PATH, "file_id", "'broken' AS reason")
+    workspace.report("consolidate_years", losses.unionByName(broken, allowMissingColumns=True))
+
+    table = yearly.select(files, columns, tokens).withColumn(YEAR_COLUMN, paths.year_of_row(F.col(YEAR_COLUMN)))
     with workspace.output("all_years").new_version() as version:
         return version.write(table, partition_by=YEAR_COLUMN)
 
@@ -43,25 +60,30 @@ def export_stored_files(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     workspace = Workspace(spark, data_dir, out_dir)
     imported = workspace.imported().where(paths.is_yearly_file(workspace.settings))
-    workspace.store.adopt(imported.listed(imported.sound_files().select(*imported.listing.columns)))
+    workspace.store.adopt(imported.listed(imported.sound_files()))
     return workspace.report("export_stored_files", reconcile(workspace.store))
 
 
 def reconcile(store: Store) -> DataFrame:
-    """Compare the CSV files on storage with the records that were published: ``ok``, ``differs`` or ``missing``."""
-    published = store.read(store.entries())
-    expected = _contents(published.records)
-    found = expected.limit(0)
-    if roots := store.csv_roots(published.listing):
-        parts = read_csv_folder(store.folder.spark, *roots)
-        found = _contents(parts.records).join(parts.listing, "file_id").withColumn("file_id", file_id_of_part("path"))
-
-    on_storage = F.col("found")
-    verdict = F.when(on_storage.eqNullSafe(F.col("expected")), "ok").when(on_storage.isNull(), "missing")
+    """Compare the CSV files on storage with the records that were published.
+
+    A file is ``missing`` if a part of it is gone, and else ``ok`` or, with other contents, ``differs``.
+    """
+    published, root = store.read(store.entries()), store.folder.root
+    listed = parts_of(published.listing).select(
+        F.xxhash64("path").alias("file_id"), F.col("file_id").alias("whole_id"), location_in(root), "size_bytes"
+    )
+    parts = read_csv_files(listed, root)
+    found = parts.listing.join(_contents(parts.records), "file_id", "left").withColumn("file_id", F.col("whole_id"))
+    is_gone = F.bool_or(F.col("problem") == MISSING).alias("gone")
+    gone = parts.listing.groupBy(F.col("whole_id").alias("file_id")).agg(is_gone)
+
+    verdict = F.when(F.col("gone"), "missing").when(F.col("found").eqNullSafe(F.col("expected")), "ok")
     return (
-        published.listing.join(_summed(expected, "expected"), "file_id", "left")
-        .join(_summed(found, "found"), "file_id", "left")
-        .select("network_id", "object_path", "expected.row_count", verdict.otherwise("differs").alias("verdict"))
+        published.listing.join(_summed(_contents(published.records), "expected"), "file_id", "left")
+        .join(_summed(found.where("row_count IS NOT NULL OR problem IS NOT NULL"), "found"), "file_id", "left")
+        .join(gone, "file_id", "left")
+        .select(*PATH, "expected.row_count", verdict.otherwise("differs").alias("verdict"))
     )
 
 

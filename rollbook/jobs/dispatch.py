@@ -1,28 +1,38 @@
-"""The entry point: check a run's arguments and start exactly one job."""
+"""The entry point: check a run's arguments, start exactly one job, and record how it ended."""
 
 from __future__ import annotations
 
 import logging
+import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.times import moment
+from rollbook.jobs import outcomes
 from rollbook.jobs.history import align_history, rename_history_columns
+from rollbook.jobs.imports import import_landing_files, wait_for_reports
 from rollbook.jobs.ingest import ingest_run_report
+from rollbook.jobs.landing import rotate
 from rollbook.jobs.schemas import generate_table_schema
 from rollbook.jobs.warehouse import refresh_tracker_source, refresh_warehouse_models
-from rollbook.plans import runs
-from rollbook.plans.ingest import PUBLISHED
-from rollbook.settings import check_year
+from rollbook.learning.anomalies import detect_abnormal_drops
+from rollbook.plans import ingest, runs
+from rollbook.settings import ARCHIVE_DAYS, check_year
 from rollbook.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
 
-class NothingDoneError(RuntimeError):
-    """A run found no usable report or current file to work from."""
+class RunFailedError(RuntimeError):
+    """A run could not do what it was asked for. The message holds names and counts, never cell values."""
+
+    def __init__(self, outcome: str, message: str) -> None:
+        super().__init__(message)
+        self.outcome = outcome
 
 
 @dataclass(frozen=True)
@@ -33,6 +43,12 @@ class RunRequest:
         rename_pairs: Old and new column names; the last pair for an old name wins.
         network_id: The only network to work on; all of them if ``None``.
         reject_empty: Refuse a report without rows instead of publishing an empty year.
+        hold: Look for abnormal reports first, and publish none that was not approved.
+        landing_dir: The folder in which an ingest waits for its report. Without one, the report must
+            have been imported since ``started_at``.
+        endpoint_pattern: A regular expression whose first group finds the portal endpoint in a file's name.
+        started_at: When the report was asked for; by default, now. What arrived until then is old.
+        run_id: The scheduler's id of the run; by default a random negative number.
     """
 
     school_year: str | None = None
@@ -43,6 +59,11 @@ class RunRequest:
     rename_pairs: Sequence[tuple[str, str]] = ()
     network_id: int | None = None
     reject_empty: bool = False
+    hold: bool = False
+    landing_dir: str | None = None
+    endpoint_pattern: str | None = None
+    started_at: datetime | None = None
+    run_id: int | None = None
 
     @property
     def job(self) -> str:
@@ -54,37 +75,31 @@ class RunRequest:
 def run(spark: SparkSession, data_dir: str, out_dir: str, request: RunRequest) -> DataFrame:
     """Start the job that ``request`` asks for, and return its result.
 
+    An ingest is the whole nightly flow: archive, expire, wait, pick, publish, refresh. Every job that
+    starts leaves one record in ``run_log``. If it fails, for whatever reason, it also leaves a notice
+    in ``failure_notices``, and the error reaches the caller.
+
     Raises:
         ValueError: The job needs a year and has no valid one. Nothing has been written.
-        NothingDoneError: An ingest published no report, so no refresh was started either; none of
-            the history could be aligned; or no network has a current file to describe.
+        RunFailedError: No new report came or none could be published, so no refresh was started
+            either; there is no current file to work from; or some history files were refused.
     """
-    job, network_id = request.job, request.network_id
-    logger.info("starting the job %s", job)
-    if job == runs.RENAME_HISTORY:
-        return rename_history_columns(spark, data_dir, out_dir, pairs=dict(request.rename_pairs), network_id=network_id)
-
-    year = check_year(request.school_year)
-    if job == runs.ALIGN_HISTORY:
-        aligned = align_history(spark, data_dir, out_dir, year=year, network_id=network_id)
-        if aligned.isEmpty() and not Workspace(spark, data_dir, out_dir, network_id).history().listing.isEmpty():
-            raise NothingDoneError(f"no history file could be aligned to {year}; see reports/align_history")
-        return aligned
-    if job == runs.GENERATE_SCHEMA:
-        schema = generate_table_schema(spark, data_dir, out_dir, year=year, network_id=network_id)
-        if schema.isEmpty():
-            raise NothingDoneError(f"there is no usable current file for {year}")
-        return schema
-
-    report = ingest_run_report(
-        spark, data_dir, out_dir, year=year, reject_empty=request.reject_empty, network_id=network_id
-    )
-    _require_published(report)
-    if job == runs.INGEST_WAREHOUSE_REFRESH:
-        refresh_warehouse_models(spark, data_dir, out_dir, network_id=network_id)
-    elif job == runs.INGEST_TRACKER_REFRESH:
-        refresh_tracker_source(spark, data_dir, out_dir, year=year, network_id=network_id)
-    return report
+    if request.job != runs.RENAME_HISTORY:
+        check_year(request.school_year)
+    workspace = Workspace(spark, data_dir, out_dir, request.network_id)
+    start = {"ingest": _ingest, "align": _align, "schema": _describe, "rename": _rename}[runs.KINDS[request.job]]
+    logger.info("starting the job %s", request.job)
+    try:
+        result = start(workspace, request)
+    except RunFailedError as failure:
+        _record(workspace, request, failure.outcome, str(failure))
+        raise
+    except Exception as error:
+        # Only the type is kept, because the text of an unforeseen error may quote cell values.
+        _record(workspace, request, outcomes.ERROR, type(error).__name__)
+        raise
+    _record(workspace, request, outcomes.SUCCEEDED, None)
+    return result
 
 
 def dispatch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +109,73 @@ def dispatch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("run_id", "network_id", "job", "rename_count", "accepted")
 
 
+def _ingest(workspace: Workspace, request: RunRequest) -> DataFrame:
+    spark, data_dir, out_dir = folders = _folders(workspace)
+    started_at, year, network_id = request.started_at or datetime.now(UTC), request.school_year, request.network_id
+    if request.landing_dir:
+        import_landing_files(spark, data_dir, request.landing_dir, started_at, request.endpoint_pattern)
+    listing = workspace.landing_listing().withColumn("now", moment(started_at))
+    rotate(workspace, listing, ARCHIVE_DAYS, only_arrived=True)
+    if request.landing_dir and ingest.newest_reports(workspace.drops()).listing.isEmpty():
+        try:
+            wait_for_reports(spark, data_dir, request.landing_dir, request.endpoint_pattern, network_id=network_id)
+        except TimeoutError as timeout:
+            raise RunFailedError(runs.TIMED_OUT, str(timeout)) from timeout
+
+    if request.hold:
+        detect_abnormal_drops(spark, data_dir, out_dir)
+    gates = {"reject_empty": request.reject_empty, "hold": request.hold}
+    report = ingest_run_report(*folders, year=year, network_id=network_id, **gates)
+    _require_published(report)
+    if request.job == runs.INGEST_WAREHOUSE_REFRESH:
+        refresh_warehouse_models(*folders, network_id=network_id)
+    elif request.job == runs.INGEST_TRACKER_REFRESH:
+        refresh_tracker_source(*folders, year=year, network_id=network_id)
+    return report
+
+
+def _align(workspace: Workspace, request: RunRequest) -> DataFrame:
+    aligned = align_history(*_folders(workspace), year=request.school_year, network_id=request.network_id)
+    _require_none_refused(workspace, "align_history", "action")
+    if aligned.isEmpty() and not workspace.history().listing.isEmpty():
+        raise RunFailedError(outcomes.NO_TARGET, f"there is no current file for {request.school_year} to align to")
+    return aligned
+
+
+def _describe(workspace: Workspace, request: RunRequest) -> DataFrame:
+    schema = generate_table_schema(*_folders(workspace), year=request.school_year, network_id=request.network_id)
+    if schema.isEmpty():
+        raise RunFailedError(outcomes.NO_TARGET, f"there is no usable current file for {request.school_year}")
+    return schema
+
+
+def _rename(workspace: Workspace, request: RunRequest) -> DataFrame:
+    pairs = dict(request.rename_pairs)
+    renamed = rename_history_columns(*_folders(workspace), pairs=pairs, network_id=request.network_id)
+    _require_none_refused(workspace, "rename_history_columns", "outcome")
+    return renamed
+
+
+def _folders(workspace: Workspace) -> tuple[SparkSession, str, str]:
+    return workspace.spark, workspace.data_dir, workspace.out_dir
+
+
 def _require_published(report: DataFrame) -> None:
     networks_by_status = dict(report.groupBy("status").agg(F.count("*")).collect())
     logger.info("networks by status: %s", networks_by_status)
-    if PUBLISHED not in networks_by_status:
-        raise NothingDoneError(f"no report was published; networks by status: {networks_by_status}")
+    if networks_by_status.keys() <= {ingest.NO_FILE}:
+        raise RunFailedError(runs.TIMED_OUT, "no report has arrived since the run started")
+    if ingest.PUBLISHED not in networks_by_status:
+        raise RunFailedError(outcomes.BAD_REPORT, f"no report was published; networks by status: {networks_by_status}")
+
+
+def _require_none_refused(workspace: Workspace, job: str, verdict: str) -> None:
+    report = workspace.output(f"reports/{job}").latest()
+    if refused := report.where(F.col(verdict).isin(ingest.BROKEN, ingest.NAME_COLLISION)).count():
+        raise RunFailedError(outcomes.FILES_REFUSED, f"{refused} history files were refused; see reports/{job}")
+
+
+def _record(workspace: Workspace, request: RunRequest, outcome: str, reason: str | None) -> None:
+    run_id = -random.SystemRandom().getrandbits(63) if request.run_id is None else request.run_id
+    row = run_id, request.network_id, runs.KINDS[request.job], request.school_year, None, outcome, reason
+    outcomes.record(workspace, workspace.spark.createDataFrame([row], outcomes.RECORD))

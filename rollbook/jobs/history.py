@@ -139,7 +139,7 @@ def replay_rename_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     A request that would make a name repeat in a file is skipped for that file, and reported; later
     ones still apply. Each changed file is written once, under its final names. Requests that a file
-    has had in an earlier run are not applied again.
+    has had in an earlier run are not applied again, but those that such a run passed over are.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     history = workspace.history()
@@ -147,11 +147,11 @@ def replay_rename_runs(spark: SparkSession, data_dir: str, out_dir: str | None =
     outcome = replay(files, workspace.table("rename_pairs"))
     changes = materialize(outcome.changes)
 
-    final_names = changes.groupBy("file_id", "rename_run_id").agg(
+    final_names = changes.groupBy("file_id", "replayed_through").agg(
         collect_map("original_name", "final_name").alias("renames")
     )
     plan = materialize(renames.plan_renames(files.join(final_names, "file_id")).drop("names"))
-    publish_rewrites(workspace, history, plan, F.format_string("rename run %d", "rename_run_id"))
+    publish_rewrites(workspace, history, plan, F.format_string("rename runs through %d", "replayed_through"))
     workspace.report("skipped_rename_runs", outcome.skipped)
     return changes.select("file_id", "ordinal", "original_name", "final_name", "times_renamed", "last_run_id")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from time import sleep
 
@@ -11,11 +12,15 @@ from pyspark.sql import functions as F
 from rollbook.contract import Contract, NullTokens
 from rollbook.functions.paths import is_report_drop
 from rollbook.functions.times import moment
-from rollbook.operators.lookup import lookup
-from rollbook.settings import LOOK_SECONDS, LOOKS, SETTLE_SECONDS, Settings
-from rollbook.sources.csv_folder import read_csv_folder
+from rollbook.operators.files import FileSet
+from rollbook.operators.lookup import prune
+from rollbook.settings import LOOK_SECONDS, LOOKS, SETTLE_SECONDS
+from rollbook.sources.csv_folder import list_folder, read_csv_files
 from rollbook.sources.tables import SCHEMAS, read_table, table_path
-from rollbook.storage import materialize
+from rollbook.storage import exists, materialize, materialize_step
+from rollbook.workspace import Workspace
+
+_LOG, _STORED_LOG = "import_log", "stored_import_log"
 
 
 def create_tables(
@@ -23,7 +28,8 @@ def create_tables(
 ) -> None:
     """Start a new ``data_dir``; it is an error if a table is there already.
 
-    The yearly files below ``published_dir`` become the stored files. All other tables start empty.
+    The yearly files below ``published_dir`` become the stored files, and ``stored_import_log`` accounts
+    for them as :func:`import_landing_files` does for delivered ones. All other tables start empty.
     """
     rows = {
         "column_map": [(raw, ordinal, new) for ordinal, (raw, new) in enumerate(contract.columns.items(), 1)],
@@ -31,9 +37,11 @@ def create_tables(
     }
     tables = {name: spark.createDataFrame(rows.get(name, []), schema).coalesce(1) for name, schema in SCHEMAS.items()}
     if published_dir is not None:
-        found = read_csv_folder(spark, published_dir)
+        found = read_csv_files(list_folder(spark, published_dir), published_dir)
+        found = replace(found, records=materialize_step(found.records))
+        tables[_STORED_LOG] = _log_entries(found)
         tables["stored_records"] = found.records
-        tables["stored_files"] = found.listing.select(
+        tables["stored_files"] = found.listing.dropna(subset="network_id").select(
             "file_id", "network_id", F.col("path").alias("object_path"), F.col("modified_at").alias("updated_at")
         )
     for name, table in tables.items():
@@ -49,47 +57,90 @@ def import_landing_files(
     is not new. One that changed in the last 30 seconds may still be uploading, and waits for the next
     import. Records are written before the listing, so a stream never sees a file without its contents.
 
+    The table ``import_log`` accounts for every file, with its ``location``, size and time, and for one
+    that is not ``sound`` the ``reason``. An empty file, and one that is not UTF-8, is listed without
+    records and so counts as broken. A file outside any network's folder is only logged.
+
     Args:
         endpoint_pattern: A regular expression whose first group finds the portal endpoint in a file's name.
     """
-    endpoint = F.regexp_extract("file_name", endpoint_pattern, 1) if endpoint_pattern else F.lit("")
-    found = read_csv_folder(spark, landing_dir)
-    settled = found.listing.where(F.col("modified_at") <= moment(now - timedelta(seconds=SETTLE_SECONDS)))
-    listed = settled.select(
-        F.col("file_id").alias("drop_id"),
-        "network_id",
-        F.regexp_extract("path", r"(?s)\A(.*)/", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "modified_at",
-        moment(now).alias("arrived_at"),
-    ).withColumn("endpoint", F.nullif(endpoint, F.lit("")))
+    if not exists(spark, table_path(data_dir, "landing_files")):
+        for name in ("landing_records", "landing_files"):
+            _append(spark.createDataFrame([], SCHEMAS[name]), data_dir, name)
     known = read_table(spark, data_dir, "landing_files")
-    unknown = listed.join(known, ["network_id", "file_name", "modified_at"], "left_anti")
-    new = materialize(unknown.select(*known.columns))
+    endpoint = F.regexp_extract("file_name", endpoint_pattern, 1) if endpoint_pattern else F.lit("")
+    unknown = (
+        list_folder(spark, landing_dir)
+        .where(F.col("modified_at") <= moment(now - timedelta(seconds=SETTLE_SECONDS)))
+        .withColumns(
+            {
+                "drop_id": F.col("file_id"),
+                "folder": F.regexp_extract("path", r"(?s)\A(.*)/", 1),
+                "file_name": F.substring_index("path", "/", -1),
+                "arrived_at": moment(now),
+            }
+        )
+        .withColumn("endpoint", F.nullif(endpoint, F.lit("")))
+        .join(known, ["network_id", "file_name", "modified_at"], "left_anti")
+    )
+    logged = read_table(spark, data_dir, _LOG).select("drop_id") if exists(spark, table_path(data_dir, _LOG)) else None
+    if logged is not None:
+        refused_before = unknown.where(F.col("network_id").isNull()).join(logged, "drop_id", "left_semi")
+        unknown = unknown.join(refused_before, "drop_id", "left_anti")
+    new = materialize(unknown)
+    listed = new.dropna(subset="network_id").select(*known.columns)
+    if logged is not None and new.isEmpty():
+        return listed
 
-    # An import that stopped between the two writes has left the records of some of these files.
-    recorded = read_table(spark, data_dir, "landing_records").select("drop_id").distinct()
-    due = materialize(new.select("drop_id").join(recorded, "drop_id", "left_anti"))
-    records = lookup(found.records.withColumnRenamed("file_id", "drop_id"), due, ["drop_id"], spread_by=["record_no"])
-    if not new.isEmpty():
-        records.write.mode("append").parquet(table_path(data_dir, "landing_records"))
-        new.write.mode("append").parquet(table_path(data_dir, "landing_files"))
-    return new
+    # An import that stopped between its writes has left records and log entries of some of these files.
+    found = read_csv_files(new, landing_dir)
+    recorded = prune(read_table(spark, data_dir, "landing_records"), new, "drop_id").select("drop_id").distinct()
+    due = materialize(new.dropna(subset="network_id").join(recorded, "drop_id", "left_anti"))
+    _append(found.records_of(due).withColumnRenamed("file_id", "drop_id"), data_dir, "landing_records")
+
+    written = read_table(spark, data_dir, "landing_records").withColumnRenamed("drop_id", "file_id")
+    entries = _log_entries(FileSet(found.listing, written, narrowed=True)).withColumnRenamed("file_id", "drop_id")
+    _append(entries if logged is None else entries.join(logged, "drop_id", "left_anti"), data_dir, _LOG)
+    _append(listed, data_dir, "landing_files")
+    return listed
 
 
 def wait_for_reports(
-    spark: SparkSession, data_dir: str, landing_dir: str, endpoint_pattern: str | None = None, looks: int = LOOKS
+    spark: SparkSession,
+    data_dir: str,
+    landing_dir: str,
+    endpoint_pattern: str | None = None,
+    looks: int = LOOKS,
+    network_id: int | None = None,
 ) -> DataFrame:
-    """Import every 30 seconds until a report is among the new files, and return those reports.
+    """Import every 30 seconds until a report, of ``network_id`` if given, is among the new files; returns those.
 
     Raises:
         TimeoutError: None came in ``looks`` imports, so an ingest now would only load an old report.
     """
-    is_report = is_report_drop(Settings.of(spark))
+    workspace = Workspace(spark, data_dir, network_id=network_id)
     for look in range(looks):
         if look:
             sleep(LOOK_SECONDS)
         new = import_landing_files(spark, data_dir, landing_dir, datetime.now(UTC), endpoint_pattern)
-        if not new.where(is_report).isEmpty():
-            return new.where(is_report)
+        reports = workspace.scoped(new).where(is_report_drop(workspace.settings))
+        if not reports.isEmpty():
+            return reports
     raise TimeoutError(f"no new report in {landing_dir} after {looks} looks")
+
+
+def _log_entries(found: FileSet) -> DataFrame:
+    reason = (
+        F.when(F.col("network_id").isNull(), "no_network")
+        .when(F.col("problem").isNotNull(), F.col("problem"))
+        .when(F.col("size_bytes") == 0, "empty_file")
+        .when(F.col("width").isNull(), "bad_header")
+        .when(~F.col("sound"), "malformed_record")
+    )
+    verdict = reason.isNull().alias("sound"), reason.alias("reason")
+    described = "file_id", "network_id", "location", "size_bytes", "modified_at", "row_count"
+    return found.profile().select(*described, *verdict)
+
+
+def _append(rows: DataFrame, data_dir: str, name: str) -> None:
+    rows.write.mode("append").parquet(table_path(data_dir, name))

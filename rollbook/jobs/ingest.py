@@ -2,7 +2,8 @@
 
 Every job here reads a report as text, sets ``school_year_4_digit``, renames the columns by the
 contract and replaces one year of one network whole. A network whose report fails a check keeps the
-year it had, and does not hold up the others.
+year it had, and does not hold up the others. With ``hold``, a job also refuses the reports that
+``detect_abnormal_drops`` held back in the same ``out_dir``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import text_map
 from rollbook.functions.paths import is_current_file, is_year
 from rollbook.functions.times import moment
 from rollbook.operators.files import FileSet, newest
@@ -35,17 +35,17 @@ def ingest_run_report(
     *,
     year: str = DEFAULT_YEAR,
     reject_empty: bool = True,
+    hold: bool = False,
     network_id: int | None = None,
 ) -> DataFrame:
     """Publish each network's newest report if it passes every check, and say what happened.
 
     Returns one row per network. ``status`` is ``no_file``, ``broken``, ``empty`` (only with
-    ``reject_empty``), ``name_collision``, ``missing_columns``, ``held_back`` (only after
-    ``detect_abnormal_drops`` ran on this ``out_dir``) or ``published``. The written report also
-    names the missing and the unexpected columns.
+    ``reject_empty``), ``name_collision``, ``missing_columns``, ``held_back`` (only with ``hold``) or
+    ``published``. The written report also names the missing and the unexpected columns.
     """
     workspace = Workspace(spark, data_dir, out_dir, network_id)
-    _, report = _ingest_newest(workspace, "ingest_run_report", check_year(year), reject_empty=reject_empty)
+    _, report = _ingest_newest(workspace, "ingest_run_report", check_year(year), hold, reject_empty=reject_empty)
     return report.select(
         "network_id",
         "drop_id",
@@ -57,7 +57,7 @@ def ingest_run_report(
 
 
 def ingest_replace_year(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR, hold: bool = False
 ) -> DataFrame:
     """Publish the newest reports over the folder of current files, and return that whole folder.
 
@@ -68,12 +68,12 @@ def ingest_replace_year(
     workspace = Workspace(spark, data_dir, out_dir)
     store, current = workspace.store, is_current_file(workspace.settings)
     store.adopt(workspace.imported().where(current))
-    _ingest_newest(workspace, "ingest_replace_year", year, reject_empty=False)
+    _ingest_newest(workspace, "ingest_replace_year", year, hold, reject_empty=False)
     return as_rows(store.read(store.entries().where(current)), "network_id", "object_path")
 
 
 def ingest_contract_columns(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR, hold: bool = False
 ) -> DataFrame:
     """Publish only the contract's columns, in contract order, and return the published records.
 
@@ -82,24 +82,28 @@ def ingest_contract_columns(
     """
     workspace = Workspace(spark, data_dir, out_dir)
     published, _ = _ingest_newest(
-        workspace, "ingest_contract_columns", check_year(year), reject_empty=True, contract_only=True
+        workspace, "ingest_contract_columns", check_year(year), hold, reject_empty=True, contract_only=True
     )
     return as_rows(published, "network_id")
 
 
 def ingest_all_endpoints(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR, hold: bool = False
 ) -> DataFrame:
     """Stack the newest report of each of a network's endpoints into one year, and return its records.
 
-    Columns are matched by name, and one that a source lacks is empty in its rows. One broken source
-    holds back its whole network, since a year without one endpoint would look like withdrawals.
+    Columns are matched by name, and one that a source lacks is empty in its rows. One broken or held
+    source stops its whole network, since a year without one endpoint would look like withdrawals.
     """
     check_year(year)
     workspace = Workspace(spark, data_dir, out_dir)
     drops = ingest.newest_reports(workspace.drops(), per_endpoint=True)
     sources = materialize(drops.profile())
-    networks = materialize(ingest.assess(ingest.concatenated(sources), workspace.contract, reject_empty=False))
+    assessed = ingest.assess(ingest.concatenated(sources), workspace.contract, reject_empty=False)
+    if hold:
+        held = sources.join(workspace.held_back().select(F.col("drop_id").alias("file_id")), "file_id")
+        assessed = ingest.hold_back(assessed, held.select("network_id").distinct())
+    networks = materialize(assessed)
     published = publish_concatenated(workspace, drops, ingest.publishable(networks), sources, year)
 
     read = sources.select(
@@ -117,6 +121,7 @@ def restore_year_from_archive(
     *,
     year: str = DEFAULT_YEAR,
     restore_point: datetime = DEFAULT_RESTORE_POINT,
+    hold: bool = False,
     network_id: int | None = None,
 ) -> DataFrame:
     """Undo a bad load: republish ``year`` from the last usable archived report up to ``restore_point``.
@@ -128,7 +133,7 @@ def restore_year_from_archive(
     workspace = Workspace(spark, data_dir, out_dir, network_id)
     is_candidate = (F.col("folder") == ARCHIVE_FOLDER) & (F.col("modified_at") <= moment(restore_point))
     archived = workspace.drops().where(is_candidate)
-    assessed = materialize(ingest.assess(archived.profile(), workspace.contract, reject_empty=True))
+    assessed = assess_reports(workspace, archived, hold, reject_empty=True)
     chosen = archived.only(newest(ingest.publishable(assessed), ["network_id"], "modified_at"))
     published = publish_reports(workspace, chosen, chosen.listing, year)
     findings = ingest.for_every_network(workspace.landing_listing(), ingest.outcomes(chosen.listing), NOT_RESTORABLE)
@@ -136,7 +141,9 @@ def restore_year_from_archive(
     return as_rows(published, "network_id", "drop_id")
 
 
-def ingest_then_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_then_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, hold: bool = False
+) -> DataFrame:
     """Carry out the runs that end in a warehouse or tracker refresh; one result row per run.
 
     A run takes the first report to arrive while it waits, and succeeds if its year is valid and
@@ -147,7 +154,7 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     workspace = Workspace(spark, data_dir, out_dir)
     answered = runs.with_answers(_refreshing_runs(workspace), workspace.drop_listing())
     drops = runs.answering_drops(workspace.drops(), answered)
-    usable = ingest.publishable(materialize(ingest.assess(drops.profile(), workspace.contract, reject_empty=False)))
+    usable = ingest.publishable(assess_reports(workspace, drops, hold))
 
     sizes = usable.select(F.col("file_id").alias("drop_id"), "row_count")
     succeeded = is_year(F.col("school_year")) & F.col("row_count").isNotNull()
@@ -158,17 +165,22 @@ def ingest_then_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     outbox = workspace.output("refresh_requests")
     due = _runs_to_publish(successful, outbox.history())
     publish_reports(workspace, drops, materialize(usable.join(due, ["network_id", "file_id"])), F.col("school_year"))
-    outbox.append_new(
-        successful.select("run_id", "network_id", "target", "school_year", "drop_id", "rows_published"), ["run_id"]
-    )
+    outbox.append_new(successful.select(*runs.REFRESH_REQUEST), ["run_id"])
     return finished.select("run_id", "network_id", "target", "drop_id", *outcome)
 
 
+def assess_reports(workspace: Workspace, drops: FileSet, hold: bool, *, reject_empty: bool = False) -> DataFrame:
+    """The reports, checked against the contract and with ``hold`` against the hold list, materialized."""
+    assessed = ingest.assess(drops.profile(), workspace.contract, reject_empty=reject_empty)
+    if hold:
+        assessed = ingest.hold_back(assessed, workspace.held_back().select(F.col("drop_id").alias("file_id")))
+    return materialize(assessed)
+
+
 def _refreshing_runs(workspace: Workspace) -> DataFrame:
-    targets = text_map({runs.INGEST_WAREHOUSE_REFRESH: "warehouse", runs.INGEST_TRACKER_REFRESH: "tracker"})
     return (
         workspace.table("job_runs")
-        .withColumn("target", F.try_element_at(targets, runs.flagged_job()))
+        .withColumn("target", runs.refresh_target(runs.flagged_job()))
         .where(F.col("target").isNotNull())
         .select("run_id", "network_id", "started_at", "school_year", "target")
     )
@@ -183,13 +195,12 @@ def _runs_to_publish(successful: DataFrame, requested: DataFrame | None) -> Data
 
 
 def _ingest_newest(
-    workspace: Workspace, job: str, year: str, *, reject_empty: bool, contract_only: bool = False
+    workspace: Workspace, job: str, year: str, hold: bool, *, reject_empty: bool, contract_only: bool = False
 ) -> tuple[FileSet, DataFrame]:
     """Publish each network's newest report; returns the published files and the job's report."""
     contract = workspace.contract
     drops = ingest.newest_reports(workspace.drops())
-    checked = ingest.assess(drops.profile(), contract, reject_empty=reject_empty)
-    assessed = materialize(ingest.hold_back(checked, workspace.output(ingest.HELD_BACK).latest()))
+    assessed = assess_reports(workspace, drops, hold, reject_empty=reject_empty)
     reports, findings = ingest.publishable(assessed), ingest.outcomes(assessed)
     if contract_only:
         kept = F.array_distinct(contract.canonical_names())

@@ -35,24 +35,34 @@ def rotate_landing_area(
     caller's business to delete. Returns what happens to each file. Other folders are never touched.
     Later jobs on the same ``out_dir`` find the files where this one put them.
     """
+    workspace = Workspace(spark, data_dir, out_dir)
+    return rotate(workspace, workspace.landing_listing().withColumn("now", moment(now)), archive_days)
+
+
+def rotate(workspace: Workspace, listing: DataFrame, archive_days: int, *, only_arrived: bool = False) -> DataFrame:
+    """:func:`rotate_landing_area` for a listing in which each file has its own ``now``; null leaves it alone.
+
+    Args:
+        only_arrived: Also leave alone the files that arrived after their ``now``.
+    """
     if archive_days < 0:
         raise ValueError(f"archive_days must not be negative; got {archive_days}")
-    workspace = Workspace(spark, data_dir, out_dir)
-    folder = F.col("folder")
+    folder, now = F.col("folder"), F.col("now")
+    too_late = now.isNull() | (F.lit(only_arrived) & (F.col("arrived_at") > now))
     action = (
-        F.when(~folder.isin(TOP_FOLDER, ARCHIVE_FOLDER), "untouched")
-        .when(F.col("modified_at") < moment(now - timedelta(days=archive_days)), "expired")
+        F.when(too_late | ~folder.isin(TOP_FOLDER, ARCHIVE_FOLDER), "untouched")
+        .when(F.col("modified_at") < now - F.lit(timedelta(days=archive_days)), "expired")
         .when(folder == TOP_FOLDER, "archived")
         .otherwise("kept")
     )
     expired = action == "expired"
     new_folder = F.when(action == "archived", ARCHIVE_FOLDER).when(~expired, folder)
 
-    files = workspace.landing_listing().where(folder.isNotNull()).withColumnRenamed("file_id", "drop_id")
+    files = listing.where(folder.isNotNull()).withColumnRenamed("file_id", "drop_id")
     actions = files.select("drop_id", "network_id", action.alias("action"), new_folder.alias("new_folder"))
-    with workspace.output(ROTATION).new_version() as version:
-        version.write(files.where(~expired).withColumn("folder", new_folder), "listing")
-        version.write(files.where(expired), "expired")
+    with workspace.output(ROTATION).new_version(logs=[MOVES]) as version:
+        version.write(files.where(~expired).withColumn("folder", new_folder).drop("now"), "listing")
+        version.write(files.where(expired).drop("now"), "expired")
         version.write(actions.where(F.col("action").isin("archived", "expired")), MOVES)
     return actions
 
@@ -87,7 +97,8 @@ def download_landing_files(spark: SparkSession, data_dir: str, out_dir: str | No
     """Copy the top level of each landing folder, unchanged, into ``staging``; returns the files copied.
 
     A folder always holds its archive, so it is only fetched once it has a second entry. A file is
-    staged under its network and its own name, and the written listing keeps its modification time.
+    staged as ``<network_id>/<drop_id>/<file_name>``, which for a very large one is a folder of parts. It
+    gets its modification time where storage allows that, and the written listing has it in any case.
     """
     workspace = Workspace(spark, data_dir, out_dir)
     landing = workspace.landing()
@@ -95,12 +106,14 @@ def download_landing_files(spark: SparkSession, data_dir: str, out_dir: str | No
     entries = F.count_if(at_top) + F.count_distinct(F.when(~at_top, F.substring_index("folder", "/", 1)))
     ready = materialize(landing.listing.groupBy("network_id").agg(entries.alias("entries")).where("entries >= 2"))
     fetched = lookup(landing.listing.where(at_top), ready, ["network_id"], spread_by=["file_id"], how="left_semi")
-    location = F.concat_ws("/", "network_id", safe_path("file_name")).alias("location")
-    files = materialize(fetched.select("file_id", "network_id", "file_name", "modified_at", location))
+    location = F.concat_ws("/", "network_id", "file_id", safe_path("file_name", keep_hidden=True)).alias("location")
+    counts = landing.records.groupBy("file_id").agg(F.count_if(~is_header()).alias("row_count"))
+    described = fetched.select("file_id", "network_id", "file_name", "modified_at", location)
+    files = materialize(described.join(counts, "file_id", "left"))
 
     with workspace.output("staging").new_version() as version:
-        copied = write_csv_parts(files, landing.records_of(files), f"{version.folder}/files", repeat_header=False)
-        staged = version.write(copied, "listing")
+        copied = write_csv_parts(files, landing.records_of(files), f"{version.folder}/files", verbatim=True)
+        staged = version.write(copied.drop("row_count"), "listing")
     return staged.select(F.col("file_id").alias("drop_id"), "network_id", "file_name", "modified_at", "size_bytes")
 
 

@@ -14,7 +14,7 @@ from rollbook.plans import alignment
 from rollbook.settings import DEFAULT_YEAR
 from rollbook.sinks import schema_documents
 from rollbook.sinks.versions import VersionedFolder
-from rollbook.storage import materialize
+from rollbook.storage import exists, materialize
 from rollbook.workspace import Workspace
 
 
@@ -88,11 +88,14 @@ def union_table_schema(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def write_table_schemas(workspace: Workspace, targets: DataFrame) -> DataFrame:
     """Write a document for each network's ``target``; returns ``network_id``, ``ordinal`` and ``name``."""
-    return _write(workspace.output("table_schemas"), targets.select("network_id", F.inline(numbered("target"))))
+    columns = _write(workspace.output("table_schemas"), targets.select("network_id", F.inline(numbered("target"))))
+    if exists(workspace.spark, workspace.catalog):
+        materialize(schema_documents.write_schema_documents(columns, workspace.catalog))
+    return columns
 
 
 def _write(folder: VersionedFolder, columns: DataFrame) -> DataFrame:
     with folder.new_version() as version:
         written = version.write(columns, "columns")
-        schema_documents.write_schema_documents(written, version)
+        version.write(schema_documents.write_schema_documents(written, f"{version.folder}/json"), "documents")
         return written

@@ -5,18 +5,21 @@ They carry ids, schools, statuses and dates, and none of the families' personal
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.contract import NullTokens
 from rollbook.functions import paths
-from rollbook.functions.arrays import renamed_if_possible, text_map
+from rollbook.functions.arrays import text_array, text_map
 from rollbook.operators.exports import APPLICATION, YEAR
 from rollbook.operators.files import FileSet
 from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, total
+from rollbook.plans.aliases import with_published_names
 from rollbook.plans.alignment import current_files
-from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, Settings
+from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, YEAR_COLUMN
+from rollbook.sinks.store import PATH
 from rollbook.sinks.yearly_table import YearlyTable
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
@@ -38,13 +41,6 @@ _SOURCE_COLUMNS = {
 }
 _DATES = [name for name in _SOURCE_COLUMNS if name.endswith("_on")]
 
-# Names that some of these columns had in earlier reports, for a history that was not migrated yet.
-_FORMER_NAMES = {
-    "Campus": "School_Applying_to",
-    "App_Status": "Application_Status",
-    "application_type": "Application_Type",
-}
-
 # The portal's statuses in lower case, and the stage of enrolment that each stands for.
 _STAGES = {
     "submitted": "submitted",
@@ -69,28 +65,51 @@ _TRACKED = ["school", "grade", "status", "waitlist_number"]
 
 
 def refresh_warehouse_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, network_id: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    aliases: Mapping[str, str] | None = None,
+    network_id: int | None = None,
 ) -> DataFrame:
     """Rebuild the ``warehouse`` from all stored years, and return its admissions funnel.
 
     Three models are committed together: ``applications``, one typed row per application;
     ``snapshot``, which gains a row whenever a refresh finds an application changed; and ``funnel``,
-    the counts and rates per year, school and grade.
+    the counts and rates per year, school and grade. Columns are found under former names as in
+    ``consolidate_years``.
+
+    Only the years that were read are replaced, and a year stays as it was in all three models while a
+    file that it came from is unusable. The written report lists every file that was skipped, lacks a
+    column of the models, or has rows without an id or a year.
     """
     workspace = Workspace(spark, data_dir, out_dir, network_id)
-    settings, warehouse = workspace.settings, workspace.output("warehouse")
-    stored = workspace.stored().where(paths.is_yearly_file(settings) & paths.path_year().isNotNull())
-    files = _source_files(stored, settings)
-    loads = files.groupBy(*YEAR).agg(F.max("loaded_at").alias("loaded_at"))
-
-    def with_other_networks(model: DataFrame, name: str) -> DataFrame:
-        return _replace_network(warehouse.latest(name), model, network_id)
+    warehouse = workspace.output("warehouse")
+    stored = workspace.stored().where(paths.is_yearly_file(workspace.settings))
+    files = _source_files(workspace, stored, aliases)
+    rows = _source_rows(workspace, stored, files)
+    _report_gaps(workspace, "refresh_warehouse_models", files, rows)
+
+    source = [*YEAR, "object_path", "loaded_at"]
+    sources = _usable(files).select(*source).union(rows.select(*source)).dropna().distinct()
+    if warehouse.versions():
+        lost = warehouse.latest("sources").join(files, PATH, "left_semi").join(_usable(files), PATH, "left_anti")
+        sources = sources.join(lost, YEAR, "left_anti")
+    sources = materialize(sources)
+    loads = materialize(sources.groupBy(*YEAR).agg(F.max("loaded_at").alias("loaded_at")))
+    read = lookup(rows, loads.select(*YEAR), YEAR, spread_by=["record_no"], how="left_semi")
 
     with warehouse.new_version() as version:
-        staged = with_other_networks(stage_applications(stored, files, workspace.tokens), "applications")
-        applications = workspace.scoped(version.write(staged, "applications"))
-        version.write(update_snapshot(warehouse.latest("snapshot"), applications, loads), "snapshot")
-        return workspace.scoped(version.write(with_other_networks(admissions_funnel(applications), "funnel"), "funnel"))
+
+        def replace_years(name: str, rebuilt: DataFrame, spread_by: str) -> DataFrame:
+            if (earlier := warehouse.latest(name)) is not None:
+                rebuilt = rebuilt.unionByName(lookup(earlier, loads, YEAR, spread_by=[spread_by], how="left_anti"))
+            return version.write(rebuilt, name)
+
+        replace_years("sources", sources, "object_path")
+        applications = replace_years("applications", stage_applications(read), "application_id")
+        version.write(update_snapshot(warehouse.latest("snapshot"), workspace.scoped(applications), loads), "snapshot")
+        return workspace.scoped(version.write(admissions_funnel(applications), "funnel"))
 
 
 def refresh_tracker_source(
@@ -99,6 +118,7 @@ def refresh_tracker_source(
     out_dir: str | None = None,
     *,
     year: str = DEFAULT_YEAR,
+    aliases: Mapping[str, str] | None = None,
     network_id: int | None = None,
 ) -> DataFrame:
     """Rebuild and return ``tracker_source``: the applications of ``year`` as a work list.
@@ -110,8 +130,10 @@ def refresh_tracker_source(
     workspace = Workspace(spark, data_dir, out_dir, network_id)
     stored = workspace.stored()
     current = stored.only(current_files(stored.listing, workspace.settings, year))
-    files = _source_files(current, workspace.settings)
-    applications = materialize(stage_applications(current, files, workspace.tokens))
+    files = _source_files(workspace, current, aliases)
+    rows = _source_rows(workspace, current, files)
+    _report_gaps(workspace, "refresh_tracker_source", files, rows)
+    applications = materialize(stage_applications(rows))
 
     waits = F.col("stage") == "waitlisted"
     line = [F.asc_nulls_last("waitlist_number"), F.asc_nulls_last("submitted_on"), "application_id"]
@@ -130,22 +152,21 @@ def refresh_tracker_source(
     )
     table = YearlyTable(workspace.output("tracker_source"))
     with table.folder.new_version() as version:
-        table.replace(version, files, work_list)
+        table.replace(version, _usable(files), work_list)
     return workspace.scoped(table.read()).where(F.col("school_year") == year)
 
 
-def stage_applications(stored: FileSet, files: DataFrame, tokens: NullTokens) -> DataFrame:
-    """One typed row per application in ``files``.
+def stage_applications(rows: DataFrame) -> DataFrame:
+    """One typed row per application.
 
-    The year is the one in the file's name, since stamped years are not always right. If a year has
-    an application more than once, the current file wins, then the later write, then the later row.
+    If a year has an application more than once, the current file wins, then the later write, then
+    the later row.
     """
     details = [name for name in _SOURCE_COLUMNS if name != "application_id"]
     precedence = F.struct("is_current", "loaded_at", "file_id", "record_no")
     stage = F.coalesce(F.try_element_at(text_map(_STAGES), F.lower(F.trim("status"))), F.lit(_UNKNOWN))
     return (
-        stored.select(files, _SOURCE_COLUMNS, tokens)
-        .groupBy(*APPLICATION)
+        rows.groupBy(*APPLICATION)
         .agg(F.max_by(F.struct(*details, "loaded_at"), precedence).alias("row"))
         .where(F.col("application_id").isNotNull())
         .select(*APPLICATION, "row.*")
@@ -198,25 +219,43 @@ def admissions_funnel(applications: DataFrame) -> DataFrame:
     )
 
 
-def _source_files(stored: FileSet, settings: Settings) -> DataFrame:
-    return (
-        stored.sound_files()
-        .where(F.array_contains("names", APPLICATION_ID_COLUMN))
-        .select(
+def _source_files(workspace: Workspace, stored: FileSet, aliases: Mapping[str, str] | None) -> DataFrame:
+    """The files with their published ``names``, and the ``reason``, if any, for which they cannot be used."""
+    contract = workspace.contract.columns
+    published, known = {*contract.values(), *_SOURCE_COLUMNS.values()}, {**contract, **(aliases or {})}
+    profiles = materialize(stored.profile())
+    files = with_published_names(profiles, sorted(published), known, workspace.table("rename_pairs"))
+    reason = F.when(~F.col("sound"), "broken").when(~F.array_contains("names", APPLICATION_ID_COLUMN), "no_id_column")
+    return materialize(
+        files.select(
             "file_id",
-            renamed_if_possible("names", _FORMER_NAMES).alias("names"),
-            "network_id",
+            "names",
+            *PATH,
             paths.path_year().alias("school_year"),
-            paths.is_current_file(settings).alias("is_current"),
+            paths.is_current_file(workspace.settings).alias("is_current"),
             F.col("updated_at").alias("loaded_at"),
+            reason.alias("reason"),
         )
     )
 
 
-def _replace_network(earlier: DataFrame | None, rebuilt: DataFrame, network_id: int | None) -> DataFrame:
-    if earlier is None or network_id is None:
-        return rebuilt
-    return rebuilt.unionByName(earlier.where(F.col("network_id") != network_id))
+def _usable(files: DataFrame) -> DataFrame:
+    return files.where(F.col("reason").isNull()).drop("reason")
+
+
+def _source_rows(workspace: Workspace, stored: FileSet, files: DataFrame) -> DataFrame:
+    """The models' columns. Stamped years are not always right, so they count only in a file without a year."""
+    rows = stored.select(_usable(files), {**_SOURCE_COLUMNS, "stamped": YEAR_COLUMN}, workspace.tokens)
+    return materialize(rows.withColumn("school_year", paths.year_of_row(F.col("stamped"))).drop("stamped"))
+
+
+def _report_gaps(workspace: Workspace, job: str, files: DataFrame, rows: DataFrame) -> None:
+    unplaced = rows.where("application_id IS NULL OR school_year IS NULL")
+    lacking = F.array_except(text_array(_SOURCE_COLUMNS.values()), "names").alias("lacking_columns")
+    gaps = files.select("file_id", *PATH, "reason", lacking).join(
+        unplaced.groupBy("file_id").agg(F.count("*").alias("skipped_rows")), "file_id", "left"
+    )
+    workspace.report(job, gaps.where("reason IS NOT NULL OR size(lacking_columns) > 0 OR skipped_rows > 0"))
 
 
 def _date(name: str) -> Column:

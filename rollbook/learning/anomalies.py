@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
-from rollbook.functions.arrays import collect_map
-from rollbook.operators.files import FileSet, cells
-from rollbook.operators.lookup import lookup
-from rollbook.operators.ordered import Ordered, total
-from rollbook.plans.ingest import HELD_BACK
+from rollbook.operators.files import FileSet, cells, header_columns
+from rollbook.operators.ordered import Ordered, greatest, total
 from rollbook.storage import materialize
-from rollbook.workspace import Workspace
+from rollbook.workspace import HELD_BACK, Workspace
+
+_SERIES = ["network_id", "endpoint"]
+_IN_TIME = ["modified_at", "file_id"]
 
 
 @dataclass(frozen=True)
@@ -23,19 +23,17 @@ class Tolerances:
     """How far a report may be from the usual.
 
     Attributes:
-        memory: Recent reports that make up the usual. Few enough to follow the season's growth,
-            and enough that one bad report among them does not move the median.
         smallest_ratio: Applications accumulate, so even a modest loss of rows is suspicious.
         largest_ratio: Growth is normal; only a leap is not.
-        fill_shift: Least change in a column's share of filled values that matters.
-        fill_deviations: Standard errors that this change must reach, so that small reports do not
+        fill_shift: Least fall in a column's share of filled values that matters. Columns fill up as
+            applications move on, so a rise does not; values that slip sideways make some column fall.
+        fill_deviations: Standard errors that this fall must reach, so that small reports do not
             raise alarms by chance.
     """
 
-    memory: int = 3
     smallest_ratio: float = 0.7
     largest_ratio: float = 4.0
-    fill_shift: float = 0.5
+    fill_shift: float = 0.25
     fill_deviations: float = 4.5
 
 
@@ -47,49 +45,80 @@ def detect_abnormal_drops(
     tolerances: Tolerances = Tolerances(),
     approved: Collection[int] = (),
 ) -> DataFrame:
-    """Compare every sound report with the recent ones of its network and endpoint.
+    """Compare every sound report with the season so far of its network and endpoint.
+
+    The usual size is that of the largest earlier report, and a column's usual fill is its share over
+    all earlier reports. Both are learnt twice, the second time without the reports that then looked
+    wrong, so a fault that lasts for weeks does not become the usual. A verdict is what could have been
+    known on arrival: the first of ``empty``, ``no_history``, ``too_small``, ``too_large``, ``fill_shift``
+    and ``ok``.
 
-    Only earlier reports are used, so a verdict is what could have been known on arrival. It is the
-    first of ``empty``, ``no_history``, ``too_small``, ``too_large``, ``fill_shift`` (some column is
-    far emptier or fuller than usual) and ``ok``. The reports ``held_back`` are written to a list
-    that the ingest of the newest reports obeys when it is given the same ``out_dir``. Reports
-    whose id is ``approved`` keep their verdict but are not held back.
+    The reports ``held_back`` are written to a list that every ingest obeys when given ``hold``.
+    A report that was ever ``approved`` in this ``out_dir`` is not held back, and the season starts
+    afresh from it; so approve the first report of a new school year.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    held = ~F.col("verdict").isin("ok", "no_history") & ~F.col("drop_id").isin(list(approved))
-    measured = measure(workspace.drops(), workspace.tokens)
-    reports = materialize(verdicts(measured, tolerances).withColumn("held_back", held))
-    workspace.output(HELD_BACK).commit(reports.where("held_back"))
-    return reports
-
-
-def measure(drops: FileSet, tokens: NullTokens) -> DataFrame:
-    """Per sound report, its ``row_count`` and ``filled``, the number of values in each column by name."""
-    counts = (
-        cells(drops.data_records())
-        .where(tokens.is_filled(F.col("value")))
-        .groupBy("file_id", "ordinal")
-        .count()
-        .groupBy("file_id")
-        .agg(collect_map("ordinal", "count").alias("counts"))
+    approvals = workspace.output("approvals")
+    if approved:
+        approvals.append_new(spark.createDataFrame([(each,) for each in set(approved)], "file_id bigint"), ["file_id"])
+    drops = workspace.drops()
+    reports = _in_seasons(drops.sound_files(), approvals.history())
+
+    sized = reports.drop("names")
+    filled = materialize(_filled_counts(drops, reports, workspace.tokens))
+    judged = sized.withColumn("verdict", F.lit("ok"))
+    for _ in range(2):
+        judged = materialize(_verdicts(sized, filled, judged, tolerances))
+
+    result = judged.select(
+        F.col("file_id").alias("drop_id"),
+        *(*_SERIES, "modified_at", "row_count"),
+        F.col("usual_row_count").cast("double"),
+        (F.col("row_count") / F.col("usual_row_count")).alias("size_ratio"),
+        F.size("shifted").alias("shifted_count"),
+        F.array_join("shifted", ", ").alias("shifted_columns"),
+        "verdict",
+        (~_is_trusted()).alias("held_back"),
     )
-    by_position = F.transform("names", lambda _, index: F.coalesce(F.try_element_at("counts", index + 1), F.lit(0)))
-    return (
-        drops.sound_files()
-        .join(counts, "file_id", "left")
-        .select(
-            "file_id",
-            F.struct("network_id", "endpoint").alias("series"),
-            "modified_at",
-            "row_count",
-            F.map_from_arrays("names", by_position).alias("filled"),
-        )
+    workspace.output(HELD_BACK).commit(result.where("held_back"))
+    return result
+
+
+def _is_trusted() -> Column:
+    return F.col("verdict").isin("ok", "no_history") | F.col("approved")
+
+
+def _in_seasons(files: DataFrame, approvals: DataFrame | None) -> DataFrame:
+    """Add whether a report is ``approved``, and its ``season``: the approved ones of its series up to it."""
+    reports = files.select(*_SERIES, *_IN_TIME, "row_count", "names")
+    if approvals is None:
+        return reports.withColumns({"approved": F.lit(False), "season": F.lit(0)})
+    marked = reports.join(approvals.withColumn("approved", F.lit(True)), "file_id", "left").fillna(False, ["approved"])
+    restarts = F.col("approved").cast("int")
+    counted = Ordered.by(marked, _SERIES, _IN_TIME).before(season=total(restarts)).rows()
+    return counted.withColumn("season", F.col("season") + restarts)
+
+
+def _filled_counts(drops: FileSet, reports: DataFrame, tokens: NullTokens) -> DataFrame:
+    """One row per column of each report with rows, with the number of values ``filled`` in."""
+    values = cells(drops.rows(reports.select("file_id"))).where(tokens.is_filled(F.col("value")))
+    counts = values.groupBy("file_id", "ordinal").agg(F.count("*").alias("filled"))
+    columns = header_columns(reports.where("row_count > 0"), *_SERIES, "season", "modified_at", "row_count")
+    return columns.join(counts, ["file_id", "ordinal"], "left").fillna(0, ["filled"])
+
+
+def _verdicts(sized: DataFrame, filled: DataFrame, judged: DataFrame, tolerances: Tolerances) -> DataFrame:
+    """Judge each report against those earlier ones of its season that are trusted as ``judged`` so far."""
+    trust = judged.select("file_id", _is_trusted().alias("trusted"))
+    rows, usual, trusted = F.col("row_count"), F.col("usual_row_count"), F.col("trusted")
+    shifted = (
+        Ordered.by(filled.join(trust, "file_id"), [*_SERIES, "season", "name"], _IN_TIME)
+        .before(usual_filled=total(F.when(trusted, F.col("filled"))), usual_rows=total(F.when(trusted, rows)))
+        .rows()
+        .where(_has_fallen(tolerances))
+        .groupBy("file_id")
+        .agg(F.sort_array(F.collect_list(F.struct("ordinal", "name")))["name"].alias("shifted"))
     )
-
-
-def verdicts(measured: DataFrame, tolerances: Tolerances) -> DataFrame:
-    """The verdict on each measured report."""
-    rows, usual = F.col("row_count"), F.col("usual_row_count")
     by_chance = F.sqrt(usual)
     verdict = (
         F.when(rows == 0, "empty")
@@ -99,70 +128,23 @@ def verdicts(measured: DataFrame, tolerances: Tolerances) -> DataFrame:
         .when(F.size("shifted") > 0, "fill_shift")
         .otherwise("ok")
     )
+    # A report that is too small cannot raise a maximum, so only leaps need to be kept out of it.
+    leaps = judged.select("file_id", (F.col("verdict") == "too_large").alias("leaps"))
     return (
-        _with_recent_reports(materialize(measured), tolerances.memory)
-        .withColumn("shifted", _shifted_columns(tolerances))
+        Ordered.by(sized.join(leaps, "file_id"), [*_SERIES, "season"], _IN_TIME)
+        .before(usual_row_count=greatest(F.when(~F.col("leaps"), F.nullifzero(rows))))
+        .rows()
+        .join(shifted, "file_id", "left")
+        .withColumn("shifted", F.coalesce("shifted", F.array()))
         .withColumn("verdict", verdict)
-        .select(
-            F.col("file_id").alias("drop_id"),
-            "series.*",
-            "modified_at",
-            "row_count",
-            "usual_row_count",
-            (rows / usual).alias("size_ratio"),
-            F.array_size("shifted").alias("shifted_count"),
-            F.array_join("shifted", ", ").alias("shifted_columns"),
-            "verdict",
-        )
     )
 
 
-def _with_recent_reports(measured: DataFrame, memory: int) -> DataFrame:
-    """Add the median size of the last non-empty reports, and their pooled ``usual_fill`` per column.
-
-    A report's ``turn`` is the number of non-empty ones before it. Each of those is sent to the next
-    ``memory`` turns, so the work per report is the same however long its series is.
-    """
-    has_rows = F.col("row_count") > 0
-    in_order = Ordered.by(measured, ["series"], ["modified_at", "file_id"])
-    turns = in_order.before(turn=total(has_rows.cast("int"))).rows()
-
-    fill = F.transform_values("filled", lambda _, filled: _fill(filled, F.col("row_count")))
-    later_turns = F.sequence(F.col("turn") + 1, F.col("turn") + memory)
-    no_fill = F.create_map().cast("map<string, struct<filled: bigint, rows: bigint>>")
-    usual = (
-        turns.where(has_rows)
-        .withColumn("fill", fill)
-        .withColumn("turn", F.explode(later_turns))
-        .groupBy("series", "turn")
-        .agg(
-            F.median("row_count").alias("usual_row_count"),
-            F.aggregate(F.collect_list("fill"), no_fill, _pooled).alias("usual_fill"),
-        )
-    )
-    return lookup(turns, materialize(usual), ["series", "turn"], spread_by=["file_id"], how="left")
-
-
-def _fill(filled: Column, rows: Column) -> Column:
-    return F.struct(filled.alias("filled"), rows.alias("rows"))
-
-
-def _pooled(fills: Column, more: Column) -> Column:
-    def add(_: Column, one: Column, other: Column) -> Column:
-        both = _fill(one["filled"] + other["filled"], one["rows"] + other["rows"])
-        return F.when(one.isNull(), other).when(other.isNull(), one).otherwise(both)
-
-    return F.map_zip_with(fills, more, add)
-
-
-def _shifted_columns(tolerances: Tolerances) -> Column:
-    """The columns whose fill differs from the usual by a two-proportion test, in header order."""
-
-    def has_shifted(_: Column, filled: Column, usual: Column) -> Column:
-        rows = F.col("row_count")
-        shift = F.abs(F.try_divide(filled, rows) - usual["filled"] / usual["rows"])
-        pooled = (filled + usual["filled"]) / (rows + usual["rows"])
-        error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), rows) + 1 / usual["rows"]))
-        return (shift >= tolerances.fill_shift) & (shift >= error * tolerances.fill_deviations)
-
-    return F.map_keys(F.map_filter(F.map_zip_with("filled", "usual_fill", has_shifted), lambda _, shifted: shifted))
+def _has_fallen(tolerances: Tolerances) -> Column:
+    """Whether a column is emptier than usual, by a two-proportion test."""
+    filled, rows, usual_filled = F.col("filled"), F.col("row_count"), F.col("usual_filled")
+    usual_rows = F.nullifzero("usual_rows")
+    fall = usual_filled / usual_rows - filled / rows
+    pooled = (filled + usual_filled) / (rows + usual_rows)
+    error = F.sqrt(pooled * (1 - pooled) * (1 / rows + 1 / usual_rows))
+    return (fall >= tolerances.fill_shift) & (fall >= error * tolerances.fill_deviations)

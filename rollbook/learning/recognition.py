@@ -18,8 +18,8 @@ from rollbook.workspace import Workspace
 
 _FEWEST_VALUES = 5
 _TRAIT_SPACE = 1 << 13
-_LONG_TEXT = 40
-_LOT_ROWS = 1_000
+# Short lengths each have a bucket of their own, and long ones share theirs with similar lengths.
+_LENGTH_BUCKETS_PER_DOUBLING = 12
 # A value belongs to a column's vocabulary if it recurs, and in at least this share of the rows.
 _VOCABULARY_SHARE = 0.02
 _SMOOTHING = 0.01
@@ -63,7 +63,7 @@ def recognize_columns(
 
 
 def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
-    """One row per column of a sound file with enough values: ``value_count`` and its hashed ``traits``.
+    """One row per column of a sound file with enough values: its counts, over the whole file, and hashed ``traits``.
 
     Traits are the shapes and lengths of the values, the recurring values, and how full and how
     varied the column is. Hashing bounds their number however long the file is, and keeps readable
@@ -71,16 +71,27 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
     """
     files = drops.sound_files()
     records = drops.rows(files.select("file_id", "row_count").where(F.col("row_count") >= _FEWEST_VALUES))
+    value, count = F.col("value"), F.col("count")
+    recurs = (count > 1) & (count >= F.col("row_count") * _VOCABULARY_SHARE)
+    traits = {
+        "shape": _trait("shape", _shape(value)),
+        "length": _trait("length", F.floor(F.log2(F.length(value)) * _LENGTH_BUCKETS_PER_DOUBLING)),
+        "word": F.when(recurs, _trait("word", value)),
+    }
     columns = (
-        _describe_lots(records, tokens)
+        cells(records, "row_count")
+        .where(tokens.is_filled(value))
+        .groupBy("file_id", "row_count", "ordinal", "value")
+        .count()
+        .withColumns(traits)
         .groupBy("file_id", "row_count", "ordinal")
         .agg(
-            F.sum("value_count").alias("value_count"),
-            F.sum("distinct_count").alias("distinct_count"),
-            F.collect_set("trait").alias("traits"),
+            F.sum(count).alias("value_count"),
+            F.count("*").alias("distinct_count"),
+            F.concat(*map(F.collect_set, traits)).alias("traits"),
         )
         .where(F.col("value_count") >= _FEWEST_VALUES)
-        .select("file_id", "ordinal", "value_count", F.concat("traits", _levels()).alias("traits"))
+        .select("file_id", "ordinal", "value_count", "distinct_count", F.concat("traits", _levels()).alias("traits"))
     )
     return columns.join(header_columns(files, "folder"), ["file_id", "ordinal"])
 
@@ -104,39 +115,6 @@ def predict(model: PipelineModel | None, examples: DataFrame) -> DataFrame:
     return model.transform(examples).withColumn("confidence", F.array_max(vector_to_array("probability")))
 
 
-def _describe_lots(records: DataFrame, tokens: NullTokens) -> DataFrame:
-    """Each ``trait`` of each column in each lot of a file's records; the lot's counts come with its first.
-
-    Values are counted within lots of about equal size. So the records are shuffled rather than
-    their cells, and what recurs in a column does not depend on how long its file is.
-    """
-    lots = F.ceil(F.col("row_count") / _LOT_ROWS)
-    in_lots = records.withColumn("lot", F.pmod(F.hash("record_no"), lots)).repartition("file_id", "lot")
-    column = ["file_id", "lot", "row_count", "ordinal"]
-    value, count = F.col("value"), F.col("count")
-    recurs = (count > 1) & (count >= F.col("row_count") / lots * _VOCABULARY_SHARE)
-    traits = {
-        "shape": _trait("shape", _shape(value)),
-        "length": _trait("length", F.least(F.length(value), F.lit(_LONG_TEXT))),
-        "word": F.when(recurs, _trait("word", value)),
-    }
-    return (
-        cells(in_lots, "lot", "row_count")
-        .where(tokens.is_filled(value))
-        .groupBy(*column, "value")
-        .count()
-        .withColumns(traits)
-        .groupBy(*column)
-        .agg(
-            F.sum(count).alias("value_count"),
-            F.count("*").alias("distinct_count"),
-            F.concat(*map(F.collect_set, traits)).alias("traits"),
-        )
-        .select("*", F.posexplode("traits").alias("place", "trait"))
-        .withColumns({name: F.when(F.col("place") == 0, F.col(name)) for name in ("value_count", "distinct_count")})
-    )
-
-
 def _levels() -> Column:
     """How full and how varied a column is. A fill near a boundary of one grid is well inside the other."""
     fill, variety = F.col("value_count") / F.col("row_count"), F.col("distinct_count") / F.col("value_count")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,15 +28,17 @@ class FileSet:
         records: ``file_id``, ``record_no`` (0 for the header) and ``record_text``. It may hold
             records of files that are not listed; they never reach a result.
         splits: How many tasks read ``records``, where that is known.
+        narrowed: Whether the listing has lost files whose records are worth dropping before any parsing.
     """
 
     listing: DataFrame
     records: DataFrame
     splits: int | None = None
+    narrowed: bool = False
 
     def where(self, condition: Column) -> FileSet:
         """The files whose listing row meets a condition."""
-        return replace(self, listing=self.listing.where(condition))
+        return replace(self, listing=self.listing.where(condition), narrowed=True)
 
     def listed(self, listing: DataFrame) -> FileSet:
         """The files of another listing over the same records."""
@@ -44,12 +47,11 @@ class FileSet:
     def only(self, chosen: DataFrame) -> FileSet:
         """Like :meth:`listed`, for a small share of the files: the others are not even read."""
         chosen = materialize(chosen)
-        return replace(self, listing=chosen, records=prune(self.records, chosen, "file_id"))
+        return replace(self, listing=chosen, records=prune(self.records, chosen, "file_id"), narrowed=False)
 
     def headers(self) -> DataFrame:
         """The listing with ``names``, the file's column names, null if its header is not valid."""
-        first = self.records.where(is_header()).select("file_id", F.col("record_text").alias("header"))
-        return self._with_names(first)
+        return self._with_names(self.listing)
 
     def valid_headers(self) -> DataFrame:
         """The rows of :meth:`headers` that have names."""
@@ -62,21 +64,15 @@ class FileSet:
         return self.listing.join(counts, "file_id", "left").fillna(0, ["row_count"])
 
     def profile(self) -> DataFrame:
-        """Check every record in one pass, and add to the listing what it showed.
+        """Check the records of the listed files, and add to the listing what it showed.
 
         Adds ``names`` as in :meth:`headers`, their number ``width``, ``row_count``, ``last_record_no``
         and ``sound``. A file is sound if its header is valid and no data record breaks the quoting
         rules or has more fields than the header. Only one row per file and task is shuffled.
         """
-        text = F.col("record_text")
-        checked = self.records.select(
-            "file_id",
-            "record_no",
-            F.when(is_header(), text).alias("header"),
-            F.when(is_data(), csv_text.field_count(text)).alias("fields"),
-        )
+        fields = F.when(is_data(), csv_text.field_count(F.col("record_text"))).alias("fields")
+        checked = self._listed_records.select("file_id", "record_no", fields)
         per_file = checked.groupBy("file_id").agg(
-            F.max("header").alias("header"),
             F.count("fields").alias("row_count"),
             F.max("record_no").alias("last_record_no"),
             F.min("fields").alias("fewest"),
@@ -85,7 +81,7 @@ class FileSet:
         width = F.array_size("names")
         sound = width.isNotNull() & (F.col("fewest") >= 0) & (F.col("most") <= width)
         return (
-            self._with_names(per_file)
+            self._with_names(self.listing.join(per_file, "file_id", "left"))
             .fillna(0, ["row_count", "last_record_no", "fewest", "most"])
             .withColumns({"width": width, "sound": sound})
             .drop("fewest", "most")
@@ -100,8 +96,8 @@ class FileSet:
         return lookup(self.records, files.select("file_id"), ["file_id"], spread_by=["record_no"], how="left_semi")
 
     def data_records(self) -> DataFrame:
-        """All records that are neither a header nor blank, ready to be split into fields."""
-        return self._dealt_records().where(is_data())
+        """The records that are neither a header nor blank, ready to be split into fields."""
+        return self._dealt_records(self._listed_records).where(is_data())
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The data records of ``files``, each with the columns of its file's row there.
@@ -109,7 +105,7 @@ class FileSet:
         ``files`` is read more than once, so derive it from a materialized table.
         """
         # Filtering after the join lets a search for hot files read only the id column.
-        return lookup(self._dealt_records(), files, ["file_id"], spread_by=["record_no"]).where(is_data())
+        return lookup(self._dealt_records(self.records), files, ["file_id"], spread_by=["record_no"]).where(is_data())
 
     def select(self, files: DataFrame, columns: Mapping[str, str], tokens: NullTokens) -> DataFrame:
         """Read columns by header name from files of any layout, as an ordinary table.
@@ -142,14 +138,20 @@ class FileSet:
         found = self.rows(asked).select("file_id", F.explode(hits).alias("ordinal"))
         return found.groupBy("file_id", "ordinal").agg(F.count("*").alias("value_count"))
 
-    def _with_names(self, per_file: DataFrame) -> DataFrame:
-        """The listing joined to one row per file, whose ``header`` text is parsed into ``names``."""
-        files = self._dealt_out(self.listing.join(per_file, "file_id", "left"), "file_id")
+    @cached_property
+    def _listed_records(self) -> DataFrame:
+        return prune(self.records, self.listing, "file_id") if self.narrowed else self.records
+
+    def _with_names(self, files: DataFrame) -> DataFrame:
+        """Add each file's header, parsed into ``names``."""
+        headers = self.records.where(is_header()).select("file_id", F.col("record_text").alias("header"))
+        # Headers compress so well that Spark would take a table of any size for one to broadcast.
+        files = self._dealt_out(files.join(headers.hint("merge"), "file_id", "left"), F.xxhash64("file_id"))
         return files.withColumn("names", csv_text.header_names(F.col("header"))).drop("header")
 
-    def _dealt_records(self) -> DataFrame:
+    def _dealt_records(self, records: DataFrame) -> DataFrame:
         # Neighbouring records stay together, so that tasks can still pre-aggregate by file.
-        return self._dealt_out(self.records, "file_id", F.expr("record_no div 128"))
+        return self._dealt_out(records, "file_id", F.expr("record_no div 128"))
 
     def _dealt_out(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
         """Share ``rows`` evenly among the cores if the records are read in a single wave of tasks.

@@ -15,14 +15,15 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from rollbook.functions.arrays import identifier
 from rollbook.settings import Settings
 from rollbook.storage import materialize
 
 _ROW_OVERHEAD_BYTES = 48
 _MOST_FILTERED_IDS = 1_000
-# Bounds the broadcast list of salted keys. Any further keys are joined unsalted, to the same result.
-_MOST_SALTED_KEYS = 100_000
+_FIXED_FIELD_BYTES = 16
 
 
 def lookup(
@@ -66,25 +67,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's uncompressed size is within ``broadcast_bytes``.
 
     Spark's own estimates go by compressed sizes, and repeated headers compress to almost nothing.
+    Only the columns of varying length are read.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIXED_FIELD_BYTES * len(table.columns))
+    for field in table.schema:
+        value = F.col(identifier(field.name))
+        if isinstance(field.dataType, StringType | BinaryType):
+            row_bytes += F.zeroifnull(F.octet_length(value))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(value)))
     (size,) = table.agg(F.sum(row_bytes)).first()
     return (size or 0) <= Settings.of(table.sparkSession).broadcast_bytes
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
     task_rows = Settings.of(rows.sparkSession).task_rows
-    salted_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / task_rows).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"))
-        .limit(_MOST_SALTED_KEYS)
-    )
+    hot = materialize(rows.groupBy(*keys).agg(F.ceil(F.count("*") / task_rows).alias("_salts")).where("_salts > 1"))
+    # So many hot keys are joined by a shuffle, whose uneven partitions adaptive execution divides.
+    salted_keys = F.broadcast(hot) if fits_broadcast(hot) else hot.hint("merge")
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(salted_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
+        return side.join(salted_keys, keys, "left").withColumn("_salt", salt).drop("_salts")
 
     # Rows with a null key match nothing, yet would all be sent to one task. They get any salt.
     keyless = reduce(or_, (F.col(key).isNull() for key in keys))

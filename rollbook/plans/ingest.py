@@ -52,13 +52,11 @@ def assess(profiles: DataFrame, contract: Contract, *, reject_empty: bool) -> Da
     )
 
 
-def hold_back(assessed: DataFrame, held: DataFrame | None) -> DataFrame:
-    """Give the status ``held_back`` to the publishable reports whose ``drop_id`` is in ``held``."""
-    if held is None:
-        return assessed
-    marks = held.select(F.col("drop_id").alias("file_id"), F.lit(True).alias("_held"))
+def hold_back(assessed: DataFrame, held: DataFrame) -> DataFrame:
+    """Give the status ``held_back`` to the publishable reports whose key is among ``held``."""
     status = F.when(F.col("_held") & (F.col("status") == PUBLISHED), HELD_BACK).otherwise(F.col("status"))
-    return assessed.join(marks, "file_id", "left").withColumn("status", status).drop("_held")
+    marked = assessed.join(held.withColumn("_held", F.lit(True)), held.columns, "left")
+    return marked.withColumn("status", status).drop("_held")
 
 
 def publishable(assessed: DataFrame) -> DataFrame:

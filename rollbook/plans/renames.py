@@ -30,9 +30,9 @@ def winning_pairs(rename_pairs: DataFrame) -> DataFrame:
 
 
 def with_progress(files: DataFrame, progress: DataFrame | None) -> DataFrame:
-    """Add ``renamed_through``, the last request already applied to each file, or null."""
+    """Add the requests that each file has had: all up to ``renamed_through``, and those ``renamed_by``; or nulls."""
     if progress is None:
-        return files.withColumn("renamed_through", F.lit(None).cast("bigint"))
+        return files.selectExpr("*", "bigint(NULL) AS renamed_through", "cast(NULL AS array<bigint>) AS renamed_by")
     return files.join(progress, "file_id", "left")
 
 
@@ -52,8 +52,9 @@ def with_latest_request(files: DataFrame, rename_pairs: DataFrame, progress: Dat
     )
     requests = latest.withColumnRenamed("run_id", "rename_run_id")
     asked = lookup(files, requests, ["network_id"], spread_by=["file_id"], how="left").join(renames, "file_id", "left")
-    due = F.col("renamed_through").isNull() | (F.col("renamed_through") < F.col("rename_run_id"))
-    return with_progress(asked, progress).withColumn("renames", F.when(due, F.col("renames"))).drop("renamed_through")
+    last_applied = F.greatest("renamed_through", F.array_max("renamed_by"))
+    renames_due = F.when(last_applied.isNull() | (last_applied < F.col("rename_run_id")), F.col("renames"))
+    return with_progress(asked, progress).withColumn("renames", renames_due).drop("renamed_through", "renamed_by")
 
 
 def with_given_pairs(files: DataFrame, pairs: Mapping[str, str], done: DataFrame | None) -> DataFrame:

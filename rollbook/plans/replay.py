@@ -8,7 +8,6 @@ holds a network's whole backlog.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +17,10 @@ from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, total
 from rollbook.plans.renames import REQUEST, mentioned_columns, winning_pairs
 from rollbook.settings import Settings
-from rollbook.storage import materialize, materialize_step
+from rollbook.storage import fresh_folder, materialize
 
 _LAYOUT = ["network_id", "layout"]
+_PROGRESS = ["renamed_through", "renamed_by"]
 # A batch of requests travels in one row.
 _PAIRS_PER_BATCH = 10_000
 
@@ -31,7 +31,7 @@ class Replay:
 
     Attributes:
         changes: Per ``file_id`` and ``ordinal`` whose name changed at least once: ``original_name``,
-            ``final_name``, ``times_renamed``, ``last_run_id``, and ``rename_run_id``, the last
+            ``final_name``, ``times_renamed``, ``last_run_id``, and ``replayed_through``, the last
             request that the file was put through.
         skipped: ``file_id`` and ``run_ids``, requests that would have made a name repeat in it.
     """
@@ -41,13 +41,13 @@ class Replay:
 
 
 def replay(files: DataFrame, rename_pairs: DataFrame) -> Replay:
-    """Apply to each file, in order, the requests of its network after its ``renamed_through``."""
-    layout = F.struct("renamed_through", F.sort_array(F.collect_list("name")).alias("names"))
+    """Apply to each file, in order, the requests of its network that it has not had yet."""
+    layout = F.struct(*_PROGRESS, F.sort_array(F.collect_list("name")).alias("names"))
     members = materialize(
-        mentioned_columns(files, rename_pairs, "renamed_through")
-        .groupBy("file_id", "network_id", "renamed_through")
+        mentioned_columns(files, rename_pairs, *_PROGRESS)
+        .groupBy("file_id", "network_id", *_PROGRESS)
         .agg(layout.alias("layout"), collect_map("name", "ordinal").alias("ordinals"))
-        .drop("renamed_through")
+        .drop(*_PROGRESS)
     )
     # A layout is few bytes but much work, so the number of tasks is not left to their size.
     tasks = max(members.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
@@ -59,37 +59,47 @@ def replay(files: DataFrame, rename_pairs: DataFrame) -> Replay:
 
     changed = F.filter("traces", lambda trace: trace["times_renamed"] > 0)
     changes = (
-        per_file(states[-1].drop("skipped"))
-        .select("file_id", "ordinals", "rename_run_id", F.inline(changed))
+        per_file(states.where("finished").drop("skipped"))
+        .select("file_id", "ordinals", "replayed_through", F.inline(changed))
         .withColumn("ordinal", F.try_element_at("ordinals", "original_name"))
         .drop("ordinals")
     )
-    skips = reduce(DataFrame.unionByName, states).where(F.size("skipped") > 0).select(*_LAYOUT, "skipped")
+    skips = states.where(F.size("skipped") > 0).select(*_LAYOUT, "skipped")
     return Replay(changes, per_file(skips).select("file_id", F.col("skipped").alias("run_ids")))
 
 
 def _batched_pairs(rename_pairs: DataFrame) -> DataFrame:
-    """The winning pairs with their request's ``batch``, and whether it is ``outsized``.
+    """The winning pairs with the ``step`` in which their request is applied.
 
-    An outsized request has more pairs than a batch should, and so is always the last of its batch.
+    An even step is a batch of requests. A request with more pairs than a batch should have is always
+    the last of its batch, and gets the odd step after it to itself.
     """
     limit = min(Settings.of(rename_pairs.sparkSession).task_rows, _PAIRS_PER_BATCH)
     pairs = winning_pairs(rename_pairs)
     sizes = Ordered.by(pairs.groupBy(*REQUEST).count(), ["network_id"], ["run_id"]).before(earlier=total("count"))
-    requests = sizes.rows().selectExpr(*REQUEST, f"earlier div {limit} AS batch", f"count > {limit} AS outsized")
+    requests = sizes.rows().selectExpr(*REQUEST, f"earlier div {limit} * 2 + int(count > {limit}) AS step")
     return materialize(lookup(pairs, requests, REQUEST, spread_by=["old_name"]))
 
 
-def _fold(layouts: DataFrame, pairs: DataFrame) -> list[DataFrame]:
-    """The layouts at the start and after each step, with their ``traces`` and what that step ``skipped``."""
-    never = F.lit(None).cast("bigint")
+def _fold(layouts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The layouts after each step, with their ``traces``, what it ``skipped``, and whether they are ``finished``.
+
+    A network drops out after its last step, so the further steps of a long backlog cost the others nothing.
+    """
+    spark, never = layouts.sparkSession, F.lit(None).cast("bigint")
     traces = F.transform("layout.names", lambda name: _trace(name, name, F.lit(0), never))
-    states = [layouts.withColumns({"rename_run_id": never, "traces": traces, "skipped": _no_runs()})]
-    for batch, outsized in sorted(pairs.select("batch", "outsized").distinct().collect()):
-        due = pairs.where((F.col("batch") == batch) & (F.col("outsized") == outsized))
-        with_requests = _with_narrowed_request if outsized else _with_whole_requests
-        states.append(materialize_step(_advance(with_requests(states[-1], due))))
-    return states
+    last_steps = pairs.groupBy("network_id").agg(F.max("step").alias("last_step"))
+    running = lookup(layouts, last_steps, ["network_id"], spread_by=["layout"])
+    running = running.withColumns({"replayed_through": never, "traces": traces})
+    folder, step = fresh_folder(spark), 0
+    while step is not None:
+        with_requests = _with_narrowed_request if step % 2 else _with_whole_requests
+        advanced = _advance(with_requests(running, pairs.where(F.col("step") == step)))
+        state = advanced.withColumn("finished", F.col("last_step") == step)
+        state.write.parquet(f"{folder}/{step}")
+        running = spark.read.schema(state.schema).parquet(f"{folder}/{step}").where("NOT finished")
+        (step,) = pairs.where(F.col("step") > step).agg(F.min("step")).first()
+    return spark.read.schema(state.schema).parquet(folder, recursiveFileLookup=True)
 
 
 def _with_whole_requests(layouts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -117,8 +127,8 @@ def _requests(pairs: DataFrame, keys: list[str]) -> DataFrame:
 def _advance(layouts: DataFrame) -> DataFrame:
     start = F.struct("traces", _no_runs().alias("skipped"))
     folded = F.coalesce(F.aggregate("requests", start, _apply), start)
-    last_request = F.coalesce(F.array_max("requests.run_id"), "rename_run_id").alias("rename_run_id")
-    return layouts.select(*_LAYOUT, last_request, F.inline(F.array(folded)))
+    last_request = F.coalesce(F.array_max("requests.run_id"), "replayed_through").alias("replayed_through")
+    return layouts.select(*_LAYOUT, "last_step", last_request, F.inline(F.array(folded)))
 
 
 def _apply(state: Column, request: Column) -> Column:
@@ -133,7 +143,7 @@ def _apply(state: Column, request: Column) -> Column:
         refused = state.withField("skipped", F.array_append(state["skipped"], run_id))
         return F.when(has_repeats(traces["final_name"]), refused).otherwise(state.withField("traces", traces))
 
-    done_before = run_id <= F.col("layout.renamed_through")
+    done_before = (run_id <= F.col("layout.renamed_through")) | F.array_contains("layout.renamed_by", run_id)
     concerns_layout = F.arrays_overlap(state["traces"]["final_name"], F.map_keys(renames))
     attempt = bind(F.transform(state["traces"], rename), keep_or_skip)
     return F.when(done_before | ~concerns_layout, state).otherwise(attempt)

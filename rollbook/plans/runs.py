@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.paths import is_year
-from rollbook.functions.times import seconds_between
+from rollbook.functions.times import epoch_micros, seconds_between
 from rollbook.operators.files import FileSet
-from rollbook.operators.ordered import as_of, least
-from rollbook.settings import LAST_LOOK_SECONDS
+from rollbook.operators.ordered import as_of, greatest, least
+from rollbook.settings import LAST_LOOK_SECONDS, LOOK_SECONDS, SETTLE_SECONDS
 
 INGEST = "ingest"
 INGEST_WAREHOUSE_REFRESH = "ingest_warehouse_refresh"
@@ -26,6 +26,23 @@ JOB_BY_FLAG = {
     "generate_schema": GENERATE_SCHEMA,
 }
 
+# What each job is called in the records of outcomes.
+KINDS = {
+    **dict.fromkeys([INGEST, INGEST_WAREHOUSE_REFRESH, INGEST_TRACKER_REFRESH], "ingest"),
+    ALIGN_HISTORY: "align",
+    GENERATE_SCHEMA: "schema",
+    RENAME_HISTORY: "rename",
+}
+BAD_YEAR, TIMED_OUT = "bad_year", "timed_out"
+REFRESH_REQUEST = ["run_id", "network_id", "target", "school_year", "drop_id", "rows_published"]
+
+_PICK_WINDOW_MICROS = (LOOK_SECONDS + SETTLE_SECONDS) * 1_000_000
+
+
+def refresh_target(job: Column) -> Column:
+    """What a job refreshes after its ingest: ``warehouse``, ``tracker`` or null."""
+    return F.when(job == INGEST_WAREHOUSE_REFRESH, "warehouse").when(job == INGEST_TRACKER_REFRESH, "tracker")
+
 
 def flagged_job() -> Column:
     """The job that a run's flags ask for; null if none is set."""
@@ -79,6 +96,40 @@ def with_answers(runs: DataFrame, drops: DataFrame, within_seconds: int = LAST_L
     )
 
 
+def with_picks(runs: DataFrame, drops: DataFrame) -> DataFrame:
+    """Add to each run the report that it takes, ``drop_id``, and when it does, ``picked_at``; nulls on a timeout.
+
+    After the first look that finds a report, a run lets uploads settle and takes the newest to have
+    arrived since it started. None had by the look before, so all are within a window of fixed length.
+    Time is cut into buckets of that length, and the window is the end of one and the start of the next:
+    two running maxima, one of them backwards, with no run paired with each of its candidates.
+    """
+    waited = F.ceil(F.col("delay_seconds") / LOOK_SECONDS) * LOOK_SECONDS + SETTLE_SECONDS
+    picked_at = (F.col("started_at") + F.make_dt_interval(secs=waited)).alias("picked_at")
+    answered = with_answers(runs, drops).select(*runs.columns, picked_at)
+
+    def in_buckets(earliest: Column, latest: Column) -> Column:
+        sides = (
+            F.struct(F.lit(sign).alias("sign"), (time - F.pmod(time, F.lit(_PICK_WINDOW_MICROS))), sign * time)
+            for sign, time in ((-1, earliest), (1, latest))
+        )
+        return F.inline(F.array(*sides)).alias("sign", "bucket", "time")
+
+    until, arrival = epoch_micros("picked_at"), epoch_micros("arrived_at")
+    since = until - _PICK_WINDOW_MICROS + 1
+    halves = as_of(
+        answered.dropna(subset="picked_at").select("run_id", "network_id", in_buckets(since, until)),
+        drops.select("network_id", "modified_at", "file_id", in_buckets(arrival, arrival)),
+        ["network_id", "sign", "bucket"],
+        "time",
+        "time",
+        forward=False,
+        inclusive=True,
+        newest=greatest(F.struct("modified_at", "file_id")),
+    )
+    return answered.join(halves.groupBy("run_id").agg(F.max("newest")["file_id"].alias("drop_id")), "run_id", "left")
+
+
 def answering_drops(drops: FileSet, answered: DataFrame) -> FileSet:
-    """The reports that answer any of the runs from :func:`with_answers`."""
+    """The reports that answer any of the runs from :func:`with_answers` or :func:`with_picks`."""
     return drops.only(drops.listing.join(answered.select(F.col("drop_id").alias("file_id")).distinct(), "file_id"))

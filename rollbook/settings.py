@@ -46,6 +46,8 @@ class Settings:
         base_name: A yearly file is called ``<base_name>_<year>.csv``.
         broadcast_bytes: Largest measured size of a table that is sent to every executor.
         task_rows: Most rows of one key that a single task takes; larger groups are split.
+        split_bytes: Bytes of a CSV file that a task reads at a time. No result depends on it.
+        longest_record_bytes: A CSV file with a longer record is refused, and reported as such.
         commit_waves: Commits that one publication is divided into. A restart redoes only the
             waves that were not committed, and each wave reads the source again.
         files_per_batch: Most listing files per micro-batch; 0 takes all that are there.
@@ -58,6 +60,8 @@ class Settings:
     base_name: str = "raw_data"
     broadcast_bytes: int = 64 * 1024 * 1024
     task_rows: int = 250_000
+    split_bytes: int = 32 * 1024 * 1024
+    longest_record_bytes: int = 64 * 1024 * 1024
     commit_waves: int = 1
     files_per_batch: int = 0
     poll_seconds: int = 0

@@ -1,4 +1,4 @@
-"""Write files of records as CSV. A file is a folder of parts, so no task writes all of a huge one."""
+"""Write files of records as CSV. A file is cut into parts by rank, so no task writes all of a huge one."""
 
 from __future__ import annotations
 
@@ -6,46 +6,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.files import is_header
+from rollbook.operators.lookup import lookup
+from rollbook.operators.ordered import with_rank
 from rollbook.settings import Settings
 from rollbook.sinks.text_files import write_text_files
+from rollbook.storage import materialize
 
 
-def write_csv_parts(files: DataFrame, records: DataFrame, folder: str, *, repeat_header: bool) -> DataFrame:
+def write_csv_parts(files: DataFrame, records: DataFrame, folder: str, *, verbatim: bool = False) -> DataFrame:
     """Plan the writing of ``files``; it happens when the result is consumed.
 
+    A file is a folder of parts that each start with the header, so that each can be read alone.
+
     Args:
-        files: ``file_id`` and ``location``, the file's folder below ``folder``.
-        records: The records of exactly those files. They are read more than once.
-        repeat_header: Start every part with the header, so that each can be read alone. Otherwise
-            the parts, joined in the order of their names, are the file byte for byte.
+        files: ``file_id``, ``row_count``, its records besides the header, and its ``location`` below
+            ``folder``; with ``verbatim`` also ``modified_at``. Derive it from a materialized table.
+        records: The records of exactly those files. Their texts are read once unless a file is cut.
+        verbatim: Write a file of one part at ``location`` itself, and let the parts of any other, joined
+            in the order of their names, be the file byte for byte.
 
     Returns:
-        ``files`` with ``line_count``, the records written besides the header, and ``size_bytes``.
+        ``files`` with the columns of :func:`~rollbook.sinks.text_files.write_text_files`.
     """
     part_rows = Settings.of(files.sparkSession).task_rows
-    numbered = records.withColumn("part", F.expr(f"record_no div {part_rows}"))
-    lines = numbered.where(~is_header()).withColumnsRenamed({"record_no": "position", "record_text": "text"})
-    contents = numbered.groupBy("file_id").agg(
-        F.max(F.when(is_header(), F.col("record_text"))).alias("header"), F.collect_set("part").alias("parts")
-    )
-    part = F.coalesce("part", F.lit(0))
-    parts = (
-        files.join(contents, "file_id", "left")
-        .select("file_id", "location", "header", F.explode_outer("parts").alias("part"))
-        .select(
-            "file_id",
-            part.alias("part"),
-            F.concat_ws("/", "location", _part_name(part)).alias("path"),
-            (F.col("header") if repeat_header else F.when(part == 0, F.col("header"))).alias("head"),
-        )
-    )
+    large = files.where(F.col("row_count") >= part_rows).select("file_id")
+    if large.isEmpty():
+        parts, lines = files.withColumn("last_part", F.lit(0)), records.withColumn("part", F.lit(0))
+    else:
+        cuts = materialize(_cuts(records, large, part_rows))
+        last_part = F.zeroifnull(F.array_size("cuts"))
+        own_part = F.zeroifnull(F.array_size(F.filter("cuts", lambda cut: cut <= F.col("record_no"))))
+        in_parts = F.sequence(own_part, F.when(is_header() & F.lit(not verbatim), last_part).otherwise(own_part))
+        parts = files.join(cuts, "file_id", "left").withColumn("last_part", last_part)
+        with_cuts = lookup(records, cuts, ["file_id"], spread_by=["record_no"], how="left")
+        lines = with_cuts.withColumn("part", F.explode(in_parts))
+
+    in_one_piece = F.lit(verbatim) & (F.col("last_part") == 0)
+    path = F.when(in_one_piece, F.col("location")).otherwise(part_path())
+    parts = parts.withColumn("part", F.explode(F.sequence(F.lit(0), "last_part"))).withColumn("path", path)
+    lines = lines.withColumnsRenamed({"record_no": "position", "record_text": "text"})
     return files.join(write_text_files(parts, lines, folder), "file_id", "left")
 
 
-def file_id_of_part(path: str) -> Column:
-    """The file that the part at the column ``path`` belongs to; null if it is no part."""
-    return F.regexp_extract(path, r"/part-[0-9]+-file(-?[0-9]+)\.csv\z", 1).try_cast("bigint")
+def part_path() -> Column:
+    """The path of the ``part`` of the file with ``file_id`` whose folder is ``location``."""
+    return F.format_string("%s/part-%010d-file%d.csv", "location", "part", "file_id")
 
 
-def _part_name(part: Column) -> Column:
-    return F.format_string("part-%010d-file%d.csv", part, "file_id")
+def _cuts(records: DataFrame, files: DataFrame, part_rows: int) -> DataFrame:
+    """Per file, the numbers of the records with which its second and later parts begin."""
+    numbers = lookup(records.select("file_id", "record_no"), files, ["file_id"], spread_by=["record_no"])
+    firsts = with_rank(numbers, ["file_id"], ["record_no"], "rank").where(f"rank > 1 AND (rank - 1) % {part_rows} = 0")
+    return firsts.groupBy("file_id").agg(F.collect_list("record_no").alias("cuts"))

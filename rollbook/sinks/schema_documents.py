@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.sinks.text_files import write_text_files
-from rollbook.sinks.versions import Version
 
+DOCUMENT = "schema.json"
 MODE = "NULLABLE"
 TYPE = "STRING"
 
@@ -24,8 +24,8 @@ _CLOSE_DOCUMENT = "  }\n]"
 _LAST_POSITION = 2**63 - 1
 
 
-def write_schema_documents(columns: DataFrame, version: Version) -> DataFrame:
-    """Write ``json/<network_id>/schema.json`` per network, and return the list of those documents.
+def write_schema_documents(columns: DataFrame, folder: str) -> DataFrame:
+    """Plan the writing of ``<network_id>/schema.json`` per network; it happens when the list of them is consumed.
 
     Args:
         columns: ``network_id``, ``ordinal`` from 1 and ``name``. It is read more than once.
@@ -33,16 +33,14 @@ def write_schema_documents(columns: DataFrame, version: Version) -> DataFrame:
     document = F.col("network_id").alias("file_id"), F.lit(0).alias("part")
     networks = columns.where(F.col("ordinal") == 1)
     json_name = F.regexp_extract(F.to_json(F.array("name")), r"(?s)\A\[(.*)\]\z", 1)
-    entry = F.concat(F.when(F.col("ordinal") > 1, _CLOSE_ENTRY).otherwise(""), F.format_string(_OPEN_ENTRY, json_name))
+    before = F.when(F.col("ordinal") > 1, _CLOSE_ENTRY).otherwise("[\n")
+    entry = F.concat(before, F.format_string(_OPEN_ENTRY, json_name))
     lines = columns.select(*document, F.col("ordinal").alias("position"), entry.alias("text")).unionByName(
         networks.select(*document, F.lit(_LAST_POSITION).alias("position"), F.lit(_CLOSE_DOCUMENT).alias("text"))
     )
-    path = F.format_string("%d/schema.json", "file_id")
-    parts = networks.select(*document).withColumns({"path": path, "head": F.lit("[")})
-    folder = f"{version.folder}/json"
-    documents = write_text_files(parts, lines, folder).select(
+    path = F.format_string(f"%d/{DOCUMENT}", "file_id")
+    return write_text_files(networks.select(*document).withColumn("path", path), lines, folder).select(
         F.col("file_id").alias("network_id"),
         F.concat(F.lit(f"{folder}/"), path).alias("path"),
         (F.col("line_count") - 1).alias("column_count"),
     )
-    return version.write(documents, "documents")

@@ -26,6 +26,7 @@ from rollbook.functions.times import in_utc
 from rollbook.operators.files import FileSet, is_header
 from rollbook.operators.lookup import lookup
 from rollbook.settings import Settings
+from rollbook.sinks.catalog import write_manifests
 from rollbook.sinks.csv_parts import write_csv_parts
 from rollbook.sinks.versions import VersionedFolder
 
@@ -34,15 +35,26 @@ _CSV = "csv"
 _ENTRIES = "entries"
 _RECORDS = "records"
 
-# What a job may note about a file, for its own next run.
-_NOTES = {"drop_id": "bigint", "drop_modified_at": "timestamp_ntz", "rename_run_id": "bigint"}
+# What a job may note about a file, for later runs, and what stands there otherwise.
+_NOTES = {
+    "drop_id": "bigint(NULL)",
+    "drop_modified_at": "cast(NULL AS timestamp_ntz)",
+    "rename_run_id": "bigint(NULL)",
+    "replayed_through": "bigint(NULL)",
+    "sound": "true",
+}
 
 
 @dataclass(frozen=True)
 class Store:
-    """The files that jobs have published."""
+    """The files that jobs have published.
+
+    Attributes:
+        catalog: The folder of the :mod:`~rollbook.sinks.catalog`. Once it exists, it is kept up to date.
+    """
 
     folder: VersionedFolder
+    catalog: str | None = None
 
     def entries(self) -> DataFrame | None:
         """One row per standing file, with its ``csv_folder``; ``None`` if nothing was ever published."""
@@ -53,9 +65,12 @@ class Store:
         return log.withColumn("_newest", newest).where(F.col("version") == F.col("_newest")).drop("_newest")
 
     def rename_progress(self) -> DataFrame | None:
-        """Per ``file_id``, ``renamed_through``: the last rename request that was ever applied to it."""
+        """Per ``file_id``, the rename requests it has had: all up to ``renamed_through``, and those ``renamed_by``."""
         log = self.folder.history(_ENTRIES)
-        return None if log is None else log.groupBy("file_id").agg(F.max("rename_run_id").alias("renamed_through"))
+        if log is None:
+            return None
+        singly = F.sort_array(F.collect_set("rename_run_id")).alias("renamed_by")
+        return log.groupBy("file_id").agg(F.max("replayed_through").alias("renamed_through"), singly)
 
     def read(self, entries: DataFrame) -> FileSet:
         """The files of some of the :meth:`entries`. Only the versions that hold them are scanned."""
@@ -99,22 +114,33 @@ class Store:
             in_wave = due.where(F.pmod(F.xxhash64(*PATH), F.lit(waves)) == wave)
             if not in_wave.isEmpty() or not self.folder.versions():
                 self._commit(in_wave, render)
+        self._update_catalog(files)
         return self.read(self.entries().join(files, identity, "left_semi"))
 
     def adopt(self, imported: FileSet) -> None:
         """Write out, verbatim, those of the imported files that no job has replaced or moved."""
         log = self.folder.history(_ENTRIES)
-        listing = imported.listing if log is None else _never_replaced(imported.listing, log)
-        counts = imported.records.groupBy("file_id").agg(F.count_if(~is_header()).alias("row_count"))
-        files = storage.materialize(
-            listing.join(counts, "file_id", "left").fillna(0, ["row_count"]).withColumn("origin", F.lit("import"))
-        )
+        new = imported if log is None else imported.listed(_never_replaced(imported.listing, log))
+        files = _verbatim(new, F.lit("import"))
         if log is None or not files.isEmpty():
             self._commit(files, imported.records_of)
+        self._update_catalog(imported.listing)
+
+    def take_over(self, foreign: FileSet) -> None:
+        """Publish, verbatim and each only once, files that have ids of their own and were written elsewhere."""
+        files = _verbatim(foreign, F.format_string("copy of file %d", "file_id"))
+        log = self.folder.history(_ENTRIES)
+        new = files if log is None else files.join(log, [*PATH, "origin"], "left_anti")
+        due = storage.materialize(new.withColumns({"source_id": F.col("file_id"), "file_id": new_file_id()}))
+
+        def render(copies: DataFrame) -> DataFrame:
+            records = foreign.records.withColumnRenamed("file_id", "source_id")
+            ids = copies.select("source_id", "file_id")
+            return lookup(records, ids, ["source_id"], spread_by=["record_no"]).select(*foreign.records.columns)
 
-    def csv_roots(self, entries: DataFrame) -> list[str]:
-        """The folders that the CSV files of ``entries`` lie below, one per version."""
-        return [f"{self.folder.root}/{version}/{_CSV}" for version in _versions_of(entries)]
+        if not due.isEmpty():
+            self._commit(due, render)
+        self._update_catalog(files)
 
     def unused_folders(self) -> list[str]:
         """Version folders that hold no standing file. The caller may delete their ``csv`` and ``records``."""
@@ -123,14 +149,19 @@ class Store:
         names = storage.child_names(self.folder.spark, self.folder.root)
         return [f"{self.folder.root}/{name}" for name in names if name not in used and not name.startswith("_")]
 
+    def _update_catalog(self, files: DataFrame) -> None:
+        """Also called when nothing was written, which makes up for a stop just after a commit."""
+        if self.catalog and storage.exists(self.folder.spark, self.catalog):
+            write_manifests(storage.materialize(self.entries().join(files, "network_id", "left_semi")), self.catalog)
+
     def _commit(self, files: DataFrame, render: Callable[[DataFrame], DataFrame]) -> FileSet:
-        notes = [name if name in files.columns else F.lit(None).cast(kind).alias(name) for name, kind in _NOTES.items()]
+        notes = [name if name in files.columns else F.expr(usual).alias(name) for name, usual in _NOTES.items()]
         location = F.concat_ws("/", F.col("network_id").cast("string"), safe_path("object_path"))
         described = files.select("file_id", *PATH, "origin", "row_count", *notes, location.alias("location"))
-        with self.folder.new_version() as version:
+        with self.folder.new_version(logs=[_ENTRIES]) as version:
             records = version.write(render(files).withColumn("version", F.lit(version.name)), _RECORDS).drop("version")
             csv_root = f"{version.folder}/{_CSV}"
-            entries = write_csv_parts(described, records, csv_root, repeat_header=True).withColumns(
+            entries = write_csv_parts(described, records, csv_root).withColumns(
                 {
                     "row_count": _checked_row_count(),
                     "version": F.lit(version.name),
@@ -155,6 +186,14 @@ def as_rows(files: FileSet, *columns: str) -> DataFrame:
     return rows.select(*columns, is_header().alias("is_header"), "record_text")
 
 
+def _verbatim(files: FileSet, origin: Column) -> DataFrame:
+    """What the store must know of files that it copies as they are, blank records included."""
+    listing = files.listing if "sound" in files.listing.columns else files.profile()
+    counts = files.records.groupBy("file_id").agg(F.count_if(~is_header()).alias("row_count"))
+    described = listing.select("file_id", *PATH, "sound", origin.alias("origin"))
+    return storage.materialize(described.join(counts, "file_id", "left").fillna(0, ["row_count"]))
+
+
 def _never_replaced(imported: DataFrame, log: DataFrame) -> DataFrame:
     return imported.join(log, "file_id", "left_anti").join(log, PATH, "left_anti")
 

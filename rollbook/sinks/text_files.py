@@ -2,22 +2,24 @@
 
 Spark's partitioned writer invents the file names, and commits by moving every folder in turn from
 a single process, which takes longer than the writing once there are thousands. Here Spark shuffles
-and sorts the lines, and each task streams its share straight to storage.
+and sorts the lines, and each task hands slices of its Arrow buffers straight to storage.
 
-A file is written under a hidden name and then moved into place, and its content depends only on
-the input. A task that is lost, retried or run twice therefore leaves the same files.
+A file appears whole or not at all, and its content depends only on the input. A task that is lost,
+retried or run twice therefore leaves the same files.
 """
 
 from __future__ import annotations
 
+import os
 import posixpath
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -25,65 +27,100 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from rollbook.functions.times import epoch_micros
 from rollbook.storage import arrow_uri, create_folder
 
 # The task code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BUFFER_BYTES = 1 << 20
-_RECEIPT = pa.schema([("file_id", pa.int64()), ("line_count", pa.int64()), ("size_bytes", pa.int64())])
+# On these a put is atomic, while a move is a copy.
+_OBJECT_STORES = {"s3", "gcs"}
+_RECEIPT = pa.schema((name, pa.int64()) for name in ("file_id", "part", "line_count", "size_bytes"))
 
 
 def write_text_files(parts: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
     """Plan the writing of one file per row of ``parts``; it happens when the result is consumed.
 
     Args:
-        parts: ``file_id``, ``part``, the ``path`` below ``folder``, and ``head``, a first line or null.
+        parts: ``file_id``, ``part`` and the ``path`` below ``folder``. A ``modified_at`` is given to the
+            file where storage allows that.
         lines: ``file_id``, ``part``, ``position`` and ``text``. Every line's part must be in ``parts``.
 
     Returns:
-        Per ``file_id``: ``line_count``, heads not counted, and ``size_bytes`` as storage reports it.
+        Per ``file_id``: ``line_count``, the lines with a position above 0, ``size_bytes``, and the
+        ``part_sizes`` in order.
     """
-    openings = parts.select("file_id", "part", "path", F.col("head").alias("text"))
+    modified = epoch_micros("modified_at") if "modified_at" in parts.columns else F.lit(None).cast("bigint")
+    openings = parts.select("file_id", "part", "path", modified.alias("modified"))
+    line = F.coalesce(F.concat("text", F.lit("\n")), F.lit("")).cast("binary").alias("line")
     ordered = (
         openings.unionByName(lines.select("file_id", "part", "position", "text"), allowMissingColumns=True)
         .repartition("file_id", "part")
         .sortWithinPartitions("file_id", "part", F.asc_nulls_first("position"))
-        .select("file_id", "part", "path", F.concat("text", F.lit("\n")).cast("binary").alias("line"))
+        .select(*openings.columns, (F.zeroifnull("position") > 0).alias("counted"), line)
     )
     create_folder(parts.sparkSession, folder)
-    uri = arrow_uri(parts.sparkSession, folder)
-    receipts = ordered.mapInArrow(partial(_write_partition, uri), from_arrow_schema(_RECEIPT))
+    write = partial(_write_partition, arrow_uri(parts.sparkSession, folder))
+    receipts = ordered.mapInArrow(write, from_arrow_schema(_RECEIPT))
     return receipts.groupBy("file_id").agg(
-        F.sum("line_count").alias("line_count"), F.sum("size_bytes").alias("size_bytes")
+        F.sum("line_count").alias("line_count"),
+        F.sum("size_bytes").alias("size_bytes"),
+        F.sort_array(F.collect_list(F.struct("part", "size_bytes")))["size_bytes"].alias("part_sizes"),
     )
 
 
 def _write_partition(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, folder = FileSystem.from_uri(uri)
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
     receipts = []
-    for (file_id, part), group in groupby(rows, key=itemgetter(0, 1)):
-        _, _, path, head = next(group)
-        if path is None:
+    for (file_id, part), runs in groupby(chain.from_iterable(map(_runs, batches)), itemgetter("file_id", "part")):
+        opening = next(runs)
+        if opening["path"] is None:
             raise ValueError(f"part {part} of file {file_id} has lines but no path")
-        line_count, size = _write_file(file_system, f"{folder}/{path}", head or b"", map(itemgetter(3), group))
-        receipts.append({"file_id": file_id, "line_count": line_count, "size_bytes": size})
+        path, receipt = f"{folder}/{opening['path']}", {"file_id": file_id, "part": part, "line_count": 0}
+        receipt["size_bytes"] = _write_file(file_system, path, _contents(chain([opening], runs), receipt))
+        if opening["modified"] is not None and file_system.type_name == "local":
+            os.utime(path, ns=(opening["modified"] * 1000,) * 2)
+        receipts.append(receipt)
     yield pa.RecordBatch.from_pylist(receipts, _RECEIPT)
 
 
-def _write_file(file_system: FileSystem, path: str, head: bytes, lines: Iterable[bytes]) -> tuple[int, int]:
+def _runs(batch: pa.RecordBatch) -> Iterator[dict]:
+    """For each stretch of a batch that goes to one part: its first row, its ``line_count`` and its ``content``."""
+    file_ids, parts = batch["file_id"].to_numpy(), batch["part"].to_numpy()
+    changes = (file_ids[1:] != file_ids[:-1]) | (parts[1:] != parts[:-1])
+    bounds = np.flatnonzero(np.concatenate([[True], changes, [True]]))
+    lines = batch["line"].cast(pa.large_binary())
+    _, offsets, data = lines.buffers()
+    places = np.frombuffer(offsets, np.int64)[lines.offset + bounds]
+    line_counts = np.add.reduceat(batch["counted"].to_numpy(zero_copy_only=False), bounds[:-1], dtype=np.int64)
+    firsts = batch.drop_columns(["counted", "line"]).take(bounds[:-1]).to_pylist()
+    for first, line_count, (start, end) in zip(firsts, line_counts, pairwise(places)):
+        yield first | {"line_count": line_count, "content": data[start:end]}
+
+
+def _contents(runs: Iterable[dict], receipt: dict) -> Iterator[pa.Buffer]:
+    for run in runs:
+        receipt["line_count"] += run["line_count"]
+        yield run["content"]
+
+
+def _write_file(file_system: FileSystem, path: str, contents: Iterator[pa.Buffer]) -> int:
+    """Write under a hidden name and move into place, unless the whole content is at hand for a single put."""
+    at_hand = list(islice(contents, 2))
+    if len(at_hand) == 1 and file_system.type_name in _OBJECT_STORES:
+        return _put(file_system, path, at_hand)
     parent = posixpath.dirname(path)
-    unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
     file_system.create_dir(parent)
-    line_count = 0
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as output:
-        size = output.write(head)
-        for line in lines:
-            size += output.write(line)
-            line_count += 1
-    stored = file_system.get_file_info(unfinished).size
-    if stored != size:
-        raise OSError(f"storage holds {stored} of the {size} bytes written for {path}")
+    unfinished = f"{parent}/.{uuid.uuid4().hex}.unfinished"
+    size = _put(file_system, unfinished, chain(at_hand, contents))
     file_system.move(unfinished, path)
-    return line_count, size
+    return size
+
+
+def _put(file_system: FileSystem, path: str, contents: Iterable[pa.Buffer]) -> int:
+    with file_system.open_output_stream(path, compression=None) as output:
+        size = sum(map(output.write, contents))
+    stored = file_system.get_file_info(path).size
+    if stored != size:
+        raise OSError(f"storage holds {stored} of the {size} bytes written to {path}")
+    return size

@@ -7,6 +7,10 @@ then creates one empty marker file. Readers see only marked versions::
     <root>/00000007-3fa4c1d2e9b0/<dataset>/part-....parquet
     <root>/_committed/00000007-3fa4c1d2e9b0
 
+A dataset that is appended to would take ever longer to read. So every eighth version also holds the
+last eight's rows of such a *log* as one, every 64th those of the last 64, and so on. The folders to
+read, and the times that a row is written, then grow only with the logarithm of the versions.
+
 Nothing is ever deleted. One job at a time may write to a folder.
 """
 
@@ -22,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook import storage
 
 ROWS = "rows"
+_FOLDED = "folded"
+_FOLD_VERSIONS = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -54,12 +60,17 @@ class VersionedFolder:
         return storage.child_names(self.spark, f"{self.root}/_committed")
 
     @contextmanager
-    def new_version(self) -> Iterator[Version]:
-        """Open a version, and commit it if the block ends without an error."""
+    def new_version(self, logs: Sequence[str] = ()) -> Iterator[Version]:
+        """Open a version, and commit it if the block ends without an error. The datasets ``logs`` are folded."""
         earlier = self.versions()
         number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
         name = f"{number:08d}-{uuid.uuid4().hex[:12]}"
-        yield Version(name, f"{self.root}/{name}")
+        version = Version(name, f"{self.root}/{name}")
+        yield version
+        span = _span(len(earlier) + 1)
+        for log in logs if span > 1 else ():
+            folders = self._log_folders(log, earlier, since=len(earlier) + 1 - span)
+            version.write(self.spark.read.parquet(f"{version.folder}/{log}", *folders), f"{_FOLDED}/{log}")
         if self.versions()[-1:] != earlier[-1:]:
             raise ConcurrentWriteError(f"{self.root} changed while version {name} was being written")
         storage.create_marker(self.spark, f"{self.root}/_committed/{name}")
@@ -75,7 +86,8 @@ class VersionedFolder:
         if earlier is not None:
             frame = frame.join(earlier, key, "left_anti")
         if earlier is None or not frame.isEmpty():
-            self.commit(frame)
+            with self.new_version(logs=[ROWS]) as version:
+                version.write(frame)
 
     def latest(self, dataset: str = ROWS) -> DataFrame | None:
         """A dataset as the newest version has it; ``None`` before the first commit."""
@@ -83,10 +95,26 @@ class VersionedFolder:
 
     def history(self, dataset: str = ROWS) -> DataFrame | None:
         """A dataset's rows from all versions; ``None`` before the first commit."""
-        return self.read(dataset, self.versions())
+        folders = self._log_folders(dataset, self.versions())
+        return self.spark.read.parquet(*folders) if folders else None
 
     def read(self, dataset: str, versions: Sequence[str]) -> DataFrame | None:
         """A dataset's rows from the given versions; ``None`` if none is given."""
         if not versions:
             return None
         return self.spark.read.parquet(*(f"{self.root}/{version}/{dataset}" for version in versions))
+
+    def _log_folders(self, dataset: str, versions: Sequence[str], since: int = 0) -> list[str]:
+        """The fewest folders that hold a dataset's rows from all but the first ``since`` of the versions."""
+        folders, count = [], len(versions)
+        while count > since:
+            folder = f"{self.root}/{versions[count - 1]}"
+            is_folded = _span(count) > 1 and dataset in storage.child_names(self.spark, f"{folder}/{_FOLDED}")
+            folders.append(f"{folder}/{_FOLDED}/{dataset}" if is_folded else f"{folder}/{dataset}")
+            count -= _span(count) if is_folded else 1
+        return folders
+
+
+def _span(count: int) -> int:
+    """How many versions the one at this place, from 1, folds: the greatest power of the base that divides it."""
+    return 1 if count % _FOLD_VERSIONS else _FOLD_VERSIONS * _span(count // _FOLD_VERSIONS)

@@ -5,120 +5,130 @@ The folder holds one sub-folder per network, named by its id::
     landing/17/<report>.csv               published/17/applications/raw_data_2027.csv
     landing/17/archive/<report>.csv       published/17/applications_historical/raw_data_2025.csv
 
-Files are UTF-8, and a record ends with LF or CRLF outside quotes. Spark passes over empty files
-and those whose name starts with ``.`` or ``_``.
+Spark's file sources pass over empty files and names that start with ``.`` or ``_``, and replace bytes
+that are not UTF-8. So tasks list and read the files through PyArrow. Files of all sizes are read the
+same way, in splits; only a row per split is shuffled, never a record.
 """
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollbook import storage
 from rollbook.functions.times import in_utc
 from rollbook.operators.files import FileSet
-from rollbook.operators.lookup import lookup
 from rollbook.operators.ordered import Ordered, greatest, total
+from rollbook.settings import Settings
+from rollbook.sources.csv_splits import RECORD_TOO_LONG, SURVEY, read_records, survey
+from rollbook.storage import arrow_uri, materialize
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# The task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The text between a field's quotes, and text in which every field that opens a quote closes it.
-_INSIDE = r'(?:[^"]+|"")*+'
-_BALANCED = rf'(?:[^"\n]+|(?<=[^,\n])"|"{_INSIDE}")*+'
+_SPLITS_PER_TASK, _FILES_PER_TASK = 4, 1_000
+_ENTRY = pa.schema({"location": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64()})
 
 
-def read_csv_folder(spark: SparkSession, *folders: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> FileSet:
-    """All files below a folder, or below several equally deep ones.
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below ``folder``, whatever its name or size, materialized.
 
-    They are listed with ``network_id``, ``path``, ``modified_at`` and ``size_bytes``, and a file keeps
-    its ``file_id`` until it is changed or moved. Files of up to ``whole_file_bytes`` are cut into
-    records by the task that reads them. Larger ones are read in splits, even if their fields hold
-    line breaks.
+    Returns:
+        ``file_id``, which a file keeps until it is changed or moved; its ``location`` below ``folder``,
+        made up of ``network_id``, null if that is no number, and ``path``; ``modified_at``; ``size_bytes``.
     """
-    roots = list(folders)
-    below_root = _path_below(storage.full_uri(spark, roots[0]))
-    size, modified = F.col("_metadata.file_size"), F.col("_metadata.file_modification_time")
-    file_id = F.xxhash64("_metadata.file_path", modified, size).alias("file_id")
-    files = _reader(spark).format("binaryFile").load(roots)
-    described = files.select(
-        file_id,
-        F.regexp_substr(below_root, F.lit(r"\A[0-9]+(?=/)")).try_cast("bigint").alias("network_id"),
-        F.regexp_replace(below_root, r"\A[^/]*/", "").alias("path"),
-        in_utc(modified).alias("modified_at"),
-        size.alias("size_bytes"),
+    entries = spark.createDataFrame([("", None, None)], from_arrow_schema(_ENTRY))
+    for recursive in (False, True):
+        expand = partial(_list_entries, arrow_uri(spark, folder), recursive)
+        entries = entries.repartition(spark.sparkContext.defaultParallelism if recursive else 1)
+        entries = entries.mapInArrow(expand, entries.schema)
+    return materialize(
+        entries.where(F.col("size_bytes").isNotNull()).select(
+            F.xxhash64(F.lit(folder), "location", "modified", "size_bytes").alias("file_id"),
+            "location",
+            F.regexp_substr("location", F.lit(r"\A-?[0-9]+(?=/)")).try_cast("bigint").alias("network_id"),
+            F.regexp_replace("location", r"\A[^/]*/", "").alias("path"),
+            in_utc(F.timestamp_micros("modified")).alias("modified_at"),
+            "size_bytes",
+        )
     )
-    listing = storage.materialize(described.dropna())
-
-    small = files.where(size <= whole_file_bytes).select(file_id, F.col("content").cast("string").alias("value"))
-    records = _records_of_whole_files(small)
-    if not listing.where(F.col("size_bytes") > whole_file_bytes).isEmpty():
-        large = _reader(spark).text(roots, lineSep="\n").where(size > whole_file_bytes)
-        place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("place")
-        records = records.unionByName(_records_of_lines(large.select(file_id, *place, "value")))
-    return FileSet(listing, records.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", "")))
-
-
-def _reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("recursiveFileLookup", True)
-
-
-def _path_below(root_uri: str) -> Column:
-    """The scanned file's path below the root, no longer URI-encoded."""
-    depth = len([segment for segment in urlparse(root_uri).path.split("/") if segment])
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{{depth}}}", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _records_of_whole_files(files: DataFrame) -> DataFrame:
-    # A quote that never closes ends with its line, which leaves one malformed record.
-    record = rf"\G(?!\z)({_BALANCED}[^\n]*)\n?"
-    records = F.regexp_extract_all(F.regexp_replace("value", r"\A\x{FEFF}", ""), F.lit(record), 1)
-    numbered = files.select("file_id", F.posexplode(records).alias("record_no", "record_text"))
-    return numbered.withColumn("record_no", F.col("record_no").cast("bigint"))
+def read_csv_files(listing: DataFrame, folder: str) -> FileSet:
+    """Cut the listed files into records, which are numbered without gaps; blank ones after the first are left out.
 
+    The listing gains ``problem``: null, or why the file has no records. That is ``not_utf8``,
+    ``record_too_long``, or ``missing`` or ``changed`` if storage no longer has the file as it is listed.
 
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join the lines that a quoted field spans. A record's number is that of its first line."""
-    marked = storage.materialize(_with_record_numbers(lines))
-    record = ["file_id", "record_no"]
-    spans = F.col("starts_inside") | F.col("ends_inside")
-    ended = marked.where(F.col("starts_inside") & ~F.col("ends_inside")).select(*record, F.lit(True).alias("ended"))
-    pieces = lookup(marked.where(spans), ended, record, spread_by=["line_no"], how="left")
-
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    joined = pieces.where("ended").groupBy(*record).agg(F.array_join(in_order, "\n").alias("record_text"))
-    alone = marked.where(~spans).unionByName(pieces.where(F.col("ended").isNull()).drop("ended"))
-    return joined.unionByName(alone.selectExpr("file_id", "line_no AS record_no", "value AS record_text"))
-
-
-def _with_record_numbers(lines: DataFrame) -> DataFrame:
-    """Work out which lines start inside quotes, without reading any file from its beginning.
-
-    A line is judged for both cases. It then keeps the state, flips it, or ends in the same state
-    whatever came before. A line's state follows from the last line of the third kind and the number
-    of flips since, and both are running totals.
+    Args:
+        listing: ``file_id``, ``location`` below ``folder`` and ``size_bytes``. It is read more than once.
     """
-    text = F.col("value")
-    judged = lines.withColumns(
-        {"opens": ~text.rlike(rf"\A{_BALANCED}\z"), "stays_open": ~text.rlike(rf'\A{_INSIDE}"{_BALANCED}\z')}
-    )
-    opens, stays_open = F.col("opens"), F.col("stays_open")
-    anchor = F.struct("line_no", (F.col("flips") + opens.cast("int")).alias("parity"))
-    inside = (F.col("flips") + F.zeroifnull("anchor.parity")) % 2 == 1
+    spark, settings = listing.sparkSession, Settings.of(listing.sparkSession)
+    uri, size = arrow_uri(spark, folder), F.col("size_bytes")
+    (load,) = listing.agg(F.sum(size / (settings.split_bytes * _SPLITS_PER_TASK) + 1 / _FILES_PER_TASK)).first()
+    tasks = max(int(load or 0), spark.sparkContext.defaultParallelism)
+
+    start = F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(settings.split_bytes))).alias("start")
+    splits = listing.select("file_id", "location", "size_bytes", start)
+    splits = splits.withColumn("end", F.least(F.col("start") + settings.split_bytes, size)).repartition(tasks)
+    surveyed = splits.mapInArrow(partial(survey, uri, settings.longest_record_bytes), from_arrow_schema(SURVEY))
+    ranges = materialize(_record_ranges(materialize(surveyed), settings.longest_record_bytes))
+
+    problems = ranges.where(F.col("problem").isNotNull()).groupBy("file_id").agg(F.min("problem").alias("problem"))
+    readable = ranges.where("records > 0").join(problems, "file_id", "left_anti").repartition(tasks)
+    records = readable.mapInArrow(partial(read_records, uri), "file_id bigint, record_no bigint, record_text string")
+    return FileSet(listing.join(problems, "file_id", "left"), records)
+
+
+def _list_entries(uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the files, and replace each folder, which has no size, by what is in it."""
+    file_system, root = FileSystem.from_uri(uri)
+    prefix = f"{root.rstrip('/')}/"
+    for batch in batches:
+        yield batch.filter(batch["size_bytes"].is_valid())
+        for folder in batch["location"].filter(batch["size_bytes"].is_null()).to_pylist():
+            found = file_system.get_file_info(FileSelector(prefix + folder, allow_not_found=True, recursive=recursive))
+            rows = [
+                {
+                    "location": each.path.removeprefix(prefix),
+                    "size_bytes": each.size,
+                    "modified": (each.mtime_ns or 0) // 1000,
+                }
+                for each in found
+                if each.type in (FileType.File, FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def _record_ranges(surveyed: DataFrame, longest_record: int) -> DataFrame:
+    """Per split, the bytes of the records that end in it, and the number of the first.
+
+    A split keeps the state of being inside quotes, flips it, or sets it. So a split's state follows
+    from the last split of the third kind and the number of flips since, and both are running totals.
+    """
+    opens, stays_open = F.col("outside.ends_inside"), F.col("inside.ends_inside")
+    anchor = F.struct("start", (F.col("flips") + opens.cast("int")).alias("parity"))
+    starts_inside = (F.col("flips") + F.zeroifnull("anchor.parity")) % 2 == 1
+    case = F.when(starts_inside, F.col("inside")).otherwise(F.col("outside"))
+    longest = F.greatest(case["first_end"] - F.zeroifnull("resumes"), case["longest"])
     return (
-        Ordered.by(judged, ["file_id"], ["split", "place"])
-        .before(line_no=total(F.lit(1)), flips=total((opens & ~stays_open).cast("int")))
+        Ordered.by(surveyed, ["file_id"], ["start"])
+        .before(flips=total((opens & ~stays_open).cast("int")))
         .before(anchor=greatest(F.when(opens == stays_open, anchor)))
-        .before(last_start=greatest(F.when(~inside, F.col("line_no"))))
+        .before(first_no=total(case["records"]), resumes=greatest(case["last_end"]))
         .rows()
         .select(
-            "file_id",
-            "line_no",
-            "value",
-            F.when(inside, F.col("last_start")).otherwise(F.col("line_no")).alias("record_no"),
-            inside.alias("starts_inside"),
-            F.when(inside, stays_open).otherwise(opens).alias("ends_inside"),
+            *("file_id", "location", "size_bytes", "first_no"),
+            F.zeroifnull("resumes").alias("start"),
+            case["last_end"].alias("end"),
+            case["records"].alias("records"),
+            F.coalesce("problem", F.when(longest > longest_record, RECORD_TOO_LONG)).alias("problem"),
         )
     )

@@ -1,32 +1,80 @@
-"""Read a network's published CSV files the way a warehouse's external table does."""
+"""Read the published years as a warehouse does: through the :mod:`~rollbook.sinks.catalog` and the CSV files alone."""
 
 from __future__ import annotations
 
-import json
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from rollbook.sinks.store import Store
+from rollbook.functions.paths import path_year
+from rollbook.operators.files import FileSet
+from rollbook.operators.rewrite import picks_by_name, rewrite_rows
+from rollbook.plans.alignment import with_targets
+from rollbook.sinks.catalog import MANIFEST, MANIFEST_LINE, location_in
+from rollbook.sinks.schema_documents import DOCUMENT
+from rollbook.sources.csv_folder import read_csv_files
+from rollbook.storage import materialize, materialize_step
+from rollbook.workspace import Workspace
 
 
-def read_schema_document(spark: SparkSession, path: str) -> StructType:
-    """The all-string schema that a ``schema.json`` describes."""
-    (document,) = spark.read.text(path, wholetext=True).first()
-    return StructType([StructField(entry["name"], StringType()) for entry in json.loads(document)])
+def read_schemas(workspace: Workspace) -> DataFrame:
+    """``network_id`` and ``target``, the column names in its ``schema.json``, materialized."""
+    documents = _reader(workspace, DOCUMENT).text(_address(workspace), wholetext=True)
+    network_id = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("bigint").alias("network_id")
+    names = F.from_json("value", "array<struct<name: string>>")["name"]
+    return materialize(documents.select(network_id, names.alias("target")))
 
 
-def read_external_table(store: Store, network_id: int, schema: StructType) -> DataFrame:
-    """All the years that jobs have published for one network, as one table of text columns.
+def read_catalog(workspace: Workspace, schemas: DataFrame) -> DataFrame:
+    """The data records of the networks in ``schemas``, each in written form under its network's ``target``.
 
-    Fields bind by position, so each file's header is checked against ``schema``, and one that has
-    not been aligned fails the read instead of showing its values under the wrong names. Names that
-    differ only in case need ``spark.sql.caseSensitive``.
+    Values are matched by name, so a year that was published in another layout since the schema was
+    written is never shown under the wrong names. A listed part that cannot be read is an error.
+
+    Returns:
+        ``network_id``, ``object_path``, ``path_year``, ``record_text``, and the other columns of ``schemas``.
+    """
+    parts = _listed_parts(workspace)
+    described = ["object_path", *schemas.drop("target").columns]
+    recipes = with_targets(parts.headers(), schemas).where(F.col("target").isNotNull()).select(
+        "file_id",
+        *described,
+        F.size("names").alias("width"),
+        picks_by_name("names", "target").alias("picks"),
+        F.lit("").alias("stamp"),
+    )
+    rows = rewrite_rows(parts, recipes, workspace.tokens)
+    return rows.select(*described, path_year().alias("path_year"), "record_text")
+
+
+def read_external_table(workspace: Workspace) -> DataFrame:
+    """All years of the workspace's one network, with a text column per entry of its ``schema.json``.
+
+    Names that differ only in case need ``spark.sql.caseSensitive``.
     """
-    entries = store.entries()
-    files = [] if entries is None else entries.where(F.col("network_id") == network_id).select("csv_folder").collect()
-    if not files:
-        raise FileNotFoundError(f"nothing was published for network {network_id} in {store.folder.root}")
-    reader = store.folder.spark.read.options(header=True, enforceSchema=False, multiLine=True, escape='"', lineSep="\n")
-    return reader.csv([file.csv_folder for file in files], schema)
+    if workspace.network_id is None:
+        raise ValueError("every network has columns of its own, so name one")
+    (schema,) = read_schemas(workspace).collect()
+    parts = _listed_parts(workspace)
+    columns = {name: name for name in schema.target}
+    table = parts.select(parts.headers().select("file_id", "names"), columns, workspace.tokens)
+    return table.drop("file_id", "record_no")
+
+
+def _address(workspace: Workspace) -> str:
+    return workspace.catalog if workspace.network_id is None else f"{workspace.catalog}/{workspace.network_id}"
+
+
+def _reader(workspace: Workspace, name: str) -> DataFrameReader:
+    return workspace.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name)
+
+
+def _listed_parts(workspace: Workspace) -> FileSet:
+    root = workspace.store.folder.root
+    listed = _reader(workspace, MANIFEST).json(_address(workspace), MANIFEST_LINE, mode="FAILFAST")
+    located = materialize(listed.select("*", location_in(root), F.xxhash64("path").alias("file_id")))
+    parts = read_csv_files(located, root)
+    if lost := parts.listing.where(F.col("problem").isNotNull()).first():
+        raise OSError(f"{lost.path} is in the catalog but cannot be read: {lost.problem}")
+    return replace(parts, records=materialize_step(parts.records))

@@ -1,5 +1,5 @@
 -- The terms that the SQL twins are written in. DuckDB evaluates only those that a twin uses.
--- Landing and stored files are parsed alike and told apart by `area`.
+-- Landing, stored and republished files are parsed alike and told apart by `area`.
 WITH
 tokens AS (SELECT list_append(coalesce(list(token), []), '') AS spellings FROM null_tokens),
 contract AS (
@@ -15,6 +15,8 @@ records AS (
         SELECT 'landing' AS area, drop_id AS id, record_no, record_text FROM landing_records
         UNION ALL
         SELECT 'stored', file_id, record_no, record_text FROM stored_records
+        UNION ALL
+        SELECT 'republished', file_id, record_no, record_text FROM republished_records
     )
 ),
 -- `fields` is null for a record that breaks the quoting rules.
@@ -125,6 +127,14 @@ answers AS (
     WHERE arrived_at > started_at AND arrived_at <= started_at + INTERVAL 1770 SECOND
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY arrived_at, drop_id DESC) = 1
 ),
+-- Per run, the newest report to have arrived half a minute after the look that found the first.
+picks AS (
+    SELECT run_id, d.drop_id
+    FROM job_runs JOIN answers a USING (run_id) JOIN report_drops d USING (network_id)
+    WHERE d.arrived_at > started_at AND epoch_us(d.arrived_at) - epoch_us(started_at)
+        <= (ceil((epoch_us(a.arrived_at) - epoch_us(started_at)) / 30e6) + 1) * 30e6
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY modified_at DESC, d.drop_id DESC) = 1
+),
 exports AS (
     SELECT *, row_number() OVER years AS export_no, lead(exported_at) OVER years AS next_exported_at
     FROM (SELECT DISTINCT network_id, school_year, exported_at FROM report_rows)

@@ -13,6 +13,8 @@ SCHEMAS = {
     "landing_records": "drop_id bigint, record_no bigint, record_text string",
     "stored_files": "file_id bigint, network_id bigint, object_path string, updated_at timestamp_ntz",
     "stored_records": "file_id bigint, record_no bigint, record_text string",
+    "republished_files": "file_id bigint, network_id bigint, object_path string, updated_at timestamp_ntz",
+    "republished_records": "file_id bigint, record_no bigint, record_text string",
     "job_runs": (
         "run_id bigint, network_id bigint, started_at timestamp_ntz, school_year string,"
         " warehouse_refresh boolean, align_history boolean, tracker_refresh boolean, generate_schema boolean"

@@ -66,6 +66,12 @@ def materialize_step(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at ``location``."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly in ``folder``; none if it does not exist."""
     file_system, path = _resolve(spark, folder)
@@ -80,12 +86,6 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def full_uri(spark: SparkSession, location: str) -> str:
-    """``location`` as a URI with the scheme and host that Spark would use for it."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toASCIIString()
-
-
 def create_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = _resolve(spark, location)

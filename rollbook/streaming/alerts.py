@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.drift import contract_drift
+from rollbook.operators.lookup import prune
+from rollbook.sinks.keyed_table import KeyedTable
+from rollbook.storage import materialize
 from rollbook.streaming.follow import arriving_reports, follow
 from rollbook.workspace import Workspace
 
@@ -20,12 +23,12 @@ def stream_drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
     The list of checked reports is committed together with the alerts, so none is counted twice.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    table = workspace.output("drift_alerts")
+    table = KeyedTable(workspace.output("drift_alerts"), _ALERT)
 
     def raise_alerts(arrivals: DataFrame) -> None:
-        stored = table.latest()
+        stored = table.read(concerning=arrivals)
         if stored is not None:
-            arrivals = arrivals.join(table.history(_CHECKED), "file_id", "left_anti")
+            arrivals = arrivals.join(prune(table.folder.history(_CHECKED), arrivals, "file_id"), "file_id", "left_anti")
         alerts = contract_drift(workspace.landing().only(arrivals).headers(), workspace.contract).select(
             *_ALERT,
             F.col("file_id").alias("first_drop_id"),
@@ -33,13 +36,14 @@ def stream_drift_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
             F.col("arrived_at").alias("last_arrived_at"),
             F.lit(1).alias("drop_count"),
         )
-        with table.new_version() as version:
-            version.write(_combined(alerts if stored is None else alerts.unionByName(stored)))
-            version.write(arrivals.select("file_id"), _CHECKED)
+        if stored is not None:
+            alerts = materialize(alerts)
+            alerts = alerts.unionByName(stored.join(alerts, _ALERT, "left_semi"))
+        table.upsert(_combined(alerts), append={_CHECKED: arrivals.select("file_id")})
 
     stream = arriving_reports(workspace).select("file_id", "network_id", "arrived_at")
     follow(workspace, "drift_alerts", stream, raise_alerts)
-    return table.latest()
+    return table.read()
 
 
 def _combined(alerts: DataFrame) -> DataFrame:

@@ -7,12 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.lookup import prune
 from rollbook.operators.ordered import as_of, least
 from rollbook.plans.runs import ingesting_runs
 from rollbook.settings import ARCHIVE_DAYS
-from rollbook.streaming.follow import arriving_files, follow
+from rollbook.sinks.keyed_table import KeyedTable
+from rollbook.storage import materialize
+from rollbook.streaming.follow import arriving_files, follow, requested_runs
 from rollbook.workspace import Workspace
 
+_FILE = ["file_id", "network_id", "modified_at", "arrived_at"]
 _STEPS = ["archived_run_id", "expired_run_id"]
 
 
@@ -23,24 +27,28 @@ def stream_archive_consumed(
 
     Every ingesting run first archives the files of its network that have arrived, and then expires
     the archived ones that are older than ``archive_days``. Once a file has the run that archived
-    it, or the one that expired it, that never changes.
+    it, or the one that expired it, that never changes. New files and new runs both drive the stream, and
+    a batch reads the state of their networks only.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    table = workspace.output("file_lifecycle")
+    table = KeyedTable(workspace.output("file_lifecycle"), ["file_id"])
     archived, expired = (F.col(step).isNotNull() for step in _STEPS)
     state = F.when(expired, "expired").when(archived, "archived").otherwise("landing")
 
-    def advance(arrivals: DataFrame) -> None:
-        files = arrivals.withColumns(dict.fromkeys(_STEPS, F.lit(None).cast("bigint")))
-        stored = table.latest()
+    def advance(news: DataFrame) -> None:
+        files = news.where(F.col("file_id").isNotNull()).select(*_FILE)
+        files = files.withColumns(dict.fromkeys(_STEPS, F.lit(None).cast("bigint")) | {"state": F.lit("new")})
+        runs = workspace.table("job_runs")
+        stored = table.read(concerning=news)
         if stored is not None:
-            files = files.join(stored, "file_id", "left_anti").unionByName(stored.drop("state"))
-        runs = ingesting_runs(workspace.table("job_runs"), workspace.table("rename_pairs"))
-        table.commit(_with_acting_runs(files, runs, archive_days).withColumn("state", state))
+            files = materialize(files.join(stored, "file_id", "left_anti").unionByName(stored.where(~expired)))
+            runs = prune(runs, news.select("network_id").distinct(), "network_id")
+        advanced = _with_acting_runs(files, ingesting_runs(runs, workspace.table("rename_pairs")), archive_days)
+        table.upsert(advanced.where(state != F.col("state")).withColumn("state", state))
 
-    stream = arriving_files(workspace).select("file_id", "network_id", "modified_at", "arrived_at")
+    stream = arriving_files(workspace).select(*_FILE).unionByName(requested_runs(workspace), allowMissingColumns=True)
     follow(workspace, "archive_consumed", stream, advance)
-    return table.latest().select(F.col("file_id").alias("drop_id"), "network_id", *_STEPS, "state")
+    return table.read().select(F.col("file_id").alias("drop_id"), "network_id", *_STEPS, "state")
 
 
 def _with_acting_runs(files: DataFrame, runs: DataFrame, archive_days: int) -> DataFrame:

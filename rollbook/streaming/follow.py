@@ -11,6 +11,7 @@ tables once, when the stream starts, and so miss the contents of every file that
 from __future__ import annotations
 
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -33,12 +34,24 @@ def arriving_reports(workspace: Workspace) -> DataFrame:
     return arriving_files(workspace).where(is_report_drop(workspace.settings))
 
 
+def requested_runs(workspace: Workspace) -> DataFrame:
+    """``job_runs`` as a stream of ``run_id``, ``network_id`` and ``started_at``."""
+    return stream_table(workspace.spark, workspace.data_dir, "job_runs").select("run_id", "network_id", "started_at")
+
+
 def follow(workspace: Workspace, name: str, stream: DataFrame, step: Callable[[DataFrame], object]) -> None:
     """Hand the rows of each micro-batch to ``step``, from where the last run stopped.
 
-    Returns once the stream has caught up, unless ``poll_seconds`` is set. If nothing was new, ``step``
-    still runs once, without rows, because the tables that it reads besides may have changed.
+    Returns once the stream has caught up, or with ``poll_seconds`` catches up again and again. Each time
+    that nothing is new, ``step`` still runs once, without rows, because time has passed.
     """
+    _catch_up(workspace, name, stream, step)
+    while workspace.settings.poll_seconds:
+        sleep(workspace.settings.poll_seconds)
+        _catch_up(workspace, name, stream, step)
+
+
+def _catch_up(workspace: Workspace, name: str, stream: DataFrame, step: Callable[[DataFrame], object]) -> None:
     handled = False
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
@@ -46,12 +59,10 @@ def follow(workspace: Workspace, name: str, stream: DataFrame, step: Callable[[D
         step(materialize(batch))
         handled = True
 
-    poll_seconds = workspace.settings.poll_seconds
-    trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{workspace.out_dir}/{CHECKPOINTS}/{name}")
-        .trigger(**trigger)
+        .trigger(availableNow=True)
         .start()
     )
     try:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from rollbook.contract import NullTokens
 from rollbook.functions import csv_text
 from rollbook.functions.paths import current_path
+from rollbook.jobs.ingest import assess_reports
 from rollbook.operators.files import FileSet, newest
+from rollbook.operators.lookup import prune
 from rollbook.plans import ingest
 from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, YEAR_COLUMN, check_year
 from rollbook.sinks.publishing import publish_reports
@@ -27,21 +29,25 @@ _KEY_COLUMNS = {
 
 
 def stream_ingest_year(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, year: str = DEFAULT_YEAR, hold: bool = False
 ) -> DataFrame:
     """Keep each network's ``year`` at its newest usable report, and return the published records.
 
     The store knows which report each year came from, so one that arrives late, or a batch that is
-    replayed, replaces nothing. Unusable reports are appended to ``reports/unusable_drops``.
+    replayed, replaces nothing. Unusable reports are appended to ``reports/unusable_drops``. With ``hold``,
+    so are those on the list of ``detect_abnormal_drops``; each is tried again once it is off that list.
     """
     check_year(year)
     workspace = Workspace(spark, data_dir, out_dir)
-    store = workspace.store
+    store, refusals = workspace.store, workspace.output("reports/unusable_drops")
     is_year = F.col("object_path") == current_path(workspace.settings, year)
 
     def publish_newer(arrivals: DataFrame) -> None:
-        drops = workspace.landing().only(arrivals)
-        assessed = materialize(ingest.assess(drops.profile(), workspace.contract, reject_empty=False))
+        if hold and refusals.versions():
+            waiting = refusals.history().where(F.col("status") == ingest.HELD_BACK)
+            released = waiting.join(workspace.held_back(), "drop_id", "left_anti").selectExpr("drop_id AS file_id")
+            arrivals = arrivals.unionByName(workspace.drop_listing().join(released, "file_id", "left_semi"))
+        assessed = assess_reports(workspace, workspace.landing().only(arrivals), hold)
         candidates = newest(ingest.publishable(assessed), ["network_id"], "modified_at")
         entries = store.entries()
         if entries is not None:
@@ -49,7 +55,7 @@ def stream_ingest_year(
         chosen = workspace.landing().only(candidates)
         publish_reports(workspace, chosen, chosen.listing, year)
         unusable = ingest.outcomes(assessed).where(F.col("status") != ingest.PUBLISHED)
-        workspace.output("reports/unusable_drops").append_new(unusable, ["drop_id"])
+        refusals.append_new(unusable, ["drop_id"])
 
     follow(workspace, f"ingest_year_{year}", arriving_reports(workspace), publish_newer)
     return as_rows(store.read(store.entries().where(is_year & F.col("drop_id").isNotNull())), "network_id", "drop_id")
@@ -71,13 +77,13 @@ def stream_ingest_once(
     def append(arrivals: DataFrame) -> None:
         if table.versions():
             taken = table.history("files").unionByName(table.history("broken"))
-            arrivals = arrivals.join(taken, "file_id", "left_anti")
+            arrivals = arrivals.join(prune(taken, arrivals, "file_id"), "file_id", "left_anti")
             if arrivals.isEmpty():
                 return
         drops = workspace.landing().only(arrivals)
         profiles = materialize(drops.profile())
         sound = profiles.where("sound")
-        with table.new_version() as version:
+        with table.new_version(logs=["files", "broken"]) as version:
             version.write(_raw_rows(drops, sound, workspace.tokens).withColumn(YEAR_COLUMN, F.lit(year)))
             version.write(sound, "files")
             version.write(profiles.where(~F.col("sound")), "broken")

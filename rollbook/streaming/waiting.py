@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import moment
-from rollbook.operators.lookup import lookup
+from rollbook.operators.lookup import lookup, prune
 from rollbook.plans.runs import ingesting_runs, with_answers
 from rollbook.settings import LAST_LOOK_SECONDS, LOOK_SECONDS, LOOKS
+from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.storage import materialize
-from rollbook.streaming.follow import arriving_reports, follow
+from rollbook.streaming.follow import arriving_reports, follow, requested_runs
 from rollbook.workspace import Workspace
 
-_ARRIVALS = "arrivals"
+_ARRIVAL = ["file_id", "network_id", "arrived_at"]
+_ARRIVALS, _WAITING = "arrivals", "waiting"
 _WAIT = timedelta(seconds=LAST_LOOK_SECONDS)
 
 
@@ -27,28 +29,32 @@ def stream_wait_for_drop(
     A run looks when it starts and then every 30 seconds, 60 times in all. It is ``delivered`` if a
     report of its network arrives by the last look, and else ``timed_out``. Only the tables' times
     count, so an arrival that is listed late still corrects the outcome. Given ``now``, unanswered
-    runs whose last look is still to come are ``waiting``.
+    runs whose last look is still to come are ``waiting``. A stream that polls lets ``now`` run on, or
+    reads the clock, so it writes timeouts although nothing arrives.
     """
     workspace = Workspace(spark, data_dir, out_dir)
-    table = workspace.output("run_outcomes")
-    outcome = _outcome(now)
+    table = KeyedTable(workspace.output("run_outcomes"), ["run_id"])
+    began = datetime.now(UTC)
 
-    def answer_runs(arrivals: DataFrame) -> None:
+    def answer_runs(news: DataFrame) -> None:
+        outcome = _outcome((now or began) + (datetime.now(UTC) - began) if workspace.settings.poll_seconds else now)
+        arrivals = news.where(F.col("file_id").isNotNull()).select(*_ARRIVAL)
         runs = ingesting_runs(workspace.table("job_runs"), workspace.table("rename_pairs"))
-        stored = table.latest()
-        if stored is None:
-            answered = with_answers(runs, arrivals)
-        else:
-            earlier = table.history(_ARRIVALS)
+        if table.folder.versions():
+            horizons = materialize(_horizons(news, table.folder.latest(_WAITING)))
+            earlier = _since(table.folder.history(_ARRIVALS), horizons, "arrived_at", "file_id")
             arrivals = arrivals.join(earlier, "file_id", "left_anti")
-            answered = _update_answers(stored.drop(*outcome), runs, earlier, arrivals)
-        with table.new_version() as version:
-            version.write(answered.withColumns(outcome))
-            version.write(arrivals, _ARRIVALS)
+            reopened = _since(runs, horizons, "started_at", "run_id")
+            answered = materialize(with_answers(reopened, earlier.unionByName(arrivals)).withColumns(outcome))
+            changed = answered.subtract(table.read(concerning=horizons).select(*answered.columns))
+        else:
+            changed = answered = with_answers(runs, arrivals).withColumns(outcome)
+        waiting = answered.where("status = 'waiting'").select("network_id", "started_at")
+        table.upsert(changed, append={_ARRIVALS: arrivals}, keep={_WAITING: waiting})
 
-    stream = arriving_reports(workspace).select("file_id", "network_id", "arrived_at")
-    follow(workspace, "wait_for_drop", stream, answer_runs)
-    return table.latest().select("run_id", "network_id", "status", "drop_id", "arrived_at", "attempts")
+    reports = arriving_reports(workspace).select(*_ARRIVAL)
+    follow(workspace, "wait_for_drop", reports.unionByName(requested_runs(workspace), True), answer_runs)
+    return table.read().select("run_id", "network_id", "status", "drop_id", "arrived_at", "attempts")
 
 
 def _outcome(now: datetime | None) -> dict[str, Column]:
@@ -61,17 +67,13 @@ def _outcome(now: datetime | None) -> dict[str, Column]:
     }
 
 
-def _update_answers(stored: DataFrame, runs: DataFrame, earlier: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Answer again, per network, only from the first run that is new or that a new arrival could reach."""
-    new_runs = runs.join(stored, "run_id", "left_anti")
-    reached = arrivals.select("network_id", (F.col("arrived_at") - F.lit(_WAIT)).alias("started_at"))
-    starts = reached.unionByName(new_runs.drop("run_id"))
-    horizons = materialize(starts.groupBy("network_id").agg(F.min("started_at").alias("horizon")))
+def _horizons(news: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Per network, the start of the first run that is new, still waits, or could be reached by a new arrival."""
+    earliest_start = F.coalesce("started_at", F.col("arrived_at") - F.lit(_WAIT))
+    reached = news.select("network_id", earliest_start.alias("started_at"))
+    return reached.unionByName(waiting).groupBy("network_id").agg(F.min("started_at").alias("horizon"))
 
-    def since_horizon(rows: DataFrame, time: str, row_id: str) -> DataFrame:
-        recent = lookup(rows, horizons, ["network_id"], spread_by=[row_id])
-        return recent.where(F.col(time) >= F.col("horizon")).drop("horizon")
 
-    reopened = since_horizon(stored.select(*runs.columns).unionByName(new_runs), "started_at", "run_id")
-    candidates = since_horizon(earlier.unionByName(arrivals), "arrived_at", "file_id")
-    return with_answers(reopened, candidates).unionByName(stored.join(reopened, "run_id", "left_anti"))
+def _since(rows: DataFrame, horizons: DataFrame, time: str, row_id: str) -> DataFrame:
+    recent = lookup(prune(rows, horizons, "network_id"), horizons, ["network_id"], spread_by=[row_id])
+    return recent.where(F.col(time) >= F.col("horizon")).drop("horizon")

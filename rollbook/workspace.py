@@ -21,6 +21,7 @@ logger = logging.getLogger(__name__)
 
 ROTATION = "landing_rotation"
 MOVES = "moves"
+HELD_BACK = "held_back"
 
 
 class Workspace:
@@ -96,6 +97,11 @@ class Workspace:
         records = self.table("stored_records")
         return FileSet(self.table("stored_files"), records, records.rdd.getNumPartitions())
 
+    def republished(self) -> FileSet:
+        """The yearly files that another tool has published again since they were imported."""
+        records = self.table("republished_records")
+        return FileSet(self.table("republished_files"), records, records.rdd.getNumPartitions())
+
     def stored(self) -> FileSet:
         """The yearly files as they are now."""
         return self._scoped_files(self.store.over(self.imported()))
@@ -107,7 +113,19 @@ class Workspace:
     @cached_property
     def store(self) -> Store:
         """The files that jobs have published."""
-        return Store(self.output("store"))
+        return Store(self.output("store"), self.catalog)
+
+    @property
+    def catalog(self) -> str:
+        """The folder in which each network has its fixed address."""
+        return f"{self.out_dir}/catalog"
+
+    def held_back(self) -> DataFrame:
+        """The reports that ``detect_abnormal_drops`` last held back. It is an error if that never ran."""
+        held = self.output(HELD_BACK).latest()
+        if held is None:
+            raise FileNotFoundError(f"run detect_abnormal_drops on {self.out_dir} before asking to hold reports back")
+        return held
 
     def output(self, name: str) -> VersionedFolder:
         """An output folder."""

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from rollbook.session import get_session
+from rollbook.session import configured, get_session
 from tests.support.odd_tables import odd_tables
 from tests.support.outputs import AS_IF_LARGE
 from tests.support.tables import Tables
@@ -18,6 +19,10 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             "spark.default.parallelism": "2",
             "spark.driver.memory": "4g",
+            # Most code runs only once here, so optimizing it would take longer than running it.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -30,19 +35,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Set Spark options for one test."""
-    before = {}
-
-    def set_options(options):
-        for key, value in options.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield set_options
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda options: stack.enter_context(configured(spark, options))
 
 
 @pytest.fixture

@@ -50,6 +50,10 @@ def odd_tables(seed):
         tables.rows[name] += [(-7, 0, "Application_ID"), (-7, 1, "of no listed file")]
     for rows in tables.rows.values():
         chance.shuffle(rows)
+    for network in range(1, 13):
+        for path in chance.choices(_PATHS[:6], k=3):
+            names = _header(chance, [*_CONTRACT.values(), YEAR_COLUMN], 0.4)
+            tables.republished(path, *_file(chance, names), network=network)
     return tables
 
 

@@ -27,3 +27,22 @@ def split(record):
 def written(values):
     """Values as one record, quoted only where needed."""
     return ",".join('"' + value.replace('"', '""') + '"' if set(value) & set(',"\r\n') else value for value in values)
+
+
+def records(content):
+    """A file's records, without the blank ones after the first."""
+    found, start, state = [], 0, "start"
+    for place, char in enumerate(content):
+        if place == 0 and char == "\ufeff":
+            continue
+        if state == "quoted":
+            state = "closed" if char == '"' else state
+        elif char == "\n":
+            found.append(content[start:place].removesuffix("\r"))
+            start, state = place + 1, "start"
+        elif char == '"' and state != "literal":
+            state = "quoted"
+        else:
+            state = "start" if char == "," else "literal"
+    found += [content[start:]] if content[start:] else []
+    return found[:1] + [record for record in found[1:] if record.strip(" ")]

@@ -61,12 +61,15 @@ class Tables:
         self.rows["landing_records"] += _numbered(drop_id, records)
         return drop_id
 
-    def stored(self, path, *records, network=1, updated=day(0)):
-        file_id = len(self.rows["stored_files"]) + 1
-        self.rows["stored_files"].append((file_id, network, path, updated))
-        self.rows["stored_records"] += _numbered(file_id, records)
+    def stored(self, path, *records, network=1, updated=day(0), area="stored"):
+        file_id = len(self.rows[f"{area}_files"]) + 1
+        self.rows[f"{area}_files"].append((file_id, network, path, updated))
+        self.rows[f"{area}_records"] += _numbered(file_id, records)
         return file_id
 
+    def republished(self, path, *records, **details):
+        return self.stored(path, *records, area="republished", **details)
+
     def run(self, started=day(0), *, network=1, year="2027", flags=(), renames=()):
         run_id = len(self.rows["job_runs"]) + 1
         set_flags = (flag in flags for flag in ("warehouse", "align", "tracker", "schema"))

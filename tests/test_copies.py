@@ -1,8 +1,9 @@
+import shutil
 from collections import Counter
 from pathlib import Path
 
 import rollbook
-from tests.support.outputs import bag
+from tests.support.outputs import bag, output
 from tests.support.tables import CURRENT, HISTORY, Tables
 
 
@@ -29,14 +30,42 @@ def test_all_layouts_become_one_table_by_name(spark, tmp_path, out_dir, either_s
     assert list(Path(out_dir).glob("all_years/*/rows/school_year_4_digit=2025"))
 
 
-def test_reading_back_finds_files_that_were_changed_or_emptied(spark, tables, tmp_path, out_dir):
-    for year in range(2022, 2026):
-        tables.stored(HISTORY.format(year), "a,b", '1,"two\nlines"', "3,4")
+def test_former_names_are_read_and_what_is_dropped_is_reported(spark, tables, tmp_path, out_dir):
+    tables.stored(HISTORY.format(2025), "Number,Postcode,PLZ,Fax", "1,02134,second,NA")
+    tables.stored(HISTORY.format(2025), "Number,Postcode", "2,00501", network=2)
+    tables.stored(HISTORY.format(2024), "a", "too,long")
+    tables.run(renames=[("Postcode", "Application_ID")])
+    tables.run(renames=[("Postcode", "Zip"), ("PLZ", "Zip"), ("Zip", "Application_ID")])
+
+    table = rollbook.consolidate_years(spark, tables.write(tmp_path), out_dir, aliases={"Number": "Application_ID"})
+    assert bag(table, "Application_ID", "Zip") == Counter([("1", "02134"), ("2", None)])
+    report = output(spark, out_dir, "reports/consolidate_years").latest()
+    assert bag(report, "network_id", "reason", "column_name", "values_lost") == Counter(
+        [
+            (1, "dropped_column", "PLZ", 1),
+            (1, "dropped_column", "Fax", 0),
+            (2, "dropped_column", "Postcode", 1),
+            (1, "broken", None, None),
+        ]
+    )
+
+
+def test_reading_back_finds_files_that_were_changed_or_lost(spark, tables, tmp_path, out_dir):
+    hidden = "applications_historical/_old/raw_data_2021.csv"
+    paths = [*map(HISTORY.format, range(2022, 2026)), hidden]
+    for path in paths:
+        tables.stored(path, "a,b", '1,"two\nlines"', "3,4")
     data_dir = tables.write(tmp_path)
-    assert bag(rollbook.export_stored_files(spark, data_dir, out_dir), "row_count", "verdict") == {(2, "ok"): 4}
 
-    for year, text in {2022: "", 2023: 'b,a\n1,"two\nlines"\n3,4\n', 2024: 'a,b\n1,"two\nlines"\n3,5\n'}.items():
-        (part,) = Path(out_dir).glob(f"store/*/csv/1/{HISTORY.format(year)}/part-*")
+    def verdicts():
+        return bag(rollbook.export_stored_files(spark, data_dir, out_dir), "object_path", "verdict")
+
+    assert bag(rollbook.export_stored_files(spark, data_dir, out_dir), "row_count", "verdict") == {(2, "ok"): 5}
+    lost, *changed = (next(Path(out_dir).glob(f"store/*/csv/1/{path}/part-*")) for path in paths[:4])
+    lost.unlink()
+    for part, text in zip(changed, ["", 'b,a\n1,"two\nlines"\n3,4\n', 'a,b\n1,"two\nlines"\n3,5\n']):
         part.write_text(text)
-    verdicts = bag(rollbook.export_stored_files(spark, data_dir, out_dir), "object_path", "verdict")
-    assert verdicts == Counter(zip(map(HISTORY.format, range(2022, 2026)), ["missing", "differs", "differs", "ok"]))
+    assert verdicts() == Counter(zip(paths, ["missing", "differs", "differs", "differs", "ok"]))
+
+    shutil.rmtree(next(Path(out_dir).glob("store/*/csv")))
+    assert verdicts() == Counter((path, "missing") for path in paths)

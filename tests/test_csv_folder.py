@@ -11,10 +11,10 @@ import pytest
 from rollbook.__main__ import main
 from rollbook.contract import Contract, NullTokens
 from rollbook.jobs.imports import create_tables, import_landing_files, wait_for_reports
-from rollbook.sources.csv_folder import WHOLE_FILE_BYTES, read_csv_folder
+from rollbook.sources.csv_folder import list_folder, read_csv_files
 from rollbook.sources.tables import read_table
 from tests.support.outputs import bag, output, published
-from tests.support.plain_csv import written
+from tests.support.plain_csv import records, written
 from tests.support.tables import CURRENT, HISTORY, REPORT, day
 
 # In the hour that the session's time zone goes through twice.
@@ -23,35 +23,66 @@ LONG_AGO = datetime(2020, 11, 1, 9, 30)
 
 def put(path, text, modified=LONG_AGO):
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(text.encode())
+    path.write_bytes(text if isinstance(text, bytes) else text.encode())
     seconds = modified.replace(tzinfo=UTC).timestamp()
     os.utime(path, (seconds, seconds))
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0])
-def test_files_are_cut_into_the_records_they_were_made_from(spark, tmp_path, configure, whole_file_bytes):
-    configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+@pytest.mark.parametrize("split_bytes", [11, 1 << 25])
+def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, configure, as_if_large, split_bytes):
+    configure({"spark.rollbook.split_bytes": str(split_bytes)})
     chance = random.Random(8)
     values = ["plain", "", "a,b", "\n", '"\n"', 'one\r\n\n"two",\nthree', '",', "é"]
-    tangled = [written(chance.choices(values, k=3)) if chance.random() < 0.8 else "5\" tall,o'er\"" for _ in range(150)]
-    files = {
-        (1, "a+b %41 [1].csv"): tangled,
-        (1, "archive/kept/windows.csv"): ['"h,1",h2', "", '"x\r\ny",'],
-        (22, "cut off.csv"): ["h", 'a,"never closed', "after"],
+    tangled = [written(chance.choices(values, k=3)) if chance.random() < 0.8 else "5\" tall,o'er\"" for _ in range(60)]
+    contents = {
+        "a+b %41: [1].csv": "\n".join(tangled) + "\n",
+        "archive/kept/windows.csv": '\ufeff"h\n1",h2\r\n\r\n"x\r\ny",\r\n',
+        "cut off.csv": 'a,b\n"x\ny","never\n3,4\n5,""',
     }
+    # Random damage, made up for the test.
+    contents |= {str(number): "".join(chance.choices('"",,\n\n\r é\ufeff', k=number % 30)) for number in range(90)}
     root = tmp_path / "land ing"
-    put(root / "1/a+b %41 [1].csv", "\n".join(tangled) + "\n")
-    put(root / "1/archive/kept/windows.csv", "\ufeff" + "\r\n".join(files[1, "archive/kept/windows.csv"]) + "\r\n")
-    put(root / "22/cut off.csv", "\n".join(files[22, "cut off.csv"]))
-    put(root / "of no network.csv", "h\n")
+    for path, content in contents.items():
+        put(root / "1" / path, content)
 
-    found = read_csv_folder(spark, str(root), whole_file_bytes=whole_file_bytes)
+    found = read_csv_files(list_folder(spark, str(root)), str(root))
+    assert bag(found.listing, "network_id", "modified_at", "problem") == {(1, LONG_AGO, None): len(contents)}
     read = defaultdict(list)
-    for row in found.listing.join(found.records, "file_id").orderBy("record_no").collect():
-        assert (row.record_no == 0) == (not read[row.network_id, row.path])
-        assert row.modified_at == LONG_AGO
-        read[row.network_id, row.path].append(row.record_text)
-    assert read == files
+    for row in found.listing.join(found.records, "file_id").collect():
+        read[row.path].append((row.record_no, row.record_text))
+    for path, content in contents.items():
+        assert sorted(read[path]) == list(enumerate(records(content)))
+    assert records(contents["a+b %41: [1].csv"]) == tangled
+
+
+@pytest.mark.parametrize("split_bytes", [16, 1 << 25])
+def test_an_import_accounts_for_every_file(spark, tmp_path, configure, split_bytes):
+    configure({"spark.rollbook.split_bytes": str(split_bytes), "spark.rollbook.longest_record_bytes": "100"})
+    # The damaged files are made up for the test.
+    files = {
+        "1/_underscore.csv": ("a\n1\n", None),
+        "1/.hidden/.dot.csv": ("a\n" + "x" * 99 + "\n", None),
+        "1/zero bytes.csv": ("", "empty_file"),
+        "1/latin-1.csv": (b"a\n" + b"fine\n" * 9 + "Peña\n".encode("latin-1"), "not_utf8"),
+        "1/twice.csv": ("a,a\n", "bad_header"),
+        "1/open.csv": ('a\n"1\n2\n', "malformed_record"),
+        "1/one long line.csv": ("a\n" + "x" * 100 + "\n", "record_too_long"),
+        "1/stray quote.csv": ('a\n"' + "line\n" * 50, "record_too_long"),
+        "north/report.csv": ("a\n", "no_network"),
+        "loose.csv": ("a\n", "no_network"),
+    }
+    for location, (content, _) in files.items():
+        put(tmp_path / "landing" / location, content)
+    data_dir = str(tmp_path / "data")
+    for new_files in (8, 0):
+        assert import_landing_files(spark, data_dir, str(tmp_path / "landing"), day(0)).count() == new_files
+
+    log = read_table(spark, data_dir, "import_log")
+    assert bag(log, "location", "size_bytes", "reason") == Counter(
+        (location, len(content), reason) for location, (content, reason) in files.items()
+    )
+    with_records = log.join(read_table(spark, data_dir, "landing_records"), "drop_id", "left_semi")
+    assert set(bag(with_records, "reason")) == {(None,), ("bad_header",), ("malformed_record",)}
 
 
 def test_an_import_takes_each_settled_file_once(spark, tmp_path):
@@ -85,15 +116,20 @@ def test_waiting_ends_with_a_new_report_or_times_out(spark, tmp_path):
 
 def test_from_delivered_files_to_an_aligned_history(spark, tmp_path, out_dir):
     put(tmp_path / "map.csv", "raw_name,canonical_name\nApplication_ID,Application_ID\nzip-code,Zip\n")
-    put(tmp_path / "landing/7" / REPORT, "Application_ID,zip-code\r\n1,02134\r\n2,N/A\r\n")
+    put(tmp_path / "landing/7" / f"stale {REPORT}", "Application_ID,zip-code\n", day(-400))
     put(tmp_path / "published/7" / HISTORY.format(2025), "Postcode,Fax,Application_ID\n00501,none,9\n")
 
+    def deliver(_):
+        put(tmp_path / "landing/7" / REPORT, "Application_ID,zip-code\r\n1,02134\r\n2,N/A\r\n")
+
     def command(*arguments):
         main([*arguments, "--data-dir", str(tmp_path / "data")])
 
     command("init", "--column-map", str(tmp_path / "map.csv"), "--published-dir", str(tmp_path / "published"))
-    command("import", "--landing-dir", str(tmp_path / "landing"), "--wait")
-    command("run", "--out-dir", out_dir, "--school-year", "2027", "--tracker-refresh")
+    landing = ("--landing-dir", str(tmp_path / "landing"))
+    command("import", *landing, "--wait")
+    with mock.patch("rollbook.jobs.imports.sleep", side_effect=deliver):
+        command("run", "--out-dir", out_dir, "--school-year", "2027", "--tracker-refresh", *landing)
     command("run", "--out-dir", out_dir, "--rename", "Postcode", "Zip")
     command("run", "--out-dir", out_dir, "--school-year", "2027", "--align-history")
     command("job", "history_file_counts", "--out-dir", out_dir, "--save-to", str(tmp_path / "counts"))

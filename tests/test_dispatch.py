@@ -7,8 +7,9 @@ from pyspark.errors import AnalysisException
 
 import rollbook
 from rollbook.jobs import dispatch
-from rollbook.jobs.dispatch import NothingDoneError, RunRequest, run
-from tests.support.tables import HISTORY
+from rollbook.jobs.dispatch import RunFailedError, RunRequest, run
+from tests.support.outputs import bag, output, published
+from tests.support.tables import CURRENT, HISTORY, day
 
 JOB_FUNCTIONS = [
     "ingest_run_report",
@@ -40,11 +41,12 @@ def test_the_entry_point_and_the_routing_table_agree(spark, tables, tmp_path):
         ({"rename_pairs": PAIRS, "school_year": None}, ["rename_history_columns"]),
     ],
 )
-def test_only_the_chosen_job_starts(spark, arguments, started):
+def test_only_the_chosen_job_starts(spark, odd_dir, out_dir, arguments, started):
     result = spark.sql("SELECT 'published' AS status")
     jobs = mock.Mock(**{f"{name}.return_value": result for name in JOB_FUNCTIONS})
-    with mock.patch.multiple(dispatch, **{name: getattr(jobs, name) for name in JOB_FUNCTIONS}):
-        run(spark, "data", "out", RunRequest(**{"school_year": "2027", **arguments}))
+    helpers = dict.fromkeys(["rotate", "_require_none_refused", "_record"], mock.DEFAULT)
+    with mock.patch.multiple(dispatch, **helpers, **{name: getattr(jobs, name) for name in JOB_FUNCTIONS}):
+        run(spark, odd_dir, out_dir, RunRequest(**{"school_year": "2027", **arguments}))
     assert [name for name, _, _ in jobs.mock_calls] == started
 
 
@@ -57,18 +59,43 @@ def test_a_bad_year_is_refused_before_anything_is_written(spark, odd_dir, out_di
 def test_a_failed_load_reaches_the_caller_and_starts_no_refresh(spark, tables, tmp_path, out_dir):
     tables.drop("Application_ID", "1")
     tables.drop("Application_ID,zip-code", "1", network=2)
-    with pytest.raises(NothingDoneError, match="missing_columns"):
-        run(spark, tables.write(tmp_path), out_dir, RunRequest("2027", warehouse_refresh=True, network_id=1))
+    with pytest.raises(RunFailedError, match="missing_columns"):
+        run(spark, tables.write(tmp_path), out_dir, RunRequest("2027", True, network_id=1, started_at=day(-1)))
     assert not Path(out_dir, "warehouse").exists()
 
 
 @pytest.mark.parametrize("flag", ["align_history", "generate_schema"])
 def test_a_year_without_a_current_file_reaches_the_caller(spark, tables, tmp_path, out_dir, flag):
     tables.stored(HISTORY.format(2025), "a", "1")
-    with pytest.raises(NothingDoneError, match="2027"):
-        run(spark, tables.write(tmp_path), out_dir, RunRequest("2027", **{flag: True}))
+    with pytest.raises(RunFailedError, match="2027"):
+        run(spark, tables.write(tmp_path), out_dir, RunRequest("2027", run_id=5, **{flag: True}))
+    assert bag(output(spark, out_dir, "run_log").history(), "run_id", "outcome") == {(5, "no_target"): 1}
+    assert "2027" in output(spark, out_dir, "failure_notices").history().first().message
 
 
 def test_an_absent_source_reaches_the_caller(spark, tmp_path, out_dir):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run(spark, str(tmp_path), out_dir, RunRequest("2027"))
+    assert bag(output(spark, out_dir, "run_log").history(), "outcome", "reason") == {("error", "AnalysisException"): 1}
+
+
+def test_a_report_is_never_announced_twice_and_every_run_leaves_a_record(spark, tables, tmp_path, out_dir):
+    tables.drop("Application_ID,zip-code", "1,newer but from before the run", modified=day(9), arrived=day(0))
+    tables.drop("Application_ID,zip-code", "1,tonight", modified=day(1), arrived=day(1, seconds=5))
+    data_dir = tables.write(tmp_path)
+    run(spark, data_dir, out_dir, RunRequest("2027", started_at=day(1), run_id=1))
+    assert "tonight" in published(spark, out_dir)[1, CURRENT.format(2027)]
+
+    with pytest.raises(RunFailedError, match="no report has arrived"):
+        run(spark, data_dir, out_dir, RunRequest("2027", started_at=day(2), run_id=2))
+    log = bag(output(spark, out_dir, "run_log").history(), "run_id", "job", "school_year", "outcome")
+    assert log == {(1, "ingest", "2027", "succeeded"): 1, (2, "ingest", "2027", "timed_out"): 1}
+    assert bag(output(spark, out_dir, "failure_notices").history(), "run_id") == {(2,): 1}
+
+
+def test_a_refused_history_file_fails_the_run_but_not_the_other_files(spark, tables, tmp_path, out_dir):
+    tables.stored(HISTORY.format(2025), "a", "1")
+    tables.stored(HISTORY.format(2024), "a,b", "1,2")
+    with pytest.raises(RunFailedError, match="1 history files were refused"):
+        run(spark, tables.write(tmp_path), out_dir, RunRequest(rename_pairs=PAIRS))
+    assert published(spark, out_dir) == {(1, HISTORY.format(2025)): "b\n1\n"}

@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 
 import rollbook
-from rollbook.sinks.store import Store
-from rollbook.sources.external_table import read_external_table, read_schema_document
+from rollbook.sources.external_table import read_external_table
+from rollbook.workspace import Workspace
 from tests.support.outputs import bag, expected, output, published, stopped_at_commit
 from tests.support.plain_csv import written
 from tests.support.tables import CURRENT, HISTORY, day
@@ -104,23 +104,33 @@ def test_empty_rows_of_a_one_column_file_survive_a_rewrite(spark, tables, tmp_pa
 
 def test_a_migrated_history_reads_as_one_external_table(spark, tables, tmp_path, out_dir):
     awkward = ' say "hi",\r\nback\\slash '
-    tables.stored(CURRENT.format(2027), TARGET)
+    tables.stored(CURRENT.format(2027), TARGET, "never,rewritten,2027")
     tables.stored(OLD, "school_year_4_digit,was_a", written(["2025", awkward]))
     tables.stored(OLDER, "b,gone,a", "02134,x,1")
     tables.stored(HISTORY.format(2023), "a,was_a", "1,2")
     tables.run(renames=[("was_a", "a")])
-    rollbook.migrate_history(spark, tables.write(tmp_path), out_dir)
-
-    store = Store(output(spark, out_dir, "store"))
-    schema = read_schema_document(spark, documents(spark, out_dir, "table_schemas")[1])
-    assert bag(read_external_table(store, 1, schema)) == Counter([(awkward, None, "2025"), ("1", "02134", None)])
+    data_dir = tables.write(tmp_path)
+    rollbook.migrate_history(spark, data_dir, out_dir)
     assert ("name_collision",) in bag(output(spark, out_dir, "reports/migrate_history").latest(), "action")
 
-    schema.fields.reverse()
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_external_table(store, 1, schema).collect()
-    with pytest.raises(FileNotFoundError):
-        read_external_table(store, 2, schema)
+    rollbook.read_all_years(spark, data_dir, out_dir)
+    table = read_external_table(Workspace(spark, data_dir, out_dir, network_id=1))
+    assert table.columns == TARGET.split(",")
+    assert bag(table) == Counter(
+        [("never", "rewritten", "2027"), (awkward, None, "2025"), ("1", "02134", None), ("1", None, None)]
+    )
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        read_external_table(Workspace(spark, data_dir, out_dir, network_id=2))
+
+
+def test_a_replay_applies_the_requests_that_a_single_rename_passed_over(spark, tables, tmp_path, out_dir):
+    file_id = tables.stored(OLD, "a,b,c", "1,2,3")
+    passed_over = tables.run(renames=[("c", "d")])
+    tables.run(renames=SWAP)
+    data_dir = tables.write(tmp_path)
+    rollbook.rename_history_columns(spark, data_dir, out_dir)
+    assert rollbook.replay_rename_runs(spark, data_dir, out_dir).collect() == [(file_id, 3, "c", "d", 1, passed_over)]
+    assert published(spark, out_dir) == {(1, OLD): "b,a,d\n1,2,3\n"}
 
 
 def test_a_backlog_is_replayed_in_order_and_continued_later(spark, tables, tmp_path, out_dir):

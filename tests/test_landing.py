@@ -1,6 +1,6 @@
 import logging
 from collections import Counter
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
@@ -51,16 +51,24 @@ def test_downloads_are_staged_byte_for_byte(spark, tables, tmp_path, out_dir, as
     records = ["\ufeffa,b", "", '"cut\r\noff', "NA, é", "1", "2", "3"]
     tables.drop(*records, name="Lotería [draft].csv", modified=day(3))
     tables.drop(name="empty.txt")
+    tables.drop("one", name="_twice.csv", modified=day(1, microseconds=5))
+    tables.drop("other", name="_twice.csv", modified=day(2))
     tables.drop("alone in its folder", network=2)
     rollbook.download_landing_files(spark, tables.write(tmp_path), out_dir)
 
     (staged,) = Path(out_dir).glob("staging/*/files")
-    assert {str(folder.relative_to(staged)): folder_text(folder) for folder in staged.glob("*/*")} == {
-        "1/Lotería [draft].csv": "".join(f"{record}\n" for record in records),
-        "1/empty.txt": "",
+    texts = {file: folder_text(file) if file.is_dir() else file.read_text() for file in staged.glob("*/*/*")}
+    assert {str(file.relative_to(staged)): text for file, text in texts.items()} == {
+        "1/1/Lotería [draft].csv": "".join(f"{record}\n" for record in records),
+        "1/2/empty.txt": "",
+        "1/3/_twice.csv": "one\n",
+        "1/4/_twice.csv": "other\n",
     }
-    listing = output(spark, out_dir, "staging").latest("listing")
-    assert bag(listing, "file_name", "modified_at") == Counter([("Lotería [draft].csv", day(3)), ("empty.txt", day(0))])
+    times = {1: day(3), 2: day(0), 3: day(1, microseconds=5), 4: day(2)}
+    assert dict(output(spark, out_dir, "staging").latest("listing").select("file_id", "modified_at").collect()) == times
+    for drop_id, time in times.items():
+        on_disk = {file.stat().st_mtime_ns for file in (staged / f"1/{drop_id}").rglob("*") if file.is_file()}
+        assert on_disk == {(time - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000}
 
 
 def test_quarantine_salvages_the_rest_and_logs_no_values(spark, tables, tmp_path, out_dir, caplog):

@@ -2,7 +2,11 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 import rollbook
+from rollbook.learning.recognition import describe_columns
+from rollbook.workspace import Workspace
 from tests.support.outputs import bag, output, published
 from tests.support.tables import Tables, day
 
@@ -72,13 +76,48 @@ def test_planted_faults_are_found_and_normal_growth_is_not(spark, tables, tmp_pa
     assert {row.shifted_columns for row in judged if row.verdict == "fill_shift"} == {"zip-code"}
 
 
-def test_a_report_that_was_held_back_is_published_only_once_approved(spark, tables, tmp_path, out_dir):
+def test_a_fault_that_lasts_for_weeks_is_held_back_each_time(spark, tables, tmp_path):
+    weeks = [(40, "02134"), (42, "02134"), *[(12, "02134")] * 3, *[(44, "NA")] * 8, (46, "02134")]
+    for number, (size, zip_code) in enumerate(weeks):
+        tables.drop("Application_ID,zip-code", *(f"{row},{zip_code}" for row in range(size)), modified=day(7 * number))
+    judged = rollbook.detect_abnormal_drops(spark, tables.write(tmp_path)).orderBy("drop_id").collect()
+    assert [row.verdict for row in judged] == ["no_history", "ok", *["too_small"] * 3, *["fill_shift"] * 8, "ok"]
+
+
+@pytest.fixture
+def held_report(spark, tables, tmp_path, out_dir):
+    """The data folder, and the id of its newest report, which is held back."""
     for number, size in enumerate([30, 32, 9]):
         drop_id = tables.drop("Application_ID,zip-code", *map(str, range(size)), modified=day(number))
-    data_dir = tables.write(tmp_path)
-    rollbook.detect_abnormal_drops(spark, data_dir, out_dir)
-    assert rollbook.ingest_run_report(spark, data_dir, out_dir).first().status == "held_back"
+    tables.run(day(2, seconds=-1), flags=["warehouse"])
+    rollbook.detect_abnormal_drops(spark, tables.write(tmp_path), out_dir)
+    return str(tmp_path), drop_id
+
+
+def test_every_ingest_obeys_the_hold_when_asked_and_only_then(spark, held_report, out_dir):
+    data_dir, _ = held_report
+    assert rollbook.ingest_run_report(spark, data_dir, out_dir, hold=True).first().status == "held_back"
+    assert rollbook.ingest_all_endpoints(spark, data_dir, out_dir, hold=True).isEmpty()
+    assert not rollbook.ingest_then_refresh(spark, data_dir, out_dir, hold=True).first().refresh_requested
+    assert rollbook.run_nightly_ingest(spark, data_dir, out_dir, hold=True).first().outcome == "held_back"
     assert published(spark, out_dir) == {}
+    assert rollbook.ingest_run_report(spark, data_dir, out_dir).first().status == "published"
 
+
+def test_an_approval_lasts_releases_the_report_and_starts_a_new_season(spark, tables, held_report, out_dir):
+    data_dir, drop_id = held_report
+    assert rollbook.stream_ingest_year(spark, data_dir, out_dir, hold=True).first().drop_id == drop_id - 1
     rollbook.detect_abnormal_drops(spark, data_dir, out_dir, approved=[drop_id])
-    assert rollbook.ingest_run_report(spark, data_dir, out_dir).first().status == "published"
+    assert rollbook.stream_ingest_year(spark, data_dir, out_dir, hold=True).first().drop_id == drop_id
+
+    tables.drop("Application_ID,zip-code", *map(str, range(10)), modified=day(3))
+    assert rollbook.detect_abnormal_drops(spark, tables.write(data_dir), out_dir).where("held_back").isEmpty()
+
+
+def test_one_distribution_has_the_same_traits_in_a_short_and_a_long_file(spark, tables, tmp_path):
+    for rows in (1_000, 20_000):
+        tables.drop("code", *(f"{row // 4:06d}" for row in range(rows)))
+    workspace = Workspace(spark, tables.write(tmp_path))
+    short, long = describe_columns(workspace.drops(), workspace.tokens).orderBy("value_count").collect()
+    assert (short.distinct_count, long.distinct_count) == (250, 5_000)
+    assert sorted(short.traits) == sorted(long.traits)

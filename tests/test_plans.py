@@ -46,9 +46,13 @@ def test_size_estimates_do_not_grow_from_step_to_step_of_a_loop(spark, capsys):
     assert re.search(r"sizeInBytes=[\d.]+ KiB", capsys.readouterr().out)
 
 
-def test_checking_records_takes_one_scan_and_shuffles_no_data_record(spark, odd_dir, capsys):
-    plan = plan_of(Workspace(spark, odd_dir).stored().profile(), capsys)
-    assert plan.count("record_text:string>") == 1
+def test_checking_records_parses_only_listed_files_and_shuffles_no_data_record(spark, odd_dir, capsys):
+    plan = plan_of(Workspace(spark, odd_dir).history().profile(), capsys)
+    assert plan.count("record_text:string>") == 2, "once for the headers, once for the other records"
+    assert re.search(r"PushedFilters: .*In\(file_id", plan)
+    assert re.search(r"PushedFilters: .*EqualTo\(record_no,0\)", plan)
+    assert "SortAggregate" not in plan
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert shuffled
     assert not any("record_text" in columns for columns in shuffled)
+    assert not any("header" in columns for columns in re.findall(r"\) BroadcastExchange\nInput.*", plan))

@@ -1,13 +1,18 @@
 """Outputs change all at once or not at all."""
 
+import re
+from collections import Counter
 from pathlib import Path
 from unittest import mock
+from urllib.parse import unquote
 
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from rollbook import storage
+from rollbook.functions.paths import safe_path
 from rollbook.sinks import text_files
 from rollbook.sinks.store import Store
 from rollbook.sinks.versions import ConcurrentWriteError
@@ -19,7 +24,7 @@ def store(spark, out_dir):
     return Store(output(spark, out_dir, "store"))
 
 
-def publish(store, contents, origin="first", lose=None):
+def publish(store, contents, origin="first", lose=None, gap=1):
     """Publish lists of records by path, optionally losing one record's text on the way."""
     spark = store.folder.spark
     files = spark.createDataFrame(
@@ -30,6 +35,7 @@ def publish(store, contents, origin="first", lose=None):
         [(file_id, *record) for file_id, records in enumerate(contents.values()) for record in enumerate(records)],
         "file_id bigint, record_no bigint, record_text string",
     ).where(~F.col("record_text").eqNullSafe(lose))
+    records = records.withColumn("record_no", F.col("record_no") * gap)
     return store.publish(files, lambda due: records.join(due, "file_id", "left_semi"))
 
 
@@ -55,22 +61,34 @@ def test_a_restart_writes_only_the_waves_that_were_not_committed(spark, store, o
     assert len(store.unused_folders()) == 1
 
 
-def test_a_large_file_is_written_in_ordered_parts_that_each_have_the_header(spark, store, out_dir, configure):
+@pytest.mark.parametrize("gap", [1, 1_000_000])
+def test_a_large_file_is_written_in_ordered_parts_that_each_have_the_header(spark, store, out_dir, configure, gap):
     configure({"spark.rollbook.task_rows": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
-    publish(store, {"a.csv": ["h", *"1234567"]})
-    assert published(spark, out_dir)[1, "a.csv"].split() == list("h12h345h67")
+    publish(store, {"a.csv": ["h", *"1234567"], "b.csv": ["h", *"12"]}, gap=gap)
+    files = published(spark, out_dir)
+    assert (files[1, "a.csv"].split(), files[1, "b.csv"].split()) == (list("h12h345h67"), list("h12"))
+
+
+def test_an_object_store_gets_a_single_put_if_the_content_is_at_hand(tmp_path):
+    objects = mock.Mock(wraps=LocalFileSystem(), type_name="s3")
+    assert text_files._write_file(objects, str(tmp_path / "small"), iter([b"all"])) == 3
+    objects.move.assert_not_called()
+    assert text_files._write_file(objects, str(tmp_path / "large"), iter([b"in ", b"three ", b"runs"])) == 13
+    objects.move.assert_called_once()
+    assert {file.name: file.read_text() for file in tmp_path.iterdir()} == {"small": "all", "large": "in three runs"}
 
 
 def test_a_task_that_dies_while_writing_leaves_whole_files(spark, store, out_dir):
     write_file = text_files._write_file
 
-    def die_on_the_first_attempt(file_system, path, head, lines):
+    def die_on_the_first_attempt(file_system, path, contents):
         def cut_short():
-            yield next(lines)
+            yield next(contents)
+            yield b"and some more"
             raise OSError("executor lost")
 
         dies = TaskContext.get().attemptNumber() == 0 and "/b.csv/" in path
-        return write_file(file_system, path, head, cut_short() if dies else lines)
+        return write_file(file_system, path, cut_short() if dies else contents)
 
     with mock.patch.object(text_files, "_write_file", die_on_the_first_attempt):
         publish(store, {"a.csv": ["h", "1"], "b.csv": ["h", "2", "3"]})
@@ -86,6 +104,23 @@ def test_paths_from_the_data_stay_inside_the_store(spark, store, out_dir, tmp_pa
     assert len(list(network_folder.rglob("part-*.csv"))) == len(list(tmp_path.rglob("part-*.csv"))) == len(paths)
 
 
+def test_safe_paths_can_be_read_back_and_long_names_keep_their_ends(spark):
+    paths = ["_old/.a: b\\c\n.csv", "../%/%41 100%//%:", "plain é.csv", "é" * 200 + ".csv"]
+    escaped = [safe for (safe,) in spark.createDataFrame(zip(paths), "path string").select(safe_path("path")).collect()]
+    assert escaped[:3] == ["%5Fold/%2Ea%3A b%5Cc%0A.csv", "%2E./%25/%2541 100%/%/%25%3A", "plain é.csv"]
+    assert ["/".join(unquote(part) * (part != "%") for part in safe.split("/")) for safe in escaped[:3]] == paths[:3]
+    assert re.fullmatch(r"é{40}~\w{32}~é+\.csv", escaped[3])
+
+
+def test_a_long_log_is_read_from_few_folders(spark, out_dir):
+    log = output(spark, out_dir, "log")
+    with mock.patch("rollbook.sinks.versions._FOLD_VERSIONS", 3):
+        for number in range(13):
+            log.append_new(spark.range(number + 1), ["id"])
+        assert bag(log.history()) == Counter((number,) for number in range(13))
+        assert len({Path(file).parent for file in log.history().inputFiles()}) == 3, "for 9, 3 and 1 versions"
+
+
 def test_files_can_be_published_behind_a_hadoop_mount_point(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./shared", tmp_path.as_uri())
     publish(Store(output(spark, "viewfs://mounted/shared", "store")), {"a.csv": ["h", "1"]})

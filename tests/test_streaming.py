@@ -1,12 +1,14 @@
 """Batch boundaries, arrival order, stops and replays make no difference to a stream's outputs."""
 
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 from unittest import mock
 
 import pytest
 
 import rollbook
+from rollbook.sinks.keyed_table import KeyedTable
 from rollbook.streaming import follow
 from tests.support.outputs import bag, expected, output, published, stopped_at_commit
 from tests.support.tables import CURRENT, Tables, day
@@ -99,3 +101,41 @@ def test_later_runs_archive_a_file_once_and_then_expire_it(spark, tables, tmp_pa
     tables.run(day(1))
     expiring = tables.run(day(60, microseconds=1))
     assert life() == ("expired", archiving, expiring)
+
+
+def test_polling_writes_timeouts_and_new_runs_though_nothing_arrives(spark, tables, tmp_path, out_dir, configure):
+    configure({"spark.rollbook.poll_seconds": "1800"})
+    first, clock, seen = tables.run(day(0)), [day(0, seconds=10)], []
+
+    def let_time_pass(seconds):
+        table = KeyedTable(output(spark, out_dir, "run_outcomes"), ["run_id"])
+        seen.append(dict(table.read().select("run_id", "status").collect()))
+        clock[0] += timedelta(seconds=seconds)
+        if len(seen) == 2:
+            tables.run(clock[0])
+            tables.write(tmp_path)
+        if len(seen) == 3:
+            raise KeyboardInterrupt
+
+    with (
+        mock.patch.object(follow, "sleep", let_time_pass),
+        mock.patch("rollbook.streaming.waiting.datetime", **{"now.side_effect": lambda _: clock[0]}),
+        pytest.raises(KeyboardInterrupt),
+    ):
+        rollbook.stream_wait_for_drop(spark, tables.write(tmp_path), out_dir)
+    assert seen == [{first: "waiting"}, {first: "timed_out"}, {first: "timed_out", first + 1: "waiting"}]
+
+
+@pytest.mark.parametrize("table", ["run_outcomes", "file_lifecycle", "drift_alerts"])
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, tables, tmp_path, out_dir, table):
+    for network in range(20):
+        tables.run(day(1), network=network)
+        tables.drop(f"{HEADER},extra", network=network)
+    STREAMS[table](spark, tables.write(tmp_path), out_dir)
+    tables.drop(f"{HEADER},extra", network=3, arrived=day(1, seconds=5))
+    for _ in range(2):
+        result = STREAMS[table](spark, tables.write(tmp_path), out_dir)
+
+    state = output(spark, out_dir, table)
+    assert (len(state.versions()), state.latest().count()) == (2, 1)
+    assert bag(result) == expected(STREAMS[table], str(tmp_path))

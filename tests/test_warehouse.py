@@ -26,6 +26,7 @@ def test_the_funnel_counts_each_application_once_across_layouts(spark, tables, t
     tables.stored(HISTORY.format(2026), older_layout, "5,Withdrawn,1", "5.0,Waitlisted,4")
     tables.stored(HISTORY.format(2025), HEADER, '"broken')
     tables.stored("applications_historical/no year.csv", HEADER, "9,Offered,5")
+    tables.run(renames=[("App_Status", "Application_Status")])
 
     (funnel,) = rollbook.refresh_warehouse_models(spark, tables.write(tmp_path), out_dir).collect()
     assert {name: value for name, value in funnel.asDict().items() if value} == {
@@ -68,6 +69,23 @@ def test_the_snapshot_follows_changes_but_not_a_broken_file(spark, tables, tmp_p
                 ("safe", "Offered", day(1), None),
             ]
         )
+        for model in ("applications", "funnel"):
+            assert output(spark, out_dir, "warehouse").latest(model).where("network_id = 2").count() == 1
+
+
+def test_a_file_without_a_year_goes_by_its_stamps_and_every_gap_is_reported(spark, tables, tmp_path, out_dir):
+    paper = "applications_historical/paper.csv"
+    tables.stored(paper, "Application_ID,school_year_4_digit", "1,2021", "2,2022", "3,soon", "NA,2021")
+    tables.stored(HISTORY.format(2023), "Application_Status", "Offered")
+    tables.stored(HISTORY.format(2024), HEADER, '"broken')
+    funnel = rollbook.refresh_warehouse_models(spark, tables.write(tmp_path), out_dir)
+    assert bag(funnel, "school_year", "applications") == Counter([("2021", 1), ("2022", 1)])
+
+    report = output(spark, out_dir, "reports/refresh_warehouse_models").latest()
+    assert bag(report, "object_path", "reason", "skipped_rows") == Counter(
+        [(paper, None, 2), (HISTORY.format(2023), "no_id_column", None), (HISTORY.format(2024), "broken", None)]
+    )
+    assert "Application_Status" in report.where("reason IS NULL").first().lacking_columns
 
 
 def test_the_tracker_lines_up_the_waitlist_and_outlasts_a_broken_file(spark, tables, tmp_path, out_dir, as_if_large):

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.banding import classify_texts
-from rollbook.llm.frames import broadcast_if_small
 from rollbook.llm.minhash import Similarity
 from rollbook.llm.scratch import Scratch
 from rollbook.llm.words import Ragged, Words, chunks
@@ -52,7 +51,8 @@ def remove_repeated_passages(
     named = docs.where(F.col("doc_id").isNotNull())
     marked = docs.withColumn("version", F.xxhash64("text"))
     for cuts in _repeated_paragraphs(named, similarity, min_words), _repeated_runs(named, min_words):
-        marked = marked.join(broadcast_if_small(cuts), "doc_id", "left")
+        # A fixed share of all documents has cuts, so these tables are as little fit to broadcast as the corpus.
+        marked = marked.join(cuts.hint("merge"), "doc_id", "left")
     lines = F.filter("paragraphs", lambda paragraph: paragraph["version"] == F.col("version"))["line"].alias("lines")
     return marked.select("doc_id", "text", lines, "runs").mapInArrow(partial(_cut, min_words), _RESULT)
 
@@ -79,7 +79,7 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         seeds = scratch.table(docs.mapInArrow(partial(_list_seeds, min_words), _OCCURRENCES))
         shared = scratch.table(_shared(seeds).groupBy("doc_id").agg(F.collect_set("hash").alias("seeds")))
-        suspects = docs.join(broadcast_if_small(shared), "doc_id")
+        suspects = docs.join(shared.hint("merge"), "doc_id")
         runs = scratch.table(suspects.mapInArrow(partial(_list_runs, min_words), _OCCURRENCES))
         later = _shared(runs).where("doc_id > first_id")
         return scratch.result(later.groupBy("doc_id").agg(F.collect_set("hash").alias("runs")))

@@ -60,7 +60,9 @@ def classify_texts(
     collisions = scratch.table(_collisions(sketches.join(distinct, "id", "left_semi")))
     candidates = scratch.table(with_texts(scratch.table(_homes(collisions).join(distinct, "id")), texts))
     members = scratch.table(_dealt(_with_cores_apart(candidates, similarity, block_texts, scratch), block_texts))
-    tiles = _tiles(collisions, members, candidates).groupBy("tile")
+    # A tile is few bytes but much work, so the number of tasks is not left to their size.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = _tiles(collisions, members, candidates).repartition(tasks, "tile").groupBy("tile")
     verified = tiles.applyInArrow(lambda tile: _verify_tile(similarity, tile), "id long, links long, other long")
     linked = scratch.table(verified.unionByName(_core_links(members)))
     roots = component_roots(linked.where(F.col("other") < F.col("id")), scratch)

@@ -50,8 +50,8 @@ def read_all_years(
     entries = materialize(catalog.with_omissions(store.entries()))
     standing = store.read(entries.where(F.col("reason").isNull()))
     targets = alignment.targets(standing, workspace.settings, year).where(F.array_contains("target", YEAR_COLUMN))
-    files = alignment.with_targets(standing.headers().withColumn("width", F.size("names")), targets)
-    plan = materialize(alignment.plan_alignment(files))
+    profiles = standing.listed(standing.listing.select("file_id", *PATH)).profile()
+    plan = materialize(alignment.plan_alignment(alignment.with_targets(profiles, targets)))
     publish_rewrites(workspace, standing, plan.where(F.col("action") == alignment.REWRITTEN), under_header("alignment"))
 
     catalog.write_manifests(materialize(store.entries()), workspace.catalog)

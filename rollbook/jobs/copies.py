@@ -13,7 +13,7 @@ from rollbook.operators.drift import findings
 from rollbook.operators.files import is_data, is_header
 from rollbook.plans.aliases import with_published_names
 from rollbook.settings import YEAR_COLUMN
-from rollbook.sinks.catalog import location_in, parts_of
+from rollbook.sinks.catalog import location_in_store, parts_of
 from rollbook.sinks.store import PATH, Store
 from rollbook.sources.csv_folder import read_csv_files
 from rollbook.sources.csv_splits import MISSING
@@ -69,11 +69,11 @@ def reconcile(store: Store) -> DataFrame:
 
     A file is ``missing`` if a part of it is gone, and else ``ok`` or, with other contents, ``differs``.
     """
-    published, root = store.read(store.entries()), store.folder.root
+    published = store.read(store.entries())
     listed = parts_of(published.listing).select(
-        F.xxhash64("path").alias("file_id"), F.col("file_id").alias("whole_id"), location_in(root), "size_bytes"
+        F.xxhash64("path").alias("file_id"), F.col("file_id").alias("whole_id"), location_in_store(), "size_bytes"
     )
-    parts = read_csv_files(listed, root)
+    parts = read_csv_files(listed, store.folder.root)
     found = parts.listing.join(_contents(parts.records), "file_id", "left").withColumn("file_id", F.col("whole_id"))
     is_gone = F.bool_or(F.col("problem") == MISSING).alias("gone")
     gone = parts.listing.groupBy(F.col("whole_id").alias("file_id")).agg(is_gone)

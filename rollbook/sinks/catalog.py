@@ -41,9 +41,9 @@ def parts_of(entries: DataFrame) -> DataFrame:
     return parts.withColumn("location", F.col("csv_folder")).withColumn("path", part_path()).drop("location")
 
 
-def location_in(folder: str) -> Column:
-    """A part's ``path`` below the store's ``folder``."""
-    return F.substr("path", F.lit(len(folder) + 2)).alias("location")
+def location_in_store() -> Column:
+    """A part's ``path`` from its version folder on, however the store's own folder was spelled."""
+    return F.regexp_extract("path", r"(?s)/([0-9]{8}-[0-9a-f]{12}/csv/.*)", 1).alias("location")
 
 
 def write_manifests(entries: DataFrame, folder: str) -> None:

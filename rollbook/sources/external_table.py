@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from rollbook.functions.paths import path_year
 from rollbook.operators.files import FileSet
 from rollbook.operators.rewrite import picks_by_name, rewrite_rows
 from rollbook.plans.alignment import with_targets
-from rollbook.sinks.catalog import MANIFEST, MANIFEST_LINE, location_in
+from rollbook.sinks.catalog import MANIFEST, MANIFEST_LINE, location_in_store
 from rollbook.sinks.schema_documents import DOCUMENT
 from rollbook.sources.csv_folder import read_csv_files
-from rollbook.storage import materialize, materialize_step
+from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
 
@@ -71,10 +69,9 @@ def _reader(workspace: Workspace, name: str) -> DataFrameReader:
 
 
 def _listed_parts(workspace: Workspace) -> FileSet:
-    root = workspace.store.folder.root
     listed = _reader(workspace, MANIFEST).json(_address(workspace), MANIFEST_LINE, mode="FAILFAST")
-    located = materialize(listed.select("*", location_in(root), F.xxhash64("path").alias("file_id")))
-    parts = read_csv_files(located, root)
+    located = materialize(listed.select("*", location_in_store(), F.xxhash64("path").alias("file_id")))
+    parts = read_csv_files(located, workspace.store.folder.root)
     if lost := parts.listing.where(F.col("problem").isNotNull()).first():
         raise OSError(f"{lost.path} is in the catalog but cannot be read: {lost.problem}")
-    return replace(parts, records=materialize_step(parts.records))
+    return parts

@@ -27,6 +27,8 @@ MIN_PERCENT = 5
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A k-gram's place in its window is kept in the low bits of its hash, so that one minimum yields both.
 _PLACE_BITS = 0xFF
+# A longer window is found by its first words. That keeps the columns few enough for generated code.
+_LONGEST_SPAN = 16
 
 
 def find_contamination(
@@ -114,11 +116,11 @@ def _words(text: str) -> Column:
 
 def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, min_percent: int) -> DataFrame:
     """One row per different text with a hit."""
-    if not 1 <= window_words < _PLACE_BITS:
-        raise ValueError(f"a window has 1 to {_PLACE_BITS - 1} words; got {window_words}")
+    if window_words < 1:
+        raise ValueError(f"a window has at least one word; got {window_words}")
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.table(_windows(benchmark, window_words))
-        spans = sorted(span for (span,) in windows.select("span").distinct().collect()) or [window_words]
+        spans = sorted(span for (span,) in windows.select("span").distinct().collect()) or [1]
         index = scratch.table(_fingerprinted(windows, spans))
 
         fingerprints = winnow(docs.select(text_key().alias("text_key"), _words("text").alias("words")), spans)
@@ -137,7 +139,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
         return F.transform(starts, lambda start: F.slice(words, start, window_words))
 
     window = F.explode(bind(_words("text"), windows_of)).alias("window")
-    lengths = [window_words, *(1 << power for power in range(window_words.bit_length()))]
+    longest = min(window_words, _LONGEST_SPAN)
+    lengths = [longest, *(1 << power for power in range(longest.bit_length()))]
     span = F.array_max(F.filter(F.lit(lengths), lambda length: length <= F.size("window")))
     windows = benchmark.select(F.col("item_id").cast("string"), window).where(F.size("window") > 0)
     return windows.withColumn("span", span).distinct()

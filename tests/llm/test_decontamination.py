@@ -63,6 +63,13 @@ def test_winnowing_keeps_a_quarter_of_the_positions_yet_one_in_every_window(spar
     assert not re.search("Python|Arrow|Exchange|lambda", capsys.readouterr().out)
 
 
+def test_a_long_window_must_match_to_its_end(spark):
+    words = invented_words(random.Random(3), 60)
+    docs = documents(spark, [(count, " ".join(["lead", *words[3 : 3 + count]])) for count in (49, 50)])
+    found = find_contamination(docs, documents(spark, [(1, " ".join(words))], ITEMS), window_words=50)
+    assert dict(found.select("doc_id", "n_hit").collect()) == {49: 0, 50: 50}
+
+
 def test_empty_tables(spark):
     assert bag(find_contamination(documents(spark, [(1, "a b")]), documents(spark, [], ITEMS)), "n_hit") == {(0,): 1}
     assert find_contamination(documents(spark, []), documents(spark, [(1, "a b")], ITEMS)).collect() == []

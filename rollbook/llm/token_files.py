@@ -57,9 +57,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
-    encoder_type = WordEncoder if encodes_words_apart(definition) else TextEncoder
-    shipped = spark.sparkContext.broadcast(definition)
-    encode_texts = partial(_encoded, lambda: encoder_type(shipped.value), end_id, file_tokens)
+    encode_texts = partial(_encoded, _one_encoder_per_worker(spark, definition), end_id, file_tokens)
 
     order = "doc_id", F.xxhash64("text")
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
@@ -83,14 +81,26 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def _one_encoder_per_worker(spark: SparkSession, definition: str) -> Callable[[], TextEncoder]:
+    """A worker process keeps a broadcast value between tasks, and so keeps the words that its encoder knows."""
+    encoder_type = WordEncoder if encodes_words_apart(definition) else TextEncoder
+    shipped = spark.sparkContext.broadcast({"definition": definition})
+
+    def get_encoder() -> TextEncoder:
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = encoder_type(shipped.value["definition"])
+        return shipped.value["encoder"]
+
+    return get_encoder
+
+
 def _encoded(
-    new_encoder: Callable[[], TextEncoder], end_id: int, file_tokens: int, batches: Iterable[pa.RecordBatch]
+    get_encoder: Callable[[], TextEncoder], end_id: int, file_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[list[tuple[pa.Array, np.ndarray, np.ndarray]]]:
     """Per file, its parts: the documents' ids, their lengths and their tokens."""
-    encoder, parts = None, []
+    parts = []
     for chunk in chunks(batches, min(_ENCODED_BYTES, file_tokens)):
-        encoder = encoder or new_encoder()
-        ids = encoder.encode(chunk["text"])
+        ids = get_encoder().encode(chunk["text"])
         parts.append((chunk["doc_id"], ids.sizes + 1, np.insert(ids.values, ids.bounds[1:], end_id)))
         if sum(len(tokens) for _, _, tokens in parts) >= file_tokens:
             yield parts

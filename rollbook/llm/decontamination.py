@@ -124,7 +124,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, min_percent:
         index = scratch.table(_fingerprinted(windows, spans))
 
         fingerprints = winnow(docs.select(text_key().alias("text_key"), _words("text").alias("words")), spans)
-        matching = fingerprints.join(broadcast_if_small(index.select("fingerprint").distinct()), "fingerprint")
+        wanted = broadcast_if_small(scratch.table(index.select("fingerprint").distinct()))
+        matching = fingerprints.join(wanted, "fingerprint")
         seeds = matching.groupBy("text_key").agg(F.collect_set(F.struct("fingerprint", "position")).alias("seeds"))
 
         occurrences = _extended(with_texts(scratch.table(seeds), docs), index, window_words)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.components import component_roots
-from rollbook.llm.frames import text_key, with_texts
+from rollbook.llm.frames import join_back, text_key, with_texts
 from rollbook.llm.minhash import Similarity
 from rollbook.llm.scratch import Scratch
 from rollbook.llm.words import Ragged, Words, chunks
@@ -31,6 +31,7 @@ from rollbook.llm.words import Ragged, Words, chunks
 BLOCK_TEXTS = 256
 # A longer text takes up several places in its block.
 _WORDS_PER_PLACE = 1024
+_CENTRES = "home long, centre array<long>"
 
 
 def classify_texts(
@@ -89,27 +90,26 @@ def _collisions(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1)
     reach = F.sum("count").over(Window.partitionBy("id"))
-    return entries.join(shared, "bucket").select("bucket", "id", reach.alias("reach"))
+    return join_back(entries, shared, "bucket").select("bucket", "id", reach.alias("reach"))
 
 
 def _homes(collisions: DataFrame) -> DataFrame:
     leaders = collisions.groupBy("bucket").agg(F.max(F.struct("reach", "id")).alias("leader"))
-    return collisions.join(leaders, "bucket").groupBy("id").agg(F.max("leader")["id"].alias("home"))
+    return join_back(collisions, leaders, "bucket").groupBy("id").agg(F.max("leader")["id"].alias("home"))
 
 
 def _dealt(members: DataFrame, block_texts: int) -> DataFrame:
     """Add the number of ``blocks`` in each text's home, and its own ``block``."""
     needed = F.ceil(F.sum(F.least("places", F.lit(block_texts))) / block_texts)
     blocks = members.groupBy("home").agg(needed.alias("blocks"))
-    return members.join(blocks, "home").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
+    return join_back(members, blocks, "home").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
 
 
 def _with_cores_apart(candidates: DataFrame, similarity: Similarity, block_texts: int, scratch: Scratch) -> DataFrame:
     """Make the core of each home of several blocks a home of its own, under a negative number."""
-    crowded = _dealt(candidates, block_texts).where("blocks > 1")
-    first_blocks = crowded.where("block = 0").select("home", "text").groupBy("home")
-    centres = first_blocks.applyInArrow(lambda block: _centre(similarity, block), "home long, centre array<long>")
-    measured = crowded.join(centres, "home").select("id", "text", "centre")
+    first_blocks = _dealt(candidates, block_texts).where("blocks > 1 AND block = 0").select("home", "text")
+    centres = first_blocks.groupBy("home").applyInArrow(lambda block: _centre(similarity, block), _CENTRES)
+    measured = join_back(candidates, centres, "home").select("id", "text", "centre")
     cores = scratch.table(measured.mapInArrow(partial(_close_to_centre, similarity), "id long, in_core boolean"))
     home = F.when(F.col("in_core"), -1 - F.col("home")).otherwise(F.col("home"))
     return candidates.drop("text").join(cores, "id", "left").withColumn("home", home).drop("in_core")
@@ -132,7 +132,7 @@ def _core_links(members: DataFrame) -> DataFrame:
     in_cores = members.where("home < 0")
     totals = in_cores.groupBy("home").agg(F.sum("copies").alias("total"))
     links = F.col("total") - F.col("copies")
-    return in_cores.join(totals, "home").select("id", links.alias("links"), F.col("home").alias("other"))
+    return join_back(in_cores, totals, "home").select("id", links.alias("links"), F.col("home").alias("other"))
 
 
 def _tiles(collisions: DataFrame, members: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def _classes(distinct: DataFrame, members: DataFrame, linked: DataFrame, roots:
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
     first = F.coalesce("first", itself)
     return (
-        distinct.join(rooted.select("id", "root").join(firsts, "root"), "id", "left")
+        distinct.join(join_back(rooted.select("id", "root"), firsts, "root"), "id", "left")
         .join(links, "id", "left")
         .select(
             "text_key",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.llm.frames import join_back
 from rollbook.llm.scratch import Scratch
 
 
@@ -31,7 +32,7 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _contract(edges: DataFrame) -> DataFrame:
     parents = edges.groupBy("id").agg(F.min("other").alias("parent"))
-    joined = edges.join(parents, "id").join(parents.toDF("other", "beyond"), "other", "left")
+    joined = join_back(join_back(edges, parents, "id"), parents.toDF("other", "beyond"), "other", "left")
     near = F.when(F.col("other") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
     far = F.coalesce("beyond", "other")
     moved = (F.col("other") != F.col("parent")) | F.col("beyond").isNotNull()

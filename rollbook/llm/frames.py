@@ -42,6 +42,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table.hint("merge")
 
 
+def join_back(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``, so that a hot key's rows are divided among tasks.
+
+    Adaptive execution divides a join only if both sides come straight from a shuffle. An aggregate is
+    partitioned by its key already and would get none, so its key is made anew.
+    """
+    return rows.join(per_key.withColumn(key, F.explode(F.array(key))), key, how)
+
+
 def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """Add ``text`` to a materialized table that has one row per ``text_key``."""
     keyed = texts.select(text_key().alias("text_key"), "text")

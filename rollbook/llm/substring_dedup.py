@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.banding import classify_texts
+from rollbook.llm.frames import join_back
 from rollbook.llm.minhash import Similarity
 from rollbook.llm.scratch import Scratch
 from rollbook.llm.words import Ragged, Words, chunks
@@ -88,7 +89,7 @@ def _repeated_runs(docs: DataFrame, min_words: int) -> DataFrame:
 def _shared(occurrences: DataFrame) -> DataFrame:
     """The occurrences of hashes that several documents have, with the ``first_id`` among those."""
     holders = occurrences.groupBy("hash").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    return occurrences.join(holders.where("first_id < last_id"), "hash")
+    return join_back(occurrences, holders.where("first_id < last_id"), "hash")
 
 
 def _seeds(words: Ragged, min_words: int) -> Ragged:

@@ -58,11 +58,16 @@ def field_count(record: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The unquoted fields of a record. Those from a break of the quoting rules on are left out."""
+    return _fields_of(_stretches(record))
 
-    def unpack(stretch: Column) -> Column:
-        return F.when(stretch.startswith('"'), F.array(_unquote(stretch))).otherwise(F.split(stretch, ","))
 
-    return F.flatten(F.transform(_stretches(record), unpack))
+def checked_fields(record: Column, width: Column) -> Column:
+    """The :func:`fields` of a record, or null if it breaks the quoting rules or has more than ``width``."""
+
+    def if_whole(stretches: Column) -> Column:
+        return F.when(F.array_join(stretches, ",") == record, _fields_of(stretches))
+
+    return bind(bind(_stretches(record), if_whole), lambda values: F.when(F.array_size(values) <= width, values))
 
 
 def may_have_value(record: Column, values: Collection[str]) -> Column:
@@ -115,6 +120,13 @@ def _stretches(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_QUOTED}|{_LITERAL}),"), 1)
 
 
+def _fields_of(stretches: Column) -> Column:
+    def unpack(stretch: Column) -> Column:
+        return F.when(stretch.startswith('"'), F.array(_unquote(stretch))).otherwise(F.split(stretch, ","))
+
+    return F.flatten(F.transform(stretches, unpack))
+
+
 def _tidy_stretches(record: Column, blanked: Collection[str]) -> Column:
     def tidy_value(value: Column) -> Column:
         return F.when(value.isin(sorted(blanked)), "").otherwise(written_field(value))

@@ -8,8 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.contract import NullTokens
-from rollbook.operators.files import FileSet, cells, header_columns
+from rollbook.operators.files import header_columns
 from rollbook.operators.ordered import Ordered, greatest, total
 from rollbook.storage import materialize
 from rollbook.workspace import HELD_BACK, Workspace
@@ -62,10 +61,13 @@ def detect_abnormal_drops(
     if approved:
         approvals.append_new(spark.createDataFrame([(each,) for each in set(approved)], "file_id bigint"), ["file_id"])
     drops = workspace.drops()
-    reports = _in_seasons(drops.sound_files(), approvals.history())
+    files = drops.outlines()
+    counts = materialize(drops.filled_cells(files, workspace.tokens).groupBy("file_id", "ordinal").count())
+    sound = materialize(files.join(counts.where(F.col("ordinal").isNull()), "file_id", "left_anti"))
+    reports = _in_seasons(sound, approvals.history())
 
     sized = reports.drop("names")
-    filled = materialize(_filled_counts(drops, reports, workspace.tokens))
+    filled = materialize(_filled_counts(reports, counts))
     judged = sized.withColumn("verdict", F.lit("ok"))
     for _ in range(2):
         judged = materialize(_verdicts(sized, filled, judged, tolerances))
@@ -99,12 +101,10 @@ def _in_seasons(files: DataFrame, approvals: DataFrame | None) -> DataFrame:
     return counted.withColumn("season", F.col("season") + restarts)
 
 
-def _filled_counts(drops: FileSet, reports: DataFrame, tokens: NullTokens) -> DataFrame:
+def _filled_counts(reports: DataFrame, counts: DataFrame) -> DataFrame:
     """One row per column of each report with rows, with the number of values ``filled`` in."""
-    values = cells(drops.rows(reports.select("file_id"))).where(tokens.is_filled(F.col("value")))
-    counts = values.groupBy("file_id", "ordinal").agg(F.count("*").alias("filled"))
     columns = header_columns(reports.where("row_count > 0"), *_SERIES, "season", "modified_at", "row_count")
-    return columns.join(counts, ["file_id", "ordinal"], "left").fillna(0, ["filled"])
+    return columns.join(counts.withColumnRenamed("count", "filled"), ["file_id", "ordinal"], "left").fillna(0, ["filled"])
 
 
 def _verdicts(sized: DataFrame, filled: DataFrame, judged: DataFrame, tolerances: Tolerances) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
 from rollbook.functions.arrays import text_array
-from rollbook.operators.files import FileSet, cells, header_columns
+from rollbook.operators.files import FileSet, header_columns
 from rollbook.settings import ARCHIVE_FOLDER, TOP_FOLDER
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
@@ -69,8 +69,7 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
     varied the column is. Hashing bounds their number however long the file is, and keeps readable
     values out of the model.
     """
-    files = drops.sound_files()
-    records = drops.rows(files.select("file_id", "row_count").where(F.col("row_count") >= _FEWEST_VALUES))
+    files = drops.outlines().where(F.col("row_count") >= _FEWEST_VALUES)
     value, count = F.col("value"), F.col("count")
     recurs = (count > 1) & (count >= F.col("row_count") * _VOCABULARY_SHARE)
     traits = {
@@ -79,8 +78,7 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
         "word": F.when(recurs, _trait("word", value)),
     }
     columns = (
-        cells(records, "row_count")
-        .where(tokens.is_filled(value))
+        drops.filled_cells(files, tokens, "row_count")
         .groupBy("file_id", "row_count", "ordinal", "value")
         .count()
         .withColumns(traits)
@@ -90,7 +88,8 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
             F.count("*").alias("distinct_count"),
             F.concat(*map(F.collect_set, traits)).alias("traits"),
         )
-        .where(F.col("value_count") >= _FEWEST_VALUES)
+        .withColumn("sound", F.every(F.col("ordinal").isNotNull()).over(Window.partitionBy("file_id")))
+        .where(F.col("sound") & (F.col("value_count") >= _FEWEST_VALUES))
         .select("file_id", "ordinal", "value_count", "distinct_count", F.concat("traits", _levels()).alias("traits"))
     )
     return columns.join(header_columns(files, "folder"), ["file_id", "ordinal"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -63,6 +63,10 @@ class FileSet:
         counts = self.records.where(is_data()).groupBy("file_id").agg(F.count("*").alias("row_count"))
         return self.listing.join(counts, "file_id", "left").fillna(0, ["row_count"])
 
+    def outlines(self) -> DataFrame:
+        """The rows of :meth:`valid_headers` with their ``row_count``, materialized. No data record is parsed."""
+        return materialize(self.listed(self.row_counts()).valid_headers())
+
     def profile(self) -> DataFrame:
         """Check the records of the listed files, and add to the listing what it showed.
 
@@ -138,6 +142,16 @@ class FileSet:
         found = self.rows(asked).select("file_id", F.explode(hits).alias("ordinal"))
         return found.groupBy("file_id", "ordinal").agg(F.count("*").alias("value_count"))
 
+    def filled_cells(self, files: DataFrame, tokens: NullTokens, *keep: str) -> DataFrame:
+        """The :func:`cells` that have a value, with the ``keep`` columns of ``files``, which have ``names``.
+
+        A malformed record gives one row with a null ``ordinal`` instead. So the one pass that reads
+        the values also tells which files are broken.
+        """
+        records = self.rows(files.select("file_id", *keep, F.size("names").alias("width")))
+        checked = _exploded(records, csv_text.checked_fields(F.col("record_text"), F.col("width")), keep)
+        return checked.where(F.col("ordinal").isNull() | tokens.is_filled(F.col("value")))
+
     @cached_property
     def _listed_records(self) -> DataFrame:
         return prune(self.records, self.listing, "file_id") if self.narrowed else self.records
@@ -170,9 +184,13 @@ def cells(records: DataFrame, *keep: str) -> DataFrame:
     No header is needed for this. Aggregate by file and ordinal first, and look the names up for the
     far smaller result.
     """
+    return _exploded(records, csv_text.fields(F.col("record_text")), keep)
+
+
+def _exploded(records: DataFrame, fields: Column, keep: Sequence[str]) -> DataFrame:
     # Exploding a ready column keeps the generator in generated code. The outer form adds no
     # non-empty filter, which would split every record once more.
-    split = records.select("file_id", *keep, csv_text.fields(F.col("record_text")).alias("fields"))
+    split = records.select("file_id", *keep, fields.alias("fields"))
     exploded = split.select("file_id", *keep, F.posexplode_outer("fields").alias("ordinal", "value"))
     return exploded.withColumn("ordinal", F.col("ordinal") + 1)
 

@@ -23,12 +23,14 @@ def test_every_short_record_is_split_as_by_the_plain_rules(spark):
         records,
         csv_text.field_count,
         csv_text.fields,
+        partial(csv_text.checked_fields, width=F.lit(3)),
         partial(csv_text.tidy_fields, blanked=blanked),
         partial(csv_text.tidy_record, blanked=blanked),
         partial(csv_text.may_have_value, values=blanked),
     )
-    for record, count, fields, tidy_fields, tidy_record, may_have_value in rows:
+    for record, count, fields, checked_fields, tidy_fields, tidy_record, may_have_value in rows:
         values = plain_csv.split(record)
+        assert checked_fields == (values if values and len(values) <= 3 else None), record
         if values is None:
             assert count == -1, record
         else:

@@ -1,11 +1,13 @@
 import random
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 import rollbook
 from rollbook.learning.recognition import describe_columns
+from rollbook.operators.files import FileSet
 from rollbook.workspace import Workspace
 from tests.support.outputs import bag, output, published
 from tests.support.tables import Tables, day
@@ -121,3 +123,18 @@ def test_one_distribution_has_the_same_traits_in_a_short_and_a_long_file(spark,
     short, long = describe_columns(workspace.drops(), workspace.tokens).orderBy("value_count").collect()
     assert (short.distinct_count, long.distinct_count) == (250, 5_000)
     assert sorted(short.traits) == sorted(long.traits)
+
+
+def test_broken_reports_are_told_in_the_pass_that_reads_the_values(spark, tables, tmp_path):
+    rows = [f"{row},02134" for row in range(6)]
+    sound = tables.drop("id,zip", *rows, "short", " ")
+    # Records corrupted for the test: cut off, with text after a quote, and with an empty field too many.
+    for malformed in ('7,"cut', '"7"x', "7,02134,"):
+        tables.drop("id,zip", *rows, malformed)
+    tables.drop("id,id", *rows)
+    workspace = Workspace(spark, tables.write(tmp_path))
+    with mock.patch.object(FileSet, "profile", side_effect=AssertionError("a second pass")):
+        described = describe_columns(workspace.drops(), workspace.tokens)
+        judged = rollbook.detect_abnormal_drops(spark, workspace.data_dir)
+    assert bag(described, "file_id", "name", "value_count") == Counter([(sound, "id", 7), (sound, "zip", 6)])
+    assert bag(judged, "drop_id", "row_count") == {(sound, 7): 1}

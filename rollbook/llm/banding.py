@@ -31,7 +31,7 @@ from rollbook.llm.words import Ragged, Words, chunks
 BLOCK_TEXTS = 256
 # A longer text takes up several places in its block.
 _WORDS_PER_PLACE = 1024
-_CENTRES = "home long, centre array<long>"
+_CENTRES = "home long, blocks long, centre array<long>"
 
 
 def classify_texts(
@@ -59,10 +59,11 @@ def classify_texts(
         )
     )
     collisions = scratch.table(_collisions(sketches.join(distinct, "id", "left_semi")))
-    candidates = scratch.table(with_texts(scratch.table(_homes(collisions).join(distinct, "id")), texts))
-    members = scratch.table(_dealt(_with_cores_apart(candidates, similarity, block_texts, scratch), block_texts))
-    # A tile is few bytes but much work, so the number of tasks is not left to their size.
+    homed = scratch.table(_dealt(_homes(collisions).join(distinct, "id"), block_texts))
+    candidates = scratch.table(with_texts(homed, texts))
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = scratch.table(_dealt(_with_cores_apart(candidates, similarity, tasks, scratch), block_texts))
+    # A tile is few bytes but much work, so the number of tasks is not left to their size.
     tiles = _tiles(collisions, members, candidates).repartition(tasks, "tile").groupBy("tile")
     verified = tiles.applyInArrow(lambda tile: _verify_tile(similarity, tile), "id long, links long, other long")
     linked = scratch.table(verified.unionByName(_core_links(members)))
@@ -105,21 +106,32 @@ def _dealt(members: DataFrame, block_texts: int) -> DataFrame:
     return join_back(members, blocks, "home").withColumn("block", F.pmod(F.xxhash64("text_key"), "blocks"))
 
 
-def _with_cores_apart(candidates: DataFrame, similarity: Similarity, block_texts: int, scratch: Scratch) -> DataFrame:
+def _with_cores_apart(candidates: DataFrame, similarity: Similarity, tasks: int, scratch: Scratch) -> DataFrame:
     """Make the core of each home of several blocks a home of its own, under a negative number."""
-    first_blocks = _dealt(candidates, block_texts).where("blocks > 1 AND block = 0").select("home", "text")
-    centres = first_blocks.groupBy("home").applyInArrow(lambda block: _centre(similarity, block), _CENTRES)
-    measured = join_back(candidates, centres, "home").select("id", "text", "centre")
+    measured = _with_centres(candidates.where("blocks > 1"), similarity, tasks)
     cores = scratch.table(measured.mapInArrow(partial(_close_to_centre, similarity), "id long, in_core boolean"))
     home = F.when(F.col("in_core"), -1 - F.col("home")).otherwise(F.col("home"))
-    return candidates.drop("text").join(cores, "id", "left").withColumn("home", home).drop("in_core")
+    undealt = candidates.drop("text", "blocks", "block")
+    return undealt.join(cores, "id", "left").withColumn("home", home).drop("in_core")
+
+
+def _with_centres(dealt: DataFrame, similarity: Similarity, tasks: int) -> DataFrame:
+    """Each ``id`` and ``text`` with the ``centre`` of its home, which the home's first block decides.
+
+    The blocks salt the join, so a home of any size is shared among up to ``tasks`` tasks.
+    """
+    first_blocks = dealt.where("block = 0").select("home", "blocks", "text")
+    centres = first_blocks.groupBy("home").applyInArrow(lambda block: _centre(similarity, block), _CENTRES)
+    copies = centres.withColumn("salt", F.explode(F.sequence(F.lit(0), F.least("blocks", F.lit(tasks)) - 1)))
+    salted = dealt.withColumn("salt", F.col("block") % tasks)
+    return salted.join(copies.hint("merge"), ["home", "salt"]).select("id", "text", "centre")
 
 
 def _centre(similarity: Similarity, block: pa.Table) -> pa.Table:
     """The n-grams that most texts of a block have."""
     shingles, holders = np.unique(similarity.shingle_sets(block["text"]).values, return_counts=True)
     centre = Ragged(shingles, np.array([0, len(shingles)])).where(2 * holders > len(block))
-    return pa.table({"home": block["home"][:1], "centre": centre.to_arrow()})
+    return block.drop_columns("text").slice(0, 1).append_column("centre", centre.to_arrow())
 
 
 def _close_to_centre(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

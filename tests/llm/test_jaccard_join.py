@@ -4,6 +4,7 @@ from unittest import mock
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.llm import banding
 from rollbook.llm.components import component_roots
@@ -64,6 +65,16 @@ def test_a_tight_family_is_linked_without_comparing_its_pairs(spark):
     assert compared == [0]
 
 
+def test_a_large_family_meets_its_centre_in_many_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"})
+    text = "concat('one two three four five ', id) AS text"
+    family = spark.range(3200).selectExpr("id", "id div 3200 AS home", "100L AS blocks", "id % 100 AS block", text)
+    measured = banding._with_centres(family, Similarity(), 16)
+    rows = measured.select("id", F.size("centre").alias("shingles"), F.spark_partition_id().alias("task")).collect()
+    assert sorted((row.id, row.shingles) for row in rows) == [(number, 1) for number in range(3200)]
+    assert max(Counter(row.task for row in rows).values()) < 3200 / 3
+
+
 def test_bands_are_chosen_for_the_recall_and_reach_it():
     assert Similarity().banding() == (31, 6)
     assert Similarity(threshold=1.0, max_hashes=8).banding() == (1, 8)

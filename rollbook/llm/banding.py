@@ -63,8 +63,7 @@ def classify_texts(
     candidates = scratch.table(with_texts(homed, texts))
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     members = scratch.table(_dealt(_with_cores_apart(candidates, similarity, tasks, scratch), block_texts))
-    # A tile is few bytes but much work, so the number of tasks is not left to their size.
-    tiles = _tiles(collisions, members, candidates).repartition(tasks, "tile").groupBy("tile")
+    tiles = _balanced(_tiles(collisions, members, candidates), tasks).groupBy("draw", "tile")
     verified = tiles.applyInArrow(lambda tile: _verify_tile(similarity, tile), "id long, links long, other long")
     linked = scratch.table(verified.unionByName(_core_links(members)))
     roots = component_roots(linked.where(F.col("other") < F.col("id")), scratch)
@@ -165,6 +164,15 @@ def _tiles(collisions: DataFrame, members: DataFrame, candidates: DataFrame) ->
     )
 
 
+def _balanced(tiles: DataFrame, tasks: int) -> DataFrame:
+    """Deal whole tiles, in the order of a ``draw``, so that the tasks get about equally many texts.
+
+    Tiles differ a hundredfold in size, which plain hashing would ignore. And a tile is few bytes but
+    much work, so the number of tasks is not left to their bytes.
+    """
+    return tiles.withColumn("draw", F.xxhash64("tile")).repartitionByRange(tasks, "draw")
+
+
 def _verify_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
     """Per linked text of a tile: the rows it is linked to, and the least text it is connected to there."""
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()

@@ -75,6 +75,13 @@ def test_a_large_family_meets_its_centre_in_many_tasks(spark, configure):
     assert max(Counter(row.task for row in rows).values()) < 3200 / 3
 
 
+def test_tiles_of_very_different_sizes_stay_whole_and_load_the_tasks_evenly(spark):
+    tiles = spark.range(24_000).selectExpr("if(id < 16000, id div 500, id div 2) AS tile")
+    dealt = banding._balanced(tiles, 32).select("tile", F.spark_partition_id().alias("task")).collect()
+    assert len(set(dealt)) == 32 + 4000
+    assert max(Counter(row.task for row in dealt).values()) < 2 * 24_000 / 32
+
+
 def test_bands_are_chosen_for_the_recall_and_reach_it():
     assert Similarity().banding() == (31, 6)
     assert Similarity(threshold=1.0, max_hashes=8).banding() == (1, 8)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from time import sleep
 
@@ -38,7 +37,7 @@ def create_tables(
     tables = {name: spark.createDataFrame(rows.get(name, []), schema).coalesce(1) for name, schema in SCHEMAS.items()}
     if published_dir is not None:
         found = read_csv_files(list_folder(spark, published_dir), published_dir)
-        found = replace(found, records=materialize_step(found.records))
+        found = FileSet(found.listing, materialize_step(found.records))
         tables[_STORED_LOG] = _log_entries(found)
         tables["stored_records"] = found.records
         tables["stored_files"] = found.listing.dropna(subset="network_id").select(

@@ -29,12 +29,14 @@ class FileSet:
             records of files that are not listed; they never reach a result.
         splits: How many tasks read ``records``, where that is known.
         narrowed: Whether the listing has lost files whose records are worth dropping before any parsing.
+        first_records: The records numbered 0, for a source in which a filter would still read all the others.
     """
 
     listing: DataFrame
     records: DataFrame
     splits: int | None = None
     narrowed: bool = False
+    first_records: DataFrame | None = None
 
     def where(self, condition: Column) -> FileSet:
         """The files whose listing row meets a condition."""
@@ -158,7 +160,8 @@ class FileSet:
 
     def _with_names(self, files: DataFrame) -> DataFrame:
         """Add each file's header, parsed into ``names``."""
-        headers = self.records.where(is_header()).select("file_id", F.col("record_text").alias("header"))
+        firsts = self.records.where(is_header()) if self.first_records is None else self.first_records
+        headers = firsts.select("file_id", F.col("record_text").alias("header"))
         # Headers compress so well that Spark would take a table of any size for one to broadcast.
         files = self._dealt_out(files.join(headers.hint("merge"), "file_id", "left"), F.xxhash64("file_id"))
         return files.withColumn("names", csv_text.header_names(F.col("header"))).drop("header")

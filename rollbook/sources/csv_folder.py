@@ -35,6 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SPLITS_PER_TASK, _FILES_PER_TASK = 4, 1_000
 _ENTRY = pa.schema({"location": pa.string(), "size_bytes": pa.int64(), "modified": pa.int64()})
+_RECORDS = "file_id bigint, record_no bigint, record_text string"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +83,13 @@ def read_csv_files(listing: DataFrame, folder: str) -> FileSet:
     ranges = materialize(_record_ranges(materialize(surveyed), settings.longest_record_bytes))
 
     problems = ranges.where(F.col("problem").isNotNull()).groupBy("file_id").agg(F.min("problem").alias("problem"))
-    readable = ranges.where("records > 0").join(problems, "file_id", "left_anti").repartition(tasks)
-    records = readable.mapInArrow(partial(read_records, uri), "file_id bigint, record_no bigint, record_text string")
-    return FileSet(listing.join(problems, "file_id", "left"), records)
+    readable = ranges.where("records > 0").join(problems, "file_id", "left_anti")
+    headers = readable.where("first_no = 0").withColumn("end", F.col("first_end"))
+
+    def read(byte_ranges: DataFrame) -> DataFrame:
+        return byte_ranges.repartition(tasks).mapInArrow(partial(read_records, uri), _RECORDS)
+
+    return FileSet(listing.join(problems, "file_id", "left"), read(readable), first_records=read(headers))
 
 
 def _list_entries(uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +113,7 @@ def _list_entries(uri: str, recursive: bool, batches: Iterable[pa.RecordBatch])
 
 
 def _record_ranges(surveyed: DataFrame, longest_record: int) -> DataFrame:
-    """Per split, the bytes of the records that end in it, and the number of the first.
+    """Per split, the bytes of the records that end in it, and the number and the end of the first.
 
     A split keeps the state of being inside quotes, flips it, or sets it. So a split's state follows
     from the last split of the third kind and the number of flips since, and both are running totals.
@@ -128,6 +133,7 @@ def _record_ranges(surveyed: DataFrame, longest_record: int) -> DataFrame:
             *("file_id", "location", "size_bytes", "first_no"),
             F.zeroifnull("resumes").alias("start"),
             case["last_end"].alias("end"),
+            case["first_end"].alias("first_end"),
             case["records"].alias("records"),
             F.coalesce("problem", F.when(longest > longest_record, RECORD_TOO_LONG)).alias("problem"),
         )

@@ -53,6 +53,15 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, configu
     for path, content in contents.items():
         assert sorted(read[path]) == list(enumerate(records(content)))
     assert records(contents["a+b %41: [1].csv"]) == tangled
+    assert bag(found.first_records) == bag(found.records.where("record_no = 0"))
+
+
+def test_headers_are_read_without_the_rest_of_their_files(spark, tmp_path):
+    put(tmp_path / "1/report.csv", b'"a\nb",c\r\n1,2\n')
+    found = read_csv_files(list_folder(spark, str(tmp_path)), str(tmp_path))
+    # Damage made up for the test: reading beyond the header would now fail.
+    put(tmp_path / "1/report.csv", b'"a\nb",c\r\n\xff,\xff\n')
+    assert found.headers().first().names == ["a\nb", "c"]
 
 
 @pytest.mark.parametrize("split_bytes", [16, 1 << 25])

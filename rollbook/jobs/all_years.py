@@ -50,8 +50,10 @@ def read_all_years(
     entries = materialize(catalog.with_omissions(store.entries()))
     standing = store.read(entries.where(F.col("reason").isNull()))
     targets = alignment.targets(standing, workspace.settings, year).where(F.array_contains("target", YEAR_COLUMN))
-    profiles = standing.listed(standing.listing.select("file_id", *PATH)).profile()
-    plan = materialize(alignment.plan_alignment(alignment.with_targets(profiles, targets)))
+    # The store knows that these files are sound, so their records are only counted.
+    counted = standing.listed(standing.listing.select("file_id", *PATH, "sound")).row_counts()
+    files = standing.listed(counted).headers().withColumn("width", F.array_size("names"))
+    plan = materialize(alignment.plan_alignment(alignment.with_targets(files, targets)))
     publish_rewrites(workspace, standing, plan.where(F.col("action") == alignment.REWRITTEN), under_header("alignment"))
 
     catalog.write_manifests(materialize(store.entries()), workspace.catalog)

@@ -24,7 +24,7 @@ from rollbook import storage
 from rollbook.functions.paths import safe_path
 from rollbook.functions.times import in_utc
 from rollbook.operators.files import FileSet, is_header
-from rollbook.operators.lookup import lookup
+from rollbook.operators.lookup import lookup, prune
 from rollbook.settings import Settings
 from rollbook.sinks.catalog import write_manifests
 from rollbook.sinks.csv_parts import write_csv_parts
@@ -56,11 +56,17 @@ class Store:
     folder: VersionedFolder
     catalog: str | None = None
 
-    def entries(self) -> DataFrame | None:
-        """One row per standing file, with its ``csv_folder``; ``None`` if nothing was ever published."""
+    def entries(self, concerning: DataFrame | None = None) -> DataFrame | None:
+        """One row per standing file, with its ``csv_folder``; ``None`` if nothing was ever published.
+
+        Networks that are not in ``concerning`` may be left out. A file never leaves its network, so
+        their part of the log is then not even read.
+        """
         log = self.folder.history(_ENTRIES)
         if log is None:
             return None
+        if concerning is not None:
+            log = prune(log, concerning.select("network_id").distinct(), "network_id")
         newest = F.greatest(*(F.max("version").over(Window.partitionBy(*key)) for key in (PATH, ["file_id"])))
         return log.withColumn("_newest", newest).where(F.col("version") == F.col("_newest")).drop("_newest")
 
@@ -106,7 +112,7 @@ class Store:
         """
         waves = Settings.of(files.sparkSession).commit_waves
         identity = [*PATH, "origin"]
-        standing = self.entries()
+        standing = self.entries(files)
         if standing is None and waves == 1:
             return self._commit(files, render)
         due = files if standing is None else storage.materialize(files.join(standing, identity, "left_anti"))
@@ -115,7 +121,7 @@ class Store:
             if not in_wave.isEmpty() or not self.folder.versions():
                 self._commit(in_wave, render)
         self._update_catalog(files)
-        return self.read(self.entries().join(files, identity, "left_semi"))
+        return self.read(self.entries(files).join(files, identity, "left_semi"))
 
     def adopt(self, imported: FileSet) -> None:
         """Write out, verbatim, those of the imported files that no job has replaced or moved."""
@@ -152,7 +158,8 @@ class Store:
     def _update_catalog(self, files: DataFrame) -> None:
         """Also called when nothing was written, which makes up for a stop just after a commit."""
         if self.catalog and storage.exists(self.folder.spark, self.catalog):
-            write_manifests(storage.materialize(self.entries().join(files, "network_id", "left_semi")), self.catalog)
+            entries = self.entries(files).join(files, "network_id", "left_semi")
+            write_manifests(storage.materialize(entries), self.catalog)
 
     def _commit(self, files: DataFrame, render: Callable[[DataFrame], DataFrame]) -> FileSet:
         notes = [name if name in files.columns else F.expr(usual).alias(name) for name, usual in _NOTES.items()]

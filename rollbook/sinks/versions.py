@@ -70,7 +70,8 @@ class VersionedFolder:
         span = _span(len(earlier) + 1)
         for log in logs if span > 1 else ():
             folders = self._log_folders(log, earlier, since=len(earlier) + 1 - span)
-            version.write(self.spark.read.parquet(f"{version.folder}/{log}", *folders), f"{_FOLDED}/{log}")
+            folded = self.spark.read.parquet(f"{version.folder}/{log}", *folders)
+            version.write(_by_network(folded), f"{_FOLDED}/{log}")
         if self.versions()[-1:] != earlier[-1:]:
             raise ConcurrentWriteError(f"{self.root} changed while version {name} was being written")
         storage.create_marker(self.spark, f"{self.root}/_committed/{name}")
@@ -115,6 +116,11 @@ class VersionedFolder:
         return folders
 
 
+def _by_network(log: DataFrame) -> DataFrame:
+    """Keep each network's rows together in every file, so that a scan for a few networks skips the other pages."""
+    return log.sortWithinPartitions("network_id") if "network_id" in log.columns else log
+
+
 def _span(count: int) -> int:
     """How many versions the one at this place, from 1, folds: the greatest power of the base that divides it."""
     return 1 if count % _FOLD_VERSIONS else _FOLD_VERSIONS * _span(count // _FOLD_VERSIONS)

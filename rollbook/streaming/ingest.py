@@ -49,7 +49,7 @@ def stream_ingest_year(
             arrivals = arrivals.unionByName(workspace.drop_listing().join(released, "file_id", "left_semi"))
         assessed = assess_reports(workspace, workspace.landing().only(arrivals), hold)
         candidates = newest(ingest.publishable(assessed), ["network_id"], "modified_at")
-        entries = store.entries()
+        entries = store.entries(assessed)
         if entries is not None:
             candidates = _newer_than_published(candidates, entries.where(is_year))
         chosen = workspace.landing().only(candidates)

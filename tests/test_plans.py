@@ -2,11 +2,15 @@
 
 import re
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import rollbook
 from rollbook.operators.rewrite import picks_in_place, rewrite_files
+from rollbook.sinks.store import Store
+from rollbook.sinks.versions import VersionedFolder
 from rollbook.storage import materialize_step
 from rollbook.workspace import Workspace
 
@@ -38,6 +42,21 @@ def test_a_run_for_one_network_pushes_its_files_into_the_scan(spark, odd_dir, ca
     assert "PushedFilters: [In(file_id" in plan
 
 
+def test_the_store_looks_up_one_network_without_reading_the_log_of_the_others(spark, out_dir, capsys):
+    store = Store(VersionedFolder(spark, out_dir))
+    files = spark.range(5, numPartitions=1).selectExpr("id AS file_id", "id AS network_id", "'a.csv' AS object_path")
+    for _ in range(8):
+        with store.folder.new_version(logs=["entries"]) as version:
+            version.write(files.withColumn("version", F.lit(version.name)), "entries")
+
+    entries = store.entries(concerning=files.where("network_id = 3"))
+    assert [tuple(entry) for entry in entries.collect()] == [(3, 3, "a.csv", version.name)]
+    assert re.search(r"PushedFilters: .*EqualTo\(network_id,3\)", plan_of(entries, capsys))
+    folded = [pq.read_table(part)["network_id"].to_pylist() for part in Path(out_dir).glob("*/folded/*/*.parquet")]
+    assert sum(map(len, folded)) == 5 * 8
+    assert all(networks == sorted(networks) for networks in folded)
+
+
 def test_size_estimates_do_not_grow_from_step_to_step_of_a_loop(spark, capsys):
     state = spark.range(1000)
     for _ in range(3):

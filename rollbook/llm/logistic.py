@@ -21,6 +21,21 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def _dense_gradient(batch: Ragged, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    design = np.zeros((len(batch), len(weights)), np.float32)
+    design[batch.owners, batch.values] = design[:, -1] = 1
+    return design.T @ (softmax(design @ weights) - targets)
+
+
+def _sparse_gradient(batch: Ragged, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    present = batch.distinct()
+    owners, numbers = present.owners, present.values
+    logits = np.column_stack([np.bincount(owners, column[numbers], len(batch)) for column in weights.T])
+    errors = softmax(logits + weights[-1]) - targets
+    by_feature = np.column_stack([np.bincount(numbers, column[owners], len(weights) - 1) for column in errors.T])
+    return np.vstack([by_feature, errors.sum(axis=0)]).astype(np.float32)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """One weight per feature of the ``vocabulary`` and class. A feature counts once, however often it occurs."""
@@ -31,7 +46,14 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls, features: Ragged, targets: np.ndarray, vocabulary: pd.Index, *, l1: float = 0.0, l2: float = 0.0
+        cls,
+        features: Ragged,
+        targets: np.ndarray,
+        vocabulary: pd.Index,
+        *,
+        l1: float = 0.0,
+        l2: float = 0.0,
+        sparse: bool = False,
     ) -> LinearModel:
         """Minimize the cross-entropy with ``targets``, a row of class probabilities per row of ``features``.
 
@@ -39,7 +61,9 @@ class LinearModel:
 
         Args:
             l1, l2: Penalties on the weights, against the loss summed over all rows.
+            sparse: Build no matrix of rows by features, so that the vocabulary may be of any size.
         """
+        gradient_of = _sparse_gradient if sparse else _dense_gradient
         numbered = features.numbered_by(vocabulary)
         # The last row is the bias, which is not penalized.
         weights = np.zeros((len(vocabulary) + 1, targets.shape[1]), np.float32)
@@ -48,9 +72,7 @@ class LinearModel:
         random = np.random.default_rng(0)
         for step in range(1, _STEPS + 1):
             rows = random.choice(len(targets), min(len(targets), _BATCH_ROWS), replace=False)
-            batch, design = numbered.take(rows), np.zeros((len(rows), len(weights)), np.float32)
-            design[batch.owners, batch.values] = design[:, -1] = 1
-            gradient = design.T @ (softmax(design @ weights) - targets[rows].astype(np.float32)) / len(rows)
+            gradient = gradient_of(numbered.take(rows), targets[rows].astype(np.float32), weights) / len(rows)
             gradient[:-1] += l2 / len(targets) * weights[:-1]
             mean += (1 - _MOMENTUM) * (gradient - mean)
             square += (1 - _SQUARE_MOMENTUM) * (gradient**2 - square)

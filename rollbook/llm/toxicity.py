@@ -5,6 +5,9 @@
 2. A :class:`~rollbook.llm.label_model.LabelModel` is fitted to the votes on the whole corpus.
 3. A linear classifier over *terms*, which are words and their stems, is trained on that model's
    posteriors. It also learns the terms that merely keep company with the lexicons'.
+
+Equal and similar texts form a *family*, which is one piece of evidence however many copies it has.
+Otherwise the ordinary rare words of a much-copied toxic text would look like abuse.
 """
 
 from __future__ import annotations
@@ -19,7 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import broadcast_if_small, sample_texts, text_or_empty
+from rollbook.llm.banding import classify_texts
+from rollbook.llm.frames import broadcast_if_small, text_or_empty, with_texts
+from rollbook.llm.jaccard_join import DOCUMENT_SIMILARITY
 from rollbook.llm.label_model import LabelModel, as_bits
 from rollbook.llm.logistic import LinearModel, softmax
 from rollbook.llm.scratch import Scratch
@@ -50,7 +55,6 @@ def train_toxicity(
     lexicons: Mapping[str, str] = LEXICONS,
     patterns: Mapping[str, str] = PATTERNS,
     fit_rows: int = 30_000,
-    vocabulary_size: int = 2048,
 ) -> ToxicityModel:
     """Learn a model from the texts of ``docs``, helped by any ``labels``.
 
@@ -58,10 +62,11 @@ def train_toxicity(
     labels counts as toxic. Without any labels only the given voters count, and without documents the
     model scores everything near 0. A null text counts as empty, and other columns are ignored.
 
+    A family with both toxic and clean texts counts once on either side, as an edit may be the abuse.
+
     Args:
         labels: ``doc_id`` and ``toxic``, 0 or 1.
-        fit_rows: Most different texts from which lexicons are mined, and on which the classifier is fitted.
-        vocabulary_size: Most terms, besides the lexicons', that either step considers.
+        fit_rows: Most families from which lexicons are mined, and on which the classifier is fitted.
     """
     voters = Voters.of(lexicons, patterns)
     if len(voters.names) + _MINED_LEXICONS > _MOST_VOTERS:
@@ -69,19 +74,19 @@ def train_toxicity(
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
     with Scratch(docs.sparkSession) as scratch:
         targets = labels.select("doc_id", (F.col("toxic") > 0).cast("double").alias("target")).dropna()
-        worst = F.max("target").alias("target")
-        known = broadcast_if_small(scratch.table(targets.groupBy("doc_id").agg(worst)))
+        members = _families(texts, scratch)
+        labelled = scratch.table(members.join(targets.groupBy("doc_id").agg(_worst()), "doc_id"))
 
-        labelled = sample_texts(texts.join(known, "doc_id"), fit_rows).groupBy("text").agg(worst)
-        mined = _mine_lexicons(*_examples(labelled, None, voters, vocabulary_size, scratch))
+        mined = _mine_lexicons(*_examples(_sample(labelled, texts, fit_rows, scratch), None, voters, scratch))
         voters = replace(voters, lexicons={**voters.lexicons, **mined})
 
-        label_model = _fit_label_model(texts, known, voters, scratch)
+        label_model = _fit_label_model(texts, labelled, voters, scratch)
 
-        sample = sample_texts(texts, fit_rows).select("text").distinct()
-        terms, posteriors, vocabulary = _examples(sample, label_model, voters, vocabulary_size, scratch)
+        sample = _sample(members.withColumn("target", F.lit(None).cast("double")), texts, fit_rows, scratch)
+        terms, posteriors, vocabulary = _examples(sample, label_model, voters, scratch)
     if len(posteriors):
-        classifier = LinearModel.fit(terms, np.column_stack([1 - posteriors, posteriors]), vocabulary, l1=_L1_PENALTY)
+        chances = np.column_stack([1 - posteriors, posteriors])
+        classifier = LinearModel.fit(terms, chances, vocabulary, l1=_L1_PENALTY, sparse=True)
     else:
         classifier = LinearModel(vocabulary[:0], np.zeros((0, 2)), np.array([10.0, 0.0]))
     return ToxicityModel(voters, label_model, classifier)
@@ -117,36 +122,64 @@ def _sure_precision(hits: np.ndarray | Column, trials: np.ndarray | Column) -> n
     return (hits + z * z / 2 - z * (hits * (trials - hits) / trials + z * z / 4) ** 0.5) / (trials + z * z)
 
 
+def _worst() -> Column:
+    return F.max("target").alias("target")
+
+
+def _families(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per row, its ``doc_id`` and ``text_key``, a hash for its ``family``, and whether that is ``varied`` in text."""
+    family, varied = F.xxhash64("class_text"), F.col("class_size") > F.col("n_copies") + 1
+    with Scratch(texts.sparkSession) as steps:
+        classes = classify_texts(texts, DOCUMENT_SIMILARITY, steps)
+        return scratch.table(classes.select("doc_id", "text_key", family.alias("family"), varied.alias("varied")))
+
+
+def _sample(members: DataFrame, texts: DataFrame, most: int, scratch: Scratch) -> DataFrame:
+    """The different texts of at most ``most`` families: those with the least hashes, so reruns agree."""
+    (last,) = members.select("family").distinct().orderBy("family").limit(most).agg(F.max("family")).first()
+    wanted = members.where(F.col("family") <= F.lit(last)).groupBy("text_key", "family", "varied").agg(_worst())
+    return with_texts(scratch.table(wanted), texts)
+
+
 def _examples(
-    sample: DataFrame, label_model: LabelModel | None, voters: Voters, vocabulary_size: int, scratch: Scratch
+    sample: DataFrame, label_model: LabelModel | None, voters: Voters, scratch: Scratch
 ) -> tuple[Ragged, np.ndarray, pd.Index]:
-    """Collect a sample's targets, and which of the terms that best predict those each text has.
+    """Collect the targets of a sample's families, and which of all the terms that predict those each has.
 
     The targets are the posteriors of ``label_model``, or without one the sample's column ``target``.
     """
-    schema = "draw long, target double, terms array<long>"
-    drawn = sample.withColumn("draw", F.xxhash64("text"))
-    examples = scratch.table(drawn.mapInArrow(partial(_list_terms, label_model, voters), schema))
+    schema = "family long, varied boolean, target double, terms array<long>"
+    listed = scratch.table(sample.mapInArrow(partial(_list_terms, label_model, voters), schema))
+    merged = scratch.table(_merged(listed.where("varied")))
+    examples = listed.where("NOT varied").drop("varied").unionByName(merged)
     telling = (
         examples.select("target", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.round(_sure_precision(F.sum("target"), F.count("*")), 9).alias("precision"))
         .where(F.col("precision") > _LEAST_PRECISION / 2)
-        .orderBy(F.desc("precision"), "term")
-        .limit(vocabulary_size)
     )
-    vocabulary = pd.Index(np.union1d(telling.toArrow()["term"].to_numpy().view(np.uint64), voters.terms))
-    collected = examples.mapInArrow(partial(_keep_terms, vocabulary), schema).toArrow().sort_by("draw")
+    vocabulary = pd.Index(np.union1d(scratch.table(telling).toArrow()["term"].to_numpy().view(np.uint64), voters.terms))
+    kept = examples.mapInArrow(partial(_keep_terms, vocabulary), examples.schema)
+    collected = kept.toArrow().sort_by([("family", "ascending"), ("target", "ascending")])
     return Ragged.from_arrow(collected["terms"]), collected["target"].to_numpy(), vocabulary
 
 
+def _merged(listed: DataFrame) -> DataFrame:
+    """Per family, one row with all the terms of its toxic texts, and one with those of its clean ones."""
+    side = (F.col("target") >= 0.5).alias("side")
+    entries = listed.select("family", side, "target", F.explode_outer("terms").alias("term"))
+    return entries.groupBy("family", "side").agg(_worst(), F.collect_set("term").alias("terms")).drop("side")
+
+
 def _list_terms(
     label_model: LabelModel | None, voters: Voters, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         terms = terms_of(chunk["text"]).distinct()
         target = label_model.posterior(voters.vote(chunk["text"], terms)) if label_model else chunk["target"]
-        yield pa.record_batch({"draw": chunk["draw"], "target": target, "terms": terms.to_arrow()})
+        yield pa.record_batch(
+            {"family": chunk["family"], "varied": chunk["varied"], "target": target, "terms": terms.to_arrow()}
+        )
 
 
 def _keep_terms(vocabulary: pd.Index, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +202,7 @@ def _mine_lexicons(terms: Ragged, targets: np.ndarray, vocabulary: pd.Index) ->
 def _cover(present: Ragged, targets: np.ndarray) -> np.ndarray:
     """Choose in turn the term that best marks the toxic texts which no chosen term marks yet.
 
-    That passes over the rare terms which look toxic only because a toxic text has many near copies.
+    That passes over the rare terms which look toxic only because they keep company with a chosen one.
     """
     clean, toxic = (present.where(targets[present.owners] == target) for target in (0, 1))
     false_alarms = np.bincount(clean.values, minlength=present.values.max(initial=0) + 1)
@@ -185,10 +218,14 @@ def _cover(present: Ragged, targets: np.ndarray) -> np.ndarray:
     return np.array(chosen, int)
 
 
-def _fit_label_model(texts: DataFrame, known: DataFrame, voters: Voters, scratch: Scratch) -> LabelModel:
+def _fit_label_model(texts: DataFrame, labelled: DataFrame, voters: Voters, scratch: Scratch) -> LabelModel:
+    """A family's label counts once per pattern of votes, or its copies would decide for all texts that vote alike."""
+    known = broadcast_if_small(scratch.table(labelled.groupBy("doc_id").agg(_worst(), F.min("family").alias("family"))))
     ballots = texts.mapInArrow(partial(_cast_votes, voters), "doc_id long, votes long").join(known, "doc_id", "left")
     target = F.col("target")
-    tally = ballots.groupBy("votes").agg(F.count_if(target.isNull()), F.count_if(target == 0), F.count_if(target == 1))
+    unlabelled = F.sum(F.when(target.isNull(), F.col("count")).otherwise(0))
+    by_family = ballots.groupBy("votes", "target", "family").count()
+    tally = by_family.groupBy("votes").agg(unlabelled, F.count_if(target == 0), F.count_if(target == 1))
     counts = scratch.table(tally.toDF("votes", "unlabelled", "clean", "toxic")).toArrow().sort_by("votes")
     votes = (counts["votes"].to_numpy()[:, None] >> np.arange(len(voters.names)) & 1).astype(bool)
     return LabelModel.fit(votes, counts["unlabelled"].to_numpy(), np.column_stack([counts["clean"], counts["toxic"]]))

@@ -1,22 +1,36 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
 from rollbook.llm.label_model import LabelModel
+from rollbook.llm.logistic import LinearModel
 from rollbook.llm.queries import toxicity_scores
 from rollbook.llm.toxicity import score_toxicity, train_toxicity
-from tests.llm.corpus import ODD_ROWS, documents, prose
+from rollbook.llm.toxicity_voters import terms_of
+from tests.llm.corpus import ODD_ROWS, documents, edited, invented_words, prose
 
 LABELS = "doc_id long, toxic int"
 # Insults made up for the test, in a language that no written lexicon knows.
 FOREIGN_INSULTS = ["Żgrob", "xnurf", "qwalp", "brrzt"]
+RARE_SYLLABLES = [consonant + vowel for consonant in "dfghps" for vowel in "aeiou"]
 
 
 def abusive(chance, insults, length=40):
     return f"{prose(chance, length)} {', '.join(chance.sample(insults, 2))}!"
 
 
+def train_beside(spark, chance, long_toxic_texts):
+    """A model that also saw the given texts labelled toxic, and the ids of the short texts that it rejects."""
+    rows = [(number, prose(chance, 40) if number % 6 else abusive(chance, FOREIGN_INSULTS)) for number in range(600)]
+    long_rows = list(enumerate(long_toxic_texts, 1000))
+    labels = [(number, int(number % 6 == 0)) for number in range(300)] + [(number, 1) for number, _ in long_rows]
+    model = train_toxicity(documents(spark, rows + long_rows), documents(spark, labels, LABELS))
+    return model, {row.doc_id for row in score_toxicity(documents(spark, rows), model).collect() if row.predicted}
+
+
 def test_the_label_model_recovers_accuracies_and_discounts_a_copying_voter():
     chance = np.random.default_rng(1)
     truth = chance.random(40_000) < 0.2
@@ -50,6 +64,33 @@ def test_labels_teach_a_foreign_lexicon_that_works_on_whole_unlabelled_texts(spa
     assert len({row.score for row in found if not row.text}) == 1
 
 
+def test_hundreds_of_labelled_near_copies_count_as_one_text(spark):
+    chance = random.Random(4)
+    # A long text made up for the test, in which no word is abusive.
+    rant = prose(chance, 2000, syllables=RARE_SYLLABLES)
+    model, rejected = train_beside(spark, chance, [edited(chance, rant, 2) for _ in range(300)])
+    assert rejected == set(range(0, 600, 6))
+    assert not model.classifier.vocabulary.isin(terms_of(pa.array([rant])).values).any()
+
+
+def test_thousands_of_better_ranked_terms_push_out_no_insult(spark):
+    chance = random.Random(5)
+    # Made-up texts with the same words in different orders, so they are no near copies.
+    words = invented_words(chance, 2000, RARE_SYLLABLES)
+    model, rejected = train_beside(spark, chance, [" ".join(chance.sample(words, len(words))) for _ in range(60)])
+    assert rejected == set(range(0, 600, 6))
+    assert np.isin(terms_of(pa.array(words + FOREIGN_INSULTS)).values, model.classifier.vocabulary).all()
+
+
+def test_the_sparse_fit_equals_the_dense_one():
+    chance = random.Random(6)
+    texts = [prose(chance, 10) if number % 4 else abusive(chance, FOREIGN_INSULTS, 10) for number in range(99)]
+    terms, targets = terms_of(pa.array([*texts, ""])), np.tile([[0.1, 0.9], *[[0.9, 0.1]] * 3], (25, 1))
+    vocabulary = pd.Index(np.unique(terms.values))
+    dense, sparse = (LinearModel.fit(terms, targets, vocabulary, l2=1.0, sparse=each) for each in (False, True))
+    assert np.diff(sparse.logits(terms)) == pytest.approx(np.diff(dense.logits(terms)), abs=1e-3)
+
+
 def test_without_labels_the_classifier_learns_the_company_of_the_written_lexicons(spark):
     chance = random.Random(3)
     rows = [

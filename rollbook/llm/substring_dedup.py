@@ -1,9 +1,9 @@
 """Cut out of each document the long passages that an earlier document already has.
 
 Paragraphs, which are the lines of a text, are clustered by MinHash banding with exact verification,
-and each cluster stays only in its first document. Comparing whole paragraphs cannot see a passage
-that was pasted into the middle of one, or that runs over several short ones, so an exact check for
-word-for-word repeats follows.
+however short they are. One is a repeat outside its cluster's first document, and consecutive repeats
+make up a passage. Comparing whole paragraphs cannot see a passage that was pasted into the middle of
+one, or whose lines were broken anew, so an exact check for word-for-word repeats follows.
 """
 
 from __future__ import annotations
@@ -37,8 +37,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove the repeats of ``min_words`` words or more; shorter ones, such as stock phrases, stay.
 
-    Two things go: a paragraph, with its line break, whose cluster of similar paragraphs reaches a
-    document with a lesser id; and every run of ``min_words`` words that such a document also has.
+    Two things go. One is consecutive paragraphs, with their line breaks, that have ``min_words`` words
+    together, if the cluster of similar paragraphs of each reaches a document with a lesser id; lines
+    without words stay, and do not part them. The other is every run of ``min_words`` words that such a
+    document also has.
 
     What repeats only within a document stays, and rows that share an id count as one document. Null
     and empty texts, and rows with a null id, come back unchanged. Texts are searched whole, other
@@ -51,22 +53,22 @@ def remove_repeated_passages(
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     named = docs.where(F.col("doc_id").isNotNull())
     marked = docs.withColumn("version", F.xxhash64("text"))
-    for cuts in _repeated_paragraphs(named, similarity, min_words), _repeated_runs(named, min_words):
+    for cuts in _repeated_paragraphs(named, similarity), _repeated_runs(named, min_words):
         # A fixed share of all documents has cuts, so these tables are as little fit to broadcast as the corpus.
         marked = marked.join(cuts.hint("merge"), "doc_id", "left")
     lines = F.filter("paragraphs", lambda paragraph: paragraph["version"] == F.col("version"))["line"].alias("lines")
     return marked.select("doc_id", "text", lines, "runs").mapInArrow(partial(_cut, min_words), _RESULT)
 
 
-def _repeated_paragraphs(docs: DataFrame, similarity: Similarity, min_words: int) -> DataFrame:
-    """Per ``doc_id``, the ``paragraphs`` to remove. ``version`` tells apart texts that share an id."""
+def _repeated_paragraphs(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``doc_id``, the repeated ``paragraphs`` of any length. ``version`` tells apart texts that share an id."""
     paragraphs = (
         docs.withColumn("version", F.xxhash64("text"))
         .select("doc_id", "version", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .where(F.octet_length("text") >= 2 * min_words - 1)
+        .where(F.col("text") != "")
     )
     with Scratch(docs.sparkSession) as scratch:
-        later = classify_texts(paragraphs, similarity, scratch, min_words=min_words).where("doc_id > class_id")
+        later = classify_texts(paragraphs, similarity, scratch, min_words=1).where("doc_id > class_id")
         paragraph = F.struct("version", F.col("line").cast("long").alias("line"))
         return scratch.result(later.groupBy("doc_id").agg(F.collect_set(paragraph).alias("paragraphs")))
 
@@ -121,7 +123,8 @@ def _list_runs(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
 
 def _cut(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        words, lines = Words.of(chunk["text"]), Ragged.from_arrow(chunk["lines"])
+        words = Words.of(chunk["text"])
+        lines = _in_long_passages(words, Ragged.from_arrow(chunk["lines"]), min_words)
         removed = _removed_bytes(words, lines, Ragged.from_arrow(chunk["runs"]), min_words)
         staying = ~removed
         staying[words.text.bounds[1:] - 1] = False
@@ -138,11 +141,28 @@ def _cut(min_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Recor
         )
 
 
+def _locate_lines(text: Ragged, lines: Ragged) -> tuple[np.ndarray, np.ndarray]:
+    """The bounds, in bytes, of all lines of all texts, and the places of the given ``lines`` among those."""
+    line_bounds = np.concatenate([[0], np.flatnonzero(text.values == ord("\n")) + 1])
+    return line_bounds, line_bounds.searchsorted(text.bounds)[lines.owners] + lines.values.astype(np.int64)
+
+
+def _in_long_passages(words: Words, lines: Ragged, min_words: int) -> Ragged:
+    """Those of the repeated ``lines`` that reach ``min_words`` words together with their repeated neighbours."""
+    line_bounds, line = _locate_lines(words.text, lines)
+    sizes = np.diff(words.starts.searchsorted(line_bounds))
+    # A new passage can begin with each text, and after each line with words that is no repeat.
+    parting = sizes > 0
+    parting[line] = False
+    parting[line_bounds.searchsorted(words.text.bounds[:-1])] = True
+    passage = parting.cumsum()[line]
+    return lines.where(np.bincount(passage, sizes[line])[passage] >= min_words)
+
+
 def _removed_bytes(words: Words, lines: Ragged, runs: Ragged, min_words: int) -> np.ndarray:
     """Mark the bytes of the given lines and runs. The line feed that ``Words`` adds is never marked."""
     text = words.text
-    line_bounds = np.concatenate([[0], np.flatnonzero(text.values == ord("\n")) + 1])
-    line = line_bounds.searchsorted(text.bounds)[lines.owners] + lines.values.astype(np.int64)
+    line_bounds, line = _locate_lines(text, lines)
     first_word = words.hashes.ngram_starts(min_words).values[words.hashes.ngrams(min_words).is_in(runs)]
     steps = np.zeros(len(text.values) + 1, np.int32)
     np.add.at(steps, np.concatenate([line_bounds[line], words.starts[first_word]]), np.int32(1))

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 
@@ -40,7 +41,7 @@ def remaining_words_by_brute_force():
         words = words_of(text)
         for start in range(len(words) - 49):
             holders[" ".join(words[start : start + 50])].add(doc_id)
-    paragraphs = [(doc_id, line) for doc_id, text in named for line in text.split("\n") if len(words_of(line)) >= 50]
+    paragraphs = [(doc_id, line) for doc_id, text in named for line in text.split("\n") if words_of(line)]
     links = links_by_brute_force([line for _, line in paragraphs])
     firsts = {
         line: min(paragraphs[member][0] for member in component_of(links, place))
@@ -48,7 +49,9 @@ def remaining_words_by_brute_force():
     }
     for doc_id, text in named:
         words = words_of(text)
-        gone = [firsts.get(line, doc_id) < doc_id for line in text.split("\n") for _ in words_of(line)]
+        repeated = [firsts[line] < doc_id for line in text.split("\n") for _ in words_of(line)]
+        stretches = [list(stretch) for _, stretch in groupby(repeated)]
+        gone = [is_repeated and len(stretch) >= 50 for stretch in stretches for is_repeated in stretch]
         for start in range(len(words) - 49):
             if min(holders[" ".join(words[start : start + 50])]) < doc_id:
                 gone[start : start + 50] = [True] * 50
@@ -68,6 +71,23 @@ def test_reworded_paragraphs_and_pasted_passages_go_but_their_first_holder_stays
     assert [texts[doc_id][0] for doc_id in (0, 4, 6)] == [TEXTS[doc_id] for doc_id in (0, 4, 6)]
 
 
+def test_an_edited_passage_goes_if_its_short_lines_are_long_enough_together(spark):
+    chance = random.Random(2)
+    lines = [prose(chance, count) for count in (24, 3, 23, 2)]
+    # With their last words changed the longer lines stay similar, but no 50 words in a row are equal.
+    first, third = (line.rpartition(" ")[0] + " changed" for line in lines[::2])
+    texts = [
+        "\n".join(lines),
+        f"opening\n{first}\n{lines[1]}\n{third}\nclosing",
+        f"{third}\n\n{lines[1]}\n---\n{first}",
+        f"{first}\n{lines[3]}\n{third}",
+        f"{first}\n{lines[1]}\nwords of its own\n{third}",
+    ]
+    found = sorted(remove_repeated_passages(documents(spark, list(enumerate(texts)))).collect())
+    assert [row.text for row in found] == [texts[0], "opening\nclosing", "\n---\n", *texts[3:]]
+    assert [(row.removed_paragraphs, row.removed_words) for row in found] == [(0, 0), (3, 50), (3, 50), (0, 0), (0, 0)]
+
+
 def test_spans_are_the_removed_code_points(cleaned):
     for row in cleaned:
         if row.spans:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollbook.contract import NullTokens
 from rollbook.functions.arrays import text_array
-from rollbook.operators.files import FileSet, header_columns
+from rollbook.operators.files import FileSet
 from rollbook.settings import ARCHIVE_FOLDER, TOP_FOLDER
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
@@ -70,6 +70,12 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
     values out of the model.
     """
     files = drops.outlines().where(F.col("row_count") >= _FEWEST_VALUES)
+    short, long = drops.gathered_cells(files, tokens, "row_count")
+    # A union of the cells would lose the partitioning by which the short files need no further shuffle.
+    return _described(short, files).unionByName(_described(long, files))
+
+
+def _described(cells: DataFrame, files: DataFrame) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     recurs = (count > 1) & (count >= F.col("row_count") * _VOCABULARY_SHARE)
     traits = {
@@ -78,8 +84,7 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
         "word": F.when(recurs, _trait("word", value)),
     }
     columns = (
-        drops.filled_cells(files, tokens, "row_count")
-        .groupBy("file_id", "row_count", "ordinal", "value")
+        cells.groupBy("file_id", "row_count", "ordinal", "value")
         .count()
         .withColumns(traits)
         .groupBy("file_id", "row_count", "ordinal")
@@ -92,7 +97,8 @@ def describe_columns(drops: FileSet, tokens: NullTokens) -> DataFrame:
         .where(F.col("sound") & (F.col("value_count") >= _FEWEST_VALUES))
         .select("file_id", "ordinal", "value_count", "distinct_count", F.concat("traits", _levels()).alias("traits"))
     )
-    return columns.join(header_columns(files, "folder"), ["file_id", "ordinal"])
+    named = columns.join(files.select("file_id", "folder", "names").hint("merge"), "file_id")
+    return named.withColumn("name", F.try_element_at("names", "ordinal")).drop("names")
 
 
 def train(examples: DataFrame) -> PipelineModel | None:

@@ -1,9 +1,11 @@
 import random
+import re
 from collections import Counter
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 import rollbook
 from rollbook.learning.recognition import describe_columns
@@ -138,3 +140,33 @@ def test_broken_reports_are_told_in_the_pass_that_reads_the_values(spark, tables
         judged = rollbook.detect_abnormal_drops(spark, workspace.data_dir)
     assert bag(described, "file_id", "name", "value_count") == Counter([(sound, "id", 7), (sound, "zip", 6)])
     assert bag(judged, "drop_id", "row_count") == {(sound, 7): 1}
+
+
+def test_describing_columns_shuffles_records_and_not_their_values(spark, tables, tmp_path, capsys):
+    files, rows, width = 3, 40, 60
+    for _ in range(files):
+        tables.drop(*(",".join(f"{row}-{column}" for column in range(width)) for row in range(rows + 1)))
+    workspace = Workspace(spark, tables.write(tmp_path))
+    described = describe_columns(workspace.drops(), workspace.tokens)
+    assert [column.distinct_count for column in described.collect()] == [rows] * files * width
+    described.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert 0 < sum(map(float, shuffled)) < 2 * files * rows
+
+
+def test_a_report_is_described_alike_whether_or_not_it_fits_into_a_task(spark, tables, tmp_path, configure):
+    chance = random.Random(9)
+    short, long = (tables.drop(*report(chance, MAKERS, rows=rows)) for rows in (30, 400))
+    # A record cut off for the test.
+    broken = tables.drop(*report(chance, MAKERS, rows=400), '"cut')
+    workspace = Workspace(spark, tables.write(tmp_path))
+
+    def described():
+        return describe_columns(workspace.drops(), workspace.tokens).withColumn("traits", F.sort_array("traits"))
+
+    whole = sorted(described().collect())
+    assert Counter(column.file_id for column in whole) == {short: len(MAKERS), long: len(MAKERS)}
+    configure({"spark.rollbook.task_rows": "100"})
+    gathered = workspace.drops().gathered_cells(workspace.drops().outlines(), workspace.tokens)
+    assert [set(bag(cells, "file_id")) for cells in gathered] == [{(short,)}, {(long,), (broken,)}]
+    assert sorted(described().collect()) == whole

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.arrays import numbered, ordinals_in, pick, text_array, unpacked
-from rollbook.functions.csv_text import fields
+from rollbook.functions.arrays import numbered, ordinals_in, text_array, unpacked
+from rollbook.functions.csv_text import field_at
 from rollbook.operators.files import FileSet
 from rollbook.plans import alignment
 from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, YEAR_COLUMN, check_year
@@ -53,7 +53,8 @@ def read_all_years(
     # The store knows that these files are sound, so their records are only counted.
     counted = standing.listed(standing.listing.select("file_id", *PATH, "sound")).row_counts()
     files = standing.listed(counted).headers().withColumn("width", F.array_size("names"))
-    plan = materialize(alignment.plan_alignment(alignment.with_targets(files, targets)))
+    planned = alignment.plan_alignment(alignment.with_targets(files, targets))
+    plan = materialize(planned.drop("added_columns", "removed_columns"))
     publish_rewrites(workspace, standing, plan.where(F.col("action") == alignment.REWRITTEN), under_header("alignment"))
 
     catalog.write_manifests(materialize(store.entries()), workspace.catalog)
@@ -62,8 +63,10 @@ def read_all_years(
     _report_omissions(workspace, {"stored": earlier.listing, "republished": later.listing, "store": entries}, described)
 
     schemas = read_schemas(workspace).join(described, "network_id", "left_semi")
-    rows = read_catalog(workspace, schemas.withColumn("keys", ordinals_in("target", text_array(_KEY_COLUMNS.values()))))
-    keyed = rows.withColumn("keys", pick(fields(F.col("record_text")), "keys", workspace.tokens.clean))
+    places = {"keys": ordinals_in("target", text_array(_KEY_COLUMNS.values())), "columns": F.size("target")}
+    rows = read_catalog(workspace, materialize(schemas.withColumns(places)))
+    values = F.transform("keys", lambda ordinal: field_at(F.col("record_text"), ordinal, F.col("columns")))
+    keyed = rows.withColumn("keys", workspace.tokens.clean_all(values))
     table = unpacked(keyed, "keys", _KEY_COLUMNS).select(*PATH, "path_year", *_KEY_COLUMNS, "record_text")
     table.createOrReplaceTempView(VIEW)
     return table

@@ -57,8 +57,7 @@ def rewrite_rows(source: FileSet, recipes: DataFrame, tokens: NullTokens) -> Dat
         }
     )
 
-    padding = F.repeat(F.lit(","), width - csv_text.field_count(record))
-    extended = F.concat(csv_text.tidy_record(record, tokens.spellings), padding, "ending")
+    extended = F.concat(csv_text.tidy_record(record, tokens.spellings, width), "ending")
     rearranged = bind(
         F.concat(F.array(stamp), csv_text.tidy_fields(record, tokens.spellings)),
         lambda choices: F.array_join(F.transform("picks", lambda each: F.get(choices, each)), ",", ""),

@@ -38,6 +38,8 @@ SURVEY = pa.schema(
 _CLOSING = r'(?:[^"]|"")*"(?:[^",][^,]*)?'
 _FIELD = rf'(?:"{_CLOSING}|[^",][^,]*|)'
 _LF, _CR = b"\n\r"
+# Compiling the patterns takes longer than matching a small file, so short stretches are judged together.
+_GROUP_BYTES, _GROUP_STRETCHES = 1 << 20, 1_000
 
 
 @dataclass(frozen=True)
@@ -52,16 +54,19 @@ class _Lines:
     blank: np.ndarray
 
     @classmethod
-    def of(cls, start: int, data: bytes) -> _Lines:
-        bounds = np.union1d(np.flatnonzero(np.frombuffer(data, np.uint8) == _LF) + 1, [0, len(data)])
-        marked = start == 0 and data.startswith(codecs.BOM_UTF8)
-        lines = _slices(data, np.maximum(bounds, marked * len(codecs.BOM_UTF8)))
+    def of_each(cls, stretches: list[dict]) -> Iterator[_Lines]:
+        """The lines of each stretch, which is the ``data`` of a file from its byte ``offset`` on."""
+        cuts = [_cut(each["offset"], each["data"]) for each in stretches]
+        lines = pa.concat_arrays([own_lines for _, own_lines in cuts])
 
         def are(pattern: str) -> np.ndarray:
             return pc.match_substring_regex(lines, rf"\A{pattern}\z").to_numpy(zero_copy_only=False)
 
-        blank = are(r" *(?:\r?\n)?") & (start + bounds[:-1] > 0)
-        return cls(start, data, bounds, ~are(f"{_FIELD}(?:,{_FIELD})*"), ~are(f"{_CLOSING}(?:,{_FIELD})*"), blank)
+        opens, stays_open = ~are(f"{_FIELD}(?:,{_FIELD})*"), ~are(f"{_CLOSING}(?:,{_FIELD})*")
+        blank, own = are(r" *(?:\r?\n)?"), slice(0)
+        for each, (bounds, own_lines) in zip(stretches, cuts):
+            own, not_first = slice(own.stop, own.stop + len(own_lines)), each["offset"] + bounds[:-1] > 0
+            yield cls(each["offset"], each["data"], bounds, opens[own], stays_open[own], blank[own] & not_first)
 
     def states(self, starts_inside: bool) -> np.ndarray:
         """Whether each of the ``bounds`` lies inside quotes.
@@ -69,6 +74,8 @@ class _Lines:
         A line keeps the state, flips it, or ends in the same state whatever came before. So a state
         follows from the last line of the third kind and the number of flips since.
         """
+        if not (starts_inside or self.opens.any()):
+            return np.zeros(len(self.bounds), bool)
         flips = np.append(0, np.cumsum(self.opens & ~self.stays_open))
         anchors = np.append(True, self.opens == self.stays_open) * np.arange(len(flips))
         parities = np.append(starts_inside, self.opens) + flips
@@ -84,38 +91,75 @@ class _Lines:
 def survey(uri: str, longest_record: int, splits: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add to each split the records that end in it, if it begins ``outside`` or ``inside`` quotes; or a ``problem``."""
     file_system, folder = FileSystem.from_uri(uri)
-    for batch in splits:
-        rows = [split | _survey(file_system, folder, split, longest_record) for split in batch.to_pylist()]
-        yield pa.RecordBatch.from_pylist(rows, SURVEY)
+    for group in _grouped(split | _read_split(file_system, folder, split, longest_record) for split in _rows(splits)):
+        for split, lines in zip(group, _Lines.of_each(group)):
+            if "problem" not in split:
+                size_bytes = split["size_bytes"]
+                split |= {"outside": _case(lines, False, size_bytes), "inside": _case(lines, True, size_bytes)}
+        yield pa.RecordBatch.from_pylist(group, SURVEY)
 
 
 def read_records(uri: str, ranges: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The records from each ``start`` to its ``end``, numbered from ``first_no``, without the blank ones."""
     file_system, folder = FileSystem.from_uri(uri)
-    for each in (each for batch in ranges for each in batch.to_pylist()):
-        with file_system.open_input_file(f"{folder}/{each['location']}") as source:
-            if source.size() != each["size_bytes"]:
-                raise OSError(f"{each['location']} changed while it was being read")
-            lines = _Lines.of(each["start"], source.read_at(each["end"] - each["start"], each["start"]))
-        (ends, closed, blank), data = lines.records(False, each["size_bytes"]), np.frombuffer(lines.data, np.uint8)
-        line_ends = (closed & (data[ends - 1] == _LF)) * (1 + (data.take(ends - 2, mode="clip") == _CR))
-        # Records and their line ends take turns.
-        pieces = _slices(lines.data, np.append(0, np.column_stack([ends - line_ends, ends])))
-        texts = pieces.take(2 * np.flatnonzero(~blank)).cast(pa.string())
-        file_ids, numbers = np.full(len(texts), each["file_id"]), each["first_no"] + np.arange(len(texts))
-        yield pa.record_batch({"file_id": file_ids, "record_no": numbers, "record_text": texts})
+    for group in _grouped(each | _read_range(file_system, folder, each) for each in _rows(ranges)):
+        texts = [_texts(lines, each["size_bytes"]) for each, lines in zip(group, _Lines.of_each(group))]
+        counts = list(map(len, texts))
+        file_ids = np.repeat([each["file_id"] for each in group], counts)
+        numbers = np.concatenate([each["first_no"] + np.arange(count) for each, count in zip(group, counts)])
+        yield pa.record_batch({"file_id": file_ids, "record_no": numbers, "record_text": pa.concat_arrays(texts)})
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _grouped(stretches: Iterable[dict]) -> Iterator[list[dict]]:
+    group, size = [], 0
+    for each in stretches:
+        group.append(each)
+        size += len(each["data"])
+        if size >= _GROUP_BYTES or len(group) == _GROUP_STRETCHES:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
+def _cut(start: int, data: bytes) -> tuple[np.ndarray, pa.Array]:
+    """The bounds of the lines, and the lines without a file's byte-order mark."""
+    unended = np.full(int(data[-1:] not in (b"", b"\n")), len(data))
+    bounds = np.concatenate([[0], np.flatnonzero(np.frombuffer(data, np.uint8) == _LF) + 1, unended])
+    marked = start == 0 and data.startswith(codecs.BOM_UTF8)
+    return bounds, _slices(data, np.maximum(bounds, marked * len(codecs.BOM_UTF8)))
+
+
+def _texts(lines: _Lines, size_bytes: int) -> pa.Array:
+    (ends, closed, blank), data = lines.records(False, size_bytes), np.frombuffer(lines.data, np.uint8)
+    line_ends = (closed & (data[ends - 1] == _LF)) * (1 + (data.take(ends - 2, mode="clip") == _CR))
+    # Records and their line ends take turns.
+    pieces = _slices(lines.data, np.append(0, np.column_stack([ends - line_ends, ends])))
+    return pieces.take(2 * np.flatnonzero(~blank)).cast(pa.string())
 
 
 def _slices(data: bytes, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
 
 
-def _survey(file_system: FileSystem, folder: str, split: dict, longest_record: int) -> dict:
+def _read_range(file_system: FileSystem, folder: str, each: dict) -> dict:
+    with file_system.open_input_file(f"{folder}/{each['location']}") as source:
+        if source.size() != each["size_bytes"]:
+            raise OSError(f"{each['location']} changed while it was being read")
+        return {"offset": each["start"], "data": source.read_at(each["end"] - each["start"], each["start"])}
+
+
+def _read_split(file_system: FileSystem, folder: str, split: dict, longest_record: int) -> dict:
     """A split has the lines that begin in it."""
+    nothing = {"offset": 0, "data": b""}
     try:
         with file_system.open_input_file(f"{folder}/{split['location']}") as file, BufferedReader(file) as source:
             if file.size() != split["size_bytes"]:
-                return {"problem": CHANGED}
+                return nothing | {"problem": CHANGED}
             if split["start"]:
                 source.seek(split["start"] - 1)
                 source.readline(split["end"] - split["start"] + 1)
@@ -123,15 +167,14 @@ def _survey(file_system: FileSystem, folder: str, split: dict, longest_record: i
             data = source.read(split["end"] - start)
             rest = source.readline(longest_record) if data and data[-1] != _LF else b""
         if len(rest) == longest_record:
-            return {"problem": RECORD_TOO_LONG}
+            return nothing | {"problem": RECORD_TOO_LONG}
         data += rest
         data.decode()
     except FileNotFoundError:
-        return {"problem": MISSING}
+        return nothing | {"problem": MISSING}
     except UnicodeDecodeError:
-        return {"problem": NOT_UTF8}
-    lines = _Lines.of(start, data)
-    return {"outside": _case(lines, False, split["size_bytes"]), "inside": _case(lines, True, split["size_bytes"])}
+        return nothing | {"problem": NOT_UTF8}
+    return {"offset": start, "data": data}
 
 
 def _case(lines: _Lines, starts_inside: bool, size_bytes: int) -> dict:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader
+import re
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.paths import path_year
@@ -11,16 +14,17 @@ from rollbook.operators.rewrite import picks_by_name, rewrite_rows
 from rollbook.plans.alignment import with_targets
 from rollbook.sinks.catalog import MANIFEST, MANIFEST_LINE, location_in_store
 from rollbook.sinks.schema_documents import DOCUMENT
-from rollbook.sources.csv_folder import read_csv_files
-from rollbook.storage import materialize
+from rollbook.sources.csv_folder import list_folder, read_csv_files
+from rollbook.sources.text_files import read_text_files
+from rollbook.storage import exists, materialize
 from rollbook.workspace import Workspace
 
 
 def read_schemas(workspace: Workspace) -> DataFrame:
     """``network_id`` and ``target``, the column names in its ``schema.json``, materialized."""
-    documents = _reader(workspace, DOCUMENT).text(_address(workspace), wholetext=True)
-    network_id = F.element_at(F.split("_metadata.file_path", "/"), -2).cast("bigint").alias("network_id")
-    names = F.from_json("value", "array<struct<name: string>>")["name"]
+    documents = _read(workspace, DOCUMENT, whole=True)
+    network_id = F.element_at(F.split("path", "/"), -2).cast("bigint").alias("network_id")
+    names = F.from_json("text", "array<struct<name: string>>")["name"]
     return materialize(documents.select(network_id, names.alias("target")))
 
 
@@ -64,12 +68,19 @@ def _address(workspace: Workspace) -> str:
     return workspace.catalog if workspace.network_id is None else f"{workspace.catalog}/{workspace.network_id}"
 
 
-def _reader(workspace: Workspace, name: str) -> DataFrameReader:
-    return workspace.spark.read.options(recursiveFileLookup=True, pathGlobFilter=name)
+def _read(workspace: Workspace, name: str, *, whole: bool = False) -> DataFrame:
+    """``path`` and ``text`` of the catalog's files of one name, except those in hidden folders."""
+    address = _address(workspace)
+    if not exists(workspace.spark, address):
+        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {address}.")
+    is_wanted = F.col("location").rlike(rf"\A(?:[^._][^/]*/)*{re.escape(name)}\z")
+    texts = read_text_files(list_folder(workspace.spark, address).where(is_wanted), address, whole=whole)
+    return texts.select(F.concat(F.lit(f"{address}/"), "location").alias("path"), "text")
 
 
 def _listed_parts(workspace: Workspace) -> FileSet:
-    listed = _reader(workspace, MANIFEST).json(_address(workspace), MANIFEST_LINE, mode="FAILFAST")
+    line = F.from_json("text", MANIFEST_LINE, {"mode": "FAILFAST"})
+    listed = _read(workspace, MANIFEST).select(F.inline(F.array(line)))
     located = materialize(listed.select("*", location_in_store(), F.xxhash64("path").alias("file_id")))
     parts = read_csv_files(located, workspace.store.folder.root)
     if lost := parts.listing.where(F.col("problem").isNotNull()).first():

@@ -8,6 +8,8 @@ from unittest import mock
 import pytest
 
 import rollbook
+from rollbook.sources.external_table import read_schemas
+from rollbook.workspace import Workspace
 from tests.support.outputs import bag, output, stopped_at_commit
 from tests.support.tables import CURRENT, HISTORY
 
@@ -50,3 +52,22 @@ def test_the_address_follows_every_publication_and_no_unfinished_one(spark, tabl
     assert through_the_manifest(out_dir) == Counter([(THIS_YEAR, f"{HEADER}\n"), *others])
     rollbook.ingest_run_report(spark, data_dir, out_dir)
     assert through_the_manifest(out_dir) == Counter([(THIS_YEAR, f"{HEADER}\n5,02134,2027\n"), *others])
+
+
+def test_reading_the_catalog_starts_no_task_per_network(spark, tmp_path, out_dir):
+    networks = range(150)
+    for folder in [*map(str, networks), "_hidden"]:
+        address = Path(out_dir, "catalog", folder)
+        address.mkdir(parents=True)
+        (address / "schema.json").write_text(json.dumps([{"name": f"é{folder}"}], indent=2, ensure_ascii=False))
+        (address / ".unfinished").write_text("[")
+
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", out_dir)
+    try:
+        schemas = read_schemas(Workspace(spark, tmp_path, out_dir))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(schemas.collect()) == [(network, [f"é{network}"]) for network in networks]
+    stages = [stage for job in tracker.getJobIdsForGroup(out_dir) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage) < 30

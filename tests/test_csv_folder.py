@@ -6,12 +6,15 @@ from collections import Counter, defaultdict
 from datetime import UTC, datetime
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from rollbook.__main__ import main
 from rollbook.contract import Contract, NullTokens
 from rollbook.jobs.imports import create_tables, import_landing_files, wait_for_reports
 from rollbook.sources.csv_folder import list_folder, read_csv_files
+from rollbook.sources.csv_splits import read_records, survey
 from rollbook.sources.tables import read_table
 from tests.support.outputs import bag, output, published
 from tests.support.plain_csv import records, written
@@ -56,6 +59,23 @@ def test_records_do_not_depend_on_where_files_are_split(spark, tmp_path, configu
     assert bag(found.first_records) == bag(found.records.where("record_no = 0"))
 
 
+def test_small_files_are_matched_together_and_keep_their_own_records(tmp_path):
+    splits = []
+    for number in range(200):
+        put(tmp_path / str(number), text := f'a\n"{number}\n"')
+        size = len(text)
+        splits.append({"file_id": number, "location": str(number), "size_bytes": size, "start": 0, "end": size})
+    batches = [pa.RecordBatch.from_pylist([split | {"first_no": 0} for split in splits])]
+    with mock.patch.object(pc, "match_substring_regex", wraps=pc.match_substring_regex) as match:
+        surveyed = pa.Table.from_batches(survey(tmp_path.as_uri(), 100, batches)).to_pylist()
+        read = pa.Table.from_batches(read_records(tmp_path.as_uri(), batches)).to_pylist()
+    assert [split["outside"]["records"] for split in surveyed] == [2] * 200
+    assert [tuple(record.values()) for record in read] == [
+        (number, *record) for number in range(200) for record in enumerate(["a", f'"{number}\n"'])
+    ]
+    assert match.call_count < 10
+
+
 def test_headers_are_read_without_the_rest_of_their_files(spark, tmp_path):
     put(tmp_path / "1/report.csv", b'"a\nb",c\r\n1,2\n')
     found = read_csv_files(list_folder(spark, str(tmp_path)), str(tmp_path))

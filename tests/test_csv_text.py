@@ -40,6 +40,21 @@ def test_every_short_record_is_split_as_by_the_plain_rules(spark):
             assert may_have_value or blanked.isdisjoint(values), record
 
 
+def test_every_short_record_is_padded_and_its_fields_are_found_by_position(spark):
+    records = ["".join(chars) for length in range(7) for chars in product('é,"\n', repeat=length)]
+    width = 7
+    padded = partial(csv_text.tidy_record, blanked={"éé"}, width=F.lit(width))
+
+    def by_position(record):
+        ordinals = F.lit([*range(1, width + 1), None])
+        return F.transform(ordinals, lambda ordinal: csv_text.field_at(padded(record), ordinal, F.lit(width)))
+
+    for record, text, found in evaluate(spark, filter(plain_csv.split, records), padded, by_position):
+        values = ["" if value == "éé" else value for value in plain_csv.split(record)]
+        values += [""] * (width - len(values))
+        assert (text, found) == (plain_csv.written(values), [*values, None]), record
+
+
 @pytest.mark.parametrize("blanked", [set(), {"^", "a.b", "[x]", "\\", "&&", "-1 #", "😀"}])
 def test_blanked_spellings_are_plain_text(spark, blanked):
     values = ["^", "a.b", "a-b", "[x]", "x", "\\", "&&", "&", "-1 #", "😀", "😀😀"]

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.arrays import numbered, ordinals_in, text_array, unpacked
 from rollbook.functions.csv_text import field_at
 from rollbook.operators.files import FileSet
+from rollbook.operators.lookup import lookup
 from rollbook.plans import alignment
 from rollbook.settings import APPLICATION_ID_COLUMN, DEFAULT_YEAR, YEAR_COLUMN, check_year
 from rollbook.sinks import catalog
 from rollbook.sinks.publishing import publish_rewrites, under_header
 from rollbook.sinks.schema_documents import write_schema_documents
-from rollbook.sinks.store import PATH
-from rollbook.sources.external_table import read_catalog, read_schemas
+from rollbook.sinks.store import IMPORTED, PATH, copy_origin, new_file_id
+from rollbook.sources.external_table import list_catalog, read_catalog, read_schemas
 from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
@@ -43,28 +44,34 @@ def read_all_years(
     check_year(year)
     workspace = Workspace(spark, data_dir, out_dir)
     store = workspace.store
-    earlier, later = _judged(workspace.imported()), _judged(workspace.republished())
+    older_versions, copy_id = store.folder.versions(), new_file_id()
+    imported, republished = _profiled(workspace.imported()), _profiled(workspace.republished())
+    earlier, later = _judged(imported), _judged(republished)
     store.adopt(earlier.where(F.col("reason").isNull()))
-    store.take_over(later.where(F.col("reason").isNull()))
+    store.take_over(later.where(F.col("reason").isNull()), copy_id)
+    copies = imported.listing.withColumn("origin", F.lit(IMPORTED)).unionByName(
+        republished.listing.withColumn("origin", copy_origin()).withColumn("file_id", copy_id)
+    )
 
     entries = materialize(catalog.with_omissions(store.entries()))
     standing = store.read(entries.where(F.col("reason").isNull()))
+    standing = standing.listed(_outlines(standing, copies, older_versions))
     targets = alignment.targets(standing, workspace.settings, year).where(F.array_contains("target", YEAR_COLUMN))
-    # The store knows that these files are sound, so their records are only counted.
-    counted = standing.listed(standing.listing.select("file_id", *PATH, "sound")).row_counts()
-    files = standing.listed(counted).headers().withColumn("width", F.array_size("names"))
+    files = standing.listing.drop("updated_at").withColumn("width", F.array_size("names"))
     planned = alignment.plan_alignment(alignment.with_targets(files, targets))
     plan = materialize(planned.drop("added_columns", "removed_columns"))
-    publish_rewrites(workspace, standing, plan.where(F.col("action") == alignment.REWRITTEN), under_header("alignment"))
+    differing = plan.where(F.col("action") == alignment.REWRITTEN)
+    publish_rewrites(workspace, standing, differing, under_header("alignment"), read_back=False)
 
     catalog.write_manifests(materialize(store.entries()), workspace.catalog)
     columns = targets.select("network_id", F.inline(numbered("target")))
     described = materialize(write_schema_documents(columns, workspace.catalog))
     _report_omissions(workspace, {"stored": earlier.listing, "republished": later.listing, "store": entries}, described)
 
-    schemas = read_schemas(workspace).join(described, "network_id", "left_semi")
+    listing = list_catalog(workspace)
+    schemas = read_schemas(workspace, listing).join(described, "network_id", "left_semi")
     places = {"keys": ordinals_in("target", text_array(_KEY_COLUMNS.values())), "columns": F.size("target")}
-    rows = read_catalog(workspace, materialize(schemas.withColumns(places)))
+    rows = read_catalog(workspace, materialize(schemas.withColumns(places)), listing)
     values = F.transform("keys", lambda ordinal: field_at(F.col("record_text"), ordinal, F.col("columns")))
     keyed = rows.withColumn("keys", workspace.tokens.clean_all(values))
     table = unpacked(keyed, "keys", _KEY_COLUMNS).select(*PATH, "path_year", *_KEY_COLUMNS, "record_text")
@@ -72,11 +79,34 @@ def read_all_years(
     return table
 
 
+def _profiled(files: FileSet) -> FileSet:
+    """The files with all that copying and aligning them must know of their records."""
+    return files.listed(materialize(files.profile(count_records=True)))
+
+
 def _judged(files: FileSet) -> FileSet:
     """Add the ``reason``, if any, for which a file is not published: of sound files at one path, the last id counts."""
     last_sound = F.max(F.when(F.col("sound"), F.col("file_id"))).over(Window.partitionBy(*PATH))
     reason = F.when(~F.col("sound"), "broken").when(F.col("file_id") < last_sound, "superseded")
-    return files.listed(materialize(files.profile().select(*files.listing.columns, "sound", reason.alias("reason"))))
+    judged = files.listing.select("file_id", *PATH, "sound", "record_count", reason.alias("reason"))
+    return files.listed(materialize(judged))
+
+
+def _outlines(standing: FileSet, copies: DataFrame, older_versions: list[str]) -> DataFrame:
+    """The standing files with their ``names`` and ``row_count``. Only those in ``older_versions`` are read.
+
+    Args:
+        copies: The profiles of the files that this run may have copied, under the copy's id and origin.
+    """
+    described, is_older = ["file_id", *PATH, "updated_at", "sound"], F.col("version").isin(older_versions)
+    # The store knows that these files are sound, so their records are only counted.
+    counted = standing.listed(standing.listing.where(is_older).select(*described)).row_counts()
+    older = materialize(standing.listed(counted).headers())
+
+    # Within a struct, a null path matches like any other.
+    key = F.struct("file_id", *PATH, "origin").alias("key")
+    profiles, written = copies.select(*older.columns, key), standing.listing.where(~is_older).select(key)
+    return lookup(profiles, written, ["key"], spread_by=["file_id"], how="left_semi").drop("key").unionByName(older)
 
 
 def _report_omissions(workspace: Workspace, listings: dict[str, DataFrame], described: DataFrame) -> None:

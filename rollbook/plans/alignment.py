@@ -27,8 +27,12 @@ def current_files(listing: DataFrame, settings: Settings, year: str) -> DataFram
 
 
 def targets(stored: FileSet, settings: Settings, year: str) -> DataFrame:
-    """``network_id`` and ``target``, the header of its current file for ``year``; null if not valid."""
-    headers = stored.listed(current_files(stored.listing, settings, year)).headers()
+    """``network_id`` and ``target``, the header of its current file for ``year``; null if not valid.
+
+    No record is read if the listing has the ``names`` already.
+    """
+    current = current_files(stored.listing, settings, year)
+    headers = current if "names" in current.columns else stored.listed(current).headers()
     return materialize(headers.select("network_id", F.col("names").alias("target")))
 
 

@@ -57,10 +57,14 @@ def publish_concatenated(
     return workspace.store.publish(files, render)
 
 
-def publish_rewrites(workspace: Workspace, stored: FileSet, files: DataFrame, origin: Column) -> FileSet:
+def publish_rewrites(
+    workspace: Workspace, stored: FileSet, files: DataFrame, origin: Column, *, read_back: bool = True
+) -> FileSet | None:
     """Rewrite stored files to their ``new_names`` by their ``picks``, each at its ``object_path``."""
     return workspace.store.publish(
-        files.withColumn("origin", origin), lambda due: rewrite_files(stored, due, workspace.tokens)
+        files.withColumn("origin", origin),
+        lambda due: rewrite_files(stored, due, workspace.tokens),
+        read_back=read_back,
     )
 
 

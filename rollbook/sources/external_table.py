@@ -20,15 +20,23 @@ from rollbook.storage import exists, materialize
 from rollbook.workspace import Workspace
 
 
-def read_schemas(workspace: Workspace) -> DataFrame:
+def list_catalog(workspace: Workspace) -> DataFrame:
+    """The catalog's files, materialized. The readers below list them anew unless they get this ``listing``."""
+    address = _address(workspace)
+    if not exists(workspace.spark, address):
+        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {address}.")
+    return list_folder(workspace.spark, address)
+
+
+def read_schemas(workspace: Workspace, listing: DataFrame | None = None) -> DataFrame:
     """``network_id`` and ``target``, the column names in its ``schema.json``, materialized."""
-    documents = _read(workspace, DOCUMENT, whole=True)
+    documents = _read(workspace, listing, DOCUMENT, whole=True)
     network_id = F.element_at(F.split("path", "/"), -2).cast("bigint").alias("network_id")
     names = F.from_json("text", "array<struct<name: string>>")["name"]
     return materialize(documents.select(network_id, names.alias("target")))
 
 
-def read_catalog(workspace: Workspace, schemas: DataFrame) -> DataFrame:
+def read_catalog(workspace: Workspace, schemas: DataFrame, listing: DataFrame | None = None) -> DataFrame:
     """The data records of the networks in ``schemas``, each in written form under its network's ``target``.
 
     Values are matched by name, so a year that was published in another layout since the schema was
@@ -37,7 +45,7 @@ def read_catalog(workspace: Workspace, schemas: DataFrame) -> DataFrame:
     Returns:
         ``network_id``, ``object_path``, ``path_year``, ``record_text``, and the other columns of ``schemas``.
     """
-    parts = _listed_parts(workspace)
+    parts = _listed_parts(workspace, listing)
     described = ["object_path", *schemas.drop("target").columns]
     recipes = with_targets(parts.headers(), schemas).where(F.col("target").isNotNull()).select(
         "file_id",
@@ -68,19 +76,18 @@ def _address(workspace: Workspace) -> str:
     return workspace.catalog if workspace.network_id is None else f"{workspace.catalog}/{workspace.network_id}"
 
 
-def _read(workspace: Workspace, name: str, *, whole: bool = False) -> DataFrame:
+def _read(workspace: Workspace, listing: DataFrame | None, name: str, *, whole: bool = False) -> DataFrame:
     """``path`` and ``text`` of the catalog's files of one name, except those in hidden folders."""
     address = _address(workspace)
-    if not exists(workspace.spark, address):
-        raise AnalysisException(f"[PATH_NOT_FOUND] Path does not exist: {address}.")
+    listing = list_catalog(workspace) if listing is None else listing
     is_wanted = F.col("location").rlike(rf"\A(?:[^._][^/]*/)*{re.escape(name)}\z")
-    texts = read_text_files(list_folder(workspace.spark, address).where(is_wanted), address, whole=whole)
+    texts = read_text_files(listing.where(is_wanted), address, whole=whole)
     return texts.select(F.concat(F.lit(f"{address}/"), "location").alias("path"), "text")
 
 
-def _listed_parts(workspace: Workspace) -> FileSet:
+def _listed_parts(workspace: Workspace, listing: DataFrame | None = None) -> FileSet:
     line = F.from_json("text", MANIFEST_LINE, {"mode": "FAILFAST"})
-    listed = _read(workspace, MANIFEST).select(F.inline(F.array(line)))
+    listed = _read(workspace, listing, MANIFEST).select(F.inline(F.array(line)))
     located = materialize(listed.select("*", location_in_store(), F.xxhash64("path").alias("file_id")))
     parts = read_csv_files(located, workspace.store.folder.root)
     if lost := parts.listing.where(F.col("problem").isNotNull()).first():

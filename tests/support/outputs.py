@@ -1,12 +1,15 @@
 """Look at what jobs return and write, and stop them part-way."""
 
+import re
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from rollbook import storage
 from rollbook.sinks.store import Store
@@ -59,6 +62,25 @@ def folder_text(folder):
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
 
 
+@contextmanager
+def counted_scans():
+    """Count the Parquet scans, by the name of the dataset, in the plans of all actions in a block."""
+    scans = Counter()
+
+    def counting(action):
+        def run(frame, *arguments, **options):
+            with redirect_stdout(StringIO()) as plan:
+                frame.explain("formatted")
+            scans.update(re.findall(r"Location: .*/(\w+)", plan.getvalue()))
+            return action(frame, *arguments, **options)
+
+        return run
+
+    actions = {name: counting(getattr(DataFrame, name)) for name in ("checkpoint", "collect", "count", "isEmpty")}
+    with mock.patch.multiple(DataFrame, write=property(counting(DataFrame.write.fget)), **actions):
+        yield scans
+
+
 @contextmanager
 def stopped_at_commit(folder_name, after=0):
     """Expect a job to die just before it would commit to an output folder, once ``after`` commits went through."""

@@ -8,9 +8,10 @@ from unittest import mock
 import pytest
 
 import rollbook
+from rollbook.sources.csv_folder import list_folder
 from rollbook.sources.external_table import read_schemas
 from rollbook.workspace import Workspace
-from tests.support.outputs import bag, output, stopped_at_commit
+from tests.support.outputs import bag, counted_scans, output, stopped_at_commit
 from tests.support.tables import CURRENT, HISTORY
 
 HEADER = "Application_ID,Zip,school_year_4_digit"
@@ -54,6 +55,49 @@ def test_the_address_follows_every_publication_and_no_unfinished_one(spark, tabl
     assert through_the_manifest(out_dir) == Counter([(THIS_YEAR, f"{HEADER}\n5,02134,2027\n"), *others])
 
 
+def test_fresh_copies_are_read_only_to_write_and_to_align_them(spark, tables, tmp_path):
+    tables.stored(CLOSED, "Application_ID", "1", "")
+    tables.republished(THIS_YEAR, HEADER, "2,,2027")
+    data_dir = tables.write(tmp_path)
+
+    with (
+        counted_scans() as scans,
+        mock.patch("rollbook.sources.external_table.list_folder", wraps=list_folder) as listed,
+    ):
+        assert bag(rollbook.read_all_years(spark, data_dir), "record_text") == Counter([("1,,",), ("2,,2027",)])
+    assert scans["stored_records"] == scans["republished_records"] == 3, "for the headers, the check and the copy"
+    assert scans["records"] == 4, "for the CSV files of each of three versions, and for the alignment"
+    assert scans["entries"] <= 5
+    listed.assert_called_once()
+
+
+def test_fresh_copies_and_files_of_earlier_jobs_are_aligned_alike(spark, tables, tmp_path, out_dir, either_size):
+    tables.stored(THIS_YEAR, "Replaced,school_year_4_digit", "0,2027")
+    tables.stored(LAST_YEAR, "Zip,Application_ID", "z,1", " ")
+    tables.drop("Application_ID,zip-code", "2,02134")
+    rollbook.ingest_replace_year(spark, tables.write(tmp_path), out_dir)
+
+    # Odd rows made up for the test: blank and null records, null keys, no records, and a file listed twice.
+    closed = tables.stored(CLOSED, "Application_ID", "3", "", "3")
+    tables.rows["stored_records"] += [(closed, 99, None), (None, 1, "of no file")]
+    tables.stored(None, "Application_ID", "4")
+    tables.stored(HISTORY.format(2024))
+    tables.stored(HISTORY.format(2023), HEADER, "5,,2023")
+    tables.rows["stored_files"].append(tables.rows["stored_files"][-1])
+    tables.stored(HISTORY.format(2022), "Fax", "replaced")
+    tables.republished(HISTORY.format(2022), "Zip", "superseded", "superseded")
+    tables.republished(HISTORY.format(2022), "Fax,Application_ID", "x,6")
+    rows = bag(rollbook.read_all_years(spark, tables.write(tmp_path), out_dir), "path_year", "record_text")
+    assert rows == {
+        ("2027", "2,02134,2027"): 1,
+        ("2026", "1,z,"): 1,
+        ("2025", "3,,"): 2,
+        (None, "4,,"): 1,
+        ("2023", "5,,2023"): 2,
+        ("2022", "6,,"): 1,
+    }
+
+
 def test_reading_the_catalog_starts_no_task_per_network(spark, tmp_path, out_dir):
     networks = range(150)
     for folder in [*map(str, networks), "_hidden"]:

@@ -138,7 +138,7 @@ def _log_entries(found: FileSet) -> DataFrame:
     )
     verdict = reason.isNull().alias("sound"), reason.alias("reason")
     described = "file_id", "network_id", "location", "size_bytes", "modified_at", "row_count"
-    return found.profile().select(*described, *verdict)
+    return found.profile(names=False).select(*described, *verdict)
 
 
 def _append(rows: DataFrame, data_dir: str, name: str) -> None:

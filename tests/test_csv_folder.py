@@ -16,7 +16,7 @@ from rollbook.jobs.imports import create_tables, import_landing_files, wait_for_
 from rollbook.sources.csv_folder import list_folder, read_csv_files
 from rollbook.sources.csv_splits import read_records, survey
 from rollbook.sources.tables import read_table
-from tests.support.outputs import bag, output, published
+from tests.support.outputs import bag, counted_scans, output, published
 from tests.support.plain_csv import records, written
 from tests.support.tables import CURRENT, HISTORY, REPORT, day
 
@@ -114,6 +114,15 @@ def test_an_import_accounts_for_every_file(spark, tmp_path, configure, split_byt
     assert set(bag(with_records, "reason")) == {(None,), ("bad_header",), ("malformed_record",)}
 
 
+def test_an_import_checks_headers_and_rows_in_one_scan(spark, tmp_path):
+    data_dir, landing = str(tmp_path / "data"), tmp_path / "landing"
+    put(landing / "1/report.csv", "a,b\n1,2\n\n3\n")
+    with counted_scans() as scans:
+        import_landing_files(spark, data_dir, str(landing), day(0))
+    assert scans["landing_records"] == 2, "for the ids that a stopped import left, and for the check"
+    assert bag(read_table(spark, data_dir, "import_log"), "row_count", "sound") == {(2, True): 1}
+
+
 def test_an_import_takes_each_settled_file_once(spark, tmp_path):
     data_dir, landing = str(tmp_path / "data"), tmp_path / "landing"
     create_tables(spark, data_dir, Contract({"a": "a"}), NullTokens())

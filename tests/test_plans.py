@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import rollbook
+from rollbook.operators.files import FileSet
 from rollbook.operators.rewrite import picks_in_place, rewrite_files
 from rollbook.sinks.store import Store
 from rollbook.sinks.versions import VersionedFolder
 from rollbook.storage import materialize_step
 from rollbook.workspace import Workspace
+from tests.support.outputs import bag
 
 
 def plan_of(frame, capsys):
@@ -75,3 +77,22 @@ def test_checking_records_parses_only_listed_files_and_shuffles_no_data_record(s
     assert shuffled
     assert not any("record_text" in columns for columns in shuffled)
     assert not any("header" in columns for columns in re.findall(r"\) BroadcastExchange\nInput.*", plan))
+
+
+def test_a_profile_without_names_scans_once_and_finds_the_same(spark, odd_dir, capsys):
+    stored = Workspace(spark, odd_dir).imported()
+    # Odd rows made up for the test: null ids, numbers and texts, rows that come twice, a file without a header.
+    records = [(None, 0, "a"), (-1, 0, None), (-1, 1, "1"), (-2, 0, "a"), (-2, None, "1,2"), (-2, 1, None), (-3, 1, "")]
+    records += [(-4, 0, "a,b"), (-4, 1, "1")] * 2
+    listing = spark.createDataFrame(zip([None, -1, -2, -2, -3, -4, -5]), "file_id bigint")
+    files = FileSet(
+        stored.listing.select("file_id").union(listing),
+        stored.records.union(spark.createDataFrame(records, stored.records.schema)),
+    )
+
+    unnamed = files.profile(names=False, count_records=True)
+    plan = plan_of(unnamed, capsys)
+    assert plan.count("record_text:string>") == 1
+    assert not any(re.search("record_text|header", columns) for columns in re.findall(r"Exchange\nInput.*", plan))
+    assert bag(unnamed) == bag(files.profile(count_records=True).drop("names"))
+    assert bag(unnamed.where("file_id = -4"), "row_count", "width", "sound") == {(2, 2, True): 2}

ingest_replace_year: stop rescanning the input tables

Symptom: ingest_replace_year scanned all delivered records three times and all stored records four times, though it needs only the newest reports and the current files.
Evidence: At ten times sf0.1 it read 3,395,545 rows for 845,139 input records. Headers, row checks, counts and copying each had a scan of their own, and the published files were looked up again and never used.
Fix: The newest reports' records are picked out once and checkpointed for the check and the rewrite, also in ingest_run_report and ingest_contract_columns. Stored files are checked and counted in one scan, and the unused lookup is skipped.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 599 -> 576 s, shuffle 1.32 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.84 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 1814 -> 1750 s, shuffle 5.06 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 25.03 -> 16.96 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 366 -> 210 MB; with hot keys, at 1 GB of input CPU 593 -> 503 s, shuffle 0.96 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.50 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 105 -> 70 MB.

@@ -68,7 +68,7 @@ def ingest_replace_year(
     workspace = Workspace(spark, data_dir, out_dir)
     store, current = workspace.store, is_current_file(workspace.settings)
     store.adopt(workspace.imported().where(current))
-    _ingest_newest(workspace, "ingest_replace_year", year, hold, reject_empty=False)
+    _ingest_newest(workspace, "ingest_replace_year", year, hold, reject_empty=False, read_back=False)
     return as_rows(store.read(store.entries().where(current)), "network_id", "object_path")
 
 
@@ -195,16 +195,23 @@ def _runs_to_publish(successful: DataFrame, requested: DataFrame | None) -> Data
 
 
 def _ingest_newest(
-    workspace: Workspace, job: str, year: str, hold: bool, *, reject_empty: bool, contract_only: bool = False
-) -> tuple[FileSet, DataFrame]:
-    """Publish each network's newest report; returns the published files and the job's report."""
+    workspace: Workspace,
+    job: str,
+    year: str,
+    hold: bool,
+    *,
+    reject_empty: bool,
+    contract_only: bool = False,
+    read_back: bool = True,
+) -> tuple[FileSet | None, DataFrame]:
+    """Publish each network's newest report; returns the published files, if ``read_back``, and the job's report."""
     contract = workspace.contract
-    drops = ingest.newest_reports(workspace.drops())
+    drops = ingest.newest_reports(workspace.drops(), read_once=True)
     assessed = assess_reports(workspace, drops, hold, reject_empty=reject_empty)
     reports, findings = ingest.publishable(assessed), ingest.outcomes(assessed)
     if contract_only:
         kept = F.array_distinct(contract.canonical_names())
         reports = reports.withColumn("new_names", kept)
         findings = findings.withColumn("dropped_columns", F.array_except("unexpected_columns", kept))
-    published = publish_reports(workspace, drops, reports, year)
+    published = publish_reports(workspace, drops, reports, year, read_back=read_back)
     return published, workspace.report(job, ingest.for_every_network(workspace.landing_listing(), findings))

@@ -50,10 +50,19 @@ class FileSet:
         """The files of another listing over the same records."""
         return replace(self, listing=listing)
 
-    def only(self, chosen: DataFrame) -> FileSet:
-        """Like :meth:`listed`, for a small share of the files: the others are not even read."""
+    def only(self, chosen: DataFrame, *, read_once: bool = False) -> FileSet:
+        """Like :meth:`listed`, for a small share of the files: the others are not even read.
+
+        Args:
+            read_once: Materialize the chosen records, for a job that goes over them several times. A scan
+                can skip the other files only if few are chosen, so each pass might else read them all.
+        """
         chosen = materialize(chosen)
-        return replace(self, listing=chosen, records=prune(self.records, chosen, "file_id"), narrowed=False)
+        records = prune(self.records, chosen, "file_id")
+        # Where nothing could be pruned, a copy would be no smaller than its source.
+        if read_once and records is not self.records:
+            records = materialize(records)
+        return replace(self, listing=chosen, records=records, narrowed=False)
 
     def headers(self) -> DataFrame:
         """The listing with ``names``, the file's column names, null if its header is not valid."""

@@ -19,11 +19,11 @@ HELD_BACK = "held_back"
 PUBLISHED = "published"
 
 
-def newest_reports(drops: FileSet, *, per_endpoint: bool = False) -> FileSet:
+def newest_reports(drops: FileSet, *, per_endpoint: bool = False, read_once: bool = False) -> FileSet:
     """Each network's newest report at the top level, or that of each of its endpoints."""
     keys = ["network_id", "endpoint"] if per_endpoint else ["network_id"]
     landed = drops.listing.where(F.col("folder") == TOP_FOLDER).select(*keys, "modified_at", "file_id")
-    return drops.only(newest(landed, keys, "modified_at"))
+    return drops.only(newest(landed, keys, "modified_at"), read_once=read_once)
 
 
 def assess(profiles: DataFrame, contract: Contract, *, reject_empty: bool) -> DataFrame:

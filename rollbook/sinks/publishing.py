@@ -16,7 +16,9 @@ from rollbook.storage import materialize
 from rollbook.workspace import Workspace
 
 
-def publish_reports(workspace: Workspace, drops: FileSet, reports: DataFrame, year: Column | str) -> FileSet:
+def publish_reports(
+    workspace: Workspace, drops: FileSet, reports: DataFrame, year: Column | str, *, read_back: bool = True
+) -> FileSet | None:
     """Make each report its network's current file for ``year``, stamped and renamed.
 
     Args:
@@ -29,7 +31,7 @@ def publish_reports(workspace: Workspace, drops: FileSet, reports: DataFrame, ye
     def render(due: DataFrame) -> DataFrame:
         return _year_records(workspace, drops, due, due.withColumn("offset", F.lit(0)))
 
-    return workspace.store.publish(files, render)
+    return workspace.store.publish(files, render, read_back=read_back)
 
 
 def publish_concatenated(

@@ -214,7 +214,9 @@ def _verbatim(files: FileSet, origin: Column) -> DataFrame:
 
     The records are read only for what the listing does not say yet: ``sound`` and ``record_count``.
     """
-    listing = files.listing if "sound" in files.listing.columns else files.profile()
+    listing = files.listing
+    if "sound" not in listing.columns:
+        listing = files.listed(storage.materialize(listing)).profile(names=False, count_records=True)
     if "record_count" not in listing.columns:
         counts = files.records.groupBy("file_id").agg(F.count_if(~is_header()).alias("record_count"))
         listing = listing.join(counts, "file_id", "left")

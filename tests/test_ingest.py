@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 import rollbook
-from tests.support.outputs import bag, output, published, stopped_at_commit
+from tests.support.outputs import bag, counted_scans, output, published, stopped_at_commit
 from tests.support.tables import CURRENT, day
 
 HEADER = "Application_ID,zip-code"
@@ -58,6 +58,44 @@ def test_one_year_is_replaced_whole_across_a_stop(spark, tables, tmp_path, out_d
     assert output(spark, out_dir, "store").versions() == versions
 
 
+def test_replacing_a_year_scans_the_delivered_records_once(spark, tables, tmp_path):
+    tables.stored(YEAR, "a", "1")
+    tables.drop(HEADER, "0,old", modified=day(-1))
+    tables.drop(HEADER, "1,02134")
+    data_dir = tables.write(tmp_path)
+
+    with counted_scans() as scans:
+        rows = bag(rollbook.ingest_replace_year(spark, data_dir), "record_text")
+    assert rows == Counter([(PUBLISHED_HEADER.strip(),), ("1,02134,2027",)])
+    assert scans["landing_records"] == scans["stored_files"] == 1
+    assert scans["stored_records"] == 2, "for the check and the copy"
+    assert scans["entries"] == 2, "for what is due and for the result"
+
+
+def test_replacing_a_year_keeps_the_odd_rows_of_other_files(spark, tables, tmp_path, out_dir, either_size):
+    # Odd rows made up for the test: blank and null records, null ids, no header, no records, a header twice.
+    blanks = tables.stored(CURRENT.format(2026), "a", " ", "1")
+    tables.stored(CURRENT.format(2025), None, "no header")
+    tables.stored(CURRENT.format(2024))
+    twice = tables.stored(CURRENT.format(2023), "b", "2")
+    tables.rows["stored_records"] += [(blanks, 99, None), (None, 1, "of no file"), (twice, 0, "b")]
+    newest = tables.drop(HEADER, "", "7,NA", "7,NA")
+    tables.rows["landing_files"] *= 2
+    tables.rows["landing_records"] += [(newest, 99, None), (None, 1, "of no file")]
+
+    rows = rollbook.ingest_replace_year(spark, tables.write(tmp_path), out_dir)
+    assert bag(rows, "object_path", "record_text") == {
+        (YEAR, PUBLISHED_HEADER.strip()): 1,
+        (YEAR, "7,,2027"): 2,
+        **{(CURRENT.format(2026), text): 1 for text in ("a", " ", "1", None)},
+        (CURRENT.format(2025), "no header"): 1,
+        (CURRENT.format(2023), "b"): 4,
+        (CURRENT.format(2023), "2"): 2,
+    }
+    broken = output(spark, out_dir, "store").history("entries").where("NOT sound")
+    assert bag(broken, "object_path", "row_count") == Counter([(CURRENT.format(2025), 1), (CURRENT.format(2024), 0)])
+
+
 def test_strict_ingest_publishes_contract_order_and_names_what_it_drops(spark, tables, tmp_path, out_dir):
     tables.drop("Zip,extra,school_year_4_digit,Application_ID", "02134,x,1999,1")
     rollbook.ingest_contract_columns(spark, tables.write(tmp_path), out_dir, year="2030")
